@@ -75,7 +75,7 @@ def fit_forest(training: TrainingSet, fit: Fit) -> ForestModel:
         forest = RandomForestClassifier(featureSubsetStrategy="sqrt", probabilityCol=OUTPUT, **settings)
     else:
         forest = RandomForestRegressor(featureSubsetStrategy="all", predictionCol=OUTPUT, **settings)
-    return ForestModel(forest.fit(examples))
+    return ForestModel(forest._fit_java(examples), fit.classify)
 
 
 def fit_linear(training: TrainingSet, fit: Fit) -> LinearModel:

@@ -7,12 +7,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassificationModel
+from py4j.java_gateway import JavaObject
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from actigrade.functions.columns import columns_except
 from actigrade.learning.dataset import FEATURES
 from actigrade.learning.histograms import Grid, softmax
 
@@ -63,7 +63,7 @@ class BoostedModel:
         return {"kind": "boosted", "edges": edges, "categories": categories, "losses": self.losses, **arrays}
 
     @classmethod
-    def restore(cls, exported: Mapping, folder: str) -> BoostedModel:
+    def restore(cls, spark: SparkSession, exported: Mapping, folder: str) -> BoostedModel:
         """The inverse of `export`."""
         arrays = (np.array(exported[name]) for name in ("start", "splits", "leaves", "gains"))
         return cls(Grid(exported["edges"], dict(exported["categories"])), *arrays, exported["losses"])
@@ -71,33 +71,39 @@ class BoostedModel:
 
 @dataclass(frozen=True)
 class ForestModel:
-    """An MLlib random forest."""
+    """An MLlib random forest.
 
-    forest: RandomForestRegressionModel | RandomForestClassificationModel
+    It is held as its JVM object. PySpark's wrapper mirrors every tree in Python when it is created, which
+    takes some ten thousand gateway calls, and longer than the fit itself on a small table.
+    """
+
+    forest: JavaObject
+    classifies: bool
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the column `output`, computed in the JVM."""
-        scored = self.forest.transform(rows.withColumn(VECTOR, array_to_vector(FEATURES)))
-        result = vector_to_array(OUTPUT) if self._classifies() else F.col(OUTPUT)
-        return scored.select(*rows.columns, result.alias(output, metadata={}))
+        vectors = rows.withColumn(VECTOR, array_to_vector(FEATURES))
+        scored = DataFrame(self.forest.transform(vectors._jdf), rows.sparkSession)
+        result = vector_to_array(OUTPUT) if self.classifies else F.col(OUTPUT)
+        helpers = columns_except(scored, *rows.columns)
+        return scored.select("*", result.alias(output, metadata={})).drop(*helpers)
 
     def importances(self) -> list[float]:
         """Each feature's share of the impurity reduction, averaged over the trees."""
-        return _shares(self.forest.featureImportances.toArray())
+        return _shares(np.array(list(self.forest.featureImportances().toArray())))
 
     def export(self, folder: str) -> dict:
-        """Save the trees under the new `folder` and describe them as JSON values."""
+        """Save the trees under the new `folder`, in MLlib's format, and describe them as JSON values."""
         self.forest.save(f"{folder}/forest")
-        return {"kind": "forest", "classifies": self._classifies()}
+        return {"kind": "forest", "classifies": self.classifies}
 
     @classmethod
-    def restore(cls, exported: Mapping, folder: str) -> ForestModel:
+    def restore(cls, spark: SparkSession, exported: Mapping, folder: str) -> ForestModel:
         """The inverse of `export`."""
-        kind = RandomForestClassificationModel if exported["classifies"] else RandomForestRegressionModel
-        return cls(kind.load(f"{folder}/forest"))
-
-    def _classifies(self) -> bool:
-        return isinstance(self.forest, RandomForestClassificationModel)
+        mllib, classifies = spark._jvm.org.apache.spark.ml, exported["classifies"]
+        if classifies:
+            return cls(mllib.classification.RandomForestClassificationModel.load(f"{folder}/forest"), classifies)
+        return cls(mllib.regression.RandomForestRegressionModel.load(f"{folder}/forest"), classifies)
 
 
 @dataclass(frozen=True)
@@ -121,7 +127,7 @@ class LinearModel:
         return {"kind": "linear", "intercept": self.intercept, "coefficients": self.coefficients}
 
     @classmethod
-    def restore(cls, exported: Mapping, folder: str) -> LinearModel:
+    def restore(cls, spark: SparkSession, exported: Mapping, folder: str) -> LinearModel:
         """The inverse of `export`."""
         return cls(exported["intercept"], exported["coefficients"])
 

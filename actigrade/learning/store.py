@@ -101,7 +101,7 @@ class ModelStore:
             raise ModelUnavailableError(f"No finished model at {self.folder}/{slot}")
         try:
             exported, folder = document["model"], f"{self.folder}/{slot}/{document['attempt']}"
-            model = MODEL_KINDS[exported["kind"]].restore(exported, folder)
+            model = MODEL_KINDS[exported["kind"]].restore(self.spark, exported, folder)
             return SavedModel(model, FeatureSpace(**document["space"]), document["notes"])
         except _DAMAGE as error:
             raise ModelUnavailableError(f"Damaged model at {self.folder}/{slot}") from error

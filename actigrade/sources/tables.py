@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from actigrade.functions.columns import DECIMAL_NUMBER, PLAIN_INTEGER, columns_except, named, without_nan
 from actigrade.sources import files
@@ -93,8 +93,12 @@ def with_file_order(table: DataFrame, name: str = ROW_NO) -> DataFrame:
 
 
 def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a folder of headered CSV parts, with NaN and null as empty cells, replacing earlier output."""
-    writer = without_nan(table).write.format("csv").options(**CSV_DIALECT, lineSep="\n")
+    """Write a folder of headered CSV parts, replacing earlier output.
+
+    NaN and null become empty cells, and lists become JSON.
+    """
+    lists = {field.name: F.to_json(named(field.name)) for field in table.schema if isinstance(field.dataType, ArrayType)}
+    writer = without_nan(table).withColumns(lists).write.format("csv").options(**CSV_DIALECT, lineSep="\n")
     _replace_output(table.sparkSession, writer.partitionBy(*partition_by), path)
 
 
