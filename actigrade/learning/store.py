@@ -23,6 +23,7 @@ from actigrade.study import FOLDS
 log = logging.getLogger(__name__)
 
 MODEL_FILE = "model.json"
+BASE_MODEL_FOLDER = "models"
 
 _DAMAGE = (KeyError, TypeError, ValueError, Py4JJavaError, PySparkException)
 
@@ -56,7 +57,7 @@ class FoldModels:
 
 def fold_slot(name: str, fold: int) -> str:
     """Where a base model's fold is kept within a store."""
-    return f"models/{name}/fold_{fold}"
+    return f"{BASE_MODEL_FOLDER}/{name}/fold_{fold}"
 
 
 def meta_slot(name: str) -> str:
@@ -106,8 +107,9 @@ class ModelStore:
         except _DAMAGE as error:
             raise ModelUnavailableError(f"Damaged model at {self.folder}/{slot}") from error
 
-    def load_folds(self, names: Sequence[str]) -> FoldModels:
-        """All usable folds of the named base models. A model without any is left out."""
+    def load_folds(self, names: Sequence[str] = ()) -> FoldModels:
+        """All usable folds of the named base models, by default of all. A model without any is left out."""
+        names = names or sorted(files.child_names(self.spark, f"{self.folder}/{BASE_MODEL_FOLDER}"))
         skipped = {}
 
         def attempt(slot: str) -> SavedModel | None:

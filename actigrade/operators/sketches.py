@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from actigrade.functions.columns import named, without_nan
+from actigrade.functions.columns import quoted, without_nan
 from actigrade.functions.sensor import is_worn
 from actigrade.study import KEY
 
 SIGNALS = ("enmo", "anglez", "light")
+SKETCH_BUNDLES = 1024
 
 
 def signal_summary(samples: DataFrame, signals: Sequence[str] = SIGNALS, rank_error: float = 0.004) -> DataFrame:
@@ -51,16 +52,22 @@ def signal_summary(samples: DataFrame, signals: Sequence[str] = SIGNALS, rank_er
 def distinct_estimates(table: DataFrame, precision_bits: int = 15) -> DataFrame:
     """Per column, the exact number `n` of present values and a HyperLogLog estimate of the different ones.
 
-    The standard error is about `2 ** (-precision_bits / 2)`, 0.6% by default.
+    The standard error is about `2 ** (-precision_bits / 2)`, 0.6% by default. The tasks' sketches are merged
+    in two steps, so that no single task has to read them all.
     """
-    descriptions = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(named(name)).alias("n"),
-            F.hll_sketch_estimate(
-                F.hll_sketch_agg(F.when(named(name).isNotNull(), F.xxhash64(named(name))), precision_bits)
-            ).alias("distinct_estimate"),
+    sketches, estimates = [], []
+    for number, name in enumerate(table.columns):
+        value = quoted(name)
+        sketches += [
+            F.expr(f"count({value}) AS n{number}"),
+            F.expr(f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {precision_bits}) AS sketch{number}"),
+        ]
+        estimates.append(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.expr(f"coalesce(sum(n{number}), 0) AS n"),
+                F.expr(f"hll_sketch_estimate(hll_union_agg(sketch{number})) AS distinct_estimate"),
+            )
         )
-        for name in table.columns
-    ]
-    return without_nan(table).agg(F.array(*descriptions).alias("columns")).select(F.inline("columns"))
+    bundles = without_nan(table).withColumn("_bundle", F.spark_partition_id() % SKETCH_BUNDLES)
+    return bundles.groupBy("_bundle").agg(*sketches).agg(F.array(*estimates).alias("columns")).select(F.inline("columns"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
@@ -58,7 +59,7 @@ class KeyedTable:
             parts = [self._write_part(self._newest_rows(parts, keys, rows.schema))]
         deliveries = before.deliveries if delivery is None else [*before.deliveries, delivery]
         after = _Manifest(parts, list(keys), deliveries, rows.schema.jsonValue())
-        files.write_json(self.spark, self._manifest_path(max(self._versions(), default=0) + 1), asdict(after))
+        files.write_json(self.spark, self._manifest_path(self._last_version() + 1), asdict(after))
 
     def _write_part(self, rows: DataFrame) -> str:
         part = f"parts/{uuid.uuid4().hex}"
@@ -74,15 +75,22 @@ class KeyedTable:
         ranked = reduce(DataFrame.union, numbered).withColumn("_age", F.row_number().over(newest_first))
         return ranked.where(F.col("_age") == 1).drop("_part", "_age")
 
-    def _versions(self) -> list[int]:
-        names = files.child_names(self.spark, f"{self.path}/manifests")
-        return [int(name.removesuffix(".json")) for name in names if not files.is_hidden(name)]
+    def _last_version(self) -> int:
+        """Versions have no gaps, so the last is found by probing instead of listing an ever longer folder."""
+
+        def is_free(version: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(version))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_free)
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/manifests/{version:010d}.json"
 
     def _manifest(self) -> _Manifest:
-        for version in sorted(self._versions(), reverse=True):
+        for version in range(self._last_version(), 0, -1):
             document = files.read_json(self.spark, self._manifest_path(version))
             if document is not None:
                 return _Manifest(**document)

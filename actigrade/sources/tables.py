@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from actigrade.functions.columns import DECIMAL_NUMBER, PLAIN_INTEGER, columns_except, named, without_nan
+from actigrade.runtime import materialize
 from actigrade.sources import files
 from actigrade.study import KEY
 
@@ -47,12 +49,14 @@ def load_table(spark: SparkSession, source: Source) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read headered CSV, with missing markers as null and the key as text even if it looks like a number.
 
-    Without a `schema`, one extra pass finds out which columns hold only integers or only numbers.
+    Give the `schema` to read back the parts of `write_csv`. Without it, extra passes find out which columns
+    hold only integers or only numbers, and whether a large file may be split at its line breaks.
     """
-    reader = spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False)
-    if schema is not None:
-        reader = reader.schema(StructType([StructField(name, StringType()) for name in schema.names]))
-    raw = reader.csv(path)
+    reader = spark.read.options(**CSV_DIALECT, enforceSchema=False)
+    if schema is None:
+        raw = reader.csv(path, multiLine=_has_quoted_line_break(spark, path))
+    else:
+        raw = reader.csv(path, StructType([StructField(name, StringType()) for name in schema.names]), multiLine=True)
     markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
     is_marker = F.expr(f"array({markers})")
     cells = raw.withColumns(
@@ -65,6 +69,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return cells.withColumns({name: named(name).cast(kind) for name, kind in types.items()})
 
 
+def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
+    quotes = F.regexp_count("value", F.lit('"'))
+    return not spark.read.text(path).where(F.col("value").contains('"') & (quotes % 2 == 1)).isEmpty()
+
+
 def _infer_types(cells: DataFrame) -> dict[str, str]:
     """The narrowest type that takes every cell of each column; a column without values holds doubles."""
     widening = ("bigint", "double", "string")
@@ -82,14 +91,17 @@ def _infer_types(cells: DataFrame) -> dict[str, str]:
 def with_file_order(table: DataFrame, name: str = ROW_NO) -> DataFrame:
     """Add a column that sorts rows as they lie in their files, unless `table` has it already.
 
-    Spark tables have no row order, so every "first row wins" rule needs such a column. `table` must come
-    straight from a file scan.
+    Spark tables have no row order, so every "first row wins" rule needs such a column. A table that
+    doesn't come straight from files is taken in the order of its partitions.
     """
     if name in table.columns:
         return table
-    origin = table.metadataColumn("_metadata")
-    position = F.struct(origin["file_path"], origin["file_block_start"], F.monotonically_increasing_id())
-    return table.withColumn(name, position)
+    serial = F.monotonically_increasing_id()
+    try:
+        origin = table.metadataColumn("_metadata")
+    except AnalysisException:
+        return materialize(table).withColumn(name, serial)
+    return table.withColumn(name, F.struct(origin["file_path"], origin["file_block_start"], serial))
 
 
 def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
