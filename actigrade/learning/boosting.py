@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from actigrade.learning.dataset import FEATURES, TrainingSet
-from actigrade.learning.histograms import Grid, loss_slopes, on_lattice, total_loss
+from actigrade.learning.histograms import Grid, loss_slopes, on_lattice, open_nodes, total_loss
 from actigrade.learning.learners import Boosting, Fit
 from actigrade.learning.models import BoostedModel, feature_matrix
 from actigrade.operators.folds import shuffle_key
@@ -45,10 +45,13 @@ BLOCK_CELLS = 6_000_000
 FAN_IN = 16
 ROUNDS_PER_CHECKPOINT = 10
 
+# Arrays travel between tasks as pickled payloads. A slot is a fit's number, or a lane's on a block's own row.
 _PACKETS = "block int, slot int, payload binary"
 
 
 class _Block(NamedTuple):
+    """Some rows, column by column: `bins` is shaped features by rows."""
+
     bins: np.ndarray
     labels: np.ndarray
     folds: np.ndarray
@@ -89,28 +92,30 @@ class _Problem:
 
     def measure(self, sides: list[_Block], margins: list[np.ndarray], saplings: dict[int, np.ndarray]) -> tuple:
         """One block's share of the histogram, of the held-out loss and of the held-out rows."""
-        (fitted, held_out), learner = sides, self.learner
+        fitted, held_out = sides
         slopes = loss_slopes(margins[0], fitted.labels, self.class_weights[fitted.labels])
-        odd_factors = np.array([self._random(round_no).integers(2**62) * 2 + 1 for round_no in saplings])
-        sampled = (odd_factors[:, None] * fitted.hashes) >> 32 < (learner.row_share - 0.5) * 2**32
-        histogram = self.grid.histogram(list(saplings.values()), fitted.bins, slopes, sampled, learner.min_leaf_rows > 1)
+        sampled = [self._sampled_rows(round_no, fitted.hashes) for round_no in saplings]
+        count_rows = self.learner.min_leaf_rows > 1
+        histogram = self.grid.histogram(list(saplings.values()), fitted.bins, slopes, sampled, count_rows)
         return histogram, total_loss(margins[1], held_out.labels), len(held_out.labels)
 
     def decide(self, totals: Sequence, saplings: dict[int, np.ndarray]) -> tuple:
         """From the sum of all blocks' measurements to the held-out loss and the saplings' next level."""
         histogram, loss, rows = totals
-        features = len(self.grid.edges)
-        offered = max(1, round(features * self.learner.column_share))
-        allowed = np.repeat(
-            [self._random(round_no).permutation(features) < offered for round_no in saplings],
-            [sapling.size + len(sapling) for sapling in saplings.values()],
-            axis=0,
-        )
+        per_sapling = [self._sampled_features(round_no) for round_no in saplings]
+        allowed = np.repeat(per_sapling, [open_nodes(sapling) for sapling in saplings.values()], axis=0)
         mean_loss = (loss / rows) ** (0.5 if len(self.start) == 1 else 1) if rows else None
         return mean_loss, *self.grid.best_splits(histogram, allowed, self.learner)
 
-    def _random(self, round_no: int) -> np.random.Generator:
-        return np.random.default_rng([self.learner.seed, round_no])
+    def _sampled_rows(self, round_no: int, hashes: np.ndarray) -> np.ndarray:
+        """A row's hash times a random odd number is uniform over the signed 64-bit integers."""
+        odd = np.random.default_rng([self.learner.seed, round_no, 0]).integers(2**62) * 2 + 1
+        return (odd * hashes) >> 32 < round((self.learner.row_share - 0.5) * 2**32)
+
+    def _sampled_features(self, round_no: int) -> np.ndarray:
+        features = len(self.grid.edges)
+        order = np.random.default_rng([self.learner.seed, round_no, 1]).permutation(features)
+        return order < max(1, round(features * self.learner.column_share))
 
 
 @dataclass
@@ -132,9 +137,11 @@ class _Progress:
         self.gains.append(np.zeros(len(self.problem.grid.edges)))
 
     def best_round(self) -> int:
+        """The first round with the lowest held-out loss; without held-out rows, the latest."""
         return int(np.argmin(self.losses)) + 1 if self.losses else len(self.trees)
 
     def advance(self, loss: float | None, splits: np.ndarray, gains: np.ndarray, children: np.ndarray) -> None:
+        """Take in one pass: record its loss, then stop or add a level to every sapling and plant the next."""
         learner, outputs = self.problem.learner, len(self.problem.start)
         if self.trees and loss is not None:
             self.losses.append(loss)
@@ -143,7 +150,7 @@ class _Progress:
             return
         nodes = slice(0, 0)
         for round_no, sapling in list(self.saplings.items()):
-            nodes = slice(nodes.stop, nodes.stop + sapling.size + outputs)
+            nodes = slice(nodes.stop, nodes.stop + open_nodes(sapling))
             np.add.at(self.gains[round_no], self.problem.grid.feature[splits[nodes]], gains[nodes])
             self.saplings[round_no] = np.hstack([sapling, splits[nodes].reshape(outputs, -1)])
             if self.saplings[round_no].shape[1] == 2**learner.depth - 1:
@@ -195,6 +202,7 @@ def _deal_out(packed: DataFrame, blocks: int, lanes: int) -> DataFrame:
 
 
 def _boost_together(packed: DataFrame, blocks: int, problems: Sequence[_Problem]) -> dict[int, tuple]:
+    """One Spark job per pass over all blocks, until every fit has stopped."""
     lanes = min(len(problems), math.ceil(packed.sparkSession.sparkContext.defaultParallelism / blocks))
     state = materialize(_deal_out(packed, blocks, lanes))
     fits = [_Progress(problem) for problem in problems]
@@ -247,6 +255,7 @@ def _pack_block(grid: Grid, batches: _Batches) -> _Batches:
 
 
 def _boost_alone(problems: Sequence[_Problem], batches: _Batches) -> _Batches:
+    """The same passes on a lone block, whose own histograms are already the totals."""
     for number, slot, columns in _unpacked(batches):
         problem = problems[slot]
         fit, sides, margins = _Progress(problem), problem.sides(_Block(*columns)), None

@@ -8,7 +8,7 @@ from dataclasses import replace
 from fractions import Fraction
 from statistics import fmean, pstdev
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from actigrade.functions.ordinal import most_probable_class
@@ -68,26 +68,33 @@ def with_donors(rows: DataFrame, row_count: int, repeats: int, seed: int = SEED)
 
 
 def permutation_importance(
-    training: TrainingSet, fold: int, model: Model, repeats: int = SHUFFLE_REPEATS, seed: int = SEED
+    training: TrainingSet, fit: Fit, model: Model, repeats: int = SHUFFLE_REPEATS, seed: int = SEED
 ) -> DataFrame:
-    """`feature, place, importance, baseline_mse`: how much a fold's squared error grows per shuffled feature.
+    """`feature, place, importance, baseline`: how much the held-out error grows when a feature is shuffled.
 
-    All features and repeats are scored in one job. Errors are subtracted row by row, so a feature that the
-    model ignores gets exactly 0.
+    The error is a regressor's mean squared error or a classifier's share of wrong classes. All features and
+    repeats are scored in one job. Errors are subtracted row by row, so an ignored feature gets exactly 0.
     """
-    fold_rows = training.counts.rows() - training.counts.rows(fold)
-    paired = with_donors(model.score(training.fold(fold), "baseline"), fold_rows, repeats, seed)
+
+    def error(output: str) -> Column:
+        if fit.classify:
+            return (most_probable_class(F.col(output)) != F.col(LABEL)).cast("double")
+        return (F.col(output) - F.col(LABEL)) ** 2
+
+    fold_rows = training.counts.rows() - training.counts.rows(fit.held_out)
+    intact = model.score(training.fold(fit.held_out), "intact").withColumn("baseline", error("intact"))
+    variants = with_donors(intact, fold_rows, repeats, seed).select(
+        "*", F.posexplode(F.lit(training.space.names)).alias("swapped", "feature")
+    )
     one_swapped = F.expr(
         f"concat(slice({FEATURES}, 1, swapped), array(donor[swapped]), slice({FEATURES}, swapped + 2, size(donor)))"
     )
-    variants = paired.select("*", F.posexplode(F.lit(training.space.names)).alias("swapped", "feature"))
-    scored = model.score(variants.select("feature", LABEL, "baseline", one_swapped.alias(FEATURES)), "pred")
-    error, baseline_error = (F.col("pred") - F.col(LABEL)) ** 2, (F.col("baseline") - F.col(LABEL)) ** 2
+    scored = model.score(variants.select("feature", LABEL, "baseline", one_swapped.alias(FEATURES)), "shuffled")
     per_feature = scored.groupBy("feature").agg(
-        F.avg(error - baseline_error).alias("importance"), F.avg(baseline_error).alias("baseline")
+        F.avg(error("shuffled") - F.col("baseline")).alias("importance"), F.avg("baseline").alias("baseline")
     )
     return with_place(per_feature, [F.desc("importance"), "feature"]).selectExpr(
-        "feature", "place", "importance", "min(baseline) OVER () AS baseline_mse"
+        "feature", "place", "importance", "min(baseline) OVER () AS baseline"
     )
 
 

@@ -55,7 +55,8 @@ def fit_forest(training: TrainingSet, fit: Fit) -> ForestModel:
     nominal = [
         {"idx": index, "num_vals": codes} for index, codes in training.space.category_counts().items() if codes <= rows
     ]
-    vector_layout = {"ml_attr": {"num_attrs": len(training.space.names), "attrs": {"nominal": nominal} if nominal else {}}}
+    attributes = {"nominal": nominal} if nominal else {}
+    vector_layout = {"ml_attr": {"num_attrs": len(training.space.names), "attrs": attributes}}
     label_layout = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}} if fit.classify else {}
     class_weights = F.lit(training.counts.weights(fit.held_out, fit.weighting))
     examples = training.training_side(fit.held_out).select(

@@ -60,7 +60,7 @@ class Grid:
             margins[:, rows] += leaves.take(reached).reshape(rounds, outputs, -1).sum(axis=0)
 
     def histogram(
-        self, saplings: Sequence[np.ndarray], bins: np.ndarray, slopes: np.ndarray, sampled: np.ndarray, count: bool
+        self, saplings: list[np.ndarray], bins: np.ndarray, slopes: np.ndarray, sampled: list[np.ndarray], count: bool
     ) -> np.ndarray:
         """Gradient, curvature and row totals per open node of the saplings and per bin.
 
@@ -68,7 +68,7 @@ class Grid:
         scatter adds up both. `sampled` says which rows each sapling may see; the others go to a spare node.
         """
         width = self.starts[-1]
-        offsets = np.cumsum([0, *(sapling.size + len(sapling) for sapling in saplings)])
+        offsets = np.cumsum([0, *map(open_nodes, saplings)])
         sums, rows_seen = np.zeros((offsets[-1] + 1) * width, complex), np.zeros((offsets[-1] + 1) * width)
         for rows in _slices(bins.shape[1], len(saplings) * len(slopes)):
             part = np.ascontiguousarray(bins[:, rows])
@@ -106,6 +106,11 @@ class Grid:
         return best, gain[nodes, best], -learner.learning_rate * children[0] / (children[1] + damping)
 
 
+def open_nodes(sapling: np.ndarray) -> int:
+    """The nodes that await a split in a sapling: one round's unfinished trees, shaped outputs by inner nodes."""
+    return sapling.size + len(sapling)
+
+
 def _slices(rows: int, cells_per_row: int) -> list[slice]:
     step = max(SLICE_CELLS // cells_per_row, 1)
     return [slice(start, start + step) for start in range(0, rows, step)]

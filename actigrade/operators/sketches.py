@@ -69,5 +69,5 @@ def distinct_estimates(table: DataFrame, precision_bits: int = 15) -> DataFrame:
                 F.expr(f"hll_sketch_estimate(hll_union_agg(sketch{number})) AS distinct_estimate"),
             )
         )
-    bundles = without_nan(table).withColumn("_bundle", F.spark_partition_id() % SKETCH_BUNDLES)
-    return bundles.groupBy("_bundle").agg(*sketches).agg(F.array(*estimates).alias("columns")).select(F.inline("columns"))
+    bundles = without_nan(table).withColumn("_bundle", F.spark_partition_id() % SKETCH_BUNDLES).groupBy("_bundle")
+    return bundles.agg(*sketches).agg(F.array(*estimates).alias("columns")).select(F.inline("columns"))

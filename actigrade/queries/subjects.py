@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from actigrade.functions.columns import columns_except
 from actigrade.operators import cleaning, merging, missingness
 from actigrade.operators.folds import with_folds
-from actigrade.operators.sensor_features import SENSOR_FEATURES
+from actigrade.operators.ranking import with_place
+from actigrade.operators.sensor_features import SENSOR_FEATURES, sensor_features
 from actigrade.plans import features as feature_jobs
 from actigrade.plans import subjects as subject_jobs
 from actigrade.queries.inputs import labels, prepared, table, table_path
@@ -84,6 +85,12 @@ def dedup_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return merging.first_per_key(table(spark, data_dir, "extra_features"))
 
 
+def sensor_feature_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each sensor feature is undefined, emptiest first: the basis for choosing a cleaning limit."""
+    gaps = missingness.column_missingness(sensor_features(table(spark, data_dir, "series_train")), SENSOR_FEATURES)
+    return with_place(gaps, [F.desc("missing_count"), "column_name"])
+
+
 def clean_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outside feature file without its sparse features and with means in its gaps, in long form."""
     source = table_path(data_dir, "extra_features")

@@ -120,6 +120,12 @@ DEDUP_FIRST = f"""
     SELECT {all_present(*_EXTRAS)}, count(*) OVER (PARTITION BY id) AS copies
     FROM extra_features QUALIFY row_no = min(row_no) OVER (PARTITION BY id)"""
 
+SENSOR_FEATURE_MISSINGNESS = f"""
+    SELECT name AS column_name, count(*) FILTER (value) AS missing_count, count(*) AS total_rows,
+           100 * missing_count / total_rows AS missing_pct,
+           (row_number() OVER (ORDER BY missing_count DESC, name))::INT AS place
+    FROM ({_gaps(sensors_sql.SENSOR_FEATURES)}) GROUP BY name"""
+
 CLEAN_FEATURE_TABLE = f"""
     UNPIVOT ({cleaned(f"SELECT {all_present(*_EXTRAS)} FROM extra_features", _EXTRAS)})
     ON {", ".join(_EXTRAS)} INTO NAME feature VALUE feature_value"""

@@ -115,9 +115,17 @@ def tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def permutation_importance(spark: SparkSession, data_dir: str, model: str = "gbt_histogram") -> DataFrame:
-    """How much a model's error on the first fold grows when each feature is shuffled."""
-    training = TrainingSet.of(prepared(spark, data_dir))
-    return diagnostics.permutation_importance(training, FOLDS[0], _first_fold_models(training, [model])[model])
+    """How much a regressor's squared error on the first fold grows when each feature is shuffled five times."""
+    training, fit = TrainingSet.of(prepared(spark, data_dir)), Fit(model, BASE_LEARNERS[model], 1, Weighting.SOFT)
+    importances = diagnostics.permutation_importance(training, fit, fit_models(training, [fit])[fit])
+    return importances.withColumnRenamed("baseline", "baseline_mse")
+
+
+def classifier_permutation_importance(spark: SparkSession, data_dir: str, model: str = "gbt_histogram") -> DataFrame:
+    """How much an unweighted classifier's accuracy on the first fold falls when each feature is shuffled ten times."""
+    training, fit = TrainingSet.of(prepared(spark, data_dir)), Fit(model, BASE_LEARNERS[model], 1, classify=True)
+    importances = diagnostics.permutation_importance(training, fit, fit_models(training, [fit])[fit], repeats=10)
+    return importances.selectExpr("feature", "place", "importance", "1 - baseline AS baseline_accuracy")
 
 
 def sample_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:

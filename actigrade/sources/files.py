@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +37,13 @@ def child_names(spark: SparkSession, path: str) -> Iterator[str]:
             yield children.next().getPath().getName()
 
 
+def holds_any(spark: SparkSession, folder: str, addresses: Iterable[str]) -> bool:
+    """Whether one of the file addresses, as Spark reports them, lies within `folder`."""
+    system, location = _locate(spark, folder)
+    root = urlsplit(system.makeQualified(location).toUri().toString())
+    return any(file[:2] == root[:2] and file.path.startswith(f"{root.path}/") for file in map(urlsplit, addresses))
+
+
 def is_hidden(name: str) -> bool:
     """Whether Spark's readers pass over a file of this name."""
     return name.startswith(("_", "."))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -109,23 +109,25 @@ def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
     NaN and null become empty cells, and lists become JSON.
     """
-    lists = {field.name: F.to_json(named(field.name)) for field in table.schema if isinstance(field.dataType, ArrayType)}
-    writer = without_nan(table).withColumns(lists).write.format("csv").options(**CSV_DIALECT, lineSep="\n")
-    _replace_output(table.sparkSession, writer.partitionBy(*partition_by), path)
+    lists = [field.name for field in table.schema if isinstance(field.dataType, ArrayType)]
+    cells = without_nan(table).withColumns({name: F.to_json(named(name)) for name in lists})
+    _replace_output(cells, path, "csv", partition_by, **CSV_DIALECT, lineSep="\n")
 
 
 def write_parquet(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a Parquet folder, replacing earlier output."""
-    _replace_output(table.sparkSession, table.write.format("parquet").partitionBy(*partition_by), path)
+    _replace_output(table, path, "parquet", partition_by)
 
 
-def _replace_output(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
-    """Save to a new folder or over a result of this library, never over anybody else's data."""
-    marker = f"{path}/{OUTPUT_MARKER}"
+def _replace_output(table: DataFrame, path: str, file_format: str, partition_by: Sequence[str], **options) -> None:
+    """Save to a new folder or over a result of this library, never over other data or the table's own input."""
+    spark, marker = table.sparkSession, f"{path}/{OUTPUT_MARKER}"
     earlier_output = files.exists(spark, marker)
     if not earlier_output and not all(map(files.is_hidden, files.child_names(spark, path))):
         raise FileExistsError(f"{path} holds data that is not an earlier result; choose another output path")
+    if earlier_output and files.holds_any(spark, path, table.inputFiles()):
+        raise FileExistsError(f"{path} is an input of this job; choose another output path")
     try:
-        writer.mode("overwrite" if earlier_output else "append").save(path)
+        table.write.save(path, file_format, "overwrite" if earlier_output else "append", list(partition_by), **options)
     finally:
         files.write_text(spark, marker, "")

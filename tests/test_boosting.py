@@ -49,7 +49,8 @@ def exhaustive_boosting(training, fit, grid):
     """Scores of all rows, by key, from textbook boosting that finishes each tree before it starts the next."""
     rows = training.rows.orderBy("id")
     (values, labels), folds = arrays(rows), rows.toPandas().fold.to_numpy()
-    weights = np.array(training.counts.weights(fit.held_out, fit.weighting))[labels.astype(int)] * (folds != fit.held_out)
+    class_weights = np.array(training.counts.weights(fit.held_out, fit.weighting))
+    weights = class_weights[labels.astype(int)] * (folds != fit.held_out)
     scores = np.full(len(labels), np.average(labels, weights=weights))
     for _ in range(fit.learner.max_rounds):
         tree = exhaustive_tree(grid.bin(values), labels - scores, weights, fit.learner.depth, grid)

@@ -18,7 +18,12 @@ def graded(spark, groups):
 def test_kappa_numbers_the_classes_that_are_seen(spark):
     folds = {1: ([0, 1, 2, 3], [0, 1, 1, 3]), 2: ([0, 1, 3], [0, 3, 3]), 3: ([2, 2], [2, 2]), 4: ([0], [3])}
     metrics = evaluation.evaluate(graded(spark, folds))
-    expected = [(1, 4, 0.5, 0.75, 0.9), (2, 3, (4 / 3) ** 0.5, 2 / 3, 0.8), (3, 2, 0.0, 1.0, None), (4, 1, 3.0, 0.0, 0.0)]
+    expected = [
+        (1, 4, 0.5, 0.75, 0.9),
+        (2, 3, (4 / 3) ** 0.5, 2 / 3, 0.8),
+        (3, 2, 0.0, 1.0, None),
+        (4, 1, 3.0, 0.0, 0.0),
+    ]
     assert_same_rows(metrics.drop("model"), expected)
     summary = evaluation.summarise_folds(metrics).first()
     assert (summary.folds, summary.qwk_mean, summary.qwk_std) == (4, None, None)
@@ -69,7 +74,9 @@ def test_cuts_of_degenerate_groups(spark):
     assert result["one_class"].qwk is None and result["class_absent"].qwk == result["huge"].qwk == 1
 
 
-@pytest.mark.parametrize(("query", "keys"), [(scores.fit_fold_cuts, ["model", "fold"]), (scores.fit_model_cuts, ["model"])])
+@pytest.mark.parametrize(
+    ("query", "keys"), [(scores.fit_fold_cuts, ["model", "fold"]), (scores.fit_model_cuts, ["model"])]
+)
 def test_no_single_cut_of_the_study_can_be_improved(spark, study, query, keys):
     held_out = evaluation.long_scores(spark.read.parquet(f"{study}/holdout_preds.parquet")).toPandas().groupby(keys)
     rows = query(spark, study).collect()
