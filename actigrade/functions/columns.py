@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +49,12 @@ def numeric_columns(table: DataFrame) -> list[str]:
     return [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
 
 
+def split_by_kind(table: DataFrame, names: Sequence[str]) -> tuple[list[str], list[str]]:
+    """The numeric ones among the named columns, and the others, which are treated as text."""
+    numeric = numeric_columns(table)
+    return [name for name in names if name in numeric], [name for name in names if name not in numeric]
+
+
 def nan_to_null(value: Column) -> Column:
     """A number as a double, with NaN as null."""
     return F.nanvl(value.cast("double"), F.lit(None))

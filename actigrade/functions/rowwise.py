@@ -48,7 +48,9 @@ def row_max(values: Sequence[Column]) -> Column:
 
 def row_weighted_mean(values: Sequence[Column], weights: Sequence[float]) -> Column:
     """The weighted mean of the present values, or their plain mean if their weights add up to 0."""
-    pairs = list(zip(values, weights, strict=True))
-    weighted = row_sum(value * weight for value, weight in pairs)
+    pairs = [(value, weight) for value, weight in zip(values, weights, strict=True) if weight > 0]
+    if not pairs:
+        return row_mean(values)
     total_weight = row_sum(F.when(value.isNotNull(), weight) for value, weight in pairs)
-    return F.coalesce(F.try_divide(weighted, total_weight), row_mean(values))
+    weighted = F.try_divide(row_sum(value * weight for value, weight in pairs), total_weight)
+    return weighted if len(pairs) == len(values) else F.coalesce(weighted, row_mean(values))

@@ -9,10 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from actigrade.functions.columns import columns_except, named, quoted, require_columns
+from actigrade.functions.columns import columns_except, named, quoted, require_columns, split_by_kind
 from actigrade.operators.cleaning import labelled, profile_columns
 from actigrade.operators.folds import ClassCounts, with_folds
-from actigrade.runtime import materialize
+from actigrade.runtime import concurrently, materialize
 from actigrade.study import KEY, LABEL, SEED
 
 FEATURES = "features"
@@ -40,10 +40,11 @@ class FeatureSpace:
     @classmethod
     def fit(cls, table: DataFrame, names: Sequence[str]) -> FeatureSpace:
         """Learn the coding of the named columns."""
-        means = profile_columns(table, names).means
-        text = [name for name in names if name not in means]
-        gap_values = {name: mean or 0.0 for name, mean in means.items()}
-        return cls(list(names), _frequent_categories(table, text), gap_values)
+        numeric, text = split_by_kind(table, names)
+        profile, categories = concurrently(
+            table.sparkSession, lambda: profile_columns(table, numeric), lambda: _frequent_categories(table, text)
+        )
+        return cls(list(names), categories, {name: mean or 0.0 for name, mean in profile.means.items()})
 
     def category_counts(self) -> dict[int, int]:
         """The number of codes of each text feature, by its position."""
@@ -90,10 +91,11 @@ class TrainingSet:
         table = labelled(subjects).withColumn(LABEL, F.col(LABEL).cast("double"))
         if "fold" not in table.columns:
             table = with_folds(table, seed)
-        counts = ClassCounts.of(table)
+        counts, space = concurrently(
+            table.sparkSession, lambda: ClassCounts.of(table), lambda: FeatureSpace.fit(table, names)
+        )
         if not counts.rows():
             raise ValueError("There are no labelled subjects to learn from")
-        space = FeatureSpace.fit(table, names)
         rows = space.encode(table).select(KEY, "fold", LABEL, FEATURES)
         return cls(_settle(rows, counts.rows()), space, counts)
 

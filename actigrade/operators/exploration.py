@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from actigrade.functions.columns import named, numeric_columns, quoted, require_columns, without_nan
+from actigrade.functions.columns import named, quoted, require_columns, split_by_kind, without_nan
 from actigrade.operators.cleaning import labelled
 from actigrade.operators.ranking import with_edges_passed
 from actigrade.runtime import broadcast_if_small, small_table
@@ -33,12 +33,6 @@ def complete_pairs(table: DataFrame, features: Sequence[str], value_type: str =
     return wide.unpivot(LABEL, list(map(named, features)), "feature", "value").where("value IS NOT NULL")
 
 
-def split_by_kind(table: DataFrame, features: Sequence[str]) -> tuple[list[str], list[str]]:
-    """The numeric and the text features."""
-    numeric = numeric_columns(table)
-    return [name for name in features if name in numeric], [name for name in features if name not in numeric]
-
-
 def label_by_value(pairs: DataFrame) -> DataFrame:
     """`feature, value, n, sii_mean` for every value or category."""
     return pairs.groupBy("feature", "value").agg(F.count("*").alias("n"), F.avg(LABEL).alias("sii_mean"))

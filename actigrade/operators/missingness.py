@@ -78,16 +78,21 @@ def stacked_missingness(tables: Sequence[DataFrame]) -> DataFrame:
 
     Rows of a table that lacks the column are reported apart, as `absent_count`.
     """
-    total_rows = F.lit(sum(table.count() for table in tables)).cast("bigint")
-    per_table = (column_missingness(table, columns_except(table, KEY)) for table in tables)
-    per_column = (
-        reduce(DataFrame.union, per_table)
-        .groupBy("column_name")
-        .agg(
-            F.sum("missing_count").alias("missing_count"),
-            (total_rows - F.sum("total_rows")).alias("absent_count"),
-        )
-        .withColumns({"total_rows": total_rows, "missing_pct": _percent("missing_count", total_rows)})
+
+    def measured(table: DataFrame) -> DataFrame:
+        columns = columns_except(table, KEY)
+        once_per_table = F.when(F.col("column_name") == columns[0], F.col("total_rows"))
+        return column_missingness(table, columns).withColumn("table_rows", once_per_table)
+
+    stacked = reduce(DataFrame.union, map(measured, tables)).groupBy("column_name")
+    sums = stacked.agg(*(F.sum(name).alias(name) for name in ("missing_count", "total_rows", "table_rows")))
+    all_rows = F.expr("sum(table_rows) OVER ()")
+    per_column = sums.select(
+        "column_name",
+        "missing_count",
+        (all_rows - F.col("total_rows")).alias("absent_count"),
+        all_rows.alias("total_rows"),
+        _percent("missing_count", all_rows).alias("missing_pct"),
     )
     return with_place(per_column, [F.desc("missing_count"), "column_name"])
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from actigrade.functions import sensor
 from actigrade.functions.columns import require_columns, without_nan
 from actigrade.functions.sensor import STUDY_BANDS, Bands
-from actigrade.runtime import broadcast_if_small
 from actigrade.study import KEY
 
 TIMELINE_SIGNALS = ("enmo", "anglez", "light", "time_of_day", "non_wear_flag")
@@ -51,10 +50,13 @@ def timeline(samples: DataFrame) -> DataFrame:
 
 
 def first_subjects(samples: DataFrame, limit: int) -> DataFrame:
-    """All rows of the `limit` subjects with the smallest keys, for a trial run; 0 keeps everybody."""
+    """All rows of the `limit` subjects with the smallest keys, for a trial run; 0 keeps everybody.
+
+    The result is a plain comparison of the key, by which the scan skips folders and row groups.
+    """
     if limit < 0:
         raise ValueError(f"The subject limit cannot be negative, got {limit}")
     if limit == 0:
         return samples
-    chosen = samples.select(KEY).distinct().orderBy(KEY).limit(limit)
-    return samples.join(broadcast_if_small(chosen), KEY, "left_semi")
+    last_key = samples.select(KEY).distinct().orderBy(KEY).limit(limit).agg(F.max(KEY)).first()[0]
+    return samples.where(F.col(KEY) <= last_key)

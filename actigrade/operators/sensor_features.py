@@ -1,19 +1,19 @@
 """The 14 circadian and behavioural features of a subject's sensor recording.
 
-A recording is first reduced to a fixed-size summary by a single aggregate. Spark computes it in parts on
-the scanning tasks, so only one short row per subject and task is shuffled, and a subject who holds a large
-share of all samples costs no more than anybody else. The same aggregate runs on a stream, and summaries of
-separate deliveries can be merged without their samples. The features are a projection of the summary.
+A recording is first reduced to a fixed-size summary of counts, sums and central moments. Spark computes it
+in parts on the scanning tasks, so no sample is shuffled, and a subject who holds a large share of all samples
+costs no more than anybody else. The same aggregate runs on a stream, and summaries of separate deliveries
+can be merged without their samples. The features are a projection of the summary.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from actigrade.functions.columns import require_columns
+from actigrade.functions.columns import quoted, require_columns
 from actigrade.functions.sensor import HOURS_PER_DAY, STUDY_BANDS, Bands, minutes, whole_hour
 from actigrade.operators.samples import tag_samples
 from actigrade.study import KEY, LABEL
@@ -61,81 +61,55 @@ _COUNTED = {
 }
 
 # Movement is averaged over each of these periods.
-_PERIODS = {
-    "night": "night",
-    "weekday": "day_type = 'weekday'",
-    "weekend": "day_type = 'weekend'",
-    **{f"hour{hour}": f"worn_hour = {hour}" for hour in _HOURS},
+_PERIODS = {"night": "night", "weekday": "day_type = 'weekday'", "weekend": "day_type = 'weekend'"}
+
+_ADDITIVE = {
+    **{name: f"count_if(worn AND {tags})" for name, tags in _COUNTED.items()},
+    **{f"{name}_n": f"count(IF({period}, movement, NULL))" for name, period in _PERIODS.items()},
+    **{f"{name}_sum": f"sum(IF({period}, movement, NULL))" for name, period in _PERIODS.items()},
+    "movement_n": "count(movement)",
+    "movement_sum": "sum(movement)",
+    "night_angle_n": "count(night_angle)",
+    "night_angle_sum": "sum(night_angle)",
 }
 
+_SHAPE = {
+    "movement_min": "min(movement)",
+    "movement_max": "max(movement)",
+    "movement_m2": "var_pop(movement)",
+    "movement_m3": "coalesce(skewness(movement), 0) * pow(var_pop(movement), 1.5D)",
+    "movement_m4": "coalesce(kurtosis(movement) + 3, 0) * pow(var_pop(movement), 2)",
+    "night_angle_m2": "var_pop(night_angle)",
+}
+
+_HOURLY_COLUMNS = [f"hour{hour}_{part}" for part in ("n", "sum") for hour in _HOURS]
+
 
 def summarise(samples: DataFrame, keys: Sequence[str] = (KEY,), bands: Bands = STUDY_BANDS) -> DataFrame:
-    """One row of counts, sums and central moments per key, over its worn samples.
+    """One summary per key, from a single aggregate. Works on streams.
 
-    Unworn samples are blanked instead of filtered, so that a never-worn device still gets its row. Spark
-    prunes the statistics, and with them the input columns, that a caller doesn't go on to use.
+    Spark prunes the statistics, and with them the input columns, that a caller doesn't go on to use.
     """
-    require_columns(samples, (*keys, "anglez"), "the sensor series")
-    worn = F.col("worn")
-    readings = tag_samples(samples, bands).withColumns(
-        {
-            "movement": F.when(worn, F.col("enmo").cast("double")),
-            "night_angle": F.when(worn & F.col("night"), F.col("anglez").cast("double")),
-            "worn_hour": F.when(worn, whole_hour(F.col("hour_of_day"))),
-        }
-    )
-    statistics = {
-        **{name: f"count_if(worn AND {tags})" for name, tags in _COUNTED.items()},
-        **{f"{name}_n": f"count(IF({period}, movement, NULL))" for name, period in _PERIODS.items()},
-        **{f"{name}_sum": f"sum(IF({period}, movement, NULL))" for name, period in _PERIODS.items()},
-        "hours_seen": "bit_or(shiftleft(1, worn_hour))",
-        "movement_min": "min(movement)",
-        "movement_max": "max(movement)",
-        "movement_n": "count(movement)",
-        "movement_mean": "avg(movement)",
-        "movement_m2": "var_pop(movement)",
-        "movement_m3": "coalesce(skewness(movement) * pow(var_pop(movement), 1.5D), 0)",
-        "movement_m4": "coalesce((kurtosis(movement) + 3) * pow(var_pop(movement), 2), 0)",
-        "night_angle_n": "count(night_angle)",
-        "night_angle_mean": "avg(night_angle)",
-        "night_angle_m2": "var_pop(night_angle)",
-    }
-    return _aggregate(readings, keys, statistics)
+    hourly = _hourly_statistics("int(movement IS NOT NULL)", "movement")
+    return _aggregate(_readings(samples, keys, bands), keys, _ADDITIVE | _SHAPE | hourly)
 
 
-def merge_summaries(
-    summaries: DataFrame, keys: Sequence[str] = (KEY,), also: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Combine a few summaries per key into the summary of all their samples.
+def summarise_by_hour(samples: DataFrame, keys: Sequence[str] = (KEY,), bands: Bands = STUDY_BANDS) -> DataFrame:
+    """The same summaries, for a table whose hourly statistics are needed.
 
-    Each part's central moments are moved to the pooled mean, which stays accurate where sums of raw powers
-    would cancel. `also` names further SQL aggregates to compute in the same step.
+    Grouping by hour first spares each sample the update of 48 hourly totals, which is 40% of its cost. The
+    second shuffle that this takes carries at most 25 rows per key.
     """
+    hours = _aggregate(_readings(samples, keys, bands), [*keys, "worn_hour"], _ADDITIVE | _SHAPE)
+    return _pool(hours, keys, _hourly_statistics("movement_n", "movement_sum"))
 
-    def pooled(signal: str, term: str) -> str:
-        return f"try_divide(sum({signal}_n * ({term})), sum({signal}_n))"
-
-    def offset(signal: str) -> Column:
-        subject, rows, mean = Window.partitionBy(*keys), F.col(f"{signal}_n"), F.col(f"{signal}_mean")
-        return mean - F.try_divide(F.sum(rows * mean).over(subject), F.sum(rows).over(subject))
 
-    additive = [*_COUNTED, *(f"{name}_{part}" for part in ("n", "sum") for name in _PERIODS)]
-    statistics = {
-        **{name: f"sum({name})" for name in additive},
-        "hours_seen": "bit_or(hours_seen)",
-        "movement_min": "min(movement_min)",
-        "movement_max": "max(movement_max)",
-        "movement_n": "sum(movement_n)",
-        "movement_mean": pooled("movement", "movement_mean"),
-        "movement_m2": pooled("movement", "movement_m2 + d * d"),
-        "movement_m3": pooled("movement", "movement_m3 + 3 * d * movement_m2 + pow(d, 3)"),
-        "movement_m4": pooled("movement", "movement_m4 + 4 * d * movement_m3 + 6 * d * d * movement_m2 + pow(d, 4)"),
-        "night_angle_n": "sum(night_angle_n)",
-        "night_angle_mean": pooled("night_angle", "night_angle_mean"),
-        "night_angle_m2": pooled("night_angle", "night_angle_m2 + angle_d * angle_d"),
-    }
-    parts = summaries.withColumns({"d": offset("movement"), "angle_d": offset("night_angle")})
-    return _aggregate(parts, keys, {**statistics, **(also or {})})
+def merge_summaries(
+    summaries: DataFrame, keys: Sequence[str] = (KEY,), also: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Combine a few summaries per key into that of all their samples. `also` names further SQL aggregates."""
+    hourly = {name: f"sum({name})" for name in _HOURLY_COLUMNS} | {"hours_seen": "bit_or(hours_seen)"}
+    return _pool(summaries, keys, {**hourly, **(also or {})})
 
 
 def measures(names: Sequence[str] = SENSOR_FEATURES, bands: Bands = STUDY_BANDS) -> list[Column]:
@@ -176,8 +150,10 @@ def sensor_features(
     keys: Sequence[str] = (KEY,),
     bands: Bands = STUDY_BANDS,
 ) -> DataFrame:
-    """One row per key with the named features, in one scan and one shuffle. Works on streams, too."""
-    return summarise(samples, keys, bands).select(*keys, *measures(names, bands))
+    """One row per key with the named features, from one scan. Works on streams."""
+    by_hour = not samples.isStreaming and any(name in RHYTHM_FEATURES for name in names)
+    summaries = (summarise_by_hour if by_hour else summarise)(samples, keys, bands)
+    return summaries.select(*keys, *measures(names, bands))
 
 
 def hourly_profile(samples: DataFrame) -> DataFrame:
@@ -185,26 +161,14 @@ def hourly_profile(samples: DataFrame) -> DataFrame:
 
     An hour without samples counts as no movement; an hour whose samples all lack a reading is null.
     """
-    worn = tag_samples(samples).where("worn").withColumn("worn_hour", whole_hour(F.col("hour_of_day")))
-    hours = (
-        f"struct(count_if(worn_hour = {hour}) AS samples, avg(IF(worn_hour = {hour}, enmo, NULL)) AS mean)"
-        for hour in _HOURS
-    )
-    days = worn.groupBy(KEY).agg(F.expr(f"array({', '.join(hours)})").alias("day"))
-    return days.select(KEY, F.posexplode("day").alias("hour_of_day", "hour")).selectExpr(
-        KEY, "hour_of_day", "hour.samples", "IF(hour.samples = 0, 0, hour.mean) AS enmo_mean"
-    )
+    return _all_hours(_hours_seen(samples), KEY)
 
 
 def profile_by_label(samples: DataFrame, labels: DataFrame) -> DataFrame:
     """The average day of each class in an `id, sii` table. Every subject weighs the same."""
-    days = summarise(samples).where("worn_rows > 0").select(KEY, F.expr(_profile()).alias("day"))
-    hours = days.join(labels, KEY).select(
-        F.col(LABEL).cast("int"), F.posexplode("day").alias("hour_of_day", "movement")
-    )
-    return hours.groupBy(LABEL, "hour_of_day").agg(
-        F.count("movement").alias("subjects"), F.avg("movement").alias("enmo_mean")
-    )
+    days = _hours_seen(samples).join(labels.select(KEY, F.col(LABEL).cast("int")), KEY)
+    hours = _all_hours(days, LABEL).groupBy(LABEL, "hour_of_day")
+    return hours.agg(F.count("enmo_mean").alias("subjects"), F.avg("enmo_mean").alias("enmo_mean"))
 
 
 def daily_minutes(samples: DataFrame, bands: Bands = STUDY_BANDS) -> DataFrame:
@@ -214,6 +178,69 @@ def daily_minutes(samples: DataFrame, bands: Bands = STUDY_BANDS) -> DataFrame:
     return sensor_features(dated, DAILY_MINUTES, (KEY, "day_no"), bands).fillna(0, DAILY_MINUTES)
 
 
+def _readings(samples: DataFrame, keys: Sequence[str], bands: Bands) -> DataFrame:
+    """Tagged samples. Unworn ones are blanked instead of filtered, so that a never-worn device keeps its row."""
+    require_columns(samples, (*keys, "anglez"), "the sensor series")
+    worn = F.col("worn")
+    return tag_samples(samples, bands).withColumns(
+        {
+            "movement": F.when(worn, F.col("enmo").cast("double")),
+            "night_angle": F.when(worn & F.col("night"), F.col("anglez").cast("double")),
+            "worn_hour": F.when(worn, whole_hour(F.col("hour_of_day"))),
+        }
+    )
+
+
+def _hourly_statistics(count: str, total: str) -> dict[str, str]:
+    """Spread each row's number and total of movement readings over the 24 hours, and note the hours seen."""
+    return {
+        **{f"hour{hour}_n": f"sum(IF(worn_hour = {hour}, {count}, 0))" for hour in _HOURS},
+        **{f"hour{hour}_sum": f"sum(IF(worn_hour = {hour}, {total}, NULL))" for hour in _HOURS},
+        "hours_seen": "bit_or(shiftleft(1, worn_hour))",
+    }
+
+
+def _pool(parts: DataFrame, keys: Sequence[str], further: dict[str, str]) -> DataFrame:
+    """Combine partial statistics.
+
+    Each part's central moments are moved by its distance from the pooled mean. That stays accurate where
+    sums of raw powers would cancel.
+    """
+
+    def distance(signal: str) -> str:
+        whole = f"OVER (PARTITION BY {', '.join(map(quoted, keys))})"
+        return f"{_mean(signal)} - try_divide(sum({signal}_sum) {whole}, sum({signal}_n) {whole})"
+
+    def pooled(signal: str, term: str) -> str:
+        return f"try_divide(sum({signal}_n * ({term})), sum({signal}_n))"
+
+    shape = {
+        "movement_min": "min(movement_min)",
+        "movement_max": "max(movement_max)",
+        "movement_m2": pooled("movement", "movement_m2 + d * d"),
+        "movement_m3": pooled("movement", "movement_m3 + d * (3 * movement_m2 + d * d)"),
+        "movement_m4": pooled("movement", "movement_m4 + d * (4 * movement_m3 + d * (6 * movement_m2 + d * d))"),
+        "night_angle_m2": pooled("night_angle", "night_angle_m2 + angle_d * angle_d"),
+    }
+    moved = parts.selectExpr("*", f"{distance('movement')} AS d", f"{distance('night_angle')} AS angle_d")
+    return _aggregate(moved, keys, {name: f"sum({name})" for name in _ADDITIVE} | shape | further)
+
+
+def _hours_seen(samples: DataFrame) -> DataFrame:
+    """Per worn subject, a map `hours` from each hour with samples to their number and mean movement."""
+    hour = F.coalesce(whole_hour(F.col("hour_of_day")), F.lit(-1)).alias("hour_no")
+    hours = tag_samples(samples).where("worn").groupBy(KEY, hour)
+    totals = hours.agg(F.expr("struct(count(*) AS samples, avg(enmo) AS mean) AS totals"))
+    return totals.groupBy(KEY).agg(F.expr("map_from_entries(collect_list(struct(hour_no, totals))) AS hours"))
+
+
+def _all_hours(days: DataFrame, key: str) -> DataFrame:
+    day = f"transform(sequence(0, {HOURS_PER_DAY - 1}), number -> try_element_at(hours, number))"
+    return days.selectExpr(key, f"posexplode({day}) AS (hour_of_day, seen)").selectExpr(
+        key, "hour_of_day", "coalesce(seen.samples, 0) AS samples", "IF(seen IS NULL, 0, seen.mean) AS enmo_mean"
+    )
+
+
 def _aggregate(rows: DataFrame, keys: Sequence[str], statistics: dict[str, str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.expr(f"{formula} AS {name}") for name, formula in statistics.items()))
 
@@ -222,16 +249,13 @@ def _mean(period: str) -> str:
     return f"try_divide({period}_sum, {period}_n)"
 
 
-def _profile() -> str:
-    hours = (f"IF(bit_get(hours_seen, {hour}) = 1, {_mean(f'hour{hour}')}, 0)" for hour in _HOURS)
-    return f"array({', '.join(hours)})"
-
-
 def _window_means(width: int) -> Column:
     """The mean of every run of `width` hours around the clock; null where a run touches a null hour."""
+    hours = ", ".join(f"IF(bit_get(hours_seen, {hour}) = 1, {_mean(f'hour{hour}')}, 0)" for hour in _HOURS)
     total = f"aggregate(slice(two_days, start, {width}), 0D, (total, hour) -> total + hour)"
     means = f"transform(sequence(1, {HOURS_PER_DAY}), start -> {total} / {width})"
-    return F.expr(f"transform(array(flatten(array_repeat({_profile()}, 2))), two_days -> {means})[0]")
+    # The outer one-element transform names the doubled day, so that it is built once and not per run.
+    return F.expr(f"transform(array(flatten(array_repeat(array({hours}), 2))), two_days -> {means})[0]")
 
 
 def _denoised(formula: str) -> Column:

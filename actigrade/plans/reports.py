@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from actigrade.functions.columns import named, require_columns
+from actigrade.functions.columns import named, require_columns, split_by_kind
 from actigrade.operators import exploration
 from actigrade.operators.relabelling import MAPPED, SCORE, relabel_by_rank
 from actigrade.operators.sensor_features import BEHAVIOUR_FEATURES
@@ -25,7 +25,7 @@ def report_feature_target(
     """Write the mean label per bin, value or category of each feature, and points along its trend line."""
     table = load_table(spark, subjects)
     require_columns(table, [LABEL], "the subject table")
-    numeric, text = exploration.split_by_kind(table, [name for name in features if name in table.columns])
+    numeric, text = split_by_kind(table, [name for name in features if name in table.columns])
     pairs = exploration.complete_pairs(table, numeric)
     lines = materialize(exploration.trend_lines(pairs))
     buckets = exploration.label_by_bucket(pairs).join(lines.select("feature", "slope", "intercept", "r2"), "feature")

@@ -18,6 +18,7 @@ from actigrade.operators.cleaning import (
 )
 from actigrade.operators.missingness import subject_missing_report
 from actigrade.plans.result import JobResult, finish
+from actigrade.runtime import concurrently
 from actigrade.sources import files
 from actigrade.sources.dictionary import read_field_types
 from actigrade.sources.tables import Source, load_table, write_csv
@@ -27,8 +28,12 @@ from actigrade.study import KEY, LABEL
 def fit_preparation(subjects: DataFrame, dictionary: Source, columns: Sequence[str] = ()) -> SubjectPreparation:
     """Profile the labelled rows and look up the columns' types. By default only the features are read."""
     columns = columns or STUDY_DROPS.features(subjects)
-    profile = profile_columns(subjects, columns, has_label(subjects))
-    return SubjectPreparation(profile, read_field_types(subjects.sparkSession, dictionary, columns))
+    profile, field_types = concurrently(
+        subjects.sparkSession,
+        lambda: profile_columns(subjects, columns, has_label(subjects)),
+        lambda: read_field_types(subjects.sparkSession, dictionary, columns),
+    )
+    return SubjectPreparation(profile, field_types)
 
 
 def prepared_subjects(spark: SparkSession, subjects: Source, dictionary: Source) -> DataFrame:

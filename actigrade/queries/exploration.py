@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from actigrade.functions.columns import split_by_kind
 from actigrade.operators import exploration
 from actigrade.operators.cleaning import STUDY_DROPS
 from actigrade.operators.sensor_features import BEHAVIOUR_FEATURES, sensor_features
@@ -16,7 +17,7 @@ from actigrade.study import KEY
 
 def _numeric_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     subjects = table(spark, data_dir, "subjects_train")
-    numeric, _ = exploration.split_by_kind(subjects, STUDY_DROPS.features(subjects))
+    numeric, _ = split_by_kind(subjects, STUDY_DROPS.features(subjects))
     return exploration.complete_pairs(subjects, numeric)
 
 
@@ -41,7 +42,7 @@ def target_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean label for each category of every text feature. Categories are compared exactly."""
     subjects = table(spark, data_dir, "subjects_train")
-    _, text = exploration.split_by_kind(subjects, STUDY_DROPS.features(subjects))
+    _, text = split_by_kind(subjects, STUDY_DROPS.features(subjects))
     categories = exploration.label_by_value(exploration.complete_pairs(subjects, text, "string"))
     return categories.withColumnRenamed("value", "category")
 

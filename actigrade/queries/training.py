@@ -11,7 +11,7 @@ from actigrade.learning import diagnostics
 from actigrade.learning.cross_validation import cross_validate_into, fold_fits
 from actigrade.learning.dataset import TrainingSet
 from actigrade.learning.fitting import fit_models
-from actigrade.learning.learners import BASE_LEARNERS, META_LEARNERS, choose
+from actigrade.learning.learners import BASE_LEARNERS, META_LEARNERS, Fit, choose
 from actigrade.learning.models import Model
 from actigrade.learning.stacking import fit_meta_models, linear_terms
 from actigrade.learning.store import ModelStore, SavedModel, fold_slot

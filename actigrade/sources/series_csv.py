@@ -22,6 +22,7 @@ from actigrade.sources.series_folders import (
     listed_files,
     load_subject_folders,
     root_names,
+    source_file,
     stack_roots,
 )
 from actigrade.study import DEVICE_SPELLINGS, KEY, SAMPLE_TYPES
@@ -29,6 +30,10 @@ from actigrade.study import DEVICE_SPELLINGS, KEY, SAMPLE_TYPES
 log = logging.getLogger(__name__)
 
 DATA_FILE = "data.csv"
+
+# In a folder, the parts that the conversion from Parquet writes count as data files, too.
+DATA_FILE_PATTERN = "{data.csv,part-*.csv}"
+
 WHITE_SPACE = " \t\r\f\v"
 UNIT_SEPARATOR = "\x1f"
 BYTE_ORDER_MARK_BYTES = 3
@@ -78,9 +83,9 @@ class SeriesFiles:
         if len(filled) < len(roots):
             log.warning("Of the roots %s only %s hold subject folders", list(roots), list(filled))
         per_file = materialize(stack_roots({name: _judge_files(spark, root) for name, root in filled.items()}))
-        headers = per_file.where(_is_ok()).select("root", KEY, "header")
+        headers = per_file.where(_is_ok()).select("file_path", KEY, "header")
         lines = stack_roots({name: _data_lines(spark, root) for name, root in filled.items()})
-        with_headers = lines.join(broadcast_if_small(headers, MAX_BROADCAST_HEADERS), ["root", KEY])
+        with_headers = lines.join(broadcast_if_small(headers, MAX_BROADCAST_HEADERS), "file_path")
         return cls(_per_file(per_file, F.col("line_count")), _per_line(with_headers))
 
     def samples(self) -> DataFrame:
@@ -146,9 +151,8 @@ def _per_line(lines: DataFrame) -> DataFrame:
 
 
 def _scan(spark: SparkSession, reader: DataFrameReader, root: str) -> DataFrame:
-    tolerant = reader.options(pathGlobFilter=DATA_FILE, lineSep="\n", ignoreCorruptFiles=True)
-    scan = load_subject_folders(spark, tolerant, root)
-    return scan if KEY in scan.columns else scan.withColumn(KEY, F.lit(None).cast("string"))
+    tolerant = reader.options(pathGlobFilter=DATA_FILE_PATTERN, lineSep="\n", ignoreCorruptFiles=True)
+    return load_subject_folders(spark, tolerant, root)
 
 
 def _judge_files(spark: SparkSession, root: str) -> DataFrame:
@@ -158,7 +162,7 @@ def _judge_files(spark: SparkSession, root: str) -> DataFrame:
     measured = (
         _scan(spark, spark.read.format("text"), root)
         .withColumn("position", position)
-        .groupBy(KEY)
+        .groupBy(source_file())
         .agg(
             _fields(F.min_by("value", F.when(filled, F.col("position")))).alias("header"),
             F.count_if(filled).alias("line_count"),
@@ -166,8 +170,9 @@ def _judge_files(spark: SparkSession, root: str) -> DataFrame:
             F.sum(F.octet_length("value") + 1).alias("bytes_read"),
         )
     )
-    sizes = _scan(spark, spark.read.format("binaryFile"), root)
-    known = listed_files(sizes).join(sizes.select(KEY, "length"), KEY, "left").join(measured, KEY, "left")
+    listing = _scan(spark, spark.read.format("binaryFile"), root)
+    sizes = listing.select(source_file(), "length")
+    known = listed_files(listing).join(sizes, "file_path", "left").join(measured, "file_path", "left")
     read_whole = F.col("bytes_read") + BYTE_ORDER_MARK_BYTES >= F.col("length")
     status = _status(read_whole, F.col("line_count"), F.col("widest"))
     return known.fillna(0, ["length", "line_count", "bytes_read"]).withColumn("status", status)
@@ -176,4 +181,4 @@ def _judge_files(spark: SparkSession, root: str) -> DataFrame:
 def _data_lines(spark: SparkSession, root: str) -> DataFrame:
     """Whole lines. The CSV reader serves only to drop each file's blank lines and header, so it splits nothing."""
     unsplit = spark.read.format("csv").schema("line string").options(header=True, sep=UNIT_SEPARATOR, quote="")
-    return _scan(spark, unsplit, root)
+    return _scan(spark, unsplit, root).select(source_file(), "line")

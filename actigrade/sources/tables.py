@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from actigrade.functions.columns import DECIMAL_NUMBER, PLAIN_INTEGER, columns_except, named, without_nan
+from actigrade.functions.columns import DECIMAL_NUMBER, PLAIN_INTEGER, columns_except, named, quoted, without_nan
 from actigrade.runtime import materialize
 from actigrade.sources import files
 from actigrade.study import KEY
@@ -30,6 +30,13 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# On a local disk Hadoop puts a checksum file beside every part, which doubles the cost of many small files
+# and makes a hand-edited CSV unreadable. Other file systems are not affected by these options.
+WITHOUT_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 OUTPUT_MARKER = "_ACTIGRADE_OUTPUT"
 ROW_NO = "row_no"
 
@@ -53,20 +60,18 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     hold only integers or only numbers, and whether a large file may be split at its line breaks.
     """
     reader = spark.read.options(**CSV_DIALECT, enforceSchema=False)
-    if schema is None:
-        raw = reader.csv(path, multiLine=_has_quoted_line_break(spark, path))
-    else:
-        raw = reader.csv(path, StructType([StructField(name, StringType()) for name in schema.names]), multiLine=True)
-    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
-    is_marker = F.expr(f"array({markers})")
-    cells = raw.withColumns(
-        {
-            name: F.when(~F.array_contains(is_marker, named(name)), named(name))
-            for name in columns_except(raw, KEY)
-        }
+    if schema is not None:
+        return _without_markers(reader.csv(path, schema, multiLine=True, mode="FAILFAST"))
+    cells = reader.csv(path, multiLine=_has_quoted_line_break(spark, path))
+    numbers = {name: named(name).try_cast(kind) for name, kind in _numeric_types(_without_markers(cells)).items()}
+    return without_nan(_without_markers(cells.withColumns(numbers)))
+
+
+def _without_markers(table: DataFrame) -> DataFrame:
+    texts = [name for name, kind in table.dtypes if kind == "string" and name != KEY]
+    return table.withColumns(
+        {name: F.expr(f"IF({quoted(name)} IN {MISSING_MARKERS}, NULL, {quoted(name)})") for name in texts}
     )
-    types = _infer_types(cells) if schema is None else {field.name: field.dataType for field in schema}
-    return cells.withColumns({name: named(name).cast(kind) for name, kind in types.items()})
 
 
 def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
@@ -74,18 +79,18 @@ def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
     return not spark.read.text(path).where(F.col("value").contains('"') & (quotes % 2 == 1)).isEmpty()
 
 
-def _infer_types(cells: DataFrame) -> dict[str, str]:
-    """The narrowest type that takes every cell of each column; a column without values holds doubles."""
-    widening = ("bigint", "double", "string")
+def _numeric_types(cells: DataFrame) -> dict[str, str]:
+    """The type of each column that holds only integers or only numbers; one without values holds doubles."""
+    integer, number, text = range(3)
     names = columns_except(cells, KEY)
-    needed = [
-        F.when(cell.rlike(PLAIN_INTEGER) & cell.try_cast("bigint").isNotNull(), 0)
-        .when(cell.rlike(DECIMAL_NUMBER), 1)
-        .when(cell.isNotNull(), 2)
+    kinds = [
+        F.when(cell.rlike(PLAIN_INTEGER) & cell.try_cast("bigint").isNotNull(), integer)
+        .when(cell.rlike(DECIMAL_NUMBER), number)
+        .when(cell.isNotNull(), text)
         for cell in map(named, names)
     ]
-    widest = cells.select(F.array(*map(F.max, needed))).first()[0] if names else []
-    return {name: "double" if step is None else widening[step] for name, step in zip(names, widest)}
+    widest = cells.select(F.array(*map(F.max, kinds))).first()[0] if names else []
+    return {name: "bigint" if kind == integer else "double" for name, kind in zip(names, widest) if kind != text}
 
 
 def with_file_order(table: DataFrame, name: str = ROW_NO) -> DataFrame:
@@ -128,6 +133,7 @@ def _replace_output(table: DataFrame, path: str, file_format: str, partition_by:
     if earlier_output and files.holds_any(spark, path, table.inputFiles()):
         raise FileExistsError(f"{path} is an input of this job; choose another output path")
     try:
-        table.write.save(path, file_format, "overwrite" if earlier_output else "append", list(partition_by), **options)
+        writer = table.write.options(**options, **WITHOUT_LOCAL_CHECKSUMS).partitionBy(*partition_by)
+        writer.save(path, file_format, "overwrite" if earlier_output else "append")
     finally:
         files.write_text(spark, marker, "")
