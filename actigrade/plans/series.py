@@ -16,7 +16,7 @@ from actigrade.plans.result import REPORT_FILE, JobResult, finish
 from actigrade.runtime import broadcast_if_small, in_parallel, materialize, small_table
 from actigrade.sources import files, series_folders
 from actigrade.sources.series_csv import SeriesFiles, absent_from_header
-from actigrade.sources.tables import Source, write_csv, write_parquet
+from actigrade.sources.tables import Source, current_data, load_table, write_csv, write_parquet
 from actigrade.study import KEY
 
 log = logging.getLogger(__name__)
@@ -63,7 +63,7 @@ def import_series_csv(spark: SparkSession, roots: Sequence[str], output_folder:
     """Load the `id=KEY/data.csv` files of the roots into the Parquet table `samples`, listing skipped files."""
     loaded = load_delivery(SeriesFiles.from_folders(spark, roots), f"{output_folder}/skipped_files")
     write_parquet(loaded.table, f"{output_folder}/samples")
-    return finish(spark.read.parquet(f"{output_folder}/samples"), output_folder, loaded.report)
+    return finish(load_table(spark, f"{output_folder}/samples"), output_folder, loaded.report)
 
 
 def load_delivery(delivery: SeriesFiles, skipped_output: str) -> JobResult:
@@ -105,14 +105,15 @@ def write_timelines(spark: SparkSession, series: Source, output: str, limit: int
         return JobResult(small_table(spark, [], _TIMELINE_SCHEMA), {"skipped": str(error)})
     sharded = timelines.withColumn("shard", _shard(F.col(KEY), shards)).hint("rebalance", "shard")
     write_parquet(sharded.sortWithinPartitions("shard", KEY, "real_time"), output, partition_by=["shard"])
-    return finish(spark.read.schema(sharded.schema).parquet(output).drop("shard"), output, {"shards": shards})
+    stored = spark.read.schema(sharded.schema).parquet(current_data(spark, output))
+    return finish(stored.drop("shard"), output, {"shards": shards})
 
 
 def read_timeline(spark: SparkSession, timelines: str, subject: str) -> DataFrame:
     """One subject's samples, in time order, from the output of `write_timelines`."""
     shards = files.read_json(spark, f"{timelines}/{REPORT_FILE}")["shards"]
     wanted = (F.col("shard") == _shard(F.lit(subject), shards)) & (F.col(KEY) == subject)
-    return spark.read.parquet(timelines).where(wanted).drop("shard").orderBy("real_time", "step")
+    return spark.read.parquet(current_data(spark, timelines)).where(wanted).drop("shard").orderBy("real_time", "step")
 
 
 def _shard(key: Column, shards: int) -> Column:

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from typing import Any
-from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -28,25 +27,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def child_names(spark: SparkSession, path: str) -> Iterator[str]:
-    """The names in a folder, fetched as they are needed. A file lists itself; an absent path, nothing."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at `path`."""
     system, location = _locate(spark, path)
-    if system.exists(location):
-        children = system.listStatusIterator(location)
-        while children.hasNext():
-            yield children.next().getPath().getName()
-
-
-def holds_any(spark: SparkSession, folder: str, addresses: Iterable[str]) -> bool:
-    """Whether one of the file addresses, as Spark reports them, lies within `folder`."""
-    system, location = _locate(spark, folder)
-    root = urlsplit(system.makeQualified(location).toUri().toString())
-    return any(file[:2] == root[:2] and file.path.startswith(f"{root.path}/") for file in map(urlsplit, addresses))
+    return system.isDirectory(location)
 
 
-def is_hidden(name: str) -> bool:
-    """Whether Spark's readers pass over a file of this name."""
-    return name.startswith(("_", "."))
+def child_names(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names in a folder that Spark's readers see, fetched as needed. A file lists itself."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return
+    children = system.listStatusIterator(location)
+    while children.hasNext():
+        name = children.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            yield name
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -1,8 +1,15 @@
-"""Flat tables as Parquet or headered CSV, the formats in which the jobs hand over their results."""
+"""Flat tables as Parquet or headered CSV, the formats in which the jobs hand over their results.
+
+A result is written to a new `run-*` folder under its output path, and the small file `_CURRENT` is then
+pointed at it. So a rerun replaces the earlier result in one step, a failed one leaves it in place, and no
+job ever deletes anything. The readers follow the pointer.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,20 +44,27 @@ WITHOUT_LOCAL_CHECKSUMS = {
     "fs.file.impl.disable.cache": "true",
 }
 
-OUTPUT_MARKER = "_ACTIGRADE_OUTPUT"
+CURRENT_FILE = "_CURRENT"
+RUN_PREFIX = "run-"
 ROW_NO = "row_no"
 
 
+def current_data(spark: SparkSession, path: str) -> str:
+    """Where a table's files lie: the latest finished run if `path` is a job's output, else `path` itself."""
+    run = files.read_text(spark, f"{path}/{CURRENT_FILE}") if files.is_folder(spark, path) else None
+    return f"{path}/{run.strip()}" if run else path
+
+
 def load_table(spark: SparkSession, source: Source) -> DataFrame:
     """A job's input: a DataFrame as it is, or the Parquet or CSV table at a path."""
     if isinstance(source, DataFrame):
         return source
     if not files.exists(spark, source):
         raise FileNotFoundError(f"No table at {source}")
-    first_file = next((name for name in files.child_names(spark, source) if not files.is_hidden(name)), "")
-    if source.rstrip("/").endswith(".parquet") or first_file.endswith(".parquet"):
-        return spark.read.parquet(source)
-    return read_csv(spark, source)
+    path = current_data(spark, source)
+    if path.rstrip("/").endswith(".parquet") or next(files.child_names(spark, path), "").endswith(".parquet"):
+        return spark.read.parquet(path)
+    return read_csv(spark, path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -59,6 +73,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     Give the `schema` to read back the parts of `write_csv`. Without it, extra passes find out which columns
     hold only integers or only numbers, and whether a large file may be split at its line breaks.
     """
+    path = current_data(spark, path)
     reader = spark.read.options(**CSV_DIALECT, enforceSchema=False)
     if schema is not None:
         return _without_markers(reader.csv(path, schema, multiLine=True, mode="FAILFAST"))
@@ -110,30 +125,25 @@ def with_file_order(table: DataFrame, name: str = ROW_NO) -> DataFrame:
 
 
 def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a folder of headered CSV parts, replacing earlier output.
+    """Write headered CSV parts, replacing earlier output.
 
     NaN and null become empty cells, and lists become JSON.
     """
     lists = [field.name for field in table.schema if isinstance(field.dataType, ArrayType)]
     cells = without_nan(table).withColumns({name: F.to_json(named(name)) for name in lists})
-    _replace_output(cells, path, "csv", partition_by, **CSV_DIALECT, lineSep="\n")
+    _publish(cells, path, "csv", partition_by, **CSV_DIALECT, lineSep="\n")
 
 
 def write_parquet(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a Parquet folder, replacing earlier output."""
-    _replace_output(table, path, "parquet", partition_by)
-
-
-def _replace_output(table: DataFrame, path: str, file_format: str, partition_by: Sequence[str], **options) -> None:
-    """Save to a new folder or over a result of this library, never over other data or the table's own input."""
-    spark, marker = table.sparkSession, f"{path}/{OUTPUT_MARKER}"
-    earlier_output = files.exists(spark, marker)
-    if not earlier_output and not all(map(files.is_hidden, files.child_names(spark, path))):
-        raise FileExistsError(f"{path} holds data that is not an earlier result; choose another output path")
-    if earlier_output and files.holds_any(spark, path, table.inputFiles()):
-        raise FileExistsError(f"{path} is an input of this job; choose another output path")
-    try:
-        writer = table.write.options(**options, **WITHOUT_LOCAL_CHECKSUMS).partitionBy(*partition_by)
-        writer.save(path, file_format, "overwrite" if earlier_output else "append")
-    finally:
-        files.write_text(spark, marker, "")
+    """Write Parquet parts, replacing earlier output."""
+    _publish(table, path, "parquet", partition_by)
+
+
+def _publish(table: DataFrame, path: str, file_format: str, partition_by: Sequence[str], **options) -> None:
+    spark = table.sparkSession
+    if not all(name.startswith(RUN_PREFIX) for name in files.child_names(spark, path)):
+        raise FileExistsError(f"{path} holds other data, which a result there would hide; choose another output path")
+    run = f"{RUN_PREFIX}{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    writer = table.write.options(**options, **WITHOUT_LOCAL_CHECKSUMS).partitionBy(*partition_by)
+    writer.save(f"{path}/{run}", file_format)
+    files.write_text(spark, f"{path}/{CURRENT_FILE}", f"{run}\n")
