@@ -20,9 +20,9 @@ FEATURES = "features"
 # Together with the code for all other values, this many categories fill MLlib's 32 bins.
 MAX_CATEGORIES = 31
 
-# A tree learner shuffles one histogram per node and partition, so partitions should not be small.
-ROWS_PER_PARTITION = 100_000
-MIN_PARTITIONS = 2
+# A forest shuffles one histogram per node and partition, which costs about as much as this many rows.
+ROWS_WORTH_A_PARTITION = 4_000
+MAX_ROWS_PER_PARTITION = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -109,6 +109,11 @@ class TrainingSet:
 
 
 def _settle(rows: DataFrame, count: int) -> DataFrame:
-    """Give the rows a layout that depends on their keys alone, which makes MLlib's bagging repeatable."""
-    partitions = max(MIN_PARTITIONS, math.ceil(count / ROWS_PER_PARTITION))
+    """Give the rows a layout that depends on their keys alone, which makes MLlib's bagging repeatable.
+
+    Time per task falls with the number of partitions while merging grows with it, so the best number grows
+    with the square root of the rows, until partitions reach their largest size.
+    """
+    balanced = math.sqrt(count / ROWS_WORTH_A_PARTITION)
+    partitions = math.ceil(max(2, balanced, count / MAX_ROWS_PER_PARTITION))
     return materialize(rows.repartition(partitions, KEY).sortWithinPartitions(KEY))

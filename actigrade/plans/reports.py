@@ -11,9 +11,9 @@ from actigrade.functions.columns import named, require_columns, split_by_kind
 from actigrade.operators import exploration
 from actigrade.operators.relabelling import MAPPED, SCORE, relabel_by_rank
 from actigrade.operators.sensor_features import BEHAVIOUR_FEATURES
-from actigrade.plans.result import JobResult, finish, records, write_tables
+from actigrade.plans.result import JobResult, finish, publish, records, write_tables
 from actigrade.runtime import materialize
-from actigrade.sources.tables import ROW_NO, Source, load_table, with_file_order, write_csv
+from actigrade.sources.tables import ROW_NO, Source, load_table, with_file_order
 from actigrade.study import LABEL
 
 PREVIEW_ROWS = 10
@@ -43,10 +43,12 @@ def relabel_submission(spark: SparkSession, submission: Source, output: str) ->
     require_columns(table, [SCORE], "the submission")
     ranked = relabel_by_rank(with_file_order(table))
     shown = list(map(named, dict.fromkeys([*table.columns, MAPPED])))
-    write_csv(ranked.select(*shown), output)
-    class_sizes = ranked.where(F.col(MAPPED).isNotNull()).groupBy(MAPPED).count()
-    report = {
-        "first_rows": records(ranked.orderBy(ROW_NO).select(*shown).limit(PREVIEW_ROWS)),
-        "class_sizes": sorted(records(class_sizes), key=lambda size: (-size["count"], size[MAPPED])),
-    }
-    return finish(ranked.select(*shown), output, report)
+
+    def measure() -> dict:
+        class_sizes = records(ranked.where(F.col(MAPPED).isNotNull()).groupBy(MAPPED).count())
+        return {
+            "first_rows": records(ranked.orderBy(ROW_NO).select(*shown).limit(PREVIEW_ROWS)),
+            "class_sizes": sorted(class_sizes, key=lambda size: (-size["count"], size[MAPPED])),
+        }
+
+    return publish(ranked.select(*shown), output, measure)

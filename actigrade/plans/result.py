@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from actigrade.runtime import in_parallel
+from actigrade.runtime import concurrently, in_parallel
 from actigrade.sources import files
 from actigrade.sources.tables import write_csv
 
@@ -34,6 +34,12 @@ def finish(table: DataFrame, output: str, report: dict, file_name: str = REPORT_
     return JobResult(table, report)
 
 
+def publish(table: DataFrame, output: str, measure: Callable[[], dict]) -> JobResult:
+    """Write a job's only table as CSV while `measure` computes its report."""
+    _, report = concurrently(table.sparkSession, lambda: write_csv(table, output), measure)
+    return finish(table, output, report)
+
+
 def write_tables(folder: str, tables: Mapping[str, DataFrame]) -> None:
     """Write each table as CSV under its name, side by side."""
     spark = next(iter(tables.values())).sparkSession

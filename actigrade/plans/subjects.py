@@ -17,7 +17,7 @@ from actigrade.operators.cleaning import (
     profile_columns,
 )
 from actigrade.operators.missingness import subject_missing_report
-from actigrade.plans.result import JobResult, finish
+from actigrade.plans.result import JobResult, finish, publish
 from actigrade.runtime import concurrently
 from actigrade.sources import files
 from actigrade.sources.dictionary import read_field_types
@@ -61,11 +61,13 @@ def prune_subjects(spark: SparkSession, subjects: Source, output: str) -> JobRes
     require_columns(table, [LABEL], "the subject table")
     if absent := STUDY_DROPS.absent_listed(table):
         raise MissingColumnsError(f"Columns absent from the subject table: {', '.join(absent)}")
-    dropped, profile = STUDY_DROPS.dropped(table), profile_columns(table, [], has_label(table))
-    pruned = without_nan(labelled(table).drop(*dropped))
-    write_csv(pruned, output)
-    report = {"rows": profile.rows, "rows_dropped": profile.rows_left_out, "columns_dropped": dropped}
-    return finish(pruned, output, report)
+    dropped = STUDY_DROPS.dropped(table)
+
+    def measure() -> dict:
+        profile = profile_columns(table, [], has_label(table))
+        return {"rows": profile.rows, "rows_dropped": profile.rows_left_out, "columns_dropped": dropped}
+
+    return publish(without_nan(labelled(table).drop(*dropped)), output, measure)
 
 
 def prepare_subjects(spark: SparkSession, subjects: Source, dictionary: Source, output: str) -> JobResult:

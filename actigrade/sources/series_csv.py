@@ -38,6 +38,7 @@ WHITE_SPACE = " \t\r\f\v"
 UNIT_SEPARATOR = "\x1f"
 BYTE_ORDER_MARK_BYTES = 3
 MAX_BROADCAST_HEADERS = 100_000
+LARGE_FILE_BYTES = 64 * 2**20
 
 
 @dataclass(frozen=True)
@@ -53,26 +54,16 @@ class SeriesFiles:
     lines: DataFrame
 
     @classmethod
-    def from_texts(cls, texts: DataFrame, roots: Sequence[str]) -> SeriesFiles:
-        """From a `file_path, file_text` table with one whole file per row. Nothing is shuffled."""
-        pattern = rf"^({'|'.join(map(re.escape, roots))})/{KEY}=([^/]+)/{re.escape(DATA_FILE)}\z"
-        is_data = F.col("file_path").rlike(pattern)
-        text = F.when(is_data, F.col("file_text"))
-        first_line = F.regexp_extract(text, r"(?md)^.*\S.*$", 0)
-        split = texts.select(
-            "file_path",
-            F.when(is_data, F.regexp_extract("file_path", pattern, 1)).alias("root"),
-            F.when(is_data, F.regexp_extract("file_path", pattern, 2)).alias(KEY),
-            _fields(first_line).alias("header"),
-            F.filter(F.split(text, "\n"), _has_content).alias("all_lines"),
-        )
-        line_count = F.array_size("all_lines")
-        widest = F.array_max(F.transform("all_lines", _field_count))
-        status = _status(F.col("all_lines").isNotNull(), line_count, widest)
-        judged = split.withColumn("status", F.when(F.col(KEY).isNull(), "ignored").otherwise(status))
-        data_lines = F.when(_is_ok(), F.slice("all_lines", 2, line_count))
-        lines = judged.select("root", KEY, "header", F.explode(data_lines).alias("line"))
-        return cls(_per_file(judged, line_count), _per_line(lines))
+    def from_texts(cls, texts: DataFrame, roots: Sequence[str], large_bytes: int = LARGE_FILE_BYTES) -> SeriesFiles:
+        """From a `file_path, file_text` table with one whole file per row.
+
+        Only the lines of files beyond `large_bytes` are shuffled, so that many tasks share in parsing them.
+        """
+        line_count, is_large = F.array_size("all_lines"), F.octet_length("file_text") > large_bytes
+        data_lines = F.explode(F.when(_is_ok(), F.slice("all_lines", 2, line_count))).alias("line")
+        judged = _judge_texts(texts, roots)
+        small, large = (judged.where(size).select("root", KEY, "header", data_lines) for size in (~is_large, is_large))
+        return cls(_per_file(judged, line_count), _per_line(small.union(large.hint("rebalance"))))
 
     @classmethod
     def from_folders(cls, spark: SparkSession, roots: Sequence[str]) -> SeriesFiles:
@@ -150,6 +141,25 @@ def _per_line(lines: DataFrame) -> DataFrame:
     return lines.select("root", KEY, "header", _fields(F.col("line")).alias("cells"))
 
 
+def _judge_texts(texts: DataFrame, roots: Sequence[str]) -> DataFrame:
+    """Add each file's root, key, header, non-blank lines and status."""
+    pattern = rf"^({'|'.join(map(re.escape, roots))})/{KEY}=([^/]+)/{re.escape(DATA_FILE)}\z"
+    is_data = F.col("file_path").rlike(pattern)
+    text = F.when(is_data, F.col("file_text"))
+    first_line = F.regexp_extract(text, r"(?md)^.*\S.*$", 0)
+    split = texts.withColumns(
+        {
+            "root": F.when(is_data, F.regexp_extract("file_path", pattern, 1)),
+            KEY: F.when(is_data, F.regexp_extract("file_path", pattern, 2)),
+            "header": _fields(first_line),
+            "all_lines": F.filter(F.split(text, "\n"), _has_content),
+        }
+    )
+    widest = F.array_max(F.transform("all_lines", _field_count))
+    status = _status(F.col("all_lines").isNotNull(), F.array_size("all_lines"), widest)
+    return split.withColumn("status", F.when(is_data, status).otherwise("ignored"))
+
+
 def _scan(spark: SparkSession, reader: DataFrameReader, root: str) -> DataFrame:
     tolerant = reader.options(pathGlobFilter=DATA_FILE_PATTERN, lineSep="\n", ignoreCorruptFiles=True)
     return load_subject_folders(spark, tolerant, root)
