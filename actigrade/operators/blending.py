@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from actigrade.functions import ordinal
-from actigrade.functions.columns import named, nan_to_null, without_nan
+from actigrade.functions.columns import columns_except, named, nan_to_null, without_nan
 from actigrade.functions.rowwise import row_count, row_max, row_mean, row_min, row_std, row_weighted_mean
 from actigrade.runtime import broadcast_if_small
 from actigrade.study import CLASSES, DEFAULT_CUTS, FOLDS, KEY, LABEL
@@ -119,8 +119,10 @@ def soft_vote(outputs: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
 
 
 def with_vote(outputs: DataFrame) -> DataFrame:
-    """`id, model, fold, sii, probs, pred_class` of labelled classifier outputs, plus their vote as a model."""
-    columns = (KEY, "model", "fold", LABEL, "probs", "pred_class")
+    """Classifier outputs `model, probs` with their `pred_class`, plus each subject's vote as one more model.
+
+    All other columns must describe the subject.
+    """
     members = with_most_probable_class(outputs.where("probs IS NOT NULL"))
-    votes = soft_vote(outputs, (KEY, "fold", LABEL)).withColumn("model", F.lit(VOTE))
-    return members.select(*columns).union(votes.select(*columns))
+    votes = soft_vote(outputs, columns_except(outputs, "model", "probs")).withColumn("model", F.lit(VOTE))
+    return members.union(votes.select(*members.columns))

@@ -88,7 +88,7 @@ def label_by_bucket(pairs: DataFrame) -> DataFrame:
         .groupBy("feature", "binned", F.when(binned, F.col("bin_no")).otherwise(value).alias("bin_or_value"))
         .agg(F.count("*").alias("n"), F.avg(value).alias("value_mean"), F.avg(LABEL).alias("sii_mean"))
     )
-    position = F.row_number().over(Window.partitionBy("feature").orderBy("bin_or_value")) - 1
+    position = F.row_number().over(Window.partitionBy("feature", "binned").orderBy("bin_or_value")) - 1
     return buckets.select(
         "feature",
         F.when(binned, F.col("bin_or_value")).otherwise(position).cast("int").alias("bucket"),

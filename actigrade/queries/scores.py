@@ -61,7 +61,7 @@ def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and kappa per fold of the stored classifiers and of their soft vote."""
     truth = table(spark, data_dir, "holdout_preds").select(KEY, "fold", LABEL)
-    return evaluation.evaluate(blending.with_vote(table(spark, data_dir, "class_probs").join(truth, KEY)))
+    return evaluation.evaluate(blending.with_vote(table(spark, data_dir, "class_probs")).join(truth, KEY))
 
 
 def fit_fold_cuts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,10 +40,10 @@ _SAMPLES = f"""
            {_number("anglez")} AS anglez, {_number("light")} AS light,
            {_number("non-wear_flag")} AS non_wear_flag, {_whole("time_of_day", "BIGINT")} AS time_of_day,
            {_whole("weekday", "INT")} AS weekday, {_number("relative_date_PCIAT")} AS relative_date_pciat,
-           {_number("hour")} AS hour, header
+           {_number("hour")} AS hour, header, {_number("time_of_day")} / 3.6e12 AS device_hour
     FROM lines"""
 
-SCAN_SERIES_CSV = f"SELECT * EXCLUDE (header) FROM ({_SAMPLES})"
+SCAN_SERIES_CSV = f"SELECT * EXCLUDE (header, device_hour) FROM ({_SAMPLES})"
 
 SERIES_FILE_AUDIT = f"""
     WITH {_FILES_AND_LINES}
@@ -71,7 +71,7 @@ SERIES_MISSING_REPORT = f"""
     FROM names LEFT JOIN gaps USING (column_name)"""
 
 _USABLE_SAMPLES = f"""
-    SELECT *, CASE WHEN list_contains(header, 'hour') THEN hour ELSE time_of_day / 3.6e12 END AS h
+    SELECT *, CASE WHEN list_contains(header, 'hour') THEN hour ELSE device_hour END AS h
     FROM ({_SAMPLES})
     WHERE root = 'train'
       AND list_has_all(header, ['enmo', 'anglez', 'light', 'non-wear_flag'])

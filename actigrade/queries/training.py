@@ -13,7 +13,7 @@ from actigrade.learning.dataset import TrainingSet
 from actigrade.learning.fitting import fit_models
 from actigrade.learning.learners import BASE_LEARNERS, META_LEARNERS, Fit, choose
 from actigrade.learning.models import Model
-from actigrade.learning.stacking import fit_meta_models, linear_terms
+from actigrade.learning.stacking import linear_terms
 from actigrade.learning.store import ModelStore, SavedModel, fold_slot
 from actigrade.operators.cuts import CUT_COLUMNS
 from actigrade.operators.folds import Weighting
@@ -134,21 +134,19 @@ def sample_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _linear_terms(spark: SparkSession, data_dir: str, learner: str) -> DataFrame:
-    meta = fit_meta_models(table(spark, data_dir, "holdout_preds"), choose([learner], META_LEARNERS))
-    return linear_terms(meta, learner)
+    return linear_terms(table(spark, data_dir, "holdout_preds"), META_LEARNERS[learner])
 
 
 def meta_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of the ridge meta learner, and its in-sample RMSE."""
-    return _linear_terms(spark, data_dir, "ridge").withColumn("rmse", F.sqrt("mse")).drop("mse")
+    return _linear_terms(spark, data_dir, "ridge").drop("objective")
 
 
 def meta_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     """One set of error-minimising coefficients for the collinear level-2 inputs, and their in-sample RMSE."""
-    return _linear_terms(spark, data_dir, "least_squares").withColumn("rmse", F.sqrt("mse")).drop("mse")
+    return _linear_terms(spark, data_dir, "least_squares").drop("objective")
 
 
 def meta_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of the lasso meta learner, 0 for inputs it does without, and the objective reached."""
-    objective = F.col("mse") / 2 + META_LEARNERS["lasso"].lasso * F.expr("sum(importance) OVER ()")
-    return _linear_terms(spark, data_dir, "lasso").withColumn("objective", objective).drop("mse")
+    return _linear_terms(spark, data_dir, "lasso").drop("rmse")

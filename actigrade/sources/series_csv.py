@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -79,15 +79,15 @@ class SeriesFiles:
         with_headers = lines.join(broadcast_if_small(headers, MAX_BROADCAST_HEADERS), "file_path")
         return cls(_per_file(per_file, F.col("line_count")), _per_line(with_headers))
 
-    def samples(self) -> DataFrame:
+    def samples(self, types: Mapping[str, str] = SAMPLE_TYPES) -> DataFrame:
         """One typed sample per data line, behind `root, id` and followed by its file's `header`."""
         cells = self.lines.select(
-            "root", KEY, *(_cell(DEVICE_SPELLINGS.get(name, name)).alias(name) for name in SAMPLE_TYPES), "header"
+            "root", KEY, *(_cell(DEVICE_SPELLINGS.get(name, name)).alias(name) for name in types), "header"
         )
         return cells.withColumns(
             {
                 name: parse_number(F.col(name)) if kind == "double" else parse_whole_number(F.col(name), kind)
-                for name, kind in SAMPLE_TYPES.items()
+                for name, kind in types.items()
             }
         )
 

@@ -29,10 +29,11 @@ MISSING_MARKERS = (
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-# RFC 4180: quotes are doubled, backslashes and outer spaces are ordinary characters.
+# RFC 4180: quotes are doubled, while backslashes, NUL and outer spaces are ordinary characters.
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
