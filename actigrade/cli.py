@@ -7,15 +7,22 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from pkgutil import resolve_name
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from actigrade.plans import end_to_end, features, prediction, reports, series, subjects, training
+from actigrade.plans import end_to_end, explanation, features, prediction, reports, series, subjects, training
 from actigrade.runtime import build_session
 from actigrade.sources.tables import write_csv
 from actigrade.streaming import jobs as streams
 from actigrade.streaming.sinks import read_arrivals
 
+
+def run_query(spark: SparkSession, query: str, data_dir: str) -> DataFrame:
+    """Run a ready-made query, such as sensors.hourly_profile, on a folder of the study's Parquet tables."""
+    return resolve_name(f"actigrade.queries.{query}")(spark, data_dir)
+
+
 BATCH_JOBS = (
     series.convert_series,
     series.import_series_csv,
@@ -44,11 +51,15 @@ BATCH_JOBS = (
     training.compare_classifiers,
     training.compare_with_vote,
     training.compare_with_sensor_features,
+    explanation.evaluate_scores,
+    explanation.rank_features,
+    explanation.measure_sample_sizes,
     prediction.predict_single_model,
     prediction.predict_stacked,
     prediction.predict_fold_details,
     prediction.stack_stored_scores,
     end_to_end.sensors_to_submission,
+    run_query,
 )
 
 STREAMING_JOBS = (
@@ -110,7 +121,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     result = job(spark, **options)
     if not isinstance(result, DataFrame):
-        print(json.dumps(result.report, indent=2))
+        print(json.dumps(result.report, indent=2, default=str))
     elif save_as:
         write_csv(result, save_as)
     else:

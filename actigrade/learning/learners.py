@@ -85,6 +85,11 @@ def choose(models: ModelChoice, presets: Mapping[str, Learner] = BASE_LEARNERS)
     return {name: presets[name] for name in models}
 
 
+def choose_one(model: str | Learner) -> Learner:
+    """A base learner by its name, or a custom one as it is."""
+    return choose([model])[model] if isinstance(model, str) else model
+
+
 @dataclass(frozen=True)
 class Fit:
     """One model to fit: a learner, the fold that it must not see, and how it treats the label."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -29,7 +28,7 @@ class JobResult:
 
 def finish(table: DataFrame, output: str, report: dict, file_name: str = REPORT_FILE) -> JobResult:
     """Log the report and store it with the job's output."""
-    log.info("Wrote %s: %s", output, json.dumps(report))
+    log.info("Wrote %s: %s", output, report)
     files.write_json(table.sparkSession, f"{output}/{file_name}", report)
     return JobResult(table, report)
 

@@ -19,6 +19,7 @@ from actigrade.learning.learners import (
     Learner,
     ModelChoice,
     choose,
+    choose_one,
 )
 from actigrade.learning.stacking import fit_meta_models
 from actigrade.learning.store import ModelStore, meta_slot
@@ -46,6 +47,11 @@ BALANCED_CLASSIFIERS = ("gbt_min_leaf", "random_forest")
 VOTERS = ("gbt_subsampled", "gbt_min_leaf", "gbt_long", "random_forest")
 
 
+def load_training_set(spark: SparkSession, subjects: Source) -> TrainingSet:
+    """A prepared subject table as model input. A file without ids gets its row numbers as ids."""
+    return TrainingSet.of(with_key(load_table(spark, subjects)))
+
+
 def train_base_models(
     spark: SparkSession,
     subjects: Source,
@@ -58,7 +64,7 @@ def train_base_models(
     Each fold is judged under cuts fitted on that same fold, so its accuracy and kappa are optimistic.
     """
     fits = fold_fits(choose(models), Weighting.SOFT)
-    training, store = _training_set(spark, subjects), ModelStore(spark, output_folder)
+    training, store = load_training_set(spark, subjects), ModelStore(spark, output_folder)
     run = cross_validate_into(store, training, fits, resume)
     cuts = materialize(fit_cuts(run.scored, MODEL_AND_FOLD))
     store.save_fold_scores(cuts)
@@ -134,7 +140,7 @@ def compare_regressors(
 ) -> JobResult:
     """Cross-validate unweighted regressors, with plain rounding as their classes, and save the fold models."""
     fits = fold_fits(choose(models), Weighting.NONE)
-    training = _training_set(spark, subjects)
+    training = load_training_set(spark, subjects)
     run = cross_validate_into(ModelStore(spark, output_folder), training, fits)
     graded = run.scored.withColumn("pred_class", class_by_rounding(F.col("pred")))
     tables = {"first_fold/residuals": evaluation.residuals(_first_fold(graded))}
@@ -152,7 +158,7 @@ def compare_classifiers(
     fits = []
     for name, learner in choose(models).items():
         fits += fold_fits({name: learner}, Weighting.BALANCED if name in balanced else Weighting.NONE, classify=True)
-    training = _training_set(spark, subjects)
+    training = load_training_set(spark, subjects)
     run = cross_validate(training, fits)
     graded = with_most_probable_class(run.scored)
     return finish(graded, output_folder, _publish_folds(output_folder, training, run, graded, {}))
@@ -163,7 +169,7 @@ def compare_with_vote(
 ) -> JobResult:
     """Cross-validate class-balanced classifiers and, as the model 'vote', the mean of their probabilities."""
     fits = fold_fits(choose(models), Weighting.BALANCED, classify=True)
-    training = _training_set(spark, subjects)
+    training = load_training_set(spark, subjects)
     run = cross_validate(training, fits)
     graded = materialize(with_vote(run.scored))
     return finish(graded, output_folder, _publish_folds(output_folder, training, run, graded, {}))
@@ -176,7 +182,7 @@ def compare_with_sensor_features(
 
     Subjects without a recording stay in, with the features' means.
     """
-    learner = choose([model])[model] if isinstance(model, str) else model
+    learner = choose_one(model)
     table = load_table(spark, subjects)
     features = materialize(sensor_features(read_series(spark, series)))
     cleaned = fit_cleaning(features).apply(features).withColumn("has_sensor", F.lit(True))
@@ -200,10 +206,6 @@ def compare_with_sensor_features(
     return finish(compared, output_folder, {"metrics": records(evaluation.evaluate(graded, ["model", "has_sensor"]))})
 
 
-def _training_set(spark: SparkSession, subjects: Source) -> TrainingSet:
-    return TrainingSet.of(with_key(load_table(spark, subjects)))
-
-
 def _first_fold(graded: DataFrame) -> DataFrame:
     return graded.where(F.col("fold") == FOLDS[0])
 

@@ -11,12 +11,13 @@ from actigrade.learning import diagnostics
 from actigrade.learning.cross_validation import cross_validate_into, fold_fits
 from actigrade.learning.dataset import TrainingSet
 from actigrade.learning.fitting import fit_models
-from actigrade.learning.learners import BASE_LEARNERS, META_LEARNERS, Fit, choose
+from actigrade.learning.learners import META_LEARNERS, choose
 from actigrade.learning.models import Model
 from actigrade.learning.stacking import linear_terms
 from actigrade.learning.store import ModelStore, SavedModel, fold_slot
 from actigrade.operators.cuts import CUT_COLUMNS
 from actigrade.operators.folds import Weighting
+from actigrade.plans import explanation
 from actigrade.plans import training as jobs
 from actigrade.queries.inputs import prepared, table, table_path
 from actigrade.runtime import run_folder
@@ -114,23 +115,20 @@ def tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.importance_table(spark, fitted, training.space.names)
 
 
-def permutation_importance(spark: SparkSession, data_dir: str, model: str = "gbt_histogram") -> DataFrame:
-    """How much a regressor's squared error on the first fold grows when each feature is shuffled five times."""
-    training, fit = TrainingSet.of(prepared(spark, data_dir)), Fit(model, BASE_LEARNERS[model], 1, Weighting.SOFT)
-    importances = diagnostics.permutation_importance(training, fit, fit_models(training, [fit])[fit])
-    return importances.withColumnRenamed("baseline", "baseline_mse")
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much a boosted regressor's squared error on the first fold grows when each feature is shuffled."""
+    return explanation.rank_features(spark, prepared(spark, data_dir)).withColumnRenamed("baseline", "baseline_mse")
 
 
-def classifier_permutation_importance(spark: SparkSession, data_dir: str, model: str = "gbt_histogram") -> DataFrame:
-    """How much an unweighted classifier's accuracy on the first fold falls when each feature is shuffled ten times."""
-    training, fit = TrainingSet.of(prepared(spark, data_dir)), Fit(model, BASE_LEARNERS[model], 1, classify=True)
-    importances = diagnostics.permutation_importance(training, fit, fit_models(training, [fit])[fit], repeats=10)
-    return importances.selectExpr("feature", "place", "importance", "1 - baseline AS baseline_accuracy")
+def classifier_permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much a boosted classifier's accuracy on the first fold falls when each feature is shuffled ten times."""
+    ranking = explanation.rank_features(spark, prepared(spark, data_dir), classify=True, repeats=10)
+    return ranking.selectExpr("feature", "place", "importance", "1 - baseline AS baseline_accuracy")
 
 
 def sample_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forest classifier's training and validation accuracy at five amounts of training data."""
-    return diagnostics.sample_size_curve(TrainingSet.of(prepared(spark, data_dir)), BASE_LEARNERS["random_forest"])
+    return explanation.measure_sample_sizes(spark, prepared(spark, data_dir))
 
 
 def _linear_terms(spark: SparkSession, data_dir: str, learner: str) -> DataFrame:

@@ -69,7 +69,7 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 def write_json(spark: SparkSession, path: str, document: Any, indent: int | None = 2) -> None:
     """Write a small JSON file."""
-    write_text(spark, path, json.dumps(document, indent=indent) + "\n")
+    write_text(spark, path, json.dumps(document, indent=indent, default=str) + "\n")
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

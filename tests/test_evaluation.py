@@ -5,7 +5,9 @@ import pytest
 
 from actigrade.operators import blending, evaluation
 from actigrade.operators.cuts import fit_cuts
+from actigrade.plans.explanation import evaluate_scores
 from actigrade.queries import scores
+from actigrade.sources.tables import read_csv, write_csv
 from actigrade.study import DEFAULT_CUTS
 from tests.helpers import NAN, assert_same_rows, by_key, classes_by_cuts, kappa
 
@@ -34,6 +36,14 @@ def test_a_confusion_matrix_is_square_over_the_classes_seen(spark):
     assert_same_rows(matrix.drop("model", "fold"), [(0, 0, 0), (0, 3, 2), (3, 0, 0), (3, 3, 0)])
 
 
+def test_stored_scores_are_evaluated_alike_from_csv(spark, small_study, tmp_path):
+    write_csv(spark.read.parquet(f"{small_study}/holdout_preds.parquet"), f"{tmp_path}/scores")
+    result = evaluate_scores(spark, f"{tmp_path}/scores", f"{tmp_path}/report")
+    assert [summary["model"] for summary in result.report["models"]] == list(scores.STORED_MODELS)
+    assert_same_rows(read_csv(spark, f"{tmp_path}/report/fold_metrics"), scores.evaluate_folds(spark, small_study))
+    assert_same_rows(read_csv(spark, f"{tmp_path}/report/model_cuts"), scores.fit_model_cuts(spark, small_study))
+
+
 def fitted_cuts(spark, groups):
     rows = [(name, float(label), float(score)) for name, pair in groups.items() for label, score in zip(*pair)]
     return by_key(fit_cuts(spark.createDataFrame(rows, "model string, sii double, pred double"), ["model"]), "model")

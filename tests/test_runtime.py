@@ -5,6 +5,7 @@ import pytest
 
 from actigrade import cli, runtime
 from actigrade.sources.tables import read_csv
+from actigrade.streaming.sinks import read_output
 from tests.helpers import physical_plan
 
 
@@ -44,6 +45,18 @@ def test_the_command_line_prints_a_report(spark, small_study, tmp_path, capsys):
     assert json.loads(capsys.readouterr().out) == {"subjects": 3}
 
 
+def test_the_command_line_shows_a_ready_made_query(spark, small_study, capsys):
+    cli.main(["run-query", "--query", "scores.cv_summary", "--data-dir", small_study])
+    assert capsys.readouterr().out.count("|model_") == 5
+
+
+def test_the_command_line_runs_a_stream(spark, small_study, tmp_path):
+    spark.read.parquet(f"{small_study}/holdout_preds.parquet").write.parquet(f"{tmp_path}/inbox")
+    source = ["--inbox", f"{tmp_path}/inbox", "--schema", "model_a double, model_b double, sii double"]
+    cli.main(["track-model-metrics", *source, "--folder", f"{tmp_path}/metrics"])
+    assert read_output(spark, f"{tmp_path}/metrics").count() == 2
+
+
 def test_the_command_line_saves_a_table(spark, small_study, tmp_path):
     subjects = f"{small_study}/subjects_train.parquet"
     cli.main(["report-missing-subjects", "--subjects", subjects, "--save-as", str(tmp_path)])
