@@ -76,12 +76,14 @@ class Grid:
                 np.where(seen[rows], self.route(sapling, part) + offset, offsets[-1])
                 for sapling, seen, offset in zip(saplings, sampled, offsets)
             ]
-            first_cell, amounts = np.concatenate(nodes) * width, np.tile(slopes[:, rows], (len(saplings), 1)).ravel()
+            first_cell = np.concatenate(nodes) * width
+            amounts = np.tile(slopes[:, rows], (len(saplings), 1)).ravel()
+            cells = np.empty_like(first_cell)
             for start, feature_bins in zip(self.starts, part):
-                cells = (first_cell + feature_bins.astype(np.intp)).ravel()
-                np.add.at(sums[start:], cells, amounts)
+                np.add(first_cell, feature_bins.astype(np.intp), out=cells)
+                np.add.at(sums[start:], cells.ravel(), amounts)
                 if count:
-                    np.add.at(rows_seen[start:], cells, 1.0)
+                    np.add.at(rows_seen[start:], cells.ravel(), 1.0)
         totals = [sums.real, sums.imag, rows_seen] if count else [sums.real, sums.imag]
         return np.array(totals).reshape(len(totals), -1, width)[:, :-1]
 

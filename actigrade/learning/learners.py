@@ -48,20 +48,22 @@ class Linear:
 
 Learner = Boosting | Forest | Linear
 
+# Settings of the level-1 learners, which see the subjects' features.
 BASE_LEARNERS: Mapping[str, Learner] = {
-    "gbt_subsampled": Boosting(5, 500, row_share=0.8, column_share=0.8, min_leaf_weight=1.0, l2=1.0),
-    "gbt_min_leaf": Boosting(6, 500, min_leaf_rows=30),
-    "gbt_long": Boosting(6, 1000, l2=5.0),
-    "random_forest": Forest(200, 8),
-    "gbt_histogram": Boosting(6, 500, min_leaf_rows=20),
+    "gbt_subsampled": Boosting(depth=5, max_rounds=500, row_share=0.8, column_share=0.8, min_leaf_weight=1.0, l2=1.0),
+    "gbt_min_leaf": Boosting(depth=6, max_rounds=500, min_leaf_rows=30),
+    "gbt_long": Boosting(depth=6, max_rounds=1000, l2=5.0),
+    "random_forest": Forest(trees=200, depth=8),
+    "gbt_histogram": Boosting(depth=6, max_rounds=500, min_leaf_rows=20),
 }
 
+# Settings of the level-2 learners, which see only level 1's scores and are kept shallow.
 META_LEARNERS: Mapping[str, Learner] = {
-    "gbt_subsampled": Boosting(3, 100, row_share=0.8, column_share=0.8, min_leaf_weight=1.0, l2=1.0),
-    "gbt_min_leaf": Boosting(3, 100, min_leaf_rows=20),
-    "gbt_long": Boosting(4, 200, l2=3.0),
-    "random_forest": Forest(100, 5),
-    "gbt_histogram": Boosting(3, 100, min_leaf_rows=20, l2=1.0),
+    "gbt_subsampled": Boosting(depth=3, max_rounds=100, row_share=0.8, column_share=0.8, min_leaf_weight=1.0, l2=1.0),
+    "gbt_min_leaf": Boosting(depth=3, max_rounds=100, min_leaf_rows=20),
+    "gbt_long": Boosting(depth=4, max_rounds=200, l2=3.0),
+    "random_forest": Forest(trees=100, depth=5),
+    "gbt_histogram": Boosting(depth=3, max_rounds=100, min_leaf_rows=20, l2=1.0),
     "ridge": Linear(ridge=1.0),
     "lasso": Linear(lasso=0.01),
     "least_squares": Linear(),

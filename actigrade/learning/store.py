@@ -89,16 +89,16 @@ class ModelStore:
 
     def finished_scores(self, slot: str, notes: Mapping) -> str | None:
         """The path of a slot's held-out scores, if it holds a finished model with exactly these notes."""
-        document = self._document(slot)
-        if document is None or document["notes"] != notes:
+        document = self._side_file(f"{slot}/{MODEL_FILE}")
+        if document.get("notes") != notes:
             return None
         path = f"{self.folder}/{slot}/{document['attempt']}/held_out"
         return path if files.exists(self.spark, path) else None
 
     def load(self, slot: str) -> SavedModel:
         """The model in a slot."""
-        document = self._document(slot)
-        if document is None:
+        document = self._side_file(f"{slot}/{MODEL_FILE}")
+        if not document:
             raise ModelUnavailableError(f"No finished model at {self.folder}/{slot}")
         try:
             exported, folder = document["model"], f"{self.folder}/{slot}/{document['attempt']}"
@@ -146,10 +146,8 @@ class ModelStore:
         rows = sorted(cuts.select("model", *CUT_COLUMNS).collect())
         self._update_side_file(CUTS_FILE, {model: values for model, *values in rows})
 
-    def _document(self, slot: str) -> dict | None:
-        return files.read_json(self.spark, f"{self.folder}/{slot}/{MODEL_FILE}")
-
     def _side_file(self, name: str) -> dict:
+        """The JSON object in a file of the store; empty if the file is absent or damaged."""
         document = files.read_json(self.spark, f"{self.folder}/{name}")
         return document if isinstance(document, dict) else {}
 

@@ -43,6 +43,7 @@ from actigrade.study import FOLDS, KEY, LABEL
 OUT_OF_FOLD_TABLE = "oof_predictions"
 STACK = "stack"
 
+# The classifiers that the study weights by class when it compares them, and those that take part in its vote.
 BALANCED_CLASSIFIERS = ("gbt_min_leaf", "random_forest")
 VOTERS = ("gbt_subsampled", "gbt_min_leaf", "gbt_long", "random_forest")
 
