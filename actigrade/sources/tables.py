@@ -52,8 +52,14 @@ ROW_NO = "row_no"
 
 def current_data(spark: SparkSession, path: str) -> str:
     """Where a table's files lie: the latest finished run if `path` is a job's output, else `path` itself."""
-    run = files.read_text(spark, f"{path}/{CURRENT_FILE}") if files.is_folder(spark, path) else None
-    return f"{path}/{run.strip()}" if run else path
+    pointer = files.read_text(spark, f"{path}/{CURRENT_FILE}") if files.is_folder(spark, path) else None
+    if pointer is None:
+        return path
+    if pointer.strip():
+        return f"{path}/{pointer.strip()}"
+    # The pointer is being rewritten, or its writer stopped there; either way it was meant for the newest run.
+    runs = (f"{path}/{name}" for name in files.child_names(spark, path))
+    return max(run for run in runs if files.exists(spark, f"{run}/_SUCCESS"))
 
 
 def load_table(spark: SparkSession, source: Source) -> DataFrame:
@@ -144,7 +150,7 @@ def _publish(table: DataFrame, path: str, file_format: str, partition_by: Sequen
     spark = table.sparkSession
     if not all(name.startswith(RUN_PREFIX) for name in files.child_names(spark, path)):
         raise FileExistsError(f"{path} holds other data, which a result there would hide; choose another output path")
-    run = f"{RUN_PREFIX}{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    run = f"{RUN_PREFIX}{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
     writer = table.write.options(**options, **WITHOUT_LOCAL_CHECKSUMS).partitionBy(*partition_by)
     writer.save(f"{path}/{run}", file_format)
     files.write_text(spark, f"{path}/{CURRENT_FILE}", f"{run}\n")
