@@ -45,28 +45,45 @@ def child_names(spark: SparkSession, path: str) -> Iterator[str]:
             yield name
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file, creating its folder."""
+def full_uri(spark: SparkSession, path: str) -> str:
+    """`path` with the scheme and authority that Spark would give it, for libraries that open files themselves."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, creating its folder."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """The content of a small UTF-8 file, or None if it is absent."""
+def read_bytes(spark: SparkSession, path: str) -> bytes | None:
+    """The content of a small file, or None if it is absent."""
     system, location = _locate(spark, path)
     if not system.exists(location):
         return None
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode(errors="replace")
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file, creating its folder."""
+    write_bytes(spark, path, text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small UTF-8 file, or None if it is absent."""
+    content = read_bytes(spark, path)
+    return None if content is None else content.decode(errors="replace")
+
+
 def write_json(spark: SparkSession, path: str, document: Any, indent: int | None = 2) -> None:
     """Write a small JSON file."""
     write_text(spark, path, json.dumps(document, indent=indent, default=str) + "\n")
