@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,18 +60,24 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str)
 
 
 def with_running_total(table: DataFrame, order: Sequence[str | Column], value: Column, name: str) -> DataFrame:
-    """Add the sum of the integer `value` up to and including each row, in a global `order` without ties.
+    """Sort globally by an `order` without ties, and add the sum of the integer `value` up to and including each row.
 
-    Rows are range-partitioned and summed within their range; one total per range is collected.
+    That takes one range shuffle. Only a total per range is collected, from which each task counts on.
     """
-    ranged = materialize(table.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()))
-    totals = dict(sorted(ranged.groupBy("range_no").agg(F.sum(value)).collect()))
-    starts = zip(totals, accumulate(totals.values(), initial=0))
-    bases = small_table(table.sparkSession, starts, "range_no int, range_start bigint")
-    so_far = Window.partitionBy("range_no").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = F.col("range_start") + F.sum(value).over(so_far)
-    placed = ranged.repartitionById(max(totals, default=0) + 1, "range_no").join(F.broadcast(bases), "range_no")
-    return placed.withColumn(name, total).drop("range_no", "range_start")
+    ordered = table.withColumn(name, value.cast("long")).repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = materialize(ordered.withColumn("range_no", F.spark_partition_id()))
+    totals = dict(sorted(ranged.groupBy("range_no").agg(F.sum(name)).collect()))
+    starts = dict(zip(totals, accumulate(totals.values(), initial=0)))
+
+    def count_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reached = dict(starts)
+        for batch in batches:
+            range_no = batch["range_no"][0].as_py()
+            running = reached[range_no] + batch[name].to_numpy().cumsum()
+            reached[range_no] = running[-1]
+            yield batch.set_column(batch.schema.get_field_index(name), name, pa.array(running)).drop_columns("range_no")
+
+    return ranged.mapInArrow(count_on, ordered.schema.toNullable())
 
 
 def bounded_sample(table: DataFrame, limit: int, draw: Column, stratum: Column | None = None) -> DataFrame:

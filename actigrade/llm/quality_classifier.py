@@ -16,10 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from actigrade.llm.frames import bounded_sample
-from actigrade.llm.texts import DOC_ID, TEXT, Texts, list_array, with_text_columns
-
-# An odd constant that scatters the bits of a product: 2^64 divided by the golden ratio.
-SCATTER = np.uint64(0x9E3779B97F4A7C15)
+from actigrade.llm.texts import DOC_ID, SCATTER, TEXT, Texts, list_array, with_text_columns
 
 # Stands for any word that repeats the one before it, so that stuttering looks alike whatever the word.
 DITTO = np.uint64(xxhash.xxh3_64_intdigest(b" ditto "))

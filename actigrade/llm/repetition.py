@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from actigrade.llm.texts import Texts, changes, list_array, offsets_of, with_text_columns
+from actigrade.llm.texts import Texts, changes, list_array, offsets_of, unite, with_text_columns
 
 # Characters that are rare in prose and common in markup and spam.
 SYMBOLS = b"#*$%&|<>"
@@ -71,7 +71,7 @@ def measure(texts: Texts, min_repeat_words: int) -> tuple:
 
     def cover(min_words: int) -> tuple:
         long_enough = lengths >= min_words
-        span_starts, span_ends = _unite(starts[long_enough], (starts + lengths)[long_enough])
+        span_starts, span_ends = unite(starts[long_enough], (starts + lengths)[long_enough])
         per_text = np.searchsorted(span_starts, offsets)
         origins = np.repeat(offsets[:-1], np.diff(per_text))
         covered = np.diff(offsets_of(span_ends - span_starts)[per_text])
@@ -155,10 +155,3 @@ def maximal_repeats(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     interval_depths[order] = np.maximum(lcp, np.append(lcp[1:], 0))
     starts = np.flatnonzero(changes(np.arange(len(symbols)) + interval_depths) & (interval_depths > 0))
     return starts, interval_depths[starts]
-
-
-def _unite(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The union of ranges whose starts and ends both ascend."""
-    opens = np.ones(len(starts), bool)
-    opens[1:] = starts[1:] > ends[:-1]
-    return starts[opens], ends[np.roll(opens, -1)]

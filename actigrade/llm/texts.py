@@ -15,8 +15,11 @@ from pyspark.sql.types import StructType
 DOC_ID = "doc_id"
 TEXT = "text"
 
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 BLOCK_BYTES = 1 << 19
+STRIP_BYTES = 1 << 15
+
+# An odd constant that scatters the bits of a product: 2^64 divided by the golden ratio.
+SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def utf8(text: str | Column = TEXT) -> Column:
@@ -44,6 +47,33 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
+def unite(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The union of ranges with ascending starts, as ranges that don't touch."""
+    ends = np.maximum.accumulate(ends)
+    opens = np.ones(len(starts), bool)
+    opens[1:] = starts[1:] > ends[:-1]
+    return starts[opens], ends[np.roll(opens, -1)]
+
+
+def scatter(values: np.ndarray) -> np.ndarray:
+    """Mix the bits of 64-bit integers, one to one."""
+    mixed = values.view(np.uint64) * SCATTER
+    mixed ^= mixed >> np.uint64(32)
+    return mixed
+
+
+def rolling_hashes(data: np.ndarray, width: int, overlap: int = 0) -> Iterator[tuple[int, np.ndarray]]:
+    """A hash of every `width` consecutive bytes, in strips that share `overlap` hashes, each with its start."""
+    for start in range(0, len(data) - width - overlap + 1, STRIP_BYTES):
+        strip = data[start : start + STRIP_BYTES + overlap + width - 1]
+        eights = np.ndarray(len(strip), "<u8", strip.tobytes() + bytes(7), strides=1).copy()
+        hashes = np.zeros(len(strip) - width + 1, np.uint64)
+        for offset in range(0, width, 8):
+            part, surplus = eights[offset : offset + len(hashes)], offset + 8 - width
+            hashes = scatter(hashes ^ (part << np.uint64(8 * surplus) if surplus > 0 else part))
+        yield start, hashes
+
+
 def slices_by_size(offsets: np.ndarray, size: int) -> Iterator[slice]:
     """Cut items into consecutive slices of at most `size`; a larger item is a slice of its own."""
     first = 0
