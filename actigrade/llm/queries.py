@@ -2,15 +2,48 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from actigrade.llm.exact_dedup import exact_duplicates
 from actigrade.llm.language_id import ByteNetwork, identify_languages, train_language_model
+from actigrade.llm.mixing import Mix, cyclic_weights, measure_documents, plan_mix
 from actigrade.llm.quality_classifier import score_quality, train_quality_model
 from actigrade.llm.repetition import judge_repetition
+from actigrade.llm.sentence_pieces import encode_pieces
+from actigrade.llm.simhash_dedup import near_duplicates
+from actigrade.llm.substring_dedup import remove_repeats
 from actigrade.llm.texts import DOC_ID
+from actigrade.llm.token_store import TokenStore
+from actigrade.llm.url_filter import judge_urls
 from actigrade.queries.inputs import table
-from actigrade.runtime import spread
+from actigrade.runtime import run_folder, small_table, spread
+
+PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_ID = 2
+SOURCE_WEIGHTS = (1, 2, 3)
+
+# The crawl's rules, as verdict, host and path.
+URL_RULES = (
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+)
+
+# Gambling, adult, spam and tracking sites, which are blocked where no rule fits.
+BLOCKED_HOSTS = (
+    "ads-track.example.com",
+    "adult-x.example.net",
+    "casino-win.example.com",
+    "cheap-pills.example.com",
+    "free-bets.example.com",
+    "spam-farm.example.com",
+)
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +51,13 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(table(spark, data_dir, "documents"))
 
 
+def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
+    """A vocabulary file in `tokenizer_dir`, by default in the folder that TOKENIZER_DIR names."""
+    if not (folder := tokenizer_dir or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"Set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(folder, name)
+
+
 def _in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col(DOC_ID).cast("string")) % folds).eqNullSafe(fold)
 
@@ -27,6 +67,30 @@ def language_model(docs: DataFrame) -> ByteNetwork:
     return train_language_model(docs.where(~_in_fold(5, 0)))
 
 
+def training_mix(docs: DataFrame) -> Mix:
+    """A mix as large as the corpus, in which the sources weigh 1, 2, 3 in turn and are seen at most three times."""
+    sizes = measure_documents(docs)
+    return plan_mix(sizes, cyclic_weights(sizes, SOURCE_WEIGHTS))
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    encoded = encode_pieces(documents(spark, data_dir), tokenizer_path(PIECE_MODEL, tokenizer_dir))
+    return encoded.select(DOC_ID, "ids", "n_tokens", "round_trip")
+
+
+def token_store(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the corpus as a token store, and read back each document's position, length and checksum."""
+    store = TokenStore(spark, run_folder(spark, "tokens"))
+    store.write(table(spark, data_dir, "documents"), tokenizer_path(WORD_TOKENIZER, tokenizer_dir), END_ID)
+    return store.read(packed=True).select(DOC_ID, "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's words, its source's size and target, and the words that the mix takes from it."""
+    return training_mix(table(spark, data_dir, "documents")).summary()
+
+
 def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word and repetition counts, and whether it passes the quality rules."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -46,3 +110,33 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_quality_model(table(spark, data_dir, "documents"), table(spark, data_dir, "labels").where(~held_out))
     scored = score_quality(documents(spark, data_dir), model)
     return scored.select(DOC_ID, held_out.alias("held_out"), "score", "predicted")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's host and path, the rule that fits it, and whether it is allowed."""
+    rules = small_table(spark, URL_RULES, "verdict string, host string, path string")
+    hosts = small_table(spark, zip(BLOCKED_HOSTS), "host string")
+    judged = judge_urls(table(spark, data_dir, "pages"), rules, hosts)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 earlier bytes, and a digest of what remains."""
+    return remove_repeats(documents(spark, data_dir)).select(
+        DOC_ID,
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("remaining")).alias("n_removed"),
+        F.size("span_starts").cast("long").alias("n_spans"),
+        F.sha2("remaining", 256).alias("kept_sha256"),
+    )
+
+
+def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of identical texts, of which the one with the largest id stays."""
+    return exact_duplicates(table(spark, data_dir, "documents")).drop("n_chunks")
+
+
+def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and the smallest id that links of at most three bits lead to."""
+    fingerprint = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return near_duplicates(documents(spark, data_dir)).withColumn("fingerprint", fingerprint)
