@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from actigrade.functions.columns import columns_except, named
 from actigrade.llm.texts import DOC_ID, TEXT
-from actigrade.runtime import materialize, small_table
+from actigrade.runtime import materialize
 
 ROW = "row"
 
@@ -89,9 +89,13 @@ def bounded_sample(table: DataFrame, limit: int, draw: Column, stratum: Column |
     counts = drawn.groupBy("stratum").count().limit(limit + 1).collect()
     if len(counts) > limit:
         raise ValueError(f"A sample of {limit} rows can't hold a row of every class")
-    quota = limit // max(1, len(counts))
-    shares = [(name, (1.2 * quota + 100) / count) for name, count in counts]
-    thresholds = small_table(table.sparkSession, shares, "stratum string, share double")
-    thinned = drawn.join(F.broadcast(thresholds), "stratum").where(F.col("draw") / 2.0**64 + 0.5 <= F.col("share"))
-    place = F.row_number().over(Window.partitionBy("stratum", "share").orderBy("draw"))
+    if not counts:
+        return table
+    quota = limit // len(counts)
+    names, sizes = (F.lit([row[field] for row in counts]) for field in range(2))
+    share = (1.2 * quota + 100) / F.map_from_arrays(names, sizes)[F.col("stratum")]
+    thinned = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= share)
+    if stratum is None:
+        return thinned.orderBy("draw").limit(limit).select(*table.columns)
+    place = F.row_number().over(Window.partitionBy("stratum").orderBy("draw"))
     return thinned.withColumn("place", place).where(F.col("place") <= quota).select(*table.columns)

@@ -78,8 +78,13 @@ def fingerprint_links(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            forest = np.zeros((2, 0), np.int64)
             for pairs in _close_pairs(batch["ours"], batch["theirs"], simhash.max_distance):
-                yield pa.record_batch(list(star_forest(pairs)), ["node", "parent"])
+                forest = star_forest(np.hstack([forest, pairs]))
+                if forest.size > PAIRS_PER_STEP:
+                    yield pa.record_batch(list(forest), ["node", "parent"])
+                    forest = forest[:, :0]
+            yield pa.record_batch(list(forest), ["node", "parent"])
 
     met = lower.join(upper, [*BUCKET, "low", "high"]).select("ours", "theirs")
     return materialize(met.mapInArrow(verify, "node long, parent long"))

@@ -102,7 +102,8 @@ class HashedSuffixes:
                 searching = searching[low[searching] < high[searching]]
                 probes = (low[searching] + high[searching]) >> 1
             merged = np.full(len(order), -1)
-            merged[low + slots - middles] = order[slots]
+            # The running maximum keeps the slots distinct even after a hash collision.
+            merged[np.maximum.accumulate(low) + slots - middles] = order[slots]
             merged[merged < 0] = order[~on_right]
             order = merged
         return order
