@@ -1,4 +1,4 @@
-"""From a subject table to model input: one array of doubles per subject, with its label and fold."""
+"""From a subject table to model input: one vector per subject, with its label and fold."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from actigrade.functions.columns import columns_except, named, quoted, require_columns, split_by_kind
@@ -16,21 +17,21 @@ from actigrade.runtime import concurrently, materialize
 from actigrade.study import KEY, LABEL, SEED
 
 FEATURES = "features"
+VECTOR = "_vector"
 
-# Together with the code for all other values, this many categories fill MLlib's 32 bins.
-MAX_CATEGORIES = 31
+# Text columns with more distinct values than this between them hold identifiers or free text, and are refused.
+MAX_INDICATORS = 10_000
 
-# A forest shuffles one histogram per node and partition, which costs about as much as this many rows.
-ROWS_WORTH_A_PARTITION = 4_000
-MAX_ROWS_PER_PARTITION = 1_000_000
+# A tree learner shuffles one histogram per node and partition; this many rows outweigh that cost.
+ROWS_PER_PARTITION = 10_000
 
 
 @dataclass(frozen=True)
 class FeatureSpace:
     """The features that a model expects, and how their values become numbers. It is saved with the model.
 
-    A text feature is coded by its position in `categories`; rarer, unseen and missing values share one
-    further code. A number that is still missing is replaced by its training mean, from `gap_values`.
+    A text feature gets an indicator for each of its `categories`, however rare; an unseen or missing value sets
+    none of them. A number that is still missing is replaced by its training mean, from `gap_values`.
     """
 
     names: list[str]
@@ -42,16 +43,23 @@ class FeatureSpace:
         """Learn the coding of the named columns."""
         numeric, text = split_by_kind(table, names)
         profile, categories = concurrently(
-            table.sparkSession, lambda: profile_columns(table, numeric), lambda: _frequent_categories(table, text)
+            table.sparkSession, lambda: profile_columns(table, numeric), lambda: _categories(table, text)
         )
         return cls(list(names), categories, {name: mean or 0.0 for name, mean in profile.means.items()})
 
-    def category_counts(self) -> dict[int, int]:
-        """The number of codes of each text feature, by its position."""
-        return {self.names.index(name): len(known) + 1 for name, known in self.categories.items()}
+    def slots(self) -> list[str]:
+        """The feature behind each slot of the vector."""
+        return [name for name in self.names for _ in self.categories.get(name, [name])]
+
+    def by_feature(self, amounts: Sequence[float]) -> dict[str, float]:
+        """Add up one amount per slot into one per feature."""
+        totals = dict.fromkeys(self.names, 0.0)
+        for name, amount in zip(self.slots(), amounts, strict=True):
+            totals[name] += amount
+        return totals
 
     def encode(self, table: DataFrame) -> DataFrame:
-        """Add `features` to every row. A column that `table` lacks counts as 0."""
+        """Add `features`, a number or category code per feature, and their vector. An absent column counts as 0."""
 
         def number(name: str) -> Column:
             value = quoted(name) if name in table.columns else "0"
@@ -61,23 +69,39 @@ class FeatureSpace:
             position = F.array_position(F.lit(known).cast("array<string>"), F.expr(f"string({value})"))
             return F.when(position > 0, position - 1).otherwise(len(known)).cast("double")
 
-        return table.withColumn(FEATURES, F.array(*map(number, self.names)))
+        return self.assemble(table.withColumn(FEATURES, F.array(*map(number, self.names))))
+
+    def assemble(self, rows: DataFrame) -> DataFrame:
+        """Add the vector that the models read to rows with `features`."""
+
+        def slots_of(index: int, name: str) -> str:
+            if name not in self.categories:
+                return f"array({FEATURES}[{index}])"
+            size, zeros_before = len(self.categories[name]), f"array_repeat(0D, int({FEATURES}[{index}]))"
+            return f"slice(concat({zeros_before}, array(1D), array_repeat(0D, {size})), 1, {size})"
+
+        values = F.expr(f"concat({', '.join(slots_of(*entry) for entry in enumerate(self.names))})")
+        # Declared as binary, a rare indicator can be split on even if MLlib's sample for binning misses it.
+        binary = [{"idx": slot} for slot, name in enumerate(self.slots()) if name in self.categories]
+        layout = {"num_attrs": len(self.slots()), "attrs": {"binary": binary} if binary else {}}
+        return rows.withColumn(VECTOR, array_to_vector(values)).withMetadata(VECTOR, {"ml_attr": layout})
 
 
-def _frequent_categories(table: DataFrame, names: Sequence[str]) -> dict[str, list[str]]:
+def _categories(table: DataFrame, names: Sequence[str]) -> dict[str, list[str]]:
     if not names:
         return {}
     texts = table.select(*(named(name).cast("string") for name in names))
-    counts = texts.unpivot([], None, "feature", "category").dropna().groupBy("feature", "category").count()
-    place = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("count"), "category"))
-    top = counts.select(place.alias("place"), "feature", "category").where(F.col("place") <= MAX_CATEGORIES)
-    ranked = sorted(top.collect())
-    return {name: [row.category for row in ranked if row.feature == name] for name in names}
+    distinct = texts.unpivot([], None, "feature", "category").dropna().distinct()
+    found = sorted(distinct.limit(MAX_INDICATORS + 1).collect())
+    if len(found) > MAX_INDICATORS:
+        name, values = distinct.groupBy("feature").count().orderBy(F.desc("count")).first()
+        raise ValueError(f"The text column {name} has {values} distinct values and can't be a category; leave it out")
+    return {name: [row.category for row in found if row.feature == name] for name in names}
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Checkpointed rows `id, fold, sii, features` that any number of fits share."""
+    """Checkpointed rows `id, fold, sii, features`, with their vectors, that any number of fits share."""
 
     rows: DataFrame
     space: FeatureSpace
@@ -96,7 +120,7 @@ class TrainingSet:
         )
         if not counts.rows():
             raise ValueError("There are no labelled subjects to learn from")
-        rows = space.encode(table).select(KEY, "fold", LABEL, FEATURES)
+        rows = space.encode(table).select(KEY, "fold", LABEL, FEATURES, VECTOR)
         return cls(_settle(rows, counts.rows()), space, counts)
 
     def training_side(self, held_out: int | None) -> DataFrame:
@@ -111,10 +135,7 @@ class TrainingSet:
 def _settle(rows: DataFrame, count: int) -> DataFrame:
     """Give the rows a layout that depends on their content alone, which makes MLlib's bagging repeatable.
 
-    Time per task falls with the number of partitions while merging grows with it, so the best number grows
-    with the square root of the rows, until partitions reach their largest size. Sorting puts rows that
-    reach the same nodes next to each other, which saves a forest about a fifth of its time.
+    Sorting puts rows that reach the same nodes next to each other, which saves a forest about a fifth of its time.
     """
-    balanced = math.sqrt(count / ROWS_WORTH_A_PARTITION)
-    partitions = math.ceil(max(2, balanced, count / MAX_ROWS_PER_PARTITION))
+    partitions = max(2, math.ceil(count / ROWS_PER_PARTITION))
     return materialize(rows.repartition(partitions, KEY).sortWithinPartitions(LABEL, FEATURES, KEY))

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from actigrade.functions.ordinal import most_probable_class
-from actigrade.learning.dataset import FEATURES, TrainingSet
+from actigrade.learning.dataset import FEATURES, VECTOR, FeatureSpace, TrainingSet
 from actigrade.learning.fitting import fit_models
 from actigrade.learning.learners import Fit, Learner
-from actigrade.learning.models import BoostedModel, Model
+from actigrade.learning.models import Model, TreeModel
 from actigrade.operators.folds import ClassCounts, Weighting, shuffle_key, with_training_sides
 from actigrade.operators.ranking import with_place, with_position
 from actigrade.runtime import in_parallel, small_table
@@ -28,23 +28,23 @@ TRAIN_SHARES = (0.1, 0.325, 0.55, 0.775, 1.0)
 
 
 def importance_table(
-    spark: SparkSession, models: Mapping[str, Model], features: Sequence[str], top: int | None = TOP_FEATURES
+    spark: SparkSession, models: Mapping[str, Model], space: FeatureSpace, top: int | None = TOP_FEATURES
 ) -> DataFrame:
     """`model, place, feature, importance` for each model's `top` features by its own measure; None lists all."""
     rows = []
     for name, model in models.items():
-        ranked = sorted(zip(features, model.importances()), key=lambda entry: (-entry[1], entry[0]))
+        ranked = sorted(space.by_feature(model.importances()).items(), key=lambda entry: (-entry[1], entry[0]))
         rows += [(name, place, *entry) for place, entry in enumerate(ranked[:top], 1)]
     return small_table(spark, rows, "model string, place int, feature string, importance double")
 
 
 def loss_curves(spark: SparkSession, models: Mapping[str, Model]) -> DataFrame:
-    """`model, round_no, loss, is_best` for the boosted models: held-out RMSE or log loss after each round."""
+    """`model, round_no, loss, is_best` for the boosted models: validation RMSE or log loss, and the round kept."""
+    kept = {name: model.rounds for name, model in models.items() if isinstance(model, TreeModel)}
     rows = [
-        (name, round_no, loss, round_no == len(model.splits))
-        for name, model in models.items()
-        if isinstance(model, BoostedModel)
-        for round_no, loss in enumerate(model.losses, 1)
+        (name, round_no, loss, round_no == best)
+        for name, best in kept.items()
+        for round_no, loss in enumerate(models[name].losses, 1)
     ]
     return small_table(spark, rows, "model string, round_no int, loss double, is_best boolean")
 
@@ -83,13 +83,14 @@ def permutation_importance(
 
     fold_rows = training.counts.rows() - training.counts.rows(fit.held_out)
     intact = model.score(training.fold(fit.held_out), "intact").withColumn("baseline", error("intact"))
-    variants = with_donors(intact, fold_rows, repeats, seed).select(
+    variants = with_donors(intact.drop(VECTOR), fold_rows, repeats, seed).select(
         "*", F.posexplode(F.lit(training.space.names)).alias("swapped", "feature")
     )
     one_swapped = F.expr(
         f"concat(slice({FEATURES}, 1, swapped), array(donor[swapped]), slice({FEATURES}, swapped + 2, size(donor)))"
     )
-    scored = model.score(variants.select("feature", LABEL, "baseline", one_swapped.alias(FEATURES)), "shuffled")
+    shuffled = training.space.assemble(variants.select("feature", LABEL, "baseline", one_swapped.alias(FEATURES)))
+    scored = model.score(shuffled, "shuffled")
     per_feature = scored.groupBy("feature").agg(
         F.avg(error("shuffled") - F.col("baseline")).alias("importance"), F.avg("baseline").alias("baseline")
     )

@@ -1,87 +1,119 @@
-"""Fitting any mix of models on one training set. Forests and linear models are MLlib's."""
+"""Fitting any mix of MLlib's boosted trees, forests and linear models on one training set."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from typing import TypeVar
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.classification import GBTClassifier, ProbabilisticClassifier, RandomForestClassifier
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from actigrade.learning.boosting import fit_boosted
-from actigrade.learning.dataset import FEATURES, TrainingSet
-from actigrade.learning.learners import Boosting, Fit, Forest
-from actigrade.learning.models import OUTPUT, VECTOR, ForestModel, LinearModel, Model
+from actigrade.learning.dataset import VECTOR, TrainingSet
+from actigrade.learning.early_stopping import boost_patiently, loss_curve
+from actigrade.learning.learners import Boosting, Fit, Forest, Linear
+from actigrade.learning.models import Booster, LinearModel, Model, TreeModel, output_column
+from actigrade.operators.folds import shuffle_key
 from actigrade.runtime import in_parallel
 from actigrade.study import CLASSES, LABEL
 
 Result = TypeVar("Result")
 
+COLUMNS = {"featuresCol": VECTOR, "labelCol": LABEL, "weightCol": "weight"}
+
 
 def fit_models(
     training: TrainingSet, fits: Sequence[Fit], then: Callable[[Fit, Model], Result] = lambda fit, model: model
 ) -> dict[Fit, Result]:
-    """Fit side by side, and hand each model to `then` as soon as it is ready, for example to save it.
+    """Fit side by side, and hand each model to `then` as soon as it is ready, for example to save it."""
+    if starved := [fit.held_out for fit in fits if training.counts.rows(fit.held_out) < 2]:
+        raise ValueError(f"There are fewer than two subjects outside fold {starved[0]} to learn from")
+    fitters = {Boosting: fit_boosted, Forest: fit_forest, Linear: fit_linear}
+
+    def run(fit: Fit) -> Result:
+        return then(fit, fitters[type(fit.learner)](training, fit))
+
+    return dict(zip(fits, in_parallel(training.rows.sparkSession, run, fits)))
+
+
+def _class_weight(training: TrainingSet, fit: Fit) -> Column:
+    return F.lit(training.counts.weights(fit.held_out, fit.weighting))[F.col(LABEL).cast("int")]
+
+
+def _with_outputs(classifier: ProbabilisticClassifier, number: int) -> ProbabilisticClassifier:
+    name = output_column(number)
+    return classifier.setProbabilityCol(name).setPredictionCol(f"{name}_class").setRawPredictionCol(f"{name}_raw")
+
+
+def fit_boosted(training: TrainingSet, fit: Fit) -> TreeModel:
+    """Squared-error boosting, or one logistic booster per class, stopped early if there are validation rows.
 
-    The boosted fits form a single piece of work, since they share their passes over the data.
+    These are the held-out fold, or the learner's own share of its training side. They always count unweighted.
     """
-    spark = training.rows.sparkSession
-    starved = [fit.held_out for fit in fits if not training.counts.rows(fit.held_out)]
-    if starved:
-        raise ValueError(f"There are no subjects outside fold {starved[0]} to learn from")
-    boosted = [fit for fit in fits if isinstance(fit.learner, Boosting)]
-    batches = [batch for batch in (boosted, *([fit] for fit in fits if fit not in boosted)) if batch]
-
-    def run(batch: list[Fit]) -> list[Result]:
-        if batch is boosted:
-            return in_parallel(spark, lambda pair: then(*pair), zip(batch, fit_boosted(training, batch)))
-        fit_one = fit_forest if isinstance(batch[0].learner, Forest) else fit_linear
-        return [then(batch[0], fit_one(training, batch[0]))]
-
-    results = {
-        fit: result
-        for batch, batch_results in zip(batches, in_parallel(spark, run, batches))
-        for fit, result in zip(batch, batch_results)
-    }
-    return {fit: results[fit] for fit in fits}
+    learner, rows = fit.learner, training.training_side(fit.held_out)
+    if learner.patience is None:
+        validates = F.lit(False)
+    elif learner.validation_share:
+        validates = shuffle_key(learner.seed, 2) / 2.0**64 + 0.5 < learner.validation_share
+    else:
+        rows, validates = training.rows, F.col("fold").eqNullSafe(fit.held_out)
+    weight = F.when(validates, 1.0).otherwise(_class_weight(training, fit))
+    examples = rows.select(VECTOR, LABEL, weight.alias("weight"), validates.alias("validates"))
+    learning, validation = examples.where("NOT validates"), examples.where("validates")
+    present = [size > 0 for size in training.counts.training_side(fit.held_out)]
 
+    if validation.isEmpty():
+        return TreeModel(_boost(learning, fit, learner.max_rounds, present))
+    if learner.patience > 1:
+        return boost_patiently(
+            lambda rounds: _boost(learning, fit, rounds, present), validation, learner.patience, learner.max_rounds
+        )
+    stopping = {"validationIndicatorCol": "validates", "validationTol": learner.min_gain}
+    boosters = _boost(examples, fit, learner.max_rounds, present, **stopping)
+    return TreeModel(boosters, loss_curve(boosters, validation))
 
-def fit_forest(training: TrainingSet, fit: Fit) -> ForestModel:
-    """A regression forest that tries all features at a split, or a classifier that tries their square root."""
-    rows = training.counts.rows(fit.held_out)
-    # MLlib rejects a categorical feature with more values than there are rows; its codes then act as numbers.
-    nominal = [
-        {"idx": index, "num_vals": codes} for index, codes in training.space.category_counts().items() if codes <= rows
-    ]
-    attributes = {"nominal": nominal} if nominal else {}
-    vector_layout = {"ml_attr": {"num_attrs": len(training.space.names), "attrs": attributes}}
-    label_layout = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}} if fit.classify else {}
-    class_weights = F.lit(training.counts.weights(fit.held_out, fit.weighting))
-    examples = training.training_side(fit.held_out).select(
-        array_to_vector(FEATURES).alias(VECTOR, metadata=vector_layout),
-        F.col(LABEL).alias("label", metadata=label_layout),
-        class_weights[F.col(LABEL).cast("int")].alias("weight"),
-    )
+
+def _boost(examples: DataFrame, fit: Fit, rounds: int, present: Sequence[bool], **stopping) -> list[Booster]:
+    learner = fit.learner
     settings = {
-        "numTrees": fit.learner.trees,
-        "maxDepth": fit.learner.depth,
-        "seed": fit.learner.seed,
-        "featuresCol": VECTOR,
-        "weightCol": "weight",
-        "cacheNodeIds": True,
+        "maxDepth": learner.depth,
+        "maxBins": learner.bins,
+        "stepSize": learner.learning_rate,
+        "subsamplingRate": learner.row_share,
+        "featureSubsetStrategy": str(float(learner.column_share)),
+        "minInstancesPerNode": learner.min_leaf_rows,
+        "seed": learner.seed,
+        **COLUMNS,
+        **stopping,
     }
+    if not fit.classify:
+        return [GBTRegressor(maxIter=rounds, predictionCol=output_column(0), **settings).fit(examples)]
+
+    def against_the_rest(label: int) -> Booster:
+        booster = _with_outputs(GBTClassifier(maxIter=rounds if present[label] else 1, **settings), label)
+        return booster.fit(examples.withColumn(LABEL, (F.col(LABEL) == label).cast("double")))
+
+    return in_parallel(examples.sparkSession, against_the_rest, CLASSES)
+
+
+def fit_forest(training: TrainingSet, fit: Fit) -> TreeModel:
+    """A regression forest that tries all features at a split, or a classifier that tries their square root."""
+    examples = training.training_side(fit.held_out).withColumn("weight", _class_weight(training, fit))
+    learner = fit.learner
+    settings = {"numTrees": learner.trees, "maxDepth": learner.depth, "seed": learner.seed, "cacheNodeIds": True}
     if fit.classify:
-        forest = RandomForestClassifier(featureSubsetStrategy="sqrt", probabilityCol=OUTPUT, **settings)
+        forest = _with_outputs(RandomForestClassifier(featureSubsetStrategy="sqrt", **settings, **COLUMNS), 0)
+        examples = examples.withMetadata(LABEL, {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}})
     else:
-        forest = RandomForestRegressor(featureSubsetStrategy="all", predictionCol=OUTPUT, **settings)
-    return ForestModel(forest._fit_java(examples), fit.classify)
+        forest = RandomForestRegressor(featureSubsetStrategy="all", **settings, **COLUMNS)
+        forest.setPredictionCol(output_column(0))
+    return TreeModel([forest.fit(examples)])
 
 
 def fit_linear(training: TrainingSet, fit: Fit) -> LinearModel:
     """Solve the normal equations, which Spark adds up in one pass, to full precision."""
-    examples = training.training_side(fit.held_out).select(array_to_vector(FEATURES).alias(VECTOR), LABEL)
+    examples = training.training_side(fit.held_out).select(VECTOR, LABEL)
     ridge, lasso = fit.learner.ridge, fit.learner.lasso
     if ridge:
         # MLlib weighs its squared penalty against the mean error and divides it by the label's deviation.

@@ -11,17 +11,23 @@ from actigrade.study import SEED
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees. Given held-out rows, boosting stops `patience` rounds after the best one."""
+    """Gradient-boosted trees, kept as of their best round on the held-out fold.
+
+    With a `validation_share`, that share of the training side decides instead, and the fold stays unseen. With a
+    `patience` of 1, MLlib itself stops at the first round that gains less than `min_gain` of the loss. A larger one
+    waits that many rounds after the best, at the price of repeated fits. With None, all rounds are run and kept.
+    """
 
     depth: int
     max_rounds: int
     learning_rate: float = 0.05
-    patience: int = 50
+    patience: int | None = 1
+    min_gain: float = 1e-4
+    validation_share: float = 0.0
     row_share: float = 1.0
     column_share: float = 1.0
     min_leaf_rows: int = 1
-    min_leaf_weight: float = 1e-3
-    l2: float = 0.0
+    bins: int = 64
     seed: int = SEED
 
 
@@ -48,22 +54,23 @@ class Linear:
 
 Learner = Boosting | Forest | Linear
 
-# Settings of the level-1 learners, which see the subjects' features.
+# Settings of the level-1 learners, which see the subjects' features. MLlib has no penalty on leaf values, so a
+# least leaf size does the regularising.
 BASE_LEARNERS: Mapping[str, Learner] = {
-    "gbt_subsampled": Boosting(depth=5, max_rounds=500, row_share=0.8, column_share=0.8, min_leaf_weight=1.0, l2=1.0),
+    "gbt_subsampled": Boosting(depth=5, max_rounds=500, row_share=0.8, column_share=0.8, min_leaf_rows=20),
     "gbt_min_leaf": Boosting(depth=6, max_rounds=500, min_leaf_rows=30),
-    "gbt_long": Boosting(depth=6, max_rounds=1000, l2=5.0),
+    "gbt_long": Boosting(depth=6, max_rounds=1000, min_leaf_rows=60),
     "random_forest": Forest(trees=200, depth=8),
-    "gbt_histogram": Boosting(depth=6, max_rounds=500, min_leaf_rows=20),
+    "gbt_histogram": Boosting(depth=6, max_rounds=500, min_leaf_rows=20, bins=255, validation_share=0.1),
 }
 
 # Settings of the level-2 learners, which see only level 1's scores and are kept shallow.
 META_LEARNERS: Mapping[str, Learner] = {
-    "gbt_subsampled": Boosting(depth=3, max_rounds=100, row_share=0.8, column_share=0.8, min_leaf_weight=1.0, l2=1.0),
-    "gbt_min_leaf": Boosting(depth=3, max_rounds=100, min_leaf_rows=20),
-    "gbt_long": Boosting(depth=4, max_rounds=200, l2=3.0),
+    "gbt_subsampled": Boosting(depth=3, max_rounds=100, patience=None, row_share=0.8, column_share=0.8),
+    "gbt_min_leaf": Boosting(depth=3, max_rounds=100, patience=None, min_leaf_rows=20),
+    "gbt_long": Boosting(depth=4, max_rounds=200, patience=None),
     "random_forest": Forest(trees=100, depth=5),
-    "gbt_histogram": Boosting(depth=3, max_rounds=100, min_leaf_rows=20, l2=1.0),
+    "gbt_histogram": Boosting(depth=3, max_rounds=100, patience=None, min_leaf_rows=20, bins=255),
     "ridge": Linear(ridge=1.0),
     "lasso": Linear(lasso=0.01),
     "least_squares": Linear(),

@@ -1,121 +1,91 @@
-"""Fitted models. Each adds its score, or its class probabilities, to rows with a `features` array."""
+"""Fitted models. Each adds its score, or its class probabilities, to encoded rows without leaving the JVM."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from py4j.java_gateway import JavaObject
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from actigrade.functions.columns import columns_except
-from actigrade.learning.dataset import FEATURES
-from actigrade.learning.histograms import Grid, softmax
+from actigrade.learning.dataset import VECTOR
 
-VECTOR = "_vector"
-OUTPUT = "_output"
+Booster = GBTRegressionModel | GBTClassificationModel
+Ensemble = Booster | RandomForestRegressionModel | RandomForestClassificationModel
 
 
-def feature_matrix(features: pa.ListArray) -> np.ndarray:
-    """An Arrow batch of `features` arrays as a matrix of rows by features."""
-    return features.flatten().to_numpy().reshape(len(features), -1)
+def output_column(number: int) -> str:
+    """Where a model's ensemble of that number puts its prediction or its probabilities."""
+    return f"_output{number}"
 
 
 @dataclass(frozen=True)
-class BoostedModel:
-    """Boosted trees as of their best round. `losses` is the held-out RMSE or log loss of all rounds run."""
+class TreeModel:
+    """MLlib tree ensembles: one forest, one boosted regressor, or one binary booster per class.
 
-    grid: Grid
-    start: np.ndarray
-    splits: np.ndarray
-    leaves: np.ndarray
-    gains: np.ndarray
-    losses: list[float]
-
-    def score(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the column `output`, computed on Arrow batches."""
-        grid, start, splits, leaves = self.grid, self.start, self.splits, self.leaves
-
-        def predict(features):
-            margins = start[:, None].repeat(len(features), axis=1)
-            grid.add_trees(margins, splits, leaves, grid.bin(feature_matrix(features)))
-            if len(start) == 1:
-                return pa.array(margins[0])
-            offsets = np.arange(len(features) + 1, dtype=np.int32) * len(start)
-            return pa.ListArray.from_arrays(offsets, softmax(margins).T.ravel())
-
-        result_type = "double" if len(start) == 1 else "array<double>"
-        return rows.withColumn(output, F.arrow_udf(predict, result_type)(FEATURES))
-
-    def importances(self) -> list[float]:
-        """Each feature's share of the loss reduction of all splits."""
-        return _shares(self.gains)
-
-    def export(self, folder: str) -> dict:
-        """The whole model as JSON values; it needs no files of its own."""
-        arrays = {name: getattr(self, name).tolist() for name in ("start", "splits", "leaves", "gains")}
-        edges = [edges.tolist() for edges in self.grid.edges]
-        categories = list(self.grid.category_counts.items())
-        return {"kind": "boosted", "edges": edges, "categories": categories, "losses": self.losses, **arrays}
-
-    @classmethod
-    def restore(cls, spark: SparkSession, exported: Mapping, folder: str) -> BoostedModel:
-        """The inverse of `export`."""
-        arrays = (np.array(exported[name]) for name in ("start", "splits", "leaves", "gains"))
-        return cls(Grid(exported["edges"], dict(exported["categories"])), *arrays, exported["losses"])
-
-
-@dataclass(frozen=True)
-class ForestModel:
-    """An MLlib random forest.
-
-    It is held as its JVM object. PySpark's wrapper mirrors every tree in Python when it is created, which
-    takes some ten thousand gateway calls, and longer than the fit itself on a small table.
+    If boosting was stopped early, `losses` is the validation RMSE or log loss after each round.
     """
 
-    forest: JavaObject
-    classifies: bool
+    ensembles: Sequence[Ensemble]
+    losses: Sequence[float] = ()
+
+    @property
+    def rounds(self) -> int:
+        """The trees of the largest ensemble."""
+        return max(ensemble.getNumTrees for ensemble in self.ensembles)
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the column `output`, computed in the JVM."""
-        vectors = rows.withColumn(VECTOR, array_to_vector(FEATURES))
-        scored = DataFrame(self.forest.transform(vectors._jdf), rows.sparkSession)
-        result = vector_to_array(OUTPUT) if self.classifies else F.col(OUTPUT)
-        helpers = columns_except(scored, *rows.columns)
-        return scored.select("*", result.alias(output, metadata={})).drop(*helpers)
+        """Add the column `output`. The probabilities of per-class boosters are scaled to a sum of 1."""
+        scored = rows
+        for ensemble in self.ensembles:
+            scored = ensemble.transform(scored)
+        match self.ensembles[0]:
+            case GBTClassificationModel():
+                own = [vector_to_array(output_column(number))[1] for number in range(len(self.ensembles))]
+                scored = scored.withColumn("_own", F.array(*own))
+                total = sum(F.col("_own")[number] for number in range(len(own)))
+                result = F.array(*(F.col("_own")[number] / total for number in range(len(own))))
+            case RandomForestClassificationModel():
+                result = vector_to_array(output_column(0))
+            case _:
+                result = F.col(output_column(0))
+        return scored.select("*", result.alias(output, metadata={})).drop(*columns_except(scored, *rows.columns))
 
     def importances(self) -> list[float]:
-        """Each feature's share of the impurity reduction, averaged over the trees."""
-        return _shares(np.array(list(self.forest.featureImportances().toArray())))
+        """Each vector slot's share of the impurity reduction. A model without any split relies on all alike."""
+        amounts = sum(ensemble.featureImportances.toArray() for ensemble in self.ensembles)
+        return (amounts / amounts.sum()).tolist() if amounts.any() else [1 / len(amounts)] * len(amounts)
 
     def export(self, folder: str) -> dict:
         """Save the trees under the new `folder`, in MLlib's format, and describe them as JSON values."""
-        self.forest.save(f"{folder}/forest")
-        return {"kind": "forest", "classifies": self.classifies}
+        for number, ensemble in enumerate(self.ensembles):
+            ensemble.save(f"{folder}/trees_{number}")
+        types = [type(ensemble).__name__ for ensemble in self.ensembles]
+        return {"kind": "trees", "ensembles": types, "losses": list(self.losses)}
 
     @classmethod
-    def restore(cls, spark: SparkSession, exported: Mapping, folder: str) -> ForestModel:
+    def restore(cls, exported: Mapping, folder: str) -> TreeModel:
         """The inverse of `export`."""
-        mllib, classifies = spark._jvm.org.apache.spark.ml, exported["classifies"]
-        if classifies:
-            return cls(mllib.classification.RandomForestClassificationModel.load(f"{folder}/forest"), classifies)
-        return cls(mllib.regression.RandomForestRegressionModel.load(f"{folder}/forest"), classifies)
+        types = {kind.__name__: kind for kind in Ensemble.__args__}
+        ensembles = [types[name].load(f"{folder}/trees_{number}") for number, name in enumerate(exported["ensembles"])]
+        return cls(ensembles, exported["losses"])
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """An intercept and one coefficient per feature."""
+    """An intercept and one coefficient per vector slot."""
 
     intercept: float
     coefficients: list[float]
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the column `output`, as plain arithmetic."""
-        terms = (F.col(FEATURES)[index] * weight for index, weight in enumerate(self.coefficients))
+        values = vector_to_array(VECTOR)
+        terms = (values[index] * weight for index, weight in enumerate(self.coefficients))
         return rows.withColumn(output, sum(terms, F.lit(self.intercept)))
 
     def importances(self) -> list[float]:
@@ -127,16 +97,11 @@ class LinearModel:
         return {"kind": "linear", "intercept": self.intercept, "coefficients": self.coefficients}
 
     @classmethod
-    def restore(cls, spark: SparkSession, exported: Mapping, folder: str) -> LinearModel:
+    def restore(cls, exported: Mapping, folder: str) -> LinearModel:
         """The inverse of `export`."""
         return cls(exported["intercept"], exported["coefficients"])
 
 
-Model = BoostedModel | ForestModel | LinearModel
-
-MODEL_KINDS = {"boosted": BoostedModel, "forest": ForestModel, "linear": LinearModel}
-
+Model = TreeModel | LinearModel
 
-def _shares(amounts: np.ndarray) -> list[float]:
-    """Scale to a sum of 1. A model without any split relies on all features alike."""
-    return (amounts / amounts.sum()).tolist() if amounts.any() else [1 / len(amounts)] * len(amounts)
+MODEL_KINDS = {"trees": TreeModel, "linear": LinearModel}

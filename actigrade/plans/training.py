@@ -101,7 +101,7 @@ def train_meta_models(
         store.save(meta_slot(name), saved)
         ModelStore(spark, folder).save_cuts(cuts.where(F.col("model") == name))
         files.write_json(spark, f"{folder}/metrics.json", metrics[name])
-        write_tables(folder, {"importances": importance_table(spark, {name: saved.model}, saved.space.names, None)})
+        write_tables(folder, {"importances": importance_table(spark, {name: saved.model}, saved.space, None)})
 
     in_parallel(spark, publish, chosen)
     return finish(graded, output_folder, {"in_sample": metrics}, "_meta_report.json")
@@ -218,7 +218,7 @@ def _publish_folds(
     spark, metrics = graded.sparkSession, materialize(evaluation.evaluate(graded))
     diagnostics = {"fold_metrics": metrics, "first_fold/confusion": evaluation.confusion_matrix(_first_fold(graded))}
     if first_models := run.fold_models(FOLDS[0]):
-        diagnostics["first_fold/importances"] = importance_table(spark, first_models, training.space.names)
+        diagnostics["first_fold/importances"] = importance_table(spark, first_models, training.space)
         diagnostics["first_fold/loss_curves"] = loss_curves(spark, first_models)
     write_tables(folder, {**tables, **diagnostics})
     summary = sorted(records(evaluation.summarise_folds(metrics)), key=lambda entry: entry["model"])

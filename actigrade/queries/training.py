@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from actigrade.learning import diagnostics
 from actigrade.learning.cross_validation import cross_validate_into, fold_fits
 from actigrade.learning.dataset import TrainingSet
 from actigrade.learning.fitting import fit_models
-from actigrade.learning.learners import META_LEARNERS, choose
+from actigrade.learning.learners import META_LEARNERS, ModelChoice, choose, choose_one
 from actigrade.learning.models import Model
 from actigrade.learning.stacking import linear_terms
 from actigrade.learning.store import ModelStore, SavedModel, fold_slot
@@ -24,6 +25,7 @@ from actigrade.runtime import run_folder
 from actigrade.study import FOLDS, KEY, LABEL
 
 SPLIT_IMPORTANCE_MODELS = ("gbt_subsampled", "gbt_min_leaf", "gbt_long", "random_forest")
+CURVE_PATIENCE = 50
 
 
 def train_base_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,32 +89,36 @@ def resume_fold_training(spark: SparkSession, data_dir: str, first_folds: Sequen
 
 
 def _first_fold_models(
-    training: TrainingSet, names: Sequence[str], weighting: Weighting = Weighting.SOFT, classify: bool = False
+    training: TrainingSet, models: ModelChoice, weighting: Weighting = Weighting.SOFT, classify: bool = False
 ) -> dict[str, Model]:
-    fitted = fit_models(training, fold_fits(choose(names), weighting, classify, FOLDS[:1]))
+    fitted = fit_models(training, fold_fits(choose(models), weighting, classify, FOLDS[:1]))
     return {fit.name: model for fit, model in fitted.items()}
 
 
+def _patient(model: str) -> ModelChoice:
+    return {model: replace(choose_one(model), patience=CURVE_PATIENCE)}
+
+
 def early_stopping_curve(spark: SparkSession, data_dir: str, model: str = "gbt_subsampled") -> DataFrame:
-    """A boosted regressor's RMSE on the first fold after every round. It is saved as of its best round."""
+    """A boosted regressor's RMSE on the first fold until 50 rounds after its best, as of which it is saved."""
     training = TrainingSet.of(prepared(spark, data_dir))
-    fitted = _first_fold_models(training, [model])
+    fitted = _first_fold_models(training, _patient(model))
     store = ModelStore(spark, run_folder(spark, "early-stopping"))
     store.save(fold_slot(model, FOLDS[0]), SavedModel(fitted[model], training.space))
     return diagnostics.loss_curves(spark, fitted).selectExpr("round_no", "loss AS rmse", "is_best")
 
 
 def classifier_loss_curve(spark: SparkSession, data_dir: str, model: str = "gbt_subsampled") -> DataFrame:
-    """An unweighted boosted classifier's log loss on the first fold after every round."""
-    fitted = _first_fold_models(TrainingSet.of(prepared(spark, data_dir)), [model], Weighting.NONE, classify=True)
+    """An unweighted boosted classifier's four-class log loss on the first fold until 50 rounds after its best."""
+    training = TrainingSet.of(prepared(spark, data_dir))
+    fitted = _first_fold_models(training, _patient(model), Weighting.NONE, classify=True)
     return diagnostics.loss_curves(spark, fitted).selectExpr("round_no", "loss AS log_loss", "is_best")
 
 
 def tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 features whose splits gain each tree model the most."""
     training = TrainingSet.of(prepared(spark, data_dir))
-    fitted = _first_fold_models(training, SPLIT_IMPORTANCE_MODELS)
-    return diagnostics.importance_table(spark, fitted, training.space.names)
+    return diagnostics.importance_table(spark, _first_fold_models(training, SPLIT_IMPORTANCE_MODELS), training.space)
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:

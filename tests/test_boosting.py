@@ -2,13 +2,14 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from actigrade.learning import boosting
-from actigrade.learning.boosting import fit_boosted
 from actigrade.learning.dataset import TrainingSet
-from actigrade.learning.learners import Boosting, Fit
+from actigrade.learning.early_stopping import best_round
+from actigrade.learning.fitting import fit_boosted, fit_models
+from actigrade.learning.learners import Boosting, Fit, Forest
 from actigrade.operators.folds import Weighting
-from tests.helpers import rmse
+from tests.helpers import physical_plan, rmse
 
 ROWS = 900
 
@@ -24,102 +25,65 @@ def training(spark):
     return TrainingSet.of(spark.createDataFrame(list(zip(*(column.tolist() for column in columns))), schema))
 
 
-def arrays(rows):
-    table = rows.toPandas()
-    return np.stack(table.features), table.sii.to_numpy()
-
-
-def exhaustive_tree(bins, residuals, weights, depth, grid):
-    """The values of a regression tree that tries every split on the rows themselves."""
-
-    def squared_error(side):
-        return np.cov(residuals[side], aweights=weights[side], ddof=0) * weights[side].sum()
-
-    choices = (grid.goes_right[split][bins[feature]] for split, feature in enumerate(grid.feature))
-    proper = [right for right in choices if depth and weights[right].any() and weights[~right].any()]
-    values = np.full(len(residuals), np.average(residuals, weights=weights))
-    if proper:
-        best = min(proper, key=lambda right: squared_error(right) + squared_error(~right))
-        for side in (best, ~best):
-            values[side] = exhaustive_tree(bins[:, side], residuals[side], weights[side], depth - 1, grid)
-    return values
-
-
-def exhaustive_boosting(training, fit, grid):
-    """Scores of all rows, by key, from textbook boosting that finishes each tree before it starts the next."""
-    rows = training.rows.orderBy("id")
-    (values, labels), folds = arrays(rows), rows.toPandas().fold.to_numpy()
-    class_weights = np.array(training.counts.weights(fit.held_out, fit.weighting))
-    weights = class_weights[labels.astype(int)] * (folds != fit.held_out)
-    scores = np.full(len(labels), np.average(labels, weights=weights))
-    for _ in range(fit.learner.max_rounds):
-        tree = exhaustive_tree(grid.bin(values), labels - scores, weights, fit.learner.depth, grid)
-        scores += fit.learner.learning_rate * tree
-    return scores
-
-
-@pytest.mark.parametrize("learner", [Boosting(1, 12, learning_rate=0.3), Boosting(2, 1)], ids=["stumps", "one_tree"])
-def test_scores_equal_those_of_exhaustive_boosting(training, learner):
-    fit = Fit("m", learner, None, Weighting.SOFT)
-    (model,) = fit_boosted(training, [fit])
-    scores = model.score(training.rows, "pred").orderBy("id").toPandas().pred
-    assert scores.to_numpy() == pytest.approx(exhaustive_boosting(training, fit, model.grid), abs=1e-6)
-
-
-def test_growing_trees_side_by_side_costs_no_accuracy(training):
-    fit = Fit("m", Boosting(3, 60), 1)
-    (model,) = fit_boosted(training, [fit])
-    rows = training.rows.orderBy("id").toPandas().assign(pred=exhaustive_boosting(training, fit, model.grid))
-    held_out = rows[rows.fold == 1]
-    assert model.losses[-1] == pytest.approx(rmse(held_out.sii, held_out.pred), rel=0.03)
-
-
-@pytest.mark.parametrize("blocks", [2, 9])
-def test_a_model_does_not_depend_on_how_rows_are_split_into_blocks(training, blocks, monkeypatch):
-    monkeypatch.setattr(boosting, "FAN_IN", 4)
-    fits = [
-        Fit("sampled", Boosting(3, 22, row_share=0.8, column_share=0.8), 1, Weighting.SOFT),
-        Fit("classifier", Boosting(2, 12, min_leaf_rows=30), 2, Weighting.BALANCED, classify=True),
-        Fit("impatient", Boosting(4, 40, learning_rate=0.9, patience=2), 3),
-    ]
-    split_up = fit_boosted(training, fits, block_cells=ROWS * 4 // blocks)
-    for model, expected in zip(split_up, fit_boosted(training, fits), strict=True):
-        assert np.array_equal(model.splits, expected.splits) and np.array_equal(model.leaves, expected.leaves)
-        assert model.losses == pytest.approx(expected.losses)
-
-
-def test_early_stopping_keeps_the_best_round(training):
-    (model,) = fit_boosted(training, [Fit("m", Boosting(5, 500, learning_rate=0.3, patience=7), 1)])
-    best = int(np.argmin(model.losses)) + 1
-    assert (len(model.splits), len(model.losses)) == (best, best + 7)
-    held_out = model.score(training.fold(1), "pred").toPandas()
+def scores(model, rows):
+    return model.score(rows, "pred").select("sii", "pred").toPandas()
+
+
+def log_loss(model, rows):
+    scored = scores(model, rows)
+    probabilities = np.stack(scored.pred)
+    assert probabilities.shape[1] == 4 and probabilities.sum(axis=1) == pytest.approx(1)
+    return -np.log(probabilities[np.arange(len(scored)), scored.sii.astype(int)]).mean()
+
+
+def test_a_gain_counts_only_within_the_patience():
+    losses = [5, 4, 4, 6, 3, 9, 9, 9, 1]
+    assert [best_round(losses, patience) for patience in (1, 2, 3, 4)] == [2, 2, 5, 9]
+
+
+def test_patient_stopping_keeps_the_best_round(training):
+    model = fit_boosted(training, Fit("m", Boosting(2, 500, 0.3, patience=3, row_share=0.8), 1, Weighting.SOFT))
+    best, held_out = int(np.argmin(model.losses)) + 1, scores(model, training.fold(1))
+    assert (model.rounds, len(model.losses)) == (best, best + 3) and best > 3
     assert rmse(held_out.sii, held_out.pred) == pytest.approx(min(model.losses))
 
 
-def test_class_probabilities_give_the_reported_log_loss(training):
-    (model,) = fit_boosted(training, [Fit("m", Boosting(3, 40), 1, classify=True)])
-    held_out = model.score(training.fold(1), "probs").toPandas()
-    probabilities = np.stack(held_out.probs)
-    assert probabilities.sum(axis=1) == pytest.approx(1)
-    log_loss = -np.log(probabilities[np.arange(len(held_out)), held_out.sii.astype(int)]).mean()
-    assert log_loss == pytest.approx(min(model.losses)) and log_loss < 0.8 * model.losses[0]
+def test_impatient_stopping_ends_with_the_last_gain(training):
+    model = fit_boosted(training, Fit("m", Boosting(2, 500, 0.3), 1, Weighting.BALANCED))
+    held_out = scores(model, training.fold(1))
+    assert 1 < model.rounds == len(model.losses) < 500 and (np.diff(model.losses) < 0).all()
+    assert rmse(held_out.sii, held_out.pred) == pytest.approx(model.losses[-1])
+
+
+@pytest.mark.parametrize("patience", [1, 6])
+def test_class_probabilities_give_the_reported_log_loss(training, patience):
+    learner = Boosting(2, 12, 0.6, patience)
+    model = fit_boosted(training, Fit("m", learner, 1, classify=True))
+    first_round = fit_boosted(training, Fit("m", replace(learner, max_rounds=1), 1, classify=True))
+    assert log_loss(first_round, training.fold(1)) == pytest.approx(model.losses[0])
+    assert log_loss(model, training.fold(1)) == pytest.approx(model.losses[model.rounds - 1])
+    assert model.losses[model.rounds - 1] < 0.8 * model.losses[0]
+    assert patience == 1 or model.losses[model.rounds - 1] == min(model.losses)
+    assert "Python" not in physical_plan(model.score(training.rows, "probs"))
 
 
 def test_no_leaf_is_smaller_than_its_minimum(training):
-    (model,) = fit_boosted(training, [Fit("m", Boosting(6, 15, min_leaf_rows=30), 1, Weighting.BALANCED)])
-    bins = model.grid.bin(arrays(training.training_side(1))[0])
-    _, leaf_sizes = np.unique(model.grid.route(model.splits[:, 0], bins), return_counts=True)
-    assert 30 <= leaf_sizes.min() < 40
+    (booster,) = fit_boosted(training, Fit("m", Boosting(6, 3, min_leaf_rows=30), 1, Weighting.BALANCED)).ensembles
+    leaves = np.stack(booster.transform(training.training_side(1), {booster.leafCol: "leaves"}).toPandas().leaves)
+    assert 30 <= min(np.unique(tree, return_counts=True)[1].min() for tree in leaves.T) < 40
 
 
-def test_held_out_labels_never_shape_a_tree(training):
-    fit = Fit("m", Boosting(3, 1), 1)
-    tampered = training.rows.selectExpr("id", "fold", "IF(fold = 1, 3 - sii, sii) AS sii", "features")
-    honest, other = (fit_boosted(rows, [fit])[0] for rows in (training, replace(training, rows=tampered)))
-    assert np.array_equal(honest.leaves, other.leaves) and honest.losses != other.losses
+@pytest.mark.parametrize("learner", [Boosting(3, 1), Boosting(2, 30, 0.3, validation_share=0.1)])
+def test_held_out_labels_shape_no_tree_and_stop_no_learner_with_its_own_validation_rows(training, learner):
+    tampered = training.rows.withColumn("sii", F.expr("IF(fold = 1, 3 - sii, sii)"))
+    honest, other = (fit_boosted(rows, Fit("m", learner, 1)) for rows in (training, replace(training, rows=tampered)))
+    assert scores(honest, training.rows).equals(scores(other, training.rows))
+    assert (honest.losses == other.losses) == bool(learner.validation_share)
 
 
-def test_a_tree_sees_only_its_share_of_the_columns(training):
-    (model,) = fit_boosted(training, [Fit("m", Boosting(4, 20, column_share=0.5))])
-    used = [frozenset(model.grid.feature[splits[splits > 0]]) for splits in model.splits]
-    assert max(map(len, used)) == 2 and len(set(used)) > 3
+@pytest.mark.parametrize("learner", [Boosting(1, 2, patience=None), Forest(30, 1)], ids=["boosted", "forest"])
+def test_class_weights_move_a_constant_model_to_the_weighted_mean(spark, learner):
+    table = spark.range(1000).selectExpr("string(id) AS id", "1 AS constant", "IF(id < 100, 3, 0) AS sii")
+    rows, means = TrainingSet.of(table), {Weighting.NONE: 0.3, Weighting.SOFT: 0.75, Weighting.BALANCED: 1.5}
+    for fit, model in fit_models(rows, [Fit("m", learner, 1, weighting) for weighting in means]).items():
+        assert scores(model, rows.fold(1)).pred.to_numpy() == pytest.approx(means[fit.weighting], abs=0.06)
