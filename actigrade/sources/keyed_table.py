@@ -4,41 +4,44 @@ from __future__ import annotations
 
 import uuid
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from actigrade.sources import files
 
+BUCKET = "key_bucket"
+
 
 @dataclass(frozen=True)
 class _Manifest:
-    parts: list[str] = field(default_factory=list)
-    keys: list[str] = field(default_factory=list)
+    """`buckets` has each hash bucket's live folder, or None while it is empty."""
+
+    buckets: list[str | None] = field(default_factory=list)
     deliveries: list[str] = field(default_factory=list)
     schema: dict | None = None
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per key, stored as a series of Parquet folders of which the newest wins.
+    """One row per key, stored in hash buckets of the key. Reading it is a plain scan.
 
-    An upsert writes only its own rows and then a small manifest that lists the live folders. Nothing is
-    changed in place, so a stop at any moment leaves the previous state readable. Beyond `max_parts` folders
-    they are merged into one. The table expects a single writer.
+    An upsert merges only the buckets that it touches into new folders, and then writes a small manifest that lists
+    the live ones. Nothing is changed in place, so a stop at any moment leaves the previous state readable. The
+    first upsert fixes the number of `buckets`, by default at the session's shuffle partitions. The table expects a
+    single writer.
     """
 
     spark: SparkSession
     path: str
-    max_parts: int = 16
+    buckets: int | None = None
 
     def exists(self) -> bool:
         """Whether any upsert has finished."""
-        return bool(self._manifest().parts)
+        return bool(self._manifest().buckets)
 
     def deliveries(self) -> list[str]:
         """The names given to the upserts so far, oldest first."""
@@ -47,33 +50,30 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current row of every key."""
         manifest = self._manifest()
-        if not manifest.parts:
+        if not manifest.buckets:
             raise FileNotFoundError(f"Nothing has been stored at {self.path}")
-        return self._newest_rows(manifest.parts, manifest.keys, StructType.fromJson(manifest.schema))
+        return self._scan(manifest.buckets, StructType.fromJson(manifest.schema))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], delivery: str | None = None) -> None:
         """Insert or replace `rows`, which hold each key once, and record the delivery's name with them."""
-        before = self._manifest()
-        parts = [*before.parts, self._write_part(rows)]
-        if len(parts) > self.max_parts:
-            parts = [self._write_part(self._newest_rows(parts, keys, rows.schema))]
+        before, part = self._manifest(), f"parts/{uuid.uuid4().hex}"
+        folders = before.buckets or [None] * (self.buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        bucket = F.pmod(F.hash(*keys), F.lit(len(folders)))
+        fresh = rows.withColumn(BUCKET, bucket).persist()
+        try:
+            touched = {number for (number,) in fresh.select(BUCKET).distinct().collect()}
+            stored = self._scan((folders[number] for number in touched), rows.schema).withColumn(BUCKET, bucket)
+            merged = stored.join(fresh, [stored[key].eqNullSafe(fresh[key]) for key in keys], "left_anti").union(fresh)
+            merged.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{self.path}/{part}")
+        finally:
+            fresh.unpersist()
+        folders = [f"{part}/{BUCKET}={number}" if number in touched else old for number, old in enumerate(folders)]
         deliveries = before.deliveries if delivery is None else [*before.deliveries, delivery]
-        after = _Manifest(parts, list(keys), deliveries, rows.schema.jsonValue())
+        after = _Manifest(folders, deliveries, rows.schema.jsonValue())
         files.write_json(self.spark, self._manifest_path(self._last_version() + 1), asdict(after))
 
-    def _write_part(self, rows: DataFrame) -> str:
-        part = f"parts/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{part}")
-        return part
-
-    def _newest_rows(self, parts: Sequence[str], keys: Sequence[str], schema: StructType) -> DataFrame:
-        tables = [self.spark.read.schema(schema).parquet(f"{self.path}/{part}") for part in parts]
-        if len(tables) == 1:
-            return tables[0]
-        numbered = (table.withColumn("_part", F.lit(number)) for number, table in enumerate(tables))
-        newest_first = Window.partitionBy(*keys).orderBy(F.desc("_part"))
-        ranked = reduce(DataFrame.union, numbered).withColumn("_age", F.row_number().over(newest_first))
-        return ranked.where(F.col("_age") == 1).drop("_part", "_age")
+    def _scan(self, folders: Iterable[str | None], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders if folder))
 
     def _last_version(self) -> int:
         """Versions have no gaps, so the last is found by probing instead of listing an ever longer folder."""
