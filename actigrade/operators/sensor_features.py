@@ -48,6 +48,7 @@ MOST_ACTIVE_HOURS = 10
 ROUNDING_NOISE = 1e-9
 
 _HOURS = range(HOURS_PER_DAY)
+_OPTIONAL_SIGNALS = {"light": BEHAVIOUR_FEATURES, "anglez": ("night_anglez_std",)}
 
 # Worn samples are counted under each of these conditions on their tags.
 _COUNTED = {
@@ -150,7 +151,13 @@ def sensor_features(
     keys: Sequence[str] = (KEY,),
     bands: Bands = STUDY_BANDS,
 ) -> DataFrame:
-    """One row per key with the named features, from one scan. Works on streams."""
+    """One row per key with the named features, from one scan. Works on streams.
+
+    A series needs `light` only for the behavioural features, and `anglez` only for `night_anglez_std`.
+    """
+    for signal, users in _OPTIONAL_SIGNALS.items():
+        if signal not in samples.columns and set(users).isdisjoint(names):
+            samples = samples.withColumn(signal, F.lit(None).cast("double"))
     by_hour = not samples.isStreaming and any(name in RHYTHM_FEATURES for name in names)
     summaries = (summarise_by_hour if by_hour else summarise)(samples, keys, bands)
     return summaries.select(*keys, *measures(names, bands))
