@@ -98,19 +98,26 @@ def stacked_missingness(tables: Sequence[DataFrame]) -> DataFrame:
 
 
 def file_missingness(delivery: SeriesFiles) -> DataFrame:
-    """Missing cells per header name over all readable sensor files, with the row and file counts."""
-    files = materialize(delivery.files.where("status != 'ignored'"))
-    total_rows, good_files, bad_files = files.selectExpr(
-        "coalesce(sum(data_rows), 0)", "count_if(status = 'ok')", "count_if(status != 'ok')"
-    ).first()
-    cells = delivery.lines.select(F.inline(F.arrays_zip("header", "cells")).alias("column_name", "cell"))
-    gaps = cells.where(parse_number(F.col("cell")).isNull()).select("column_name", F.lit(1).alias("gap"))
-    headers = files.select(F.explode("header").alias("column_name"), F.lit(0).alias("gap"))
-    totals = {"total_rows": total_rows, "good_files": good_files, "bad_files": bad_files}
-    return (
-        gaps.union(headers)
-        .groupBy("column_name")
-        .agg(F.sum("gap").alias("missing_count"))
-        .withColumn("missing_pct", _percent("missing_count", F.lit(total_rows)))
-        .withColumns({name: F.lit(count).cast("bigint") for name, count in totals.items()})
+    """Missing cells per header name over all readable sensor files, with the row and file counts, in one pass.
+
+    A line reports its cells. A file reports its header's names without a gap, and its counts under no name.
+    """
+    is_file = F.col("cells").isNull()
+    names = F.when(is_file, F.expr("array_append(coalesce(header, array()), string(NULL))")).otherwise(F.col("header"))
+    cells = F.expr("coalesce(cells, array())")
+    entries = delivery.entries.withColumns({"is_file": is_file, "names": names, "cells": cells})
+    pairs = entries.selectExpr("is_file", "status", "data_rows", "inline(arrays_zip(names, cells)) (column_name, cell)")
+    counts = pairs.groupBy("column_name").agg(
+        F.count_if(~F.col("is_file") & parse_number(F.col("cell")).isNull()).alias("missing_count"),
+        F.expr("coalesce(sum(IF(is_file, data_rows, 0)), 0) AS total_rows"),
+        F.expr("count_if(is_file AND status = 'ok') AS good_files"),
+        F.expr("count_if(is_file AND status NOT IN ('ok', 'ignored')) AS bad_files"),
+    )
+    counts, totals = materialize(counts), ("total_rows", "good_files", "bad_files")
+    overall = counts.where("column_name IS NULL").select(*totals).first() or (0, 0, 0)
+    return counts.where("column_name IS NOT NULL").select(
+        "column_name",
+        "missing_count",
+        _percent("missing_count", F.lit(overall[0])).alias("missing_pct"),
+        *(F.lit(count).cast("bigint").alias(name) for name, count in zip(totals, overall)),
     )

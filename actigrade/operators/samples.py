@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,21 +44,25 @@ def tag_samples(samples: DataFrame, bands: Bands = STUDY_BANDS) -> DataFrame:
     )
 
 
-def timeline(samples: DataFrame) -> DataFrame:
+def timeline(samples: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
     """Every sample's five signals on a continuous axis `real_time`, in days from the assessment."""
     require_columns(samples, ("step", "relative_date_pciat", *TIMELINE_SIGNALS), "the sensor series")
     real_time = sensor.day_axis(F.col("relative_date_pciat"), F.col("time_of_day"))
-    return without_nan(samples).select(KEY, "step", real_time.alias("real_time"), *TIMELINE_SIGNALS)
+    return without_nan(samples).select(*keys, "step", real_time.alias("real_time"), *TIMELINE_SIGNALS)
 
 
-def first_subjects(samples: DataFrame, limit: int) -> DataFrame:
-    """All rows of the `limit` subjects with the smallest keys, for a trial run; 0 keeps everybody.
+def among_first_subjects(samples: DataFrame, limit: int) -> Column:
+    """Whether a key is no greater than the `limit` smallest of `samples`; with 0, always.
 
-    The result is a plain comparison of the key, by which the scan skips folders and row groups.
+    That is a plain comparison of the key, by which a scan skips folders and row groups.
     """
     if limit < 0:
         raise ValueError(f"The subject limit cannot be negative, got {limit}")
     if limit == 0:
-        return samples
-    last_key = samples.select(KEY).distinct().orderBy(KEY).limit(limit).agg(F.max(KEY)).first()[0]
-    return samples.where(F.col(KEY) <= last_key)
+        return F.lit(True)
+    return F.col(KEY) <= samples.select(KEY).distinct().orderBy(KEY).limit(limit).agg(F.max(KEY)).first()[0]
+
+
+def first_subjects(samples: DataFrame, limit: int) -> DataFrame:
+    """All rows of the `limit` subjects with the smallest keys, for a trial run; 0 keeps everybody."""
+    return samples.where(among_first_subjects(samples, limit))

@@ -15,8 +15,8 @@ from actigrade.operators.samples import first_subjects, timeline
 from actigrade.plans.result import REPORT_FILE, JobResult, finish
 from actigrade.runtime import broadcast_if_small, in_parallel, materialize, small_table
 from actigrade.sources import files, series_folders
-from actigrade.sources.series_csv import SeriesFiles, absent_from_header
-from actigrade.sources.tables import Source, current_data, load_table, write_csv, write_parquet
+from actigrade.sources.series_csv import SeriesFiles, absent_from_header, lacking_columns
+from actigrade.sources.tables import Source, load_table, require_whole, write_csv, write_parquet
 from actigrade.study import KEY
 
 log = logging.getLogger(__name__)
@@ -24,6 +24,9 @@ log = logging.getLogger(__name__)
 # The columns that a complete raw file has for the sensor features, in alphabetical order.
 EXPECTED_HEADERS = ("anglez", "enmo", "light", "non-wear_flag", "time_of_day", "weekday")
 
+# The columns without which a raw file gives no timeline.
+TIMELINE_HEADERS = ("enmo", "anglez", "light", "time_of_day", "non-wear_flag", "relative_date_PCIAT")
+
 _TIMELINE_SCHEMA = (
     "id string, step bigint, real_time double, enmo double, anglez double, light double, "
     "time_of_day bigint, non_wear_flag double"
@@ -49,7 +52,7 @@ def _convert_root(spark: SparkSession, root: str, output: str) -> tuple[DataFram
         log.warning("Skipping %s, which holds no readable recording: %s", root, error)
         nothing = small_table(spark, [], f"{KEY} string")
         return nothing, small_table(spark, [(root, "no readable recording")], "file_path string, reason string")
-    unusable = materialize(series_folders.unusable_parquet_files(samples))
+    unusable = materialize(series_folders.unusable_parquet_files(samples, root))
     sound = (
         samples.select(KEY, *map(named, columns_except(samples, KEY)), series_folders.source_file())
         .join(broadcast_if_small(unusable), "file_path", "left_anti")
@@ -103,17 +106,40 @@ def write_timelines(spark: SparkSession, series: Source, output: str, limit: int
     except MissingColumnsError as error:
         log.warning("No timelines written: %s", error)
         return JobResult(small_table(spark, [], _TIMELINE_SCHEMA), {"skipped": str(error)})
+    return _store_timelines(timelines, output, shards, {})
+
+
+def write_timelines_from_csv(
+    spark: SparkSession, roots: Sequence[str], output_folder: str, limit: int = 0, shards: int = 32
+) -> JobResult:
+    """Store the `timelines` of the roots' `id=KEY/data.csv` files, and list the files that were skipped."""
+    return write_delivery_timelines(SeriesFiles.from_folders(spark, roots), output_folder, limit, shards)
+
+
+def write_delivery_timelines(delivery: SeriesFiles, output_folder: str, limit: int = 0, shards: int = 32) -> JobResult:
+    """Write `timelines` per root and subject, and `skipped_files` for those that are unreadable or lack a signal."""
+    lacking = lacking_columns(TIMELINE_HEADERS)
+    reasons = delivery.files.select("file_path", F.coalesce(F.nullif("status", F.lit("ok")), lacking).alias("reason"))
+    skipped = materialize(reasons).where("reason != 'ignored'")
+    write_csv(skipped, f"{output_folder}/skipped_files")
+    timelines = timeline(first_subjects(delivery.samples().where(lacking.isNull()), limit), ("root", KEY))
+    report = {"skipped_files": dict(skipped.groupBy("reason").count().collect())}
+    return _store_timelines(timelines, f"{output_folder}/timelines", shards, report)
+
+
+def _store_timelines(timelines: DataFrame, output: str, shards: int, report: dict) -> JobResult:
     sharded = timelines.withColumn("shard", _shard(F.col(KEY), shards)).hint("rebalance", "shard")
     write_parquet(sharded.sortWithinPartitions("shard", KEY, "real_time"), output, partition_by=["shard"])
-    stored = spark.read.schema(sharded.schema).parquet(current_data(spark, output))
-    return finish(stored.drop("shard"), output, {"shards": shards})
+    stored = timelines.sparkSession.read.schema(sharded.schema).parquet(output)
+    return finish(stored.drop("shard"), output, {**report, "shards": shards})
 
 
 def read_timeline(spark: SparkSession, timelines: str, subject: str) -> DataFrame:
-    """One subject's samples, in time order, from the output of `write_timelines`."""
+    """One subject's samples, in time order, from stored timelines."""
     shards = files.read_json(spark, f"{timelines}/{REPORT_FILE}")["shards"]
     wanted = (F.col("shard") == _shard(F.lit(subject), shards)) & (F.col(KEY) == subject)
-    return spark.read.parquet(current_data(spark, timelines)).where(wanted).drop("shard").orderBy("real_time", "step")
+    stored = spark.read.parquet(require_whole(spark, timelines))
+    return stored.where(wanted).drop("shard").orderBy("real_time", "step")
 
 
 def _shard(key: Column, shards: int) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from actigrade.operators.missingness import file_missingness
 from actigrade.plans.features import extract_delivery_features
-from actigrade.plans.series import audit_delivery, load_delivery
+from actigrade.plans.series import audit_delivery, load_delivery, write_delivery_timelines
 from actigrade.queries.inputs import ROOTS, table
 from actigrade.runtime import run_folder
 from actigrade.sources.series_csv import SeriesFiles
@@ -36,3 +36,8 @@ def series_missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_features_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 14 sensor features of every usable file of the training root."""
     return extract_delivery_features(_delivery(spark, data_dir, ["train"]), run_folder(spark, "features")).table
+
+
+def sensor_timeline_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The samples of every file that has all five signals and a date, on a continuous day axis."""
+    return write_delivery_timelines(_delivery(spark, data_dir), run_folder(spark, "timelines")).table

@@ -78,3 +78,9 @@ _USABLE_SAMPLES = f"""
       AND list_has_any(header, ['time_of_day', 'hour'])"""
 
 SENSOR_FEATURES_FROM_CSV = f"SELECT id, {FEATURE_COLUMNS} FROM ({measures_of(_USABLE_SAMPLES)})"
+
+SENSOR_TIMELINE_FROM_CSV = f"""
+    SELECT root, id, step, relative_date_pciat + time_of_day / 1e9 / 3600 / 24 AS real_time,
+           enmo, anglez, light, time_of_day, non_wear_flag
+    FROM ({_SAMPLES})
+    WHERE list_has_all(header, ['enmo', 'anglez', 'light', 'time_of_day', 'non-wear_flag', 'relative_date_PCIAT'])"""

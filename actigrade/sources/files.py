@@ -7,6 +7,7 @@ import logging
 from collections.abc import Iterator
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
@@ -14,11 +15,7 @@ log = logging.getLogger(__name__)
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    system = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    # Local checksum files would make a side file unreadable once somebody edits it by hand.
-    if system.getUri().getScheme() == "file":
-        system = system.getRawFileSystem()
-    return system, location
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -45,6 +42,15 @@ def child_names(spark: SparkSession, path: str) -> Iterator[str]:
             yield name
 
 
+def move_children(spark: SparkSession, source: str, target: str) -> None:
+    """Move what Spark's readers see in one folder into another, which is created if need be."""
+    system, folder = _locate(spark, target)
+    system.mkdirs(folder)
+    for name in child_names(spark, source):
+        if not system.rename(_locate(spark, f"{source}/{name}")[1], _locate(spark, f"{target}/{name}")[1]):
+            raise OSError(f"Could not move {source}/{name} to {target}")
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """`path` with the scheme and authority that Spark would give it, for libraries that open files themselves."""
     system, location = _locate(spark, path)
@@ -90,12 +96,14 @@ def write_json(spark: SparkSession, path: str, document: Any, indent: int | None
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
-    """The content of a small JSON file, or None if it is absent or was cut off."""
-    text = read_text(spark, path)
-    if text is None:
-        return None
+    """The content of a small JSON file, or None if it is absent, was cut off or fails its checksum."""
     try:
-        return json.loads(text)
+        text = read_text(spark, path)
+        return None if text is None else json.loads(text)
     except json.JSONDecodeError as error:
         log.warning("Ignoring %s, which is not valid JSON: %s", path, error)
-        return None
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "ChecksumException":
+            raise
+        log.warning("Ignoring %s, which fails its checksum. If you edited it, delete the .crc file beside it", path)
+    return None

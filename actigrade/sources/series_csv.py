@@ -19,11 +19,11 @@ from actigrade.functions.columns import parse_number, parse_whole_number
 from actigrade.runtime import broadcast_if_small, materialize
 from actigrade.sources.series_folders import (
     has_subject_folders,
-    listed_files,
     load_subject_folders,
     root_names,
     source_file,
     stack_roots,
+    with_every_file,
 )
 from actigrade.study import DEVICE_SPELLINGS, KEY, SAMPLE_TYPES
 
@@ -32,13 +32,12 @@ log = logging.getLogger(__name__)
 DATA_FILE = "data.csv"
 
 # In a folder, the parts that the conversion from Parquet writes count as data files, too.
-DATA_FILE_PATTERN = "{data.csv,part-*.csv}"
+DATA_FILE_PATTERNS = (DATA_FILE, "part-*.csv")
 
 WHITE_SPACE = " \t\r\f\v"
 UNIT_SEPARATOR = "\x1f"
 BYTE_ORDER_MARK_BYTES = 3
 MAX_BROADCAST_HEADERS = 100_000
-LARGE_FILE_BYTES = 64 * 2**20
 
 
 @dataclass(frozen=True)
@@ -47,23 +46,21 @@ class SeriesFiles:
 
     `files` has `file_path, root, id, status, header, data_rows`. The status is 'ignored' (not a data
     file), 'unreadable', 'empty', 'malformed' (a line has more fields than the header) or 'ok'.
-    `lines` has `root, id, header, cells` for every data line of the 'ok' files.
+    `entries` gives files and lines from one pass, as `file_path, root, id, status, header, data_rows, cells`: a row
+    without `cells` for each file, and one with them for each data line of the 'ok' files.
     """
 
     files: DataFrame
-    lines: DataFrame
+    entries: DataFrame
 
     @classmethod
-    def from_texts(cls, texts: DataFrame, roots: Sequence[str], large_bytes: int = LARGE_FILE_BYTES) -> SeriesFiles:
-        """From a `file_path, file_text` table with one whole file per row.
-
-        Only the lines of files beyond `large_bytes` are shuffled, so that many tasks share in parsing them.
-        """
-        line_count, is_large = F.array_size("all_lines"), F.octet_length("file_text") > large_bytes
-        data_lines = F.explode(F.when(_is_ok(), F.slice("all_lines", 2, line_count))).alias("line")
-        judged = _judge_texts(texts, roots)
-        small, large = (judged.where(size).select("root", KEY, "header", data_lines) for size in (~is_large, is_large))
-        return cls(_per_file(judged, line_count), _per_line(small.union(large.hint("rebalance"))))
+    def from_texts(cls, texts: DataFrame, roots: Sequence[str]) -> SeriesFiles:
+        """From a `file_path, file_text` table with one whole file per row."""
+        line_count = F.array_size("all_lines")
+        data_lines = F.when(_is_ok(), F.array_prepend(F.slice("all_lines", 2, line_count), F.lit(None).cast("string")))
+        judged, per_file = _judge_texts(texts, roots), _file_columns(line_count)
+        lines = judged.select(*per_file, data_lines.alias("lines")).withColumn("line", F.explode_outer("lines"))
+        return cls(judged.select(per_file), _with_cells(lines.drop("lines")))
 
     @classmethod
     def from_folders(cls, spark: SparkSession, roots: Sequence[str]) -> SeriesFiles:
@@ -73,17 +70,19 @@ class SeriesFiles:
             raise FileNotFoundError(f"No subject folders under {list(roots)}")
         if len(filled) < len(roots):
             log.warning("Of the roots %s only %s hold subject folders", list(roots), list(filled))
-        per_file = materialize(stack_roots({name: _judge_files(spark, root) for name, root in filled.items()}))
-        headers = per_file.where(_is_ok()).select("file_path", KEY, "header")
-        lines = stack_roots({name: _data_lines(spark, root) for name, root in filled.items()})
-        with_headers = lines.join(broadcast_if_small(headers, MAX_BROADCAST_HEADERS), "file_path")
-        return cls(_per_file(per_file, F.col("line_count")), _per_line(with_headers))
+        judged = stack_roots({name: _judge_files(spark, root) for name, root in filled.items()})
+        per_file = materialize(judged.select(_file_columns(F.col("line_count"))))
+        lines = stack_roots({name: _data_lines(spark, root) for name, root in filled.items()}).drop("root")
+        with_headers = lines.join(broadcast_if_small(per_file.where(_is_ok()), MAX_BROADCAST_HEADERS), "file_path")
+        return cls(per_file, per_file.unionByName(_with_cells(with_headers), allowMissingColumns=True))
 
-    def samples(self, types: Mapping[str, str] = SAMPLE_TYPES) -> DataFrame:
+    def samples(self) -> DataFrame:
         """One typed sample per data line, behind `root, id` and followed by its file's `header`."""
-        cells = self.lines.select(
-            "root", KEY, *(_cell(DEVICE_SPELLINGS.get(name, name)).alias(name) for name in types), "header"
-        )
+        return self.typed_entries().where("cells IS NOT NULL").select("root", KEY, *SAMPLE_TYPES, "header")
+
+    def typed_entries(self, types: Mapping[str, str] = SAMPLE_TYPES) -> DataFrame:
+        """The entries with a column of the given type for each signal, null in a file's own row."""
+        cells = self.entries.withColumns({name: _cell(DEVICE_SPELLINGS.get(name, name)) for name in types})
         return cells.withColumns(
             {
                 name: parse_number(F.col(name)) if kind == "double" else parse_whole_number(F.col(name), kind)
@@ -97,6 +96,12 @@ def absent_from_header(names: Sequence[str]) -> Column:
     return F.array_except(F.lit(list(names)), "header")
 
 
+def lacking_columns(names: Sequence[str]) -> Column:
+    """'lacks' and those of `names` that a file's `header` doesn't have; null if it has them all."""
+    absent = absent_from_header(names)
+    return F.when(F.size(absent) > 0, F.concat(F.lit("lacks "), F.array_join(absent, ", ")))
+
+
 def _has_content(line: Column) -> Column:
     return F.btrim(line, F.lit(WHITE_SPACE)) != ""
 
@@ -126,19 +131,19 @@ def _is_ok() -> Column:
     return F.col("status") == "ok"
 
 
-def _per_file(judged: DataFrame, line_count: Column) -> DataFrame:
-    return judged.select(
+def _file_columns(line_count: Column) -> list[str | Column]:
+    return [
         "file_path",
         "root",
         KEY,
         "status",
         F.when(_is_ok(), F.col("header")).alias("header"),
         F.when(_is_ok(), line_count - 1).cast("bigint").alias("data_rows"),
-    )
+    ]
 
 
-def _per_line(lines: DataFrame) -> DataFrame:
-    return lines.select("root", KEY, "header", _fields(F.col("line")).alias("cells"))
+def _with_cells(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("cells", _fields(F.col("line"))).drop("line")
 
 
 def _judge_texts(texts: DataFrame, roots: Sequence[str]) -> DataFrame:
@@ -161,7 +166,8 @@ def _judge_texts(texts: DataFrame, roots: Sequence[str]) -> DataFrame:
 
 
 def _scan(spark: SparkSession, reader: DataFrameReader, root: str) -> DataFrame:
-    tolerant = reader.options(pathGlobFilter=DATA_FILE_PATTERN, lineSep="\n", ignoreCorruptFiles=True)
+    any_pattern = "{" + ",".join(DATA_FILE_PATTERNS) + "}"
+    tolerant = reader.options(pathGlobFilter=any_pattern, lineSep="\n", ignoreCorruptFiles=True)
     return load_subject_folders(spark, tolerant, root)
 
 
@@ -180,12 +186,10 @@ def _judge_files(spark: SparkSession, root: str) -> DataFrame:
             F.sum(F.octet_length("value") + 1).alias("bytes_read"),
         )
     )
-    listing = _scan(spark, spark.read.format("binaryFile"), root)
-    sizes = listing.select(source_file(), "length")
-    known = listed_files(listing).join(sizes, "file_path", "left").join(measured, "file_path", "left")
+    known = with_every_file(measured, root, DATA_FILE_PATTERNS)
     read_whole = F.col("bytes_read") + BYTE_ORDER_MARK_BYTES >= F.col("length")
     status = _status(read_whole, F.col("line_count"), F.col("widest"))
-    return known.fillna(0, ["length", "line_count", "bytes_read"]).withColumn("status", status)
+    return known.fillna(0, ["line_count", "bytes_read"]).withColumn("status", status)
 
 
 def _data_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Flat tables as Parquet or headered CSV, the formats in which the jobs hand over their results.
 
-A result is written to a new `run-*` folder under its output path, and the small file `_CURRENT` is then
-pointed at it. So a rerun replaces the earlier result in one step, a failed one leaves it in place, and no
-job ever deletes anything. The readers follow the pointer.
+A result lies directly in its output folder, where any tool can read it. A rerun is written to a hidden folder first,
+so a failed one leaves the earlier result in place. The two then change places, and the earlier one is kept under
+`_superseded`, which Spark's readers skip. No job ever deletes anything.
 """
 
 from __future__ import annotations
@@ -38,28 +38,21 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# On a local disk Hadoop puts a checksum file beside every part, which doubles the cost of many small files
-# and makes a hand-edited CSV unreadable. Other file systems are not affected by these options.
-WITHOUT_LOCAL_CHECKSUMS = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
-CURRENT_FILE = "_CURRENT"
-RUN_PREFIX = "run-"
+# Marks a folder as a job's output. It holds the format, and says so while one result is being swapped for another.
+RESULT_FILE = "_RESULT"
+SWAPPING = "swapping"
 ROW_NO = "row_no"
 
 
-def current_data(spark: SparkSession, path: str) -> str:
-    """Where a table's files lie: the latest finished run if `path` is a job's output, else `path` itself."""
-    pointer = files.read_text(spark, f"{path}/{CURRENT_FILE}") if files.is_folder(spark, path) else None
-    if pointer is None:
-        return path
-    if pointer.strip():
-        return f"{path}/{pointer.strip()}"
-    # The pointer is being rewritten, or its writer stopped there; either way it was meant for the newest run.
-    runs = (f"{path}/{name}" for name in files.child_names(spark, path))
-    return max(run for run in runs if files.exists(spark, f"{run}/_SUCCESS"))
+def require_whole(spark: SparkSession, path: str) -> str:
+    """`path`, unless it is an output whose writer is swapping results or has stopped in the middle of that."""
+    if SWAPPING in _result_marks(spark, path):
+        raise OSError(f"The result at {path} is only half replaced; run the job that writes it again")
+    return path
+
+
+def _result_marks(spark: SparkSession, path: str) -> list[str]:
+    return (files.read_text(spark, f"{path}/{RESULT_FILE}") or "").split() if files.is_folder(spark, path) else []
 
 
 def load_table(spark: SparkSession, source: Source) -> DataFrame:
@@ -68,7 +61,7 @@ def load_table(spark: SparkSession, source: Source) -> DataFrame:
         return source
     if not files.exists(spark, source):
         raise FileNotFoundError(f"No table at {source}")
-    path = current_data(spark, source)
+    path = require_whole(spark, source)
     if path.rstrip("/").endswith(".parquet") or next(files.child_names(spark, path), "").endswith(".parquet"):
         return spark.read.parquet(path)
     return read_csv(spark, path)
@@ -80,7 +73,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     Give the `schema` to read back the parts of `write_csv`. Without it, extra passes find out which columns
     hold only integers or only numbers, and whether a large file may be split at its line breaks.
     """
-    path = current_data(spark, path)
+    path = require_whole(spark, path)
     reader = spark.read.options(**CSV_DIALECT, enforceSchema=False)
     if schema is not None:
         return _without_markers(reader.csv(path, schema, multiLine=True, mode="FAILFAST"))
@@ -147,10 +140,18 @@ def write_parquet(table: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 
 def _publish(table: DataFrame, path: str, file_format: str, partition_by: Sequence[str], **options) -> None:
-    spark = table.sparkSession
-    if not all(name.startswith(RUN_PREFIX) for name in files.child_names(spark, path)):
-        raise FileExistsError(f"{path} holds other data, which a result there would hide; choose another output path")
-    run = f"{RUN_PREFIX}{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
-    writer = table.write.options(**options, **WITHOUT_LOCAL_CHECKSUMS).partitionBy(*partition_by)
-    writer.save(f"{path}/{run}", file_format)
-    files.write_text(spark, f"{path}/{CURRENT_FILE}", f"{run}\n")
+    spark, marker = table.sparkSession, f"{path}/{RESULT_FILE}"
+    writer = table.write.format(file_format).options(**options).partitionBy(*partition_by)
+    marks = _result_marks(spark, path)
+    if file_format not in marks and any(files.child_names(spark, path)):
+        raise FileExistsError(f"{path} holds data that is no earlier {file_format} result; choose another output path")
+    if not marks:
+        files.write_text(spark, marker, file_format)
+        writer.mode("append").save(path)
+        return
+    run = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
+    writer.save(f"{path}/_incoming/{run}")
+    files.write_text(spark, marker, f"{file_format} {SWAPPING}")
+    files.move_children(spark, path, f"{path}/_superseded/{run}")
+    files.move_children(spark, f"{path}/_incoming/{run}", path)
+    files.write_text(spark, marker, file_format)

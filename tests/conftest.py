@@ -20,11 +20,17 @@ def spark():
     return session
 
 
+def study_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_study():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return study_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def study():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return study_folder("sf0.01")

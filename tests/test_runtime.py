@@ -41,8 +41,9 @@ def test_options_follow_the_parameters_of_the_job():
 
 def test_the_command_line_prints_a_report(spark, small_study, tmp_path, capsys):
     series = f"{small_study}/series_train.parquet"
-    cli.main(["extract-features", "--series", series, "--output", str(tmp_path), "--limit", "3"])
-    assert json.loads(capsys.readouterr().out) == {"subjects": 3}
+    cli.main(["extract-features", "--series", series, "--output", str(tmp_path), "--limit", "7"])
+    report = json.loads(capsys.readouterr().out)
+    assert (report["subjects"], len(report["preview"]), len(report["preview"][0])) == (7, 5, 15)
 
 
 def test_the_command_line_shows_a_ready_made_query(spark, small_study, capsys):
