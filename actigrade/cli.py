@@ -29,6 +29,7 @@ BATCH_JOBS = (
     series.audit_series_files,
     series.report_missing_series,
     series.write_timelines,
+    series.write_timelines_from_csv,
     series.read_timeline,
     subjects.report_missing_subjects,
     subjects.prune_subjects,
@@ -47,6 +48,7 @@ BATCH_JOBS = (
     training.train_base_models,
     training.train_meta_models,
     training.train_stack,
+    training.validate_stack,
     training.compare_regressors,
     training.compare_classifiers,
     training.compare_with_vote,

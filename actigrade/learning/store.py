@@ -2,34 +2,39 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from itertools import starmap
 
+import numpy as np
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from actigrade.functions.ordinal import Cuts
 from actigrade.learning.dataset import FeatureSpace
 from actigrade.learning.models import MODEL_KINDS, Model
 from actigrade.operators.cuts import CUT_COLUMNS
 from actigrade.runtime import in_parallel
 from actigrade.sources import files
 from actigrade.sources.side_files import CUTS_FILE, FOLD_SCORES_FILE
-from actigrade.study import FOLDS
+from actigrade.study import DEFAULT_CUTS, FOLDS
 
 log = logging.getLogger(__name__)
 
 MODEL_FILE = "model.json"
 BASE_MODEL_FOLDER = "models"
+CUT_ORIGINS_FILE = "cut_origins.json"
 
 _DAMAGE = (KeyError, TypeError, ValueError, Py4JJavaError, PySparkException)
 
 
 class ModelUnavailableError(RuntimeError):
-    """A model that is needed was never saved, or cannot be loaded."""
+    """A model that is needed was never saved, cannot be used, or is out of date."""
 
 
 @dataclass(frozen=True)
@@ -96,16 +101,20 @@ class ModelStore:
         return path if files.exists(self.spark, path) else None
 
     def load(self, slot: str) -> SavedModel:
-        """The model in a slot."""
+        """The model in a slot, once it has given a finite score for a trial row."""
         document = self._side_file(f"{slot}/{MODEL_FILE}")
         if not document:
             raise ModelUnavailableError(f"No finished model at {self.folder}/{slot}")
         try:
             exported, folder = document["model"], f"{self.folder}/{slot}/{document['attempt']}"
             model = MODEL_KINDS[exported["kind"]].restore(exported, folder)
-            return SavedModel(model, FeatureSpace(**document["space"]), document["notes"])
+            saved = SavedModel(model, FeatureSpace(**document["space"]), document["notes"])
+            trial = model.score(saved.space.encode(self.spark.range(0, 1, numPartitions=1)), "score").first().score
         except _DAMAGE as error:
             raise ModelUnavailableError(f"Damaged model at {self.folder}/{slot}") from error
+        if not np.isfinite(np.array(trial, float)).all():
+            raise ModelUnavailableError(f"Damaged model at {self.folder}/{slot}: it scores {trial}")
+        return saved
 
     def load_folds(self, names: Sequence[str] = ()) -> FoldModels:
         """All usable folds of the named base models, by default of all. A model without any is left out."""
@@ -135,6 +144,23 @@ class ModelStore:
         """Each model's cuts; empty without a readable file."""
         return self._side_file(CUTS_FILE)
 
+    def cuts_for(self, name: str) -> Cuts:
+        """A base model's saved cuts, else the defaults. Cuts that were fitted before it was retrained are refused."""
+        cuts, origin = self.cuts().get(name), self._side_file(CUT_ORIGINS_FILE).get(name)
+        if origin and origin["cuts"] == cuts and self.retrained_since(origin["level1"]):
+            log.warning("The cuts of %s in %s belong to an earlier training; using the defaults", name, self.folder)
+            return DEFAULT_CUTS
+        return cuts or DEFAULT_CUTS
+
+    def fingerprints(self, names: Sequence[str]) -> dict[str, str]:
+        """A digest of the settings and data behind each finished fold of the named base models."""
+        slots = (fold_slot(name, fold) for name in names for fold in FOLDS)
+        return {slot: mark for slot in slots if (mark := self._fingerprint(slot))}
+
+    def retrained_since(self, fingerprints: Mapping[str, str]) -> list[str]:
+        """The slots that now hold a model of other settings or data. A lost one doesn't count."""
+        return [slot for slot, mark in fingerprints.items() if self._fingerprint(slot) not in (mark, None)]
+
     def save_fold_scores(self, fold_metrics: DataFrame) -> None:
         """Record the `qwk` of a table with a row per model and fold. A fold without one is written as null."""
         kappas = {(row.model, row.fold): row.qwk for row in fold_metrics.collect()}
@@ -142,9 +168,15 @@ class ModelStore:
         self._update_side_file(FOLD_SCORES_FILE, lists)
 
     def save_cuts(self, cuts: DataFrame) -> None:
-        """Record the cuts of a table with a row per model."""
-        rows = sorted(cuts.select("model", *CUT_COLUMNS).collect())
-        self._update_side_file(CUTS_FILE, {model: values for model, *values in rows})
+        """Record the cuts of a table with a row per model, and which fold models they were fitted for."""
+        by_model = {model: values for model, *values in sorted(cuts.select("model", *CUT_COLUMNS).collect())}
+        origins = {model: {"cuts": values, "level1": self.fingerprints([model])} for model, values in by_model.items()}
+        self._update_side_file(CUT_ORIGINS_FILE, origins)
+        self._update_side_file(CUTS_FILE, by_model)
+
+    def _fingerprint(self, slot: str) -> str | None:
+        notes = self._side_file(f"{slot}/{MODEL_FILE}").get("notes")
+        return None if notes is None else hashlib.sha256(json.dumps(notes, sort_keys=True).encode()).hexdigest()
 
     def _side_file(self, name: str) -> dict:
         """The JSON object in a file of the store; empty if the file is absent or damaged."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from actigrade.learning.learners import (
     choose,
     choose_one,
 )
-from actigrade.learning.stacking import fit_meta_models
+from actigrade.learning.stacking import STACK, cross_validate_stack, fit_meta_models
 from actigrade.learning.store import ModelStore, meta_slot
 from actigrade.operators import evaluation
 from actigrade.operators.blending import with_most_probable_class, with_vote
@@ -41,7 +42,6 @@ from actigrade.sources.tables import Source, load_table
 from actigrade.study import FOLDS, KEY, LABEL
 
 OUT_OF_FOLD_TABLE = "oof_predictions"
-STACK = "stack"
 
 # The classifiers that the study weights by class when it compares them, and those that take part in its vote.
 BALANCED_CLASSIFIERS = ("gbt_min_leaf", "random_forest")
@@ -75,6 +75,14 @@ def train_base_models(
     return finish(out_of_fold, output_folder, report)
 
 
+def _is_run_folder(spark: SparkSession, level1: Source) -> bool:
+    return isinstance(level1, str) and files.exists(spark, f"{level1}/{OUT_OF_FOLD_TABLE}")
+
+
+def _out_of_fold(spark: SparkSession, level1: Source) -> DataFrame:
+    return with_key(load_table(spark, f"{level1}/{OUT_OF_FOLD_TABLE}" if _is_run_folder(spark, level1) else level1))
+
+
 def train_meta_models(
     spark: SparkSession,
     level1: Source,
@@ -87,18 +95,18 @@ def train_meta_models(
     Each gets a folder with its model, `metrics.json` and `importances`. All metrics are in-sample.
     """
     chosen = choose(learners, META_LEARNERS)
-    if isinstance(level1, str) and files.exists(spark, f"{level1}/{OUT_OF_FOLD_TABLE}"):
-        level1 = f"{level1}/{OUT_OF_FOLD_TABLE}"
-    meta = fit_meta_models(with_key(load_table(spark, level1)), chosen, cascading)
+    meta = fit_meta_models(_out_of_fold(spark, level1), chosen, cascading)
     scored = materialize(meta.scored)
     cuts = materialize(fit_cuts(scored, ["model"]))
     graded = apply_cuts(scored, cuts, ["model"])
     metrics = {entry.pop("model"): entry for entry in records(evaluation.evaluate(graded, ["model"]))}
     store = ModelStore(spark, output_folder)
+    base_store = ModelStore(spark, level1) if _is_run_folder(spark, level1) else store
 
     def publish(name: str) -> None:
         saved, folder = meta.models[name], f"{output_folder}/{meta_slot(name)}"
-        store.save(meta_slot(name), saved)
+        level1_marks = base_store.fingerprints(saved.notes["base_models"])
+        store.save(meta_slot(name), replace(saved, notes={**saved.notes, "level1": level1_marks}))
         ModelStore(spark, folder).save_cuts(cuts.where(F.col("model") == name))
         files.write_json(spark, f"{folder}/metrics.json", metrics[name])
         write_tables(folder, {"importances": importance_table(spark, {name: saved.model}, saved.space, None)})
@@ -136,6 +144,17 @@ def train_stack(
     return finish(graded, output_folder, report)
 
 
+def validate_stack(
+    spark: SparkSession, level1: Source, output_folder: str, meta_learner: str = DEFAULT_META_LEARNER
+) -> JobResult:
+    """Compare the stack, the plain mean and each base model on subjects that neither level 2 nor the cuts saw."""
+    learner = choose([meta_learner], META_LEARNERS)[meta_learner]
+    graded = cross_validate_stack(_out_of_fold(spark, level1), learner)
+    metrics = materialize(evaluation.evaluate(graded))
+    write_tables(output_folder, {"fold_metrics": metrics})
+    return finish(graded, output_folder, {"models": records(evaluation.summarise_folds(metrics).orderBy("model"))})
+
+
 def compare_regressors(
     spark: SparkSession, subjects: Source, output_folder: str, models: ModelChoice = BASE_MODELS
 ) -> JobResult:

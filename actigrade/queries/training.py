@@ -52,6 +52,11 @@ def train_stack_one_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return graded.select(KEY, "model", LABEL, "pred", "pred_class", *CUT_COLUMNS)
 
 
+def validate_stack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out scores, classes and cuts of the stored base models, their plain mean and their stack."""
+    return jobs.validate_stack(spark, table_path(data_dir, "holdout_preds"), run_folder(spark, "validation")).table
+
+
 def cv_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out scores and rounded classes of five unweighted regressors."""
     return jobs.compare_regressors(spark, prepared(spark, data_dir), run_folder(spark, "regressors")).table

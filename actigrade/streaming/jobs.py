@@ -23,7 +23,7 @@ from actigrade.operators.missingness import column_missingness
 from actigrade.operators.sensor_features import daily_minutes, sensor_features
 from actigrade.plans.subjects import apply_fill_values
 from actigrade.streaming.sinks import append_rows, publish_report, upsert_changes
-from actigrade.study import DEFAULT_CUTS, KEY
+from actigrade.study import KEY
 
 WATCHED_SIGNALS = ("enmo", "anglez", "light", "non_wear_flag", "time_of_day", "weekday", "relative_date_pciat")
 
@@ -71,5 +71,5 @@ def score_arrivals(
     store = ModelStore(subjects.sparkSession, model_folder)
     folds = store.load_folds([model]).require([model])
     prepared = apply_fill_values(store.spark, subjects, fill_values_file)
-    predictions = predict_with_folds(prepared, folds.loaded[model], store.cuts().get(model, DEFAULT_CUTS))
+    predictions = predict_with_folds(prepared, folds.loaded[model], store.cuts_for(model))
     return append_rows(predictions, folder, interval)
