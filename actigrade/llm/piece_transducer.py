@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterable
 from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from actigrade.llm.piece_model import BYTE, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
-from actigrade.llm.texts import changes, offsets_of
+from actigrade.llm.texts import Texts, changes, offsets_of
 
 CODE_POINT_BITS = 21
 NO_OUTPUT = -1
@@ -45,15 +46,24 @@ class Normaliser:
         if model.squeeze_spaces:
             rules = [("  +", " "), (r"\A ", self.prefix), *rules, (r"(?<! ) +\Z", "")]
         self.rules = [(re.compile(pattern), output) for pattern, output in rules]
-        spans_words = any(" " in piece.lstrip(" ") for piece in model.ids_of(NORMAL))
-        self.unit = re.compile(r"(?s).+" if spans_words else r" *[^ ]+| +")
+        self.pieces_span_words = any(" " in piece.lstrip(" ") for piece in model.ids_of(NORMAL))
 
-    def words(self, text: str) -> list[str]:
-        """The normalised text, cut where every path through the lexicon starts a new piece."""
+    def rewrite(self, text: str) -> str:
+        """The normalised text."""
         text = text and self.prefix + text
         for pattern, output in self.rules:
             text = pattern.sub(output, text)
-        return self.unit.findall(text)
+        return text
+
+    def words(self, texts: Iterable[str]) -> tuple[Texts, np.ndarray]:
+        """The normalised texts, cut before each run of spaces if no piece spans that, and their offsets in words."""
+        normalised = Texts.of([self.rewrite(text).encode() for text in texts])
+        is_space, is_cut = normalised.data == ord(" "), np.zeros(len(normalised.data) + 1, bool)
+        if not self.pieces_span_words:
+            is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
+        is_cut[normalised.offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        return Texts(normalised.data, cuts), np.searchsorted(cuts, normalised.offsets)
 
 
 class Lexicon:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from actigrade.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
 from actigrade.llm.piece_transducer import PieceTransducer
 from actigrade.llm.texts import BLOCK_BYTES, Texts, list_array, offsets_of, slices_by_size, with_text_columns
-from actigrade.llm.word_cache import WordCache, per_worker
+from actigrade.llm.word_cache import WORD_BLOCK_BYTES, WordCache, per_worker
 
 ID_TYPE = np.dtype("<i4")
 ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
@@ -33,13 +33,13 @@ class PieceCodec:
         )
         self.is_control = np.array(model.kinds) == CONTROL
 
-    def _encode_words(self, words: list[str]) -> Texts:
-        ids, offsets = self.transducer.transduce(words)
+    def _encode_words(self, words: list[bytes]) -> Texts:
+        ids, offsets = self.transducer.transduce(list(map(bytes.decode, words)))
         return Texts(ids.astype(ID_TYPE).view(np.uint8), offsets * ID_TYPE.itemsize)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's offsets among them."""
-        packed = Texts.of(self.words.encode([self.transducer.normaliser.words(_as_text(text)) for text in texts]))
+        packed = self.words.encode(*self.transducer.normaliser.words(map(_as_text, texts)))
         return packed.data.view(ID_TYPE), packed.offsets // ID_TYPE.itemsize
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
@@ -94,7 +94,8 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
         restored = [decoded.encode() == text for decoded, text in zip(codec().decode(ids, offsets), texts)]
         return list_array(offsets, ids), np.diff(offsets), restored
 
-    return with_text_columns(docs, encoded, "ids array<int>, n_tokens long, round_trip boolean")
+    schema = "ids array<int>, n_tokens long, round_trip boolean"
+    return with_text_columns(docs, encoded, schema, block_bytes=WORD_BLOCK_BYTES)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str, output: str = "decoded") -> DataFrame:

@@ -165,7 +165,11 @@ class Texts:
 
 
 def with_text_columns(
-    docs: DataFrame, compute: Callable[[Texts], Sequence], schema: str, text: str | Column = TEXT
+    docs: DataFrame,
+    compute: Callable[[Texts], Sequence],
+    schema: str,
+    text: str | Column = TEXT,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Add the columns of `schema`, which `compute` returns for one block of whole texts at a time.
 
@@ -179,7 +183,7 @@ def with_text_columns(
         return pa.StructArray.from_arrays(arrays, fields=fields)
 
     def text_columns(batch):
-        return pa.concat_arrays([as_struct(compute(block)) for block in Texts.of(batch).blocks()])
+        return pa.concat_arrays([as_struct(compute(block)) for block in Texts.of(batch).blocks(block_bytes)])
 
     # Behind a generator, a later filter on the new columns can't make Spark evaluate the function twice.
     return docs.drop(*struct.names).select("*", F.inline(F.array(F.arrow_udf(text_columns, struct)(utf8(text)))))

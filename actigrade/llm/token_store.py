@@ -32,15 +32,16 @@ from tokenizers import Tokenizer
 
 from actigrade.llm.frames import bounded_sample
 from actigrade.llm.texts import BLOCK_BYTES, DOC_ID, TEXT, Texts, changes, list_array, offsets_of, slices_by_size, utf8
-from actigrade.llm.word_cache import WordCache, per_worker
+from actigrade.llm.word_cache import WORD_BLOCK_BYTES, WordCache, per_worker
 from actigrade.runtime import small_table
 from actigrade.sources import files
 
 DICTIONARY, SHARDS, INDEX, MANIFEST = "dictionary.zstd", "shards", "index", "manifest.json"
 INDEX_COLUMNS = "shard string, offset long, n_bytes long, shard_start long, n_tokens long"
+WORDS_PER_LINE = 32
 
 # A tokenizer that encodes this text as it encodes its words one by one is taken to ignore white space.
-SPACING_PROBE = " The  quick\tfox's\n\n12 345 ,\x0b. ́e\x0cÉté\r\n's of the "
+SPACING_PROBE = " The  quick\tfox's\n\n12 345 ,\x0b. \u0301e\x0cÉté\r\n's of the "
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,7 @@ class IdSerialiser:
         self.id_type = np.dtype("<u2" if max(end_id, *self.tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
         self.end = np.array([end_id], self.id_type).tobytes()
         whole, *by_word = self._encode([SPACING_PROBE.encode(), *SPACING_PROBE.encode().split()])
-        self.words = WordCache(self._encode) if whole == b"".join(by_word) else None
+        self.words = WordCache(self._encode_words) if whole == b"".join(by_word) else None
 
     def _encode(self, texts: list[bytes]) -> Texts:
         strings = [text.decode(errors="replace") for text in texts]
@@ -73,10 +74,23 @@ class IdSerialiser:
         ids = np.fromiter(chain.from_iterable(lists), self.id_type)
         return Texts(ids.view(np.uint8), offsets_of(list(map(len, lists))) * self.id_type.itemsize)
 
-    def serialise(self, texts: Texts) -> list[bytes]:
+    def _encode_words(self, words: list[bytes]) -> Texts:
+        """Encode words as lines, which halves the library's cost, and deal the ids back by their character offsets."""
+        spaced = [" " + word.decode(errors="replace") for word in words]
+        bounds, ids, starts = offsets_of(list(map(len, spaced))), [], []
+        for first in range(0, len(spaced), WORDS_PER_LINE):
+            line = self.tokenizer.encode("".join(spaced[first : first + WORDS_PER_LINE]), add_special_tokens=False)
+            line_start = int(bounds[first])
+            ids += line.ids
+            starts += [line_start + start for start, _ in line.offsets]
+        offsets = np.searchsorted(starts, bounds) * self.id_type.itemsize
+        return Texts(np.array(ids, self.id_type).view(np.uint8), offsets)
+
+    def serialise(self, texts: Texts) -> Iterator[bytes]:
         """The ids of each text, followed by the end id."""
-        encoded = self.words.encode([text.split() for text in texts]) if self.words else self._encode(list(texts))
-        return [ids + self.end for ids in encoded]
+        for block in texts.blocks(WORD_BLOCK_BYTES if self.words else BLOCK_BYTES):
+            for ids in self.words.encode(*block.words()) if self.words else self._encode(list(block)):
+                yield ids + self.end
 
 
 @dataclass(frozen=True)
@@ -163,8 +177,7 @@ def _train_dictionary(texts: DataFrame, serialiser: Callable[[], IdSerialiser],
 
     def serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in Texts.of(batch[TEXT]).blocks():
-                yield pa.record_batch({"ids": serialiser().serialise(block)})
+            yield pa.record_batch({"ids": list(serialiser().serialise(Texts.of(batch[TEXT])))})
 
     sample = bounded_sample(texts, compression.sample_documents, F.xxhash64(DOC_ID, TEXT))
     short = sample.where(F.octet_length(TEXT) <= compression.short_bytes)
@@ -191,11 +204,10 @@ def _shard_writer(folder: str, serialiser: Callable[[], IdSerialiser], dictionar
         with system.open_output_stream(f"{path}/{shard}", buffer_size=BLOCK_BYTES) as stream:
             for batch in chain([first], batches):
                 entries = []
-                for block in Texts.of(batch[TEXT]).blocks():
-                    for ids in serialiser().serialise(block):
-                        offset, n_tokens = stream.tell(), len(ids) // serialiser().id_type.itemsize
-                        entries.append((shard, offset, stream.write(compressor.compress(ids)), shard_start, n_tokens))
-                        shard_start += n_tokens
+                for ids in serialiser().serialise(Texts.of(batch[TEXT])):
+                    offset, n_tokens = stream.tell(), len(ids) // serialiser().id_type.itemsize
+                    entries.append((shard, offset, stream.write(compressor.compress(ids)), shard_start, n_tokens))
+                    shard_start += n_tokens
                 names = [DOC_ID, "shard", "offset", "n_bytes", "shard_start", "n_tokens"]
                 yield pa.record_batch([batch[DOC_ID], *map(pa.array, zip(*entries))], names)
 

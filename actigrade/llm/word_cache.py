@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from itertools import chain, islice
-from typing import AnyStr, TypeVar
+from collections.abc import Callable
+from itertools import islice
+from typing import TypeVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
+from actigrade.llm.texts import Texts
+
 Built = TypeVar("Built")
 
 MAX_WORDS = 680_000
-MAX_WORD_LENGTH = 48
+MAX_WORD_BYTES = 48
+WORDS_PER_CALL = 8192
+
+# The larger a block of texts, the smaller the share of its words that are distinct and need a lookup.
+WORD_BLOCK_BYTES = 2 << 20
 
 
 def per_worker(spark: SparkSession, content: bytes, build: Callable[[bytes], Built]) -> Callable[[], Built]:
@@ -30,22 +38,26 @@ def per_worker(spark: SparkSession, content: bytes, build: Callable[[bytes], Bui
 class WordCache:
     """Remembers the packed ids of short words, so that only new words reach the tokeniser, many at a time.
 
-    When it is full, the newer half goes: frequent words tend to be met first.
+    When it is full, the newest quarter goes: frequent words tend to be met first.
     """
 
-    def __init__(self, encode_words: Callable[[list], Iterable[bytes]], capacity: int = MAX_WORDS):
+    def __init__(self, encode_words: Callable[[list[bytes]], Texts], capacity: int = MAX_WORDS):
         self.encode_words, self.capacity, self.known = encode_words, capacity, {}
 
-    def encode(self, texts: Sequence[Sequence[AnyStr]]) -> list[bytes]:
-        """The packed ids of each text, given as its words."""
-        known = self.known
-        new = list(set(chain.from_iterable(texts)).difference(known))
-        if new:
-            known.update(zip(new, self.encode_words(new), strict=True))
-        encoded = [b"".join(map(known.__getitem__, words)) for words in texts]
-        for word in new:
-            if len(word) > MAX_WORD_LENGTH:
-                del known[word]
-        if len(known) > self.capacity:
-            self.known = dict(islice(known.items(), self.capacity // 2))
-        return encoded
+    def encode(self, words: Texts, offsets: np.ndarray) -> Texts:
+        """The packed ids of each text, given the words of all texts and each text's offsets among them."""
+        vocabulary = words.to_arrow().dictionary_encode()
+        distinct = vocabulary.dictionary.to_numpy(zero_copy_only=False).tolist()
+        packed = list(map(self.known.get, distinct))
+        unseen = [number for number, ids in enumerate(packed) if ids is None]
+        for first in range(0, len(unseen), WORDS_PER_CALL):
+            numbers = unseen[first : first + WORDS_PER_CALL]
+            new = [distinct[number] for number in numbers]
+            for number, word, ids in zip(numbers, new, self.encode_words(new), strict=True):
+                packed[number] = ids
+                if len(word) <= MAX_WORD_BYTES:
+                    self.known[word] = ids
+            if len(self.known) > self.capacity:
+                self.known = dict(islice(self.known.items(), self.capacity * 3 // 4))
+        in_order = Texts.of(pa.array(packed, pa.large_binary()).take(vocabulary.indices))
+        return Texts(in_order.data, in_order.offsets[offsets])

@@ -5,17 +5,23 @@ import numpy as np
 import pandas as pd
 import pytest
 import zstandard
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from actigrade.llm.queries import WORD_TOKENIZER, tokenizer_path
-from actigrade.llm.token_store import TokenStore
+from actigrade.llm.texts import Texts
+from actigrade.llm.token_store import IdSerialiser, TokenStore
 from actigrade.runtime import session_settings
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
 TEXTS = [*ODD_TEXTS, "a<|endoftext|>b <|startoftext|>", prose(0, 150_000), *map(prose, range(1, 400))]
 
+# Among them are characters that normalisation composes, decomposes, reorders or turns into spaces.
+FRAGMENTS = [*"  \n\x1c\xa0\u2000aE1.İΣ\u0301\u0323\u0344\u0f73\u0958\u1100\u1161\u11a8\U0001d15e", "'s", "<|endoftext|>"]
+
 
 def library_ids(name, texts, end_id=2):
     encodings = Tokenizer.from_file(tokenizer_path(name)).encode_batch([text or "" for text in texts], False, False)
@@ -40,6 +46,19 @@ def store(spark, tmp_path_factory):
     return store
 
 
+@pytest.fixture(scope="module")
+def serialiser():
+    return IdSerialiser(Path(tokenizer_path(WORD_TOKENIZER)).read_bytes(), 2)
+
+
+@settings(max_examples=1000, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join) | st.text(), min_size=1, max_size=4))
+def test_encoding_word_by_word_equals_encoding_whole_texts(serialiser, texts):
+    arrays = serialiser.serialise(Texts.of([text.encode() for text in texts]))
+    whole = [[*serialiser.tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in texts]
+    assert serialiser.words and [np.frombuffer(array, "<u2").tolist() for array in arrays] == whole
+
+
 def test_documents_come_back_with_their_ids_and_positions(store, expected):
     starts = np.cumsum([0, *map(len, expected)]).tolist()
     assert sorted(store.read().collect()) == [(n, starts[n], len(ids), ids) for n, ids in enumerate(expected)]
