@@ -25,6 +25,7 @@ class PieceModel:
     scores: list[float]
     kinds: list[int]
     merges_pairs: bool
+    character_map: bytes
     add_prefix: bool
     squeeze_spaces: bool
     unknown_surface: str
@@ -41,7 +42,6 @@ class PieceModel:
         kinds, model_type = [piece.get(KIND, NORMAL) for piece in pieces], trainer.get(MODEL_TYPE, UNIGRAM)
         features = {
             "a type other than BPE or unigram": model_type not in (UNIGRAM, BPE),
-            "a character map": normaliser.get(CHARACTER_MAP),
             "unescaped or trailing spaces": trainer.get(SPACE_AS_SUFFIX) or not normaliser.get(ESCAPE_SPACES, True),
             "user-defined or unused pieces": {USER_DEFINED, UNUSED} & set(kinds),
             "no piece for unknown text": UNKNOWN not in kinds,
@@ -53,6 +53,7 @@ class PieceModel:
             scores=[struct.unpack("<f", piece.get(SCORE, bytes(4)))[0] for piece in pieces],
             kinds=kinds,
             merges_pairs=model_type == BPE,
+            character_map=normaliser.get(CHARACTER_MAP, b""),
             add_prefix=bool(normaliser.get(ADD_PREFIX, True)),
             squeeze_spaces=bool(normaliser.get(SQUEEZE_SPACES, True)),
             unknown_surface=trainer.get(UNKNOWN_SURFACE, " ⁇ ".encode()).decode(),

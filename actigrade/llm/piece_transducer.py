@@ -11,15 +11,14 @@ So its grammar has a state per piece and charges 0 for such neighbours and infin
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Iterable
 from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from actigrade.llm.piece_model import BYTE, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
-from actigrade.llm.texts import Texts, changes, offsets_of
+from actigrade.llm.piece_model import BYTE, NORMAL, UNKNOWN, PieceModel
+from actigrade.llm.piece_normaliser import Normaliser
+from actigrade.llm.texts import changes, offsets_of
 
 CODE_POINT_BITS = 21
 NO_OUTPUT = -1
@@ -37,35 +36,6 @@ class Lattice(NamedTuple):
     pieces: np.ndarray
 
 
-class Normaliser:
-    """The model's rewrite rules. They are deterministic and free, so composing a text with them leaves one string."""
-
-    def __init__(self, model: PieceModel):
-        self.prefix = " " if model.add_prefix else ""
-        rules = [(SPACE_MARK, " ")]
-        if model.squeeze_spaces:
-            rules = [("  +", " "), (r"\A ", self.prefix), *rules, (r"(?<! ) +\Z", "")]
-        self.rules = [(re.compile(pattern), output) for pattern, output in rules]
-        self.pieces_span_words = any(" " in piece.lstrip(" ") for piece in model.ids_of(NORMAL))
-
-    def rewrite(self, text: str) -> str:
-        """The normalised text."""
-        text = text and self.prefix + text
-        for pattern, output in self.rules:
-            text = pattern.sub(output, text)
-        return text
-
-    def words(self, texts: Iterable[str]) -> tuple[Texts, np.ndarray]:
-        """The normalised texts, cut before each run of spaces if no piece spans that, and their offsets in words."""
-        normalised = Texts.of([self.rewrite(text).encode() for text in texts])
-        is_space, is_cut = normalised.data == ord(" "), np.zeros(len(normalised.data) + 1, bool)
-        if not self.pieces_span_words:
-            is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
-        is_cut[normalised.offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        return Texts(normalised.data, cuts), np.searchsorted(cuts, normalised.offsets)
-
-
 class Lexicon:
     """A trie that reads characters, and that outputs an id and returns to its root wherever a piece ends.
 

@@ -39,7 +39,8 @@ class PieceCodec:
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's offsets among them."""
-        packed = self.words.encode(*self.transducer.normaliser.words(map(_as_text, texts)))
+        valid = Texts.of([_as_text(text).encode() for text in texts])
+        packed = self.words.encode(*self.transducer.normaliser.words(valid))
         return packed.data.view(ID_TYPE), packed.offsets // ID_TYPE.itemsize
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
