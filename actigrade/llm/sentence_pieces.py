@@ -33,7 +33,7 @@ class PieceCodec:
         )
         self.is_control = np.array(model.kinds) == CONTROL
 
-    def _encode_words(self, words: list[bytes]) -> Texts:
+    def _encode_words(self, words: Texts) -> Texts:
         ids, offsets = self.transducer.transduce(list(map(bytes.decode, words)))
         return Texts(ids.astype(ID_TYPE).view(np.uint8), offsets * ID_TYPE.itemsize)
 

@@ -74,7 +74,7 @@ class IdSerialiser:
         ids = np.fromiter(chain.from_iterable(lists), self.id_type)
         return Texts(ids.view(np.uint8), offsets_of(list(map(len, lists))) * self.id_type.itemsize)
 
-    def _encode_words(self, words: list[bytes]) -> Texts:
+    def _encode_words(self, words: Texts) -> Texts:
         """Encode words as lines, which halves the library's cost, and deal the ids back by their character offsets."""
         spaced = [" " + word.decode(errors="replace") for word in words]
         bounds, ids, starts = offsets_of(list(map(len, spaced))), [], []

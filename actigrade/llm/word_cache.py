@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import islice
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import SparkSession
 
 from actigrade.llm.texts import Texts
 
 Built = TypeVar("Built")
 
-MAX_WORDS = 680_000
-MAX_WORD_BYTES = 48
-WORDS_PER_CALL = 8192
+CACHE_BYTES = 48 << 20
+SLOTS = 1 << 23
+CALL_BYTES = 1 << 16
 
 # The larger a block of texts, the smaller the share of its words that are distinct and need a lookup.
 WORD_BLOCK_BYTES = 2 << 20
@@ -36,28 +37,41 @@ def per_worker(spark: SparkSession, content: bytes, build: Callable[[bytes], Bui
 
 
 class WordCache:
-    """Remembers the packed ids of short words, so that only new words reach the tokeniser, many at a time.
+    """Remembers the packed ids of words, so that only new words reach the tokeniser, many at a time.
 
-    When it is full, the newest quarter goes: frequent words tend to be met first.
+    Words and ids lie in two Arrow arrays, and a table of hash slots points into them; a hit is confirmed by the
+    word's bytes. Beyond `capacity` bytes the newest entries go, since frequent words tend to be met first.
     """
 
-    def __init__(self, encode_words: Callable[[list[bytes]], Texts], capacity: int = MAX_WORDS):
-        self.encode_words, self.capacity, self.known = encode_words, capacity, {}
+    def __init__(self, encode_words: Callable[[Texts], Texts], capacity: int = CACHE_BYTES):
+        self.encode_words, self.capacity = encode_words, capacity
+        # A free slot points at entry 0, the empty word.
+        self.slots, self.words, self.ids = np.zeros(SLOTS, np.int32), pa.array([b""]), pa.array([b""])
 
     def encode(self, words: Texts, offsets: np.ndarray) -> Texts:
         """The packed ids of each text, given the words of all texts and each text's offsets among them."""
-        vocabulary = words.to_arrow().dictionary_encode()
-        distinct = vocabulary.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self.known.get, distinct))
-        unseen = [number for number, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(unseen), WORDS_PER_CALL):
-            numbers = unseen[first : first + WORDS_PER_CALL]
-            new = [distinct[number] for number in numbers]
-            for number, word, ids in zip(numbers, new, self.encode_words(new), strict=True):
-                packed[number] = ids
-                if len(word) <= MAX_WORD_BYTES:
-                    self.known[word] = ids
-            if len(self.known) > self.capacity:
-                self.known = dict(islice(self.known.items(), self.capacity * 3 // 4))
-        in_order = Texts.of(pa.array(packed, pa.large_binary()).take(vocabulary.indices))
+        vocabulary = words.to_arrow().cast(pa.binary()).dictionary_encode()
+        entries = self._entries(vocabulary.dictionary)
+        in_order = Texts.of(self.ids.take(entries).take(vocabulary.indices))
+        if self.words.nbytes + self.ids.nbytes > self.capacity:
+            self._forget_newest()
         return Texts(in_order.data, in_order.offsets[offsets])
+
+    def _entries(self, distinct: pa.Array) -> np.ndarray:
+        """The entry of each word, after adding those that have none."""
+        slots = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct.to_numpy(zero_copy_only=False)), np.uint64) % SLOTS
+        entries = self.slots[slots]
+        new = np.flatnonzero(pc.not_equal(self.words.take(entries), distinct))
+        unseen, free = distinct.take(new), new[entries[new] == 0]
+        encoded = [self.encode_words(part).to_arrow().cast(pa.binary()) for part in Texts.of(unseen).blocks(CALL_BYTES)]
+        entries[new] = len(self.words) + np.arange(len(new))
+        self.words, self.ids = pa.concat_arrays([self.words, unseen]), pa.concat_arrays([self.ids, *encoded])
+        self.slots[slots[free]] = entries[free]
+        return entries
+
+    def _forget_newest(self) -> None:
+        kept = len(self.words)
+        while kept > 1 and self.words[:kept].nbytes + self.ids[:kept].nbytes > 0.8 * self.capacity:
+            kept = kept * 9 // 10
+        self.slots[self.slots >= kept] = 0
+        self.words, self.ids = self.words[:kept], self.ids[:kept]
