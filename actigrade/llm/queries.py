@@ -15,7 +15,7 @@ from actigrade.llm.repetition import judge_repetition
 from actigrade.llm.sentence_pieces import encode_pieces
 from actigrade.llm.simhash_dedup import near_duplicates
 from actigrade.llm.substring_dedup import remove_repeats
-from actigrade.llm.texts import DOC_ID
+from actigrade.llm.texts import DOC_ID, TEXT
 from actigrade.llm.token_store import TokenStore
 from actigrade.llm.url_filter import judge_urls
 from actigrade.queries.inputs import table
@@ -75,8 +75,7 @@ def training_mix(docs: DataFrame) -> Mix:
 
 def sentence_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
-    encoded = encode_pieces(documents(spark, data_dir), tokenizer_path(PIECE_MODEL, tokenizer_dir))
-    return encoded.select(DOC_ID, "ids", "n_tokens", "round_trip")
+    return encode_pieces(documents(spark, data_dir).select(DOC_ID, TEXT), tokenizer_path(PIECE_MODEL, tokenizer_dir))
 
 
 def token_store(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

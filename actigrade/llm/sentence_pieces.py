@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from actigrade.functions.columns import named
 from actigrade.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
 from actigrade.llm.piece_transducer import PieceTransducer
-from actigrade.llm.texts import BLOCK_BYTES, Texts, list_array, offsets_of, slices_by_size, with_text_columns
+from actigrade.llm.texts import BLOCK_BYTES, TEXT, Texts, list_array, offsets_of, slices_by_size, utf8
 from actigrade.llm.word_cache import WORD_BLOCK_BYTES, WordCache, per_worker
 
+ENCODED = "ids array<int>, n_tokens long, round_trip boolean"
 ID_TYPE = np.dtype("<i4")
 ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -81,22 +84,31 @@ def _codec(spark: SparkSession, model_path: str) -> Callable[[], PieceCodec]:
 
 
 def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
-    """Add the `ids` of each whole `text`, their number `n_tokens`, and `round_trip`: whether they decode to the text.
+    """Replace each whole `text` by its `ids`, their number `n_tokens`, and `round_trip`: whether they decode to it.
 
     For a BPE model the ids are those of the SentencePiece library; no start or end id is added. A null or empty
     text has no ids. A round trip fails only where the model loses information, as for a literal space mark or an
     invalid byte. Every row is encoded on its own, in memory proportional to its text, so repeated rows and null ids
     stay; other columns are kept, except those with the three new names. An empty table gives an empty result.
     """
-    codec = _codec(docs.sparkSession, model_path)
-
-    def encoded(texts: Texts) -> tuple:
-        ids, offsets = codec().encode(texts)
-        restored = [decoded.encode() == text for decoded, text in zip(codec().decode(ids, offsets), texts)]
-        return list_array(offsets, ids), np.diff(offsets), restored
-
-    schema = "ids array<int>, n_tokens long, round_trip boolean"
-    return with_text_columns(docs, encoded, schema, block_bytes=WORD_BLOCK_BYTES)
+    codec, added = _codec(docs.sparkSession, model_path), StructType.fromDDL(ENCODED)
+    carried = docs.drop(TEXT, *added.names).columns
+    # mapInArrow can't take a column name with a dot in it.
+    plain_names = [f"carried{number}" for number in range(len(carried))]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            others = batch.drop_columns(TEXT)
+            for texts in Texts.of(batch[TEXT]).blocks(WORD_BLOCK_BYTES):
+                ids, offsets = codec().encode(texts)
+                restored = [decoded.encode() == text for decoded, text in zip(codec().decode(ids, offsets), texts)]
+                results = list_array(offsets, ids), pa.array(np.diff(offsets)), pa.array(restored)
+                yield pa.record_batch([*others[: len(texts)].columns, *results], [*plain_names, *added.names])
+                others = others[len(texts) :]
+
+    inputs = docs.select(*map(named, carried), utf8()).toDF(*plain_names, TEXT)
+    schema = StructType([*inputs.drop(TEXT).schema.toNullable(), *added])
+    return inputs.mapInArrow(encode, schema).toDF(*carried, *added.names)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str, output: str = "decoded") -> DataFrame:

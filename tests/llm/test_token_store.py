@@ -15,6 +15,7 @@ from actigrade.llm.queries import WORD_TOKENIZER, tokenizer_path
 from actigrade.llm.texts import Texts
 from actigrade.llm.token_store import IdSerialiser, TokenStore
 from actigrade.runtime import session_settings
+from actigrade.sources import files
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
 TEXTS = [*ODD_TEXTS, "a<|endoftext|>b <|startoftext|>", prose(0, 150_000), *map(prose, range(1, 400))]
@@ -87,7 +88,7 @@ def test_damage_is_noticed_and_a_lost_attempt_is_ignored(spark, store, tmp_path)
     assert copy.read(F.col("doc_id") == 0).first().ids == [2]
     with pytest.raises(PythonException, match="checksum"):
         copy.read().collect()
-    (folder / "dictionary.zstd").write_bytes(b"another dictionary")
+    files.write_bytes(spark, f"{folder}/dictionary.zstd", b"another dictionary")
     with pytest.raises(ValueError, match="dictionary"):
         copy.read()
 
