@@ -55,7 +55,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its SentencePiece `ids`, checked by decoding them. A null text has none."""
-    return encode_pieces(spread(docs.select(COLUMNS)), tokenizer_path(PIECE_MODEL)).drop("text")
+    return encode_pieces(spread(docs.select(COLUMNS)), tokenizer_path(PIECE_MODEL))
 
 
 STAGES = [
