@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from actigrade.llm.frames import salted_lookup
 from actigrade.runtime import materialize
 
+LINK = "node long, parent long"
+LINKS_PER_FOREST = 1 << 19
+
 
 def star_forest(links: np.ndarray) -> np.ndarray:
     """Replace links, given as two rows, by one from each node to the smallest node that it can reach."""
@@ -22,37 +28,56 @@ def star_forest(links: np.ndarray) -> np.ndarray:
     return np.stack([nodes, nodes[roots]])[:, nodes != nodes[roots]]
 
 
+def forests_of(parts: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Reduce a stream of links to star forests with the same components, holding a bounded number at a time."""
+    held, size = [np.zeros((2, 0), np.int64)], 0
+    for links in parts:
+        held.append(links)
+        size += links.shape[1]
+        if size > LINKS_PER_FOREST:
+            forest = star_forest(np.hstack(held))
+            if forest.shape[1] > LINKS_PER_FOREST // 2:
+                yield pa.record_batch(list(forest), ["node", "parent"])
+                forest = forest[:, :0]
+            held, size = [forest], forest.shape[1]
+    yield pa.record_batch(list(star_forest(np.hstack(held))), ["node", "parent"])
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """`node, root` for every linked node but the smallest of each component, which is its `root`.
 
-    `links` has two columns. Large-star and small-star steps (Kiveris et al., 2014) alternate until every component
-    is a star, which takes a number of rounds about logarithmic in its size. No step adds links, each is
-    checkpointed, and a hub's links stay spread over tasks.
+    `links` has two columns and should be a checkpoint. Large-star and small-star steps (Kiveris et al., 2014)
+    alternate until every component is a star, which takes a number of rounds about logarithmic in its size. Between
+    rounds, each task shortens the paths among its own links. No step adds links, each is checkpointed, and a hub's
+    links stay spread over tasks.
     """
-    ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent")
-    edges = materialize(links.select(*ends).where("node != parent").distinct())
+    tasks = max(links.sparkSession.sparkContext.defaultParallelism, links.count() // LINKS_PER_FOREST)
+    edges = materialize(_local_forests(links, tasks))
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges.withColumnRenamed("parent", "root")
+        edges = materialize(_local_forests(_small_star(materialize(_large_star(edges))), tasks))
+    return edges.distinct().withColumnRenamed("parent", "root")
+
 
+def _local_forests(links: DataFrame, tasks: int) -> DataFrame:
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return forests_of(np.stack([column.to_numpy() for column in batch.columns]) for batch in batches)
 
-def _least_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("least"))
+    return links.coalesce(tasks).mapInArrow(shorten, LINK)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Hand each node's larger neighbours to its smallest one."""
-    looked_up = salted_lookup(edges, _least_parents(edges).withColumnRenamed("node", "parent"), "parent", "node")
-    return looked_up.select("node", F.coalesce("least", "parent").alias("parent"))
+    """Hand each node's larger neighbours, of which there may be very many, to its smallest one."""
+    grandparents = edges.groupBy("node").agg(F.min("parent").alias("least")).withColumnRenamed("node", "parent")
+    return salted_lookup(edges, grandparents, "parent", "node").select("node", F.nvl("least", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Hand each node and its smaller neighbours to the smallest of them."""
-    moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    looked_up = salted_lookup(edges, _least_parents(edges), "node", "parent")
-    return looked_up.select(moved.alias("node"), F.col("least").alias("parent")).distinct()
+    """Hand each node and its smaller neighbours to the smallest of them. It has at most one from each forest."""
+    ranked = edges.withColumn("least", F.min("parent").over(Window.partitionBy("node")))
+    return ranked.selectExpr("IF(parent = least, node, parent) AS node", "least AS parent")
 
 
 def _are_stars(edges: DataFrame) -> bool:
-    roles = edges.selectExpr("stack(2, node, 1, 0, parent, 0, 1) AS (node, parents, is_parent)")
-    return not roles.groupBy("node").agg(F.expr("sum(parents) + max(is_parent) AS roles")).where("roles > 1").count()
+    """Whether no node has two parents, where a parent counts as its own."""
+    claims = edges.selectExpr("explode(array(node, parent)) AS node", "parent")
+    return not claims.groupBy("node").agg(F.expr("min(parent) != max(parent) AS torn")).where("torn").count()

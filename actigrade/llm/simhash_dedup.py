@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from actigrade.llm.components import connected_components, star_forest
+from actigrade.llm.components import LINK, connected_components, forests_of
 from actigrade.llm.frames import ROW, content_key, numbered, pick_documents, salted_lookup
 from actigrade.llm.texts import DOC_ID, TEXT, Texts, offsets_of, ranges, slices_by_size, with_text_columns
 from actigrade.runtime import materialize
@@ -77,17 +77,10 @@ def fingerprint_links(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
     upper = blocks.selectExpr(*BUCKET, "explode(sequence(0, block)) AS low", "block AS high", "members theirs")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            forest = np.zeros((2, 0), np.int64)
-            for pairs in _close_pairs(batch["ours"], batch["theirs"], simhash.max_distance):
-                forest = star_forest(np.hstack([forest, pairs]))
-                if forest.size > PAIRS_PER_STEP:
-                    yield pa.record_batch(list(forest), ["node", "parent"])
-                    forest = forest[:, :0]
-            yield pa.record_batch(list(forest), ["node", "parent"])
+        return forests_of(pairs for batch in batches for pairs in _close_pairs(*batch.columns, simhash.max_distance))
 
     met = lower.join(upper, [*BUCKET, "low", "high"]).select("ours", "theirs")
-    return materialize(met.mapInArrow(verify, "node long, parent long"))
+    return materialize(met.mapInArrow(verify, LINK))
 
 
 def _shared_signatures(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from actigrade.llm.components import connected_components, star_forest
+from actigrade.llm import components
+from actigrade.llm.components import connected_components, forests_of, star_forest
 from actigrade.llm.frames import bounded_sample, salted_lookup, with_running_total
 from actigrade.llm.texts import Texts, with_text_columns
 from actigrade.runtime import session_settings
@@ -59,6 +60,13 @@ def test_a_forest_links_each_node_to_the_smallest_of_its_component():
     assert star_forest(links).T.tolist() == [[4, 3], [5, 3], [8, -1], [9, 3]]
 
 
+def test_forests_of_bounded_size_keep_the_components(monkeypatch):
+    monkeypatch.setattr(components, "LINKS_PER_FOREST", 50)
+    links = np.random.default_rng(2).integers(900, size=(2, 500))
+    forests = [np.stack(batch.columns) for batch in forests_of(np.split(links, 50, axis=1))]
+    assert len(forests) > 5 and np.array_equal(star_forest(np.hstack(forests)), star_forest(links))
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = np.random.default_rng(1).permutation(120).tolist()
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 800)), (7, 7), (999, 500)]
