@@ -9,10 +9,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actigrade.learning.models import Booster, TreeModel
+from actigrade.runtime import in_parallel, run_folder
+from actigrade.sources import files
 from actigrade.study import LABEL
 
 
@@ -63,13 +65,29 @@ def boost_patiently(
 ) -> TreeModel:
     """Boost for ever more rounds until `patience` of them follow the best, and keep the model as of the best.
 
-    MLlib can neither continue nor shorten a model. Its fits are repeatable, though, so a shorter one is a prefix of
-    a longer one, and doubling the rounds keeps the repeated work in proportion.
+    MLlib can't continue a fit, but a longer one repeats the trees of a shorter one. Doubling the rounds keeps that
+    repeated work in proportion.
     """
-    rounds, best = 0, patience
+    rounds, best = 0, 0
     while rounds < min(best + patience, max_rounds):
-        rounds = min(max(2 * rounds, best + patience), max_rounds)
+        rounds = min(max(2 * rounds, 4 * patience), max_rounds)
         boosters = boost(rounds)
         losses = loss_curve(boosters, validation)
         best = best_round(losses, patience)
-    return TreeModel(boosters if best == rounds else boost(best), losses[: best + patience])
+    spark = validation.sparkSession
+    kept = in_parallel(spark, lambda booster: _first_trees(spark, booster, best), boosters)
+    return TreeModel(kept, losses[: best + patience])
+
+
+def _first_trees(spark: SparkSession, booster: Booster, trees: int) -> Booster:
+    """A booster cut off after some trees. MLlib has no method for that, so its saved tables are filtered."""
+    if booster.getNumTrees <= trees:
+        return booster
+    whole, kept = run_folder(spark, "all-trees"), run_folder(spark, "kept-trees")
+    booster.save(whole)
+    for part in ("data", "treesMetadata"):
+        by_tree = spark.read.parquet(f"{whole}/{part}")
+        by_tree.where(by_tree[0] < trees).write.parquet(f"{kept}/{part}")
+    metadata = json.loads(spark.read.text(f"{whole}/metadata").first().value) | {"numTrees": trees}
+    files.write_json(spark, f"{kept}/metadata/part-00000", metadata, indent=None)
+    return type(booster).load(kept)
