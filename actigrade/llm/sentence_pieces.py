@@ -74,7 +74,7 @@ def _as_text(content: bytes) -> str:
     try:
         return content.decode()
     except UnicodeDecodeError:
-        return ESCAPED_BYTE.sub("�", content.decode(errors="surrogateescape"))
+        return ESCAPED_BYTE.sub("\ufffd", content.decode(errors="surrogateescape"))
 
 
 def _codec(spark: SparkSession, model_path: str) -> Callable[[], PieceCodec]:

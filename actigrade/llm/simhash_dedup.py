@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from actigrade.llm.components import LINK, connected_components, forests_of
 from actigrade.llm.frames import ROW, content_key, numbered, pick_documents, salted_lookup
-from actigrade.llm.texts import DOC_ID, TEXT, Texts, offsets_of, ranges, slices_by_size, with_text_columns
+from actigrade.llm.texts import DOC_ID, TEXT, Texts, changes, offsets_of, ranges, slices_by_size, with_text_columns
 from actigrade.runtime import materialize
 
 BITS = 64
+SHINGLES_PER_STEP = 1 << 15
 PAIRS_PER_STEP = 1 << 19
 BUCKET = ["wildcard", "signature"]
 
@@ -47,16 +48,12 @@ class SimHash:
         widths = np.minimum(np.diff(offsets), self.shingle_words)
         counts = np.diff(offsets) - widths + (widths > 0)
         firsts = ranges(offsets[:-1], counts)
-        shingles = spaced.cut(spaced.offsets[firsts], spaced.offsets[firsts + np.repeat(widths, counts)] - 1)
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(self.seed)), "<u8", len(firsts))
-
-        # Spread over one byte per bit, eight bits add up in one 64-bit sum, as long as at most 255 hashes do.
-        spread_bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").view(np.uint64).reshape(-1, 8)
-        bounds = offsets_of(counts)
-        starts = np.union1d(bounds[:-1][counts > 0], np.arange(0, len(hashes), 255))
-        running = np.zeros((len(starts) + 1, BITS), np.int64)
-        running[1:] = np.add.reduceat(spread_bits, starts).view(np.uint8).cumsum(axis=0)
-        votes = np.diff(running[np.searchsorted(starts, bounds)], axis=0)
+        starts, ends = spaced.offsets[firsts], spaced.offsets[firsts + np.repeat(widths, counts)] - 1
+        owners, votes = np.repeat(np.arange(len(texts)), counts), np.zeros((len(texts), BITS), np.int64)
+        for first in range(0, len(owners), SHINGLES_PER_STEP):
+            step = slice(first, first + SHINGLES_PER_STEP)
+            hashes = map(xxhash.xxh64_intdigest, spaced.cut(starts[step], ends[step]), repeat(self.seed))
+            _count_bits(np.fromiter(hashes, "<u8"), owners[step], votes)
         return [np.packbits(2 * votes > counts[:, None], axis=1, bitorder="little").view("<i8").ravel()]
 
     def segments(self) -> list[np.ndarray]:
@@ -64,6 +61,13 @@ class SimHash:
         return np.array_split(np.arange(BITS), self.max_distance // 2 + 1)
 
 
+def _count_bits(hashes: np.ndarray, owners: np.ndarray, votes: np.ndarray) -> None:
+    """Add each hash's bits to its owner's votes. With a byte per bit, up to 255 hashes add up eight bits at a time."""
+    spread_bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").view(np.uint64).reshape(-1, 8)
+    starts = np.flatnonzero(changes(owners, np.arange(len(owners)) // 255))
+    np.add.at(votes, owners[starts], np.add.reduceat(spread_bits, starts).view(np.uint8).astype(np.int64))
+
+
 def fingerprint_links(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
     """Links `node, parent` that connect exactly those distinct values of `fingerprint` that close pairs connect.
 
@@ -72,14 +76,16 @@ def fingerprint_links(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
     """
     members = _shared_signatures(fingerprints, simhash)
     block = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).alias("block")
-    blocks = materialize(members.groupBy(*BUCKET, "blocks", block).agg(F.collect_list("fingerprint").alias("members")))
-    lower = blocks.selectExpr(*BUCKET, "block AS low", "explode(sequence(block, blocks - 1)) AS high", "members ours")
-    upper = blocks.selectExpr(*BUCKET, "explode(sequence(0, block)) AS low", "block AS high", "members theirs")
+    # Under a key of its own, the grouping leaves Spark free to split a crowded signature in the join before it.
+    bucket = F.struct(*BUCKET).alias("bucket")
+    blocks = materialize(members.groupBy(bucket, "blocks", block).agg(F.collect_list("fingerprint").alias("members")))
+    lower = blocks.selectExpr("bucket", "block AS low", "explode(sequence(block, blocks - 1)) AS high", "members ours")
+    upper = blocks.selectExpr("bucket", "explode(sequence(0, block)) AS low", "block AS high", "members theirs")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return forests_of(pairs for batch in batches for pairs in _close_pairs(*batch.columns, simhash.max_distance))
 
-    met = lower.join(upper, [*BUCKET, "low", "high"]).select("ours", "theirs")
+    met = lower.join(upper, ["bucket", "low", "high"]).select("ours", "theirs")
     return materialize(met.mapInArrow(verify, LINK))
 
 

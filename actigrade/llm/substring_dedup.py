@@ -39,16 +39,23 @@ from actigrade.llm.texts import (
 )
 from actigrade.runtime import materialize
 
+# How much text there is per bundle, per counter of anchors and per sorter. Their numbers grow with the corpus.
 BUNDLE_BYTES = 4 << 20
 BYTES_PER_COUNTER = 8 << 20
 BYTES_PER_SORT = 1 << 20
+
+# A home holds at most this many keys, so with `max_occurrences` it bounds what one sorter can get from it.
 ANCHORS_PER_HOME = 64
+
+# From sweep to sweep, anchors grow until a window has this many times fewer to choose from.
 NARROWING = 8
 
 # A passage is `content` from byte `start` of a document, which is number `member` of the bundle `origin`.
 # Passages in the order of these columns are in the order of the corpus.
 PLACE = [DOC_ID, "tiebreak", "origin", "member", "start"]
 PASSAGE = ", ".join(f"{name} long" for name in PLACE) + ", content binary"
+COUNTS = "counter long, keys array<long>, cells array<int>, counts array<int>, sender long"
+ANSWERS = "sender long, keys array<long>, homes array<long>, ways array<int>"
 RESULT = f"{DOC_ID} long, n_bytes long, span_starts array<long>, span_ends array<long>, remaining binary"
 
 
@@ -143,12 +150,8 @@ class Sweep:
 
     def run(self, bundles: DataFrame) -> DataFrame:
         """Passages with a `length`: repeated ones without `content`, and those for the next sweep with it."""
-        counted = bundles.mapInArrow(
-            self.count_anchors, "counter long, keys array<long>, cells array<int>, counts array<int>, sender long"
-        )
-        homes = counted.groupBy("counter").applyInArrow(
-            lambda counts: self.choose_homes(counts), "sender long, keys array<long>, homes array<long>, ways array<int>"
-        )
+        counted = bundles.mapInArrow(self.count_anchors, COUNTS)
+        homes = counted.groupBy("counter").applyInArrow(lambda counts: self.choose_homes(counts), ANSWERS)
         answered = bundles.groupBy("bundle").cogroup(homes.groupBy("sender"))
         sent = answered.applyInArrow(
             lambda bundle, answers: self.cut_passages(bundle, answers), f"{PASSAGE}, sorter long, crowded boolean"

@@ -120,7 +120,9 @@ class Texts:
 
     def cut(self, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
         """The given ranges of `data`."""
-        return map(self.data.tobytes().__getitem__, map(slice, starts.tolist(), ends.tolist()))
+        first = starts.min(initial=len(self.data))
+        covered = self.data[first : ends.max(initial=0)].tobytes()
+        return map(covered.__getitem__, map(slice, (starts - first).tolist(), (ends - first).tolist()))
 
     def to_arrow(self) -> pa.Array:
         """The texts as an Arrow array over the same memory."""

@@ -100,7 +100,9 @@ class TokenStore:
     spark: SparkSession
     folder: str
 
-    def write(self, docs: DataFrame, tokenizer_path: str, end_id: int, compression: Compression = Compression()) -> dict:
+    def write(
+        self, docs: DataFrame, tokenizer_path: str, end_id: int, compression: Compression = Compression()
+    ) -> dict:
         """Encode every whole `text` with a `tokenizers` file, append `end_id`, and store it. Returns the manifest.
 
         The texts are shuffled once, by range of `doc_id`, and stream through the tasks. A null or empty text is the

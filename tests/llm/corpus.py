@@ -18,8 +18,8 @@ ODD_TEXTS = [
     "one",
     "Two WORDS",
     "  spaces   in  front and behind  ",
-    "no break em\x85next\x1cfile\0nul",
-    "É é İ ß Σ ς é ́x 澪標 \U0001f600\U0001f9ea",
+    "no\u00a0break\u2003em\x85next\x1cfile\0nul",
+    "É é İ ß Σ ς e\u0301 \u0301x 澪標 \U0001f600\U0001f9ea",
     "line\nline\r\nline\n\n \nline",
     "#*$%&|<> 123 4.5 it's",
 ]

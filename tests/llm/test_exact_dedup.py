@@ -54,6 +54,7 @@ def test_one_row_stays_of_repeated_rows_and_null_ids(spark):
 
 
 def test_an_empty_table_and_invalid_sizes(spark):
-    assert exact_duplicates(documents(spark, [])).collect() == drop_exact_duplicates(documents(spark, [])).collect() == []
+    nothing = documents(spark, [])
+    assert exact_duplicates(nothing).collect() == drop_exact_duplicates(nothing).collect() == []
     with pytest.raises(ValueError):
         Chunking(min_bytes=0)

@@ -49,7 +49,8 @@ def test_running_totals_carry_over_ranges_and_batches(spark):
 
 def test_a_sample_has_equal_quotas_and_ignores_partitioning(spark):
     table, draw, is_rare = spark.range(20_000), F.xxhash64("id"), F.col("id") < 3
-    first, second = (sorted(bounded_sample(rows, 100, draw, is_rare).collect()) for rows in (table, table.repartition(5)))
+    layouts = table, table.repartition(5)
+    first, second = (sorted(bounded_sample(rows, 100, draw, is_rare).collect()) for rows in layouts)
     assert first == second and len(first) == 53 and [row.id for row in first[:3]] == [0, 1, 2]
     with pytest.raises(ValueError, match="every class"):
         bounded_sample(table, 100, draw, F.col("id"))

@@ -31,7 +31,8 @@ def model(examples):
 
 def test_gradients_equal_finite_differences():
     network = ByteNetwork("xyz", NetworkSettings(window_bytes=12, filters_per_width=2, embedding_size=3))
-    vars(network).update({name: value.astype(float) for name, value in vars(network).items() if hasattr(value, "shape")})
+    for name in ("embedding", "filters", "filter_bias", "dense", "dense_bias"):
+        setattr(network, name, getattr(network, name).astype(float))
     random = np.random.default_rng(3)
     windows, labels = random.integers(257, size=(6, 12)), random.integers(3, size=6)
 
@@ -46,7 +47,8 @@ def test_gradients_equal_finite_differences():
 
 def test_unseen_texts_are_identified(spark, model):
     rows = identify_languages(documents(spark, labelled_rows(1000, 20)), model).collect()
-    assert model.languages == list(SYLLABLES) and all(row.lang_pred == row.lang and 0.8 < row.score <= 1 for row in rows)
+    assert model.languages == list(SYLLABLES)
+    assert all(row.lang_pred == row.lang and 0.8 < row.score <= 1 for row in rows)
 
 
 def test_the_whole_text_counts(spark, model):
@@ -71,8 +73,10 @@ def test_texts_without_a_letter_are_undetermined(spark, model):
     identified = identify_languages(with_clashing_columns(documents(spark, rows)), model).collect()
     assert len(identified) == len(rows)
     for row in identified:
-        has_letter = any(map(str.isalpha, row.text or ""))
-        assert (row.lang_pred in SYLLABLES and row.score > 0.3) if has_letter else (row.lang_pred, row.score) == ("und", 0)
+        if any(map(str.isalpha, row.text or "")):
+            assert row.lang_pred in SYLLABLES and row.score > 0.3
+        else:
+            assert (row.lang_pred, row.score) == ("und", 0)
 
 
 def test_a_tie_goes_to_the_first_language(spark):

@@ -8,6 +8,8 @@ from actigrade.llm.repetition import RepetitionRules, judge_repetition, lcp_arra
 from actigrade.llm.texts import Texts
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 
+REPETITIVE_TEXT = st.lists(st.sampled_from(["a ", "b ", "é#\n", "\t"]), max_size=50).map("".join)
+
 
 def covered(words, width):
     phrases = [tuple(words[start : start + width]) for start in range(len(words) - width + 1)]
@@ -32,7 +34,7 @@ def test_suffix_and_lcp_arrays_equal_plain_sorting(values):
 
 
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.lists(st.sampled_from(["a ", "b ", "é#\n", "\t"]), max_size=50).map("".join), min_size=1, max_size=5))
+@given(st.lists(REPETITIVE_TEXT, min_size=1, max_size=5))
 def test_measures_equal_brute_force(texts):
     for text, row in zip(texts, zip(*measure(Texts.of([text.encode() for text in texts]), 5)), strict=True):
         words, (*counts, n_covered, longest, starts, ends) = words_of(text), row
@@ -65,7 +67,8 @@ def test_odd_long_and_repeated_rows(spark):
     judged = judge_repetition(with_clashing_columns(documents(spark, rows))).collect()
     assert len(judged) == len(rows) and {row.key for row in judged} == {"mine"}
     for row in judged:
-        assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == base_counts(row.text)
+        counts = row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words
+        assert counts == base_counts(row.text)
     assert max(row.longest_repeat for row in judged) == 299_999 and sum(row.kept for row in judged) == 3
 
 

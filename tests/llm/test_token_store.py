@@ -21,7 +21,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 TEXTS = [*ODD_TEXTS, "a<|endoftext|>b <|startoftext|>", prose(0, 150_000), *map(prose, range(1, 400))]
 
 # Among them are characters that normalisation composes, decomposes, reorders or turns into spaces.
-FRAGMENTS = [*"  \n\x1c\xa0\u2000aE1.İΣ\u0301\u0323\u0344\u0f73\u0958\u1100\u1161\u11a8\U0001d15e", "'s", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\x1c\xa0\u2000aE1.İΣ\u0301\u0323\u0344\u0f73\u0958\u1100\u1161\u11a8\U0001d15e"]
+FRAGMENTS += ["'s", "<|endoftext|>"]
 
 
 def library_ids(name, texts, end_id=2):
