@@ -11,6 +11,7 @@ So its grammar has a state per piece and charges 0 for such neighbours and infin
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 from itertools import count, pairwise
 from typing import NamedTuple
 
@@ -23,6 +24,13 @@ from actigrade.llm.texts import changes, offsets_of
 CODE_POINT_BITS = 21
 NO_OUTPUT = -1
 REMEMBERED_PAIRS = 2_097_143
+RECENT_PAIRS = 1 << 15
+
+# The input is composed with the lexicon this many characters at a time, which bounds the lattice in memory.
+STRIP_CHARACTERS = 1 << 16
+
+# With fewer arcs than this side by side, a plain loop is quicker than a NumPy step.
+ARCS_PER_STEP = 48
 
 # How much less than the rarest piece an unknown character scores in a unigram model.
 UNKNOWN_PENALTY = 10.0
@@ -35,6 +43,10 @@ class Lattice(NamedTuple):
     targets: np.ndarray
     pieces: np.ndarray
 
+    def take(self, arcs: slice | np.ndarray) -> Lattice:
+        """The chosen arcs."""
+        return Lattice(*(column[arcs] for column in self))
+
 
 class Lexicon:
     """A trie that reads characters, and that outputs an id and returns to its root wherever a piece ends.
@@ -51,12 +63,12 @@ class Lexicon:
             outputs[state] = number
         self.arc_keys, self.arc_targets = np.array([*sorted(arcs.items()), (np.iinfo(np.int64).max, 0)]).T.copy()
         self.outputs = np.array([outputs.get(state, NO_OUTPUT) for state in range(len(arcs) + 1)])
-        self.unknown = model.kinds.index(UNKNOWN)
+        self.unknown, self.longest_piece = model.kinds.index(UNKNOWN), max(map(len, model.pieces))
         self.byte_ids = np.array([number for _, number in sorted(model.ids_of(BYTE).items())])
 
-    def compose(self, characters: np.ndarray, word_ends: np.ndarray) -> Lattice:
-        """Walk the trie from every position at once. The arcs come out in ascending length."""
-        arcs, sources, states = [], np.arange(len(characters)), np.zeros(len(characters), np.int64)
+    def compose(self, characters: np.ndarray, word_ends: np.ndarray, sources: np.ndarray) -> Lattice:
+        """Walk the trie from all the positions `sources` at once. The arcs come out in ascending length."""
+        arcs, states = [], np.zeros(len(sources), np.int64)
         for length in count(1):
             keys = states << CODE_POINT_BITS | characters[sources + length - 1]
             slots = np.searchsorted(self.arc_keys, keys)
@@ -93,14 +105,19 @@ class UnigramGrammar:
         """The cost of each piece."""
         return self.costs[pieces]
 
+    def weight(self, previous: int, piece: int) -> float:
+        """The cost of one piece."""
+        return self.costs.item(piece)
+
 
 class MergeGrammar:
-    """One state per piece. Its many arcs are worked out on first use and kept in a table of fixed size."""
+    """One state per piece. Its many arcs are worked out on first use and kept in tables of fixed size."""
 
     def __init__(self, model: PieceModel):
         self.model, self.histories = model, {}
         self.ranks = {piece: -model.scores[number] for piece, number in model.ids_of(NORMAL).items()}
         self.pairs, self.costs = np.full(REMEMBERED_PAIRS, -1), np.zeros(REMEMBERED_PAIRS, np.float32)
+        self.weight = lru_cache(RECENT_PAIRS)(self._replay)
 
     def weights(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         """0 where a piece may follow the previous one, else infinity."""
@@ -110,7 +127,7 @@ class MergeGrammar:
         costs, unseen = self.costs[slots], np.flatnonzero(self.pairs[slots] != pairs)
         if len(unseen):
             new, which = np.unique(pairs[unseen], return_inverse=True)
-            costs[unseen] = np.array([self._weight(*divmod(pair, size)) for pair in new.tolist()])[which]
+            costs[unseen] = np.array([self._replay(*divmod(pair, size)) for pair in new.tolist()])[which]
             self.pairs[slots[unseen]], self.costs[slots[unseen]] = pairs[unseen], costs[unseen]
         return costs
 
@@ -126,7 +143,7 @@ class MergeGrammar:
             self.histories[number] = stages
         return self.histories[number]
 
-    def _weight(self, previous: int, piece: int) -> float:
+    def _replay(self, previous: int, piece: int) -> float:
         """Replay both pieces' merges in order of rank, and see whether one across their border would come first."""
         if self.model.kinds[piece] != NORMAL:
             return 0.0
@@ -149,6 +166,65 @@ class MergeGrammar:
                 return 0.0
 
 
+class ShortestPaths:
+    """The cheapest way to each position of an input. Of equally cheap arcs, the longest wins.
+
+    Every path passes through the cuts, the positions that no arc jumps over. Each stretch between two of them starts
+    afresh, from state 0. One grammar state per position is enough, as a prefix has only one BPE encoding.
+    """
+
+    def __init__(self, positions: int, grammar: UnigramGrammar | MergeGrammar, no_piece: int):
+        self.grammar, self.is_cut = grammar, np.ones(positions, bool)
+        self.distance = np.append(0.0, np.full(positions - 1, np.inf))
+        self.previous, self.last_piece = np.zeros(positions, np.int64), np.full(positions, no_piece)
+
+    def extend(self, lattice: Lattice, start: int, end: int) -> None:
+        """Settle the positions after `start` up to `end`, given at least the arcs that reach or jump over those.
+
+        All stretches are relaxed side by side, one position per step, until only the tails of the longest are left.
+        """
+        positions = np.arange(start, end + 1)
+        opened, closed = (
+            np.bincount(np.maximum(ends - start, 0), minlength=len(positions))[: len(positions)]
+            for ends in (lattice.sources + 1, lattice.targets)
+        )
+        self.is_cut[start : end + 1] &= (opened - closed).cumsum() == 0
+        last_cuts = np.maximum.accumulate(np.where(self.is_cut[start : end + 1], positions, start))
+        arriving = np.flatnonzero((lattice.targets > start) & (lattice.targets <= end))
+        depths = (positions[1:] - last_cuts[:-1])[lattice.targets[arriving] - start - 1]
+        lattice = lattice.take(arriving[np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")])
+        lattice.sources[self.is_cut[lattice.sources]] = 0
+
+        widths = np.bincount(depths)
+        steps = widths.cumsum()[: np.flatnonzero(widths >= ARCS_PER_STEP).max(initial=0) + 1].tolist()
+        for step in pairwise(steps):
+            self._relax_together(*lattice.take(slice(*step)))
+        self._relax_in_turn(lattice.take(slice(steps[-1], None)))
+
+    def _relax_together(self, sources: np.ndarray, targets: np.ndarray, pieces: np.ndarray) -> None:
+        offered = self.distance[sources] + self.grammar.weights(self.last_piece[sources], pieces)
+        np.minimum.at(self.distance, targets, offered)
+        best = offered == self.distance[targets]
+        self.previous[targets[best]], self.last_piece[targets[best]] = sources[best], pieces[best]
+
+    def _relax_in_turn(self, lattice: Lattice) -> None:
+        distance, previous, last_piece = map(memoryview, (self.distance, self.previous, self.last_piece))
+        weight = self.grammar.weight
+        for source, target, piece in zip(*map(memoryview, lattice)):
+            offered = distance[source] + weight(last_piece[source], piece)
+            if offered <= distance[target]:
+                distance[target], previous[target], last_piece[target] = offered, source, piece
+
+    def best(self) -> tuple[np.ndarray, np.ndarray]:
+        """The targets and pieces of the cheapest path's arcs, traced back from all cuts in jumps that double."""
+        on_path, jumps = self.is_cut.copy(), self.previous
+        while jumps.any():
+            on_path[jumps[on_path]] = True
+            jumps = jumps[jumps]
+        targets = np.flatnonzero(on_path)[1:]
+        return targets, self.last_piece[targets]
+
+
 class PieceTransducer:
     """The compiled cascade."""
 
@@ -160,8 +236,7 @@ class PieceTransducer:
         """The ids on the shortest paths for normalised words, and each word's offsets among them."""
         characters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
         bounds = offsets_of(list(map(len, words)))
-        lattice = self.lexicon.compose(characters, np.repeat(bounds[1:], np.diff(bounds)))
-        ends, pieces = self._shortest_path(lattice, len(characters) + 1)
+        ends, pieces = self._shortest_path(characters, np.repeat(bounds[1:], np.diff(bounds)))
         offsets = np.searchsorted(ends, bounds, "right")
         if len(self.lexicon.byte_ids):
             ids, counts = self.lexicon.spell_fallbacks(pieces, characters[ends - 1])
@@ -169,29 +244,9 @@ class PieceTransducer:
         opens_run = changes(pieces, np.searchsorted(bounds, ends)) | (pieces != self.lexicon.unknown)
         return pieces[opens_run], offsets_of(opens_run)[offsets]
 
-    def _shortest_path(self, lattice: Lattice, states: int) -> tuple[np.ndarray, np.ndarray]:
-        """The targets and pieces of the cheapest path's arcs. Of equally cheap arcs, the longest wins.
-
-        Every path passes through the states that no arc jumps over. The stretches between those are relaxed side by
-        side, one position per step. One grammar state per position is enough, as a prefix has only one BPE encoding.
-        """
-        opened = np.bincount(lattice.sources + 1, minlength=states) - np.bincount(lattice.targets, minlength=states)
-        is_cut, positions = opened.cumsum() == 0, np.arange(states)
-        depths = lattice.targets - np.maximum.accumulate(np.where(is_cut, positions, 0))[lattice.sources]
-        order = np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")
-        sources, targets, pieces = (column[order] for column in lattice)
-        sources[is_cut[sources]] = 0
-
-        distance, previous_state = np.where(positions > 0, np.inf, 0.0), np.zeros(states, np.int64)
-        last_piece = np.full(states, self.lexicon.unknown)
-        for first, end in pairwise(np.bincount(depths).cumsum().tolist()):
-            source, target, piece = sources[first:end], targets[first:end], pieces[first:end]
-            offered = distance[source] + self.grammar.weights(last_piece[source], piece)
-            np.minimum.at(distance, target, offered)
-            best = offered == distance[target]
-            previous_state[target[best]], last_piece[target[best]] = source[best], piece[best]
-
-        on_path, walking = np.zeros(states, bool), np.flatnonzero(is_cut)
-        while len(walking := walking[walking > 0]):
-            on_path[walking], walking = True, previous_state[walking]
-        return np.flatnonzero(on_path), last_piece[on_path]
+    def _shortest_path(self, characters: np.ndarray, word_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        paths = ShortestPaths(len(characters) + 1, self.grammar, self.lexicon.unknown)
+        for start, end in pairwise([*range(0, len(characters), STRIP_CHARACTERS), len(characters)]):
+            sources = np.arange(max(0, start - self.lexicon.longest_piece), end)
+            paths.extend(self.lexicon.compose(characters, word_ends, sources), start, end)
+        return paths.best()
