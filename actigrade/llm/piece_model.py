@@ -43,7 +43,8 @@ class PieceModel:
         features = {
             "a type other than BPE or unigram": model_type not in (UNIGRAM, BPE),
             "unescaped or trailing spaces": trainer.get(SPACE_AS_SUFFIX) or not normaliser.get(ESCAPE_SPACES, True),
-            "user-defined or unused pieces": {USER_DEFINED, UNUSED} & set(kinds),
+            "a plain space in a piece": any(b" " in piece[SURFACE] for piece in pieces),
+            "unused pieces": UNUSED in kinds,
             "no piece for unknown text": UNKNOWN not in kinds,
         }
         if unsupported := [feature for feature, present in features.items() if present]:
@@ -59,9 +60,9 @@ class PieceModel:
             unknown_surface=trainer.get(UNKNOWN_SURFACE, " ⁇ ".encode()).decode(),
         )
 
-    def ids_of(self, kind: int) -> dict[str, int]:
-        """The ids of one kind of piece."""
-        return {piece: number for number, piece in enumerate(self.pieces) if self.kinds[number] == kind}
+    def ids_of(self, *kinds: int) -> dict[str, int]:
+        """The ids of the pieces of these kinds."""
+        return {piece: number for number, piece in enumerate(self.pieces) if self.kinds[number] in kinds}
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

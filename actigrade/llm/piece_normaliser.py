@@ -5,27 +5,45 @@ Their arcs cost nothing, so composing a text with them leaves a single string. B
 
 from __future__ import annotations
 
-from itertools import count
+import re
+from collections.abc import Iterable
+from itertools import count, pairwise
 
 import numpy as np
 
-from actigrade.llm.piece_model import NORMAL, SPACE_MARK, PieceModel
+from actigrade.llm.piece_model import NORMAL, SPACE_MARK, USER_DEFINED, PieceModel
 from actigrade.llm.texts import Texts, offsets_of, ranges
 
 SPACE = ord(" ")
+UNCHANGED = -1
 
 # The states of the spacing transducer.
 IN_WORD, AFTER_SPACE, AT_START = range(3)
 
 
+class Symbols:
+    """Finds a model's user-defined pieces, from left to right and the longest first, or at every position."""
+
+    def __init__(self, pieces: Iterable[str], overlapping: bool = False):
+        choices = b"|".join(re.escape(piece.encode()) for piece in sorted(pieces, key=len, reverse=True))
+        self.pattern = re.compile((b"(?=(%b))" if overlapping else b"(%b)") % choices) if choices else None
+
+    def find(self, texts: Texts) -> np.ndarray:
+        """Two rows: the starts and the ends in `texts.data`."""
+        bounds = pairwise(texts.offsets.tolist()) if self.pattern else ()
+        spans = [match.span(1) for start, end in bounds for match in self.pattern.finditer(texts.data, start, end)]
+        return np.array(spans, np.int64).reshape(-1, 2).T
+
+
 class CharacterMap:
-    """Replaces the longest rule's input by its output, from left to right, and copies everything else.
+    """Replaces the longest rule's input by its output, from left to right, and copies symbols and everything else.
 
     The model file holds the rules as a double-array trie, followed by their NUL-terminated outputs. A unit of the
     array has its arc's byte in bits 0-7, whether a rule ends there in bit 8, and the distance to its children above.
     """
 
-    def __init__(self, compiled: bytes):
+    def __init__(self, compiled: bytes, symbols: Iterable[str]):
+        self.symbols = Symbols((symbol.replace(" ", SPACE_MARK) for symbol in symbols), overlapping=True)
         size = int.from_bytes(compiled[:4], "little")
         self.units = units = np.frombuffer(compiled, "<u4", size // 4, 4).astype(np.int64)
         self.labels, self.ends_rule = units & 0x800000FF, units & 0x100 != 0
@@ -53,12 +71,14 @@ class CharacterMap:
     def apply(self, texts: Texts) -> Texts:
         """The texts with all rules applied."""
         lengths, outputs = self._longest_rules(texts)
+        starts, ends = self.symbols.find(texts)
+        lengths[starts], outputs[starts] = ends - starts, UNCHANGED
         sources, sizes, applied, free_from = np.arange(len(lengths)), np.ones(len(lengths), np.int64), [], 0
         for start in np.flatnonzero(lengths).tolist():
             if start >= free_from:
                 applied.append(start)
                 free_from = start + lengths[start]
-        applied = np.array(applied, np.int64)
+        applied = np.array(applied, np.int64)[outputs[applied] != UNCHANGED]
         sizes[ranges(applied, lengths[applied])] = 0
         sizes[applied] = self.output_ends[np.searchsorted(self.output_ends, outputs[applied])] - outputs[applied]
         sources[applied] = len(texts.data) + outputs[applied]
@@ -72,12 +92,16 @@ class Normaliser:
     """
 
     def __init__(self, model: PieceModel):
-        self.character_map = CharacterMap(model.character_map) if model.character_map else None
+        symbols = model.ids_of(USER_DEFINED)
+        self.character_map = CharacterMap(model.character_map, symbols) if model.character_map else None
         self.copies = np.ones((3, 2), bool)
         self.copies[[AFTER_SPACE, AT_START], 1] = not model.squeeze_spaces
         self.initial_output = b" " if model.add_prefix else b""
         self.dropped_at_end = b" " if model.squeeze_spaces else b""
-        self.pieces_span_words = any(" " in piece.lstrip(" ") for piece in model.ids_of(NORMAL))
+        # BPE sets user-defined pieces aside before it merges. In a unigram model they compete with the others.
+        self.set_aside = Symbols(symbols if model.merges_pairs else ())
+        competing = model.ids_of(NORMAL) if model.merges_pairs else model.ids_of(NORMAL, USER_DEFINED)
+        self.pieces_span_words = any(" " in piece.lstrip(" ") for piece in competing)
 
     def apply(self, texts: Texts) -> Texts:
         """The normalised texts, which must be valid UTF-8. A literal space mark counts as a space."""
@@ -93,11 +117,16 @@ class Normaliser:
         ])
 
     def words(self, texts: Texts) -> tuple[Texts, np.ndarray]:
-        """The normalised texts, cut before each run of spaces if no piece spans that, and their offsets in words."""
+        """The normalised texts as words, and their offsets in words.
+
+        A word starts at each run of spaces, unless some piece spans those. A piece that is set aside is one word.
+        """
         normalised = self.apply(texts)
         is_space, is_cut = normalised.data == SPACE, np.zeros(len(normalised.data) + 1, bool)
         if not self.pieces_span_words:
             is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
-        is_cut[normalised.offsets] = True
+        starts, ends = self.set_aside.find(normalised)
+        is_cut[ranges(starts, ends - starts)] = False
+        is_cut[np.concatenate([starts, ends, normalised.offsets])] = True
         cuts = np.flatnonzero(is_cut)
         return Texts(normalised.data, cuts), np.searchsorted(cuts, normalised.offsets)

@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from actigrade.llm.piece_model import BYTE, NORMAL, UNKNOWN, PieceModel
+from actigrade.llm.piece_model import BYTE, NORMAL, UNKNOWN, USER_DEFINED, PieceModel
 from actigrade.llm.piece_normaliser import Normaliser
 from actigrade.llm.texts import changes, offsets_of
 
@@ -35,6 +35,9 @@ ARCS_PER_STEP = 48
 # How much less than the rarest piece an unknown character scores in a unigram model.
 UNKNOWN_PENALTY = 10.0
 
+# What a user-defined piece scores in a unigram model for each byte after its first.
+SYMBOL_BONUS = 0.1
+
 
 class Lattice(NamedTuple):
     """An input composed with the lexicon: states are positions, and an arc outputs the piece between two of them."""
@@ -56,7 +59,7 @@ class Lexicon:
 
     def __init__(self, model: PieceModel):
         arcs, outputs = {}, {}
-        for piece, number in model.ids_of(NORMAL).items():
+        for piece, number in model.ids_of(NORMAL, USER_DEFINED).items():
             state = 0
             for character in piece:
                 state = arcs.setdefault(state << CODE_POINT_BITS | ord(character), len(arcs) + 1)
@@ -100,6 +103,8 @@ class UnigramGrammar:
     def __init__(self, model: PieceModel):
         self.costs = -np.array(model.scores)
         self.costs[model.kinds.index(UNKNOWN)] = self.costs.max() + UNKNOWN_PENALTY
+        for symbol, number in model.ids_of(USER_DEFINED).items():
+            self.costs[number] = -SYMBOL_BONUS * (len(symbol.encode()) - 1)
 
     def weights(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         """The cost of each piece."""

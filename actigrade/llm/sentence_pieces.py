@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from actigrade.functions.columns import named
-from actigrade.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
+from actigrade.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, USER_DEFINED, PieceModel
 from actigrade.llm.piece_transducer import PieceTransducer
 from actigrade.llm.texts import BLOCK_BYTES, TEXT, Texts, list_array, offsets_of, slices_by_size, utf8
 from actigrade.llm.word_cache import WORD_BLOCK_BYTES, WordCache, per_worker
@@ -63,7 +63,7 @@ class PieceCodec:
         model, added = self.model, 0
         for number in ids if model.add_prefix or model.squeeze_spaces else ():
             if model.kinds[number] != CONTROL:
-                added += model.kinds[number] == NORMAL and model.pieces[number].startswith(" ")
+                added += model.kinds[number] in (NORMAL, USER_DEFINED) and model.pieces[number].startswith(" ")
                 if not (model.squeeze_spaces and model.pieces[number] == " "):
                     break
         return added
