@@ -52,14 +52,9 @@ def _convert_root(spark: SparkSession, root: str, output: str) -> tuple[DataFram
         log.warning("Skipping %s, which holds no readable recording: %s", root, error)
         nothing = small_table(spark, [], f"{KEY} string")
         return nothing, small_table(spark, [(root, "no readable recording")], "file_path string, reason string")
-    unusable = materialize(series_folders.unusable_parquet_files(samples, root))
-    sound = (
-        samples.select(KEY, *map(named, columns_except(samples, KEY)), series_folders.source_file())
-        .join(broadcast_if_small(unusable), "file_path", "left_anti")
-        .drop("file_path")
-    )
-    series_folders.write_csv_root(sound, output)
-    return series_folders.read_csv_root(spark, output, sound.schema).select(*map(named, sound.columns)), unusable
+    unusable = series_folders.write_csv_root(samples, root, output)
+    converted = series_folders.read_csv_root(spark, output, samples.schema)
+    return converted.select(KEY, *map(named, columns_except(samples, KEY))), unusable
 
 
 def import_series_csv(spark: SparkSession, roots: Sequence[str], output_folder: str) -> JobResult:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -42,11 +42,11 @@ def child_names(spark: SparkSession, path: str) -> Iterator[str]:
             yield name
 
 
-def move_children(spark: SparkSession, source: str, target: str) -> None:
-    """Move what Spark's readers see in one folder into another, which is created if need be."""
+def move_children(spark: SparkSession, source: str, target: str, names: Iterable[str] | None = None) -> None:
+    """Move `names`, or all that Spark's readers see, from one folder into another, which is created if need be."""
     system, folder = _locate(spark, target)
     system.mkdirs(folder)
-    for name in child_names(spark, source):
+    for name in child_names(spark, source) if names is None else names:
         if not system.rename(_locate(spark, f"{source}/{name}")[1], _locate(spark, f"{target}/{name}")[1]):
             raise OSError(f"Could not move {source}/{name} to {target}")
 

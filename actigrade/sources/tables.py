@@ -8,7 +8,8 @@ so a failed one leaves the earlier result in place. The two then change places,
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.errors import AnalysisException
@@ -38,16 +39,16 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Marks a folder as a job's output. It holds the format, and says so while one result is being swapped for another.
+# Marks a folder as a job's output. It holds the format, and says so while the parts in it are no whole result.
 RESULT_FILE = "_RESULT"
 SWAPPING = "swapping"
 ROW_NO = "row_no"
 
 
 def require_whole(spark: SparkSession, path: str) -> str:
-    """`path`, unless it is an output whose writer is swapping results or has stopped in the middle of that."""
+    """`path`, unless it is an output whose writer is still putting its parts in place, or has stopped doing so."""
     if SWAPPING in _result_marks(spark, path):
-        raise OSError(f"The result at {path} is only half replaced; run the job that writes it again")
+        raise OSError(f"The result at {path} is unfinished or half replaced; run the job that writes it again")
     return path
 
 
@@ -125,33 +126,46 @@ def with_file_order(table: DataFrame, name: str = ROW_NO) -> DataFrame:
 
 
 def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write headered CSV parts, replacing earlier output.
+    """Write headered CSV parts, replacing earlier output."""
+    with new_result(table.sparkSession, path, "csv") as folder:
+        append_csv(table, folder, partition_by)
 
-    NaN and null become empty cells, and lists become JSON.
-    """
+
+def append_csv(table: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Add headered CSV parts to a folder. NaN and null become empty cells, and lists become JSON."""
     lists = [field.name for field in table.schema if isinstance(field.dataType, ArrayType)]
     cells = without_nan(table).withColumns({name: F.to_json(named(name)) for name in lists})
-    _publish(cells, path, "csv", partition_by, **CSV_DIALECT, lineSep="\n")
+    cells.write.options(**CSV_DIALECT, lineSep="\n").partitionBy(*partition_by).csv(folder, "append")
 
 
 def write_parquet(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write Parquet parts, replacing earlier output."""
-    _publish(table, path, "parquet", partition_by)
+    with new_result(table.sparkSession, path, "parquet") as folder:
+        table.write.partitionBy(*partition_by).parquet(folder, "append")
 
 
-def _publish(table: DataFrame, path: str, file_format: str, partition_by: Sequence[str], **options) -> None:
-    spark, marker = table.sparkSession, f"{path}/{RESULT_FILE}"
-    writer = table.write.format(file_format).options(**options).partitionBy(*partition_by)
-    marks = _result_marks(spark, path)
+@contextmanager
+def new_result(spark: SparkSession, path: str, file_format: str) -> Iterator[str]:
+    """The folder to append parts to. They become the result at `path` if the block ends without an error."""
+    marker, marks = f"{path}/{RESULT_FILE}", _result_marks(spark, path)
     if file_format not in marks and any(files.child_names(spark, path)):
         raise FileExistsError(f"{path} holds data that is no earlier {file_format} result; choose another output path")
-    if not marks:
-        files.write_text(spark, marker, file_format)
-        writer.mode("append").save(path)
-        return
-    run = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
-    writer.save(f"{path}/_incoming/{run}")
-    files.write_text(spark, marker, f"{file_format} {SWAPPING}")
-    files.move_children(spark, path, f"{path}/_superseded/{run}")
-    files.move_children(spark, f"{path}/_incoming/{run}", path)
+    if marks:
+        incoming = f"{path}/_incoming/{_run_name()}"
+        yield incoming
+        files.write_text(spark, marker, f"{file_format} {SWAPPING}")
+        files.move_children(spark, path, superseded_folder(path))
+        files.move_children(spark, incoming, path)
+    else:
+        files.write_text(spark, marker, f"{file_format} {SWAPPING}")
+        yield path
     files.write_text(spark, marker, file_format)
+
+
+def superseded_folder(path: str) -> str:
+    """A new folder for parts that the result at `path` no longer includes."""
+    return f"{path}/_superseded/{_run_name()}"
+
+
+def _run_name() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
