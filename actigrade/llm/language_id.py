@@ -7,8 +7,8 @@ in NumPy on a bounded sample and applied on the executors to every window of eve
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -134,6 +134,20 @@ class ByteNetwork:
         names = pa.array([UNDETERMINED, *self.languages]).take(votes.argmax(axis=1))
         return names, votes.max(axis=1) / np.maximum(votes.sum(axis=1), np.finfo(float).tiny)
 
+    def export(self) -> dict:
+        """The whole model as JSON values."""
+        weights = [weight.tolist() for weight in self.weights]
+        return {"languages": self.languages, "settings": asdict(self.settings), "weights": weights}
+
+    @classmethod
+    def restore(cls, exported: Mapping) -> ByteNetwork:
+        """The inverse of `export`."""
+        settings = exported["settings"] | {"filter_widths": tuple(exported["settings"]["filter_widths"])}
+        network = cls(exported["languages"], NetworkSettings(**settings))
+        for weight, values in zip(network.weights, exported["weights"], strict=True):
+            weight[:] = values
+        return network
+
 
 def _text_with_letters() -> Column:
     return F.when(F.col(TEXT).rlike(r"\p{L}"), F.col(TEXT))

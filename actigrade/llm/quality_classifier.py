@@ -6,8 +6,8 @@ term, leaves most weights at exactly zero. A score is the sparse dot product of
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +45,16 @@ class QualityModel:
     weights: np.ndarray
     settings: ClassifierSettings
 
+    def export(self) -> dict:
+        """The whole model as JSON values."""
+        return {"features": self.features.tolist(), "weights": self.weights.tolist(), "settings": asdict(self.settings)}
+
+    @classmethod
+    def restore(cls, exported: Mapping) -> QualityModel:
+        """The inverse of `export`."""
+        features, weights = np.array(exported["features"], np.int64), np.array(exported["weights"])
+        return cls(features, weights, ClassifierSettings(**exported["settings"]))
+
 
 def hashed_ngrams(texts: Texts, settings: ClassifierSettings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The entries `(text, feature, value)` of the texts' vectors: damped n-gram counts, scaled to length 1.

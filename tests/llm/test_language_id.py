@@ -8,6 +8,7 @@ from actigrade.llm.language_id import (
     keep_languages,
     train_language_model,
 )
+from actigrade.llm.model_files import load_model, save_model
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose, with_clashing_columns
 
 QUICK = NetworkSettings(steps=150, max_documents=60)
@@ -92,6 +93,15 @@ def test_the_filter_drops_other_and_uncertain_languages(spark, model):
     assert [row.doc_id for row in keep_languages(docs, model, ["bb"]).collect()] == [1]
 
 
+def test_a_saved_model_scores_as_before(spark, model, tmp_path):
+    docs = documents(spark, labelled_rows(1000, 2))
+    for name, original in {"trained": model, "ignorant": ByteNetwork([], QUICK)}.items():
+        save_model(spark, original, f"{tmp_path}/{name}.json")
+        loaded = load_model(spark, ByteNetwork, f"{tmp_path}/{name}.json")
+        assert loaded.settings == QUICK
+        assert identify_languages(docs, loaded).collect() == identify_languages(docs, original).collect()
+
+
 def test_empty_tables(spark, model):
     ignorant = train_language_model(documents(spark, []))
     assert identify_languages(documents(spark, ["word"]), ignorant).first()[-2:] == ("und", 0)

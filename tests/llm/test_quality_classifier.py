@@ -3,8 +3,11 @@ import math
 import numpy as np
 import pytest
 
+from actigrade.llm.language_id import ByteNetwork
+from actigrade.llm.model_files import load_model, save_model
 from actigrade.llm.quality_classifier import (
     ClassifierSettings,
+    QualityModel,
     RegularisedLeader,
     hashed_ngrams,
     score_quality,
@@ -76,6 +79,18 @@ def test_odd_long_and_repeated_rows(spark, model):
     assert scored[1].score == scored[2].score == pytest.approx(1 / (1 + math.exp(-model.weights[-1])))
 
 
+def test_a_saved_model_scores_as_before_and_is_never_overwritten(spark, model, tmp_path):
+    path, docs = f"{tmp_path}/quality.json", documents(spark, list(map(text_of, range(1000, 1004))))
+    with pytest.raises(FileNotFoundError):
+        load_model(spark, QualityModel, path)
+    save_model(spark, model, path)
+    assert score_quality(docs, load_model(spark, QualityModel, path)).collect() == score_quality(docs, model).collect()
+    with pytest.raises(FileExistsError):
+        save_model(spark, model, path)
+    with pytest.raises(ValueError, match="no ByteNetwork"):
+        load_model(spark, ByteNetwork, path)
+
+
 def test_empty_tables_and_a_score_on_the_threshold(spark, model):
     ignorant = train_quality_model(documents(spark, []), spark.createDataFrame([], LABELS))
     assert score_quality(documents(spark, ["word"]), ignorant, threshold=0.5).first()[-2:] == (0.5, 1)
