@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import cached_property, reduce
+from operator import iadd
 
 import numpy as np
 import pyarrow as pa
@@ -86,20 +88,21 @@ class ByteNetwork:
         patches = np.ascontiguousarray(patches.transpose(1, 0, 2))
         return patches, (patches.reshape(-1, len(self.filters)) @ self.filters).reshape(*patches.shape[:2], -1)
 
-    def _classify(self, responses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        pooled = np.maximum(responses.max(axis=0) + self.filter_bias, 0)
+    def classify(self, strongest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The activations and the languages' probabilities, given each filter's strongest response per window."""
+        pooled = np.maximum(strongest + self.filter_bias, 0)
         logits = pooled @ self.dense + self.dense_bias
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         return pooled, odds / odds.sum(axis=1, keepdims=True)
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The probability of each language for each window."""
-        return self._classify(self._convolve(windows)[1])[1]
+        return self.classify(self._convolve(windows)[1].max(axis=0))[1]
 
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         """The gradient of the mean cross-entropy. It flows back only through each filter's strongest position."""
         patches, responses = self._convolve(windows)
-        pooled, probabilities = self._classify(responses)
+        pooled, probabilities = self.classify(responses.max(axis=0))
         rows, peaks = np.arange(len(windows))[:, None], responses.argmax(axis=0)
         by_logit = (probabilities - (labels[:, None] == np.arange(len(self.languages)))) / len(windows)
         by_peak = by_logit @ self.dense.T * (pooled > 0)
@@ -123,17 +126,6 @@ class ByteNetwork:
                 square += 0.001 * (gradient**2 - square)
                 weight -= rate * mean / (np.sqrt(square) + 1e-8)
 
-    def predict(self, texts: Texts) -> tuple[pa.Array, np.ndarray]:
-        """Each text's likeliest language and its probability: the mean over all windows, weighted by their bytes."""
-        windows = Windows(texts, self.settings)
-        votes = np.zeros((len(texts), 1 + len(self.languages)))
-        for first in range(0, len(windows.starts) if self.languages else 0, WINDOWS_PER_BATCH):
-            batch = slice(first, first + WINDOWS_PER_BATCH)
-            weighted = self.probabilities(windows[batch]) * windows.lengths[batch, None]
-            np.add.at(votes[:, 1:], windows.owners[batch], weighted)
-        names = pa.array([UNDETERMINED, *self.languages]).take(votes.argmax(axis=1))
-        return names, votes.max(axis=1) / np.maximum(votes.sum(axis=1), np.finfo(float).tiny)
-
     def export(self) -> dict:
         """The whole model as JSON values."""
         weights = [weight.tolist() for weight in self.weights]
@@ -149,6 +141,46 @@ class ByteNetwork:
         return network
 
 
+@dataclass(frozen=True)
+class LanguageScorer:
+    """A trained network, folded for speed: one table lookup per two bytes replaces their embedding and products."""
+
+    network: ByteNetwork
+
+    @cached_property
+    def _tables(self) -> list[list[np.ndarray]]:
+        """Per width, what two neighbouring taps, or an odd last one, add to the filters. Each task builds its own."""
+        network, widths, tables = self.network, self.network.settings.filter_widths, []
+        by_tap = network.embedding @ network.filters.reshape(max(widths), network.settings.embedding_size, -1)
+        for width, taps in zip(widths, np.split(by_tap, len(widths), axis=2)):
+            pairs = [np.vstack(taps[tap, :, None] + taps[tap + 1]) for tap in range(0, width - 1, 2)]
+            tables.append([*pairs, taps[width - 1].copy()] if width % 2 else pairs)
+        return tables
+
+    def probabilities(self, windows: np.ndarray) -> np.ndarray:
+        """The same as the network's own `probabilities`, but for rounding."""
+        singles, positions = np.ascontiguousarray(windows.T, np.intp), self.network.settings.stride
+        pairs = singles[:-1] * (PADDING + 1) + singles[1:]
+
+        def looked_up(number: int, table: np.ndarray) -> np.ndarray:
+            rows = singles if len(table) == PADDING + 1 else pairs
+            return table.take(rows[2 * number : 2 * number + positions], axis=0)
+
+        strongest = [reduce(iadd, map(looked_up, range(len(tables)), tables)).max(axis=0) for tables in self._tables]
+        return self.network.classify(np.hstack(strongest))[1]
+
+    def predict(self, texts: Texts) -> tuple[pa.Array, np.ndarray]:
+        """Each text's likeliest language and its probability: the mean over all windows, weighted by their bytes."""
+        windows, languages = Windows(texts, self.network.settings), self.network.languages
+        votes = np.zeros((len(texts), 1 + len(languages)))
+        for first in range(0, len(windows.starts) if languages else 0, WINDOWS_PER_BATCH):
+            batch = slice(first, first + WINDOWS_PER_BATCH)
+            weighted = self.probabilities(windows[batch]) * windows.lengths[batch, None]
+            np.add.at(votes[:, 1:], windows.owners[batch], weighted)
+        names = pa.array([UNDETERMINED, *languages]).take(votes.argmax(axis=1))
+        return names, votes.max(axis=1) / np.maximum(votes.sum(axis=1), np.finfo(float).tiny)
+
+
 def _text_with_letters() -> Column:
     return F.when(F.col(TEXT).rlike(r"\p{L}"), F.col(TEXT))
 
@@ -192,7 +224,8 @@ def identify_languages(docs: DataFrame, model: ByteNetwork) -> DataFrame:
     so repeated rows and null ids stay; other columns are kept, except those with the two new names. An empty table
     gives an empty result.
     """
-    return with_text_columns(docs, model.predict, "lang_pred string, score double", _text_with_letters())
+    predict = LanguageScorer(model).predict
+    return with_text_columns(docs, predict, "lang_pred string, score double", _text_with_letters())
 
 
 def keep_languages(

@@ -3,6 +3,7 @@ import pytest
 
 from actigrade.llm.language_id import (
     ByteNetwork,
+    LanguageScorer,
     NetworkSettings,
     identify_languages,
     keep_languages,
@@ -46,6 +47,13 @@ def test_gradients_equal_finite_differences():
         assert loss_after(weight, step) - loss_after(weight, -step) == pytest.approx((gradient * step).sum(), rel=1e-3)
 
 
+@pytest.mark.parametrize("widths", [(2, 3, 5), (1,), (6, 1, 4)])
+def test_table_lookups_give_the_convolutions_probabilities(widths):
+    network = ByteNetwork("xyz", NetworkSettings(filter_widths=widths))
+    windows = np.random.default_rng(4).integers(257, size=(9, 128), dtype=np.int16)
+    assert LanguageScorer(network).probabilities(windows) == pytest.approx(network.probabilities(windows), abs=1e-6)
+
+
 def test_unseen_texts_are_identified(spark, model):
     rows = identify_languages(documents(spark, labelled_rows(1000, 20)), model).collect()
     assert model.languages == list(SYLLABLES)
