@@ -43,7 +43,9 @@ def pick_documents(docs: DataFrame, key: Column, picks: DataFrame) -> DataFrame:
     key_name, place = unused_name(docs, "key"), unused_name(docs, "place")
     other_values = F.struct(*map(named, columns_except(docs, TEXT))).cast("string")
     first = F.row_number().over(Window.partitionBy(key_name).orderBy(other_values))
-    distinct = docs.withColumn(key_name, key).withColumn(place, first).where(F.col(place) == 1)
+    # If the two keys differed even in nullability, the join would cast one and shuffle the texts again.
+    keyed = docs.withColumn(key_name, key.cast(picks.schema["key"].dataType))
+    distinct = keyed.withColumn(place, first).where(F.col(place) == 1)
     return distinct.join(picks.withColumnRenamed("key", key_name), key_name).drop(key_name, place)
 
 
