@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from actigrade.llm.bloom import BloomFilter
-from actigrade.llm.frames import ROW, numbered, pick_documents, salted_lookup
+from actigrade.llm.frames import ROW, kept_documents, numbered, salted_lookup
 from actigrade.llm.texts import DOC_ID, TEXT, Texts, list_array, rolling_hashes, utf8, with_text_columns
 from actigrade.runtime import materialize
 
@@ -118,5 +118,5 @@ def exact_duplicates(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFr
 
 def drop_exact_duplicates(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """The rows that `exact_duplicates` keeps, with all their columns."""
-    kept = exact_duplicates(docs, chunking).where("kept").select(F.struct(DOC_ID, "text_sha256").alias("key"))
-    return pick_documents(docs, F.struct(DOC_ID, F.sha2(utf8(), 256).alias("text_sha256")), kept)
+    verdicts = exact_duplicates(docs, chunking).select(F.struct(DOC_ID, "text_sha256").alias("key"), "kept")
+    return kept_documents(docs, F.struct(DOC_ID, F.sha2(utf8(), 256).alias("text_sha256")), verdicts)

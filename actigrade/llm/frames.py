@@ -14,6 +14,7 @@ from actigrade.llm.texts import DOC_ID, TEXT
 from actigrade.runtime import materialize
 
 ROW = "row"
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def numbered(table: DataFrame) -> DataFrame:
@@ -49,6 +50,30 @@ def pick_documents(docs: DataFrame, key: Column, picks: DataFrame) -> DataFrame:
     return distinct.join(picks.withColumnRenamed("key", key_name), key_name).drop(key_name, place)
 
 
+def kept_documents(docs: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
+    """The documents that stay, given one row of `key, kept` for each. A key holds `doc_id` and is kept at most once.
+
+    The ids that lose a row are counted. Up to `MAX_BROADCAST_IDS` of them are broadcast, and no text moves; more are
+    joined by a shuffle, in which Spark splits a frequent id. Only where the rows of one id differ in their verdict
+    does the whole `key` decide.
+    """
+    id_name = unused_name(docs, "losing_id")
+    by_id = verdicts.groupBy(F.col("key")[DOC_ID].alias(id_name))
+    outcomes = by_id.agg(F.bool_and("kept").alias("all_kept"), F.bool_or("kept").alias("some_kept"))
+    losing = materialize(outcomes.where("NOT all_kept"))
+    n_losing, n_divided = losing.agg(F.count("*"), F.count_if("some_kept")).first()
+
+    def join_ids(ids: DataFrame, how: str) -> DataFrame:
+        side = F.broadcast(ids.select(id_name)) if n_losing <= MAX_BROADCAST_IDS else ids.select(id_name)
+        return docs.join(side, F.col(DOC_ID).eqNullSafe(F.col(id_name)), how)
+
+    untouched = join_ids(losing, "left_anti")
+    if not n_divided:
+        return untouched
+    divided = join_ids(losing.where("some_kept"), "left_semi")
+    return untouched.union(pick_documents(divided, key, verdicts.where("kept").select("key")))
+
+
 def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left-join `lookup`, which has one row per `key`, to rows of which very many may share a key.
 

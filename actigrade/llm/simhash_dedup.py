@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from actigrade.llm.components import LINK, connected_components, forests_of
-from actigrade.llm.frames import ROW, content_key, numbered, pick_documents, salted_lookup
+from actigrade.llm.frames import ROW, content_key, kept_documents, numbered, salted_lookup
 from actigrade.llm.texts import DOC_ID, TEXT, Texts, changes, offsets_of, ranges, slices_by_size, with_text_columns
 from actigrade.runtime import materialize
 
@@ -149,5 +149,5 @@ def near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     """The rows that `near_duplicates` keeps, with all their columns."""
-    kept = _classes(docs, simhash).where(F.col("first")[ROW] == F.col(ROW))
-    return pick_documents(docs, content_key(), kept.select("key"))
+    verdicts = _classes(docs, simhash).select("key", (F.col("first")[ROW] == F.col(ROW)).alias("kept"))
+    return kept_documents(docs, content_key(), verdicts)

@@ -4,12 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from actigrade.llm import components
+from actigrade.llm import components, frames
 from actigrade.llm.components import connected_components, forests_of, star_forest
-from actigrade.llm.frames import bounded_sample, salted_lookup, with_running_total
+from actigrade.llm.frames import bounded_sample, content_key, kept_documents, salted_lookup, with_running_total
 from actigrade.llm.texts import Texts, with_text_columns
 from actigrade.runtime import session_settings
-from tests.helpers import physical_plan
+from tests.helpers import assert_same_rows, physical_plan
 from tests.llm.corpus import ODD_TEXTS, documents, words_of
 
 PLAIN_SHUFFLES = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -40,6 +40,29 @@ def test_a_key_with_half_of_the_rows_is_looked_up_in_many_tasks(spark):
     assert (found.value.fillna(0) == np.where(found.key < 2000, found.key * 10, 0)).all()
 
 
+def test_dropping_a_few_documents_moves_no_text(spark):
+    docs = documents(spark, list("abcd"))
+    verdicts = docs.select(content_key().alias("key"), (F.col("text") != "b").alias("kept"))
+    with session_settings(spark, PLAIN_SHUFFLES):
+        kept = kept_documents(docs, content_key(), verdicts)
+        assert "hashpartitioning" not in physical_plan(kept)
+    assert_same_rows(kept.select("doc_id", "text"), [(0, "a"), (2, "c"), (3, "d")])
+
+
+@pytest.mark.parametrize(("max_ids", "is_broadcast"), [(4, True), (3, False)])
+def test_rows_that_share_an_id_keep_their_own_verdicts_in_either_join(spark, monkeypatch, max_ids, is_broadcast):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_IDS", max_ids)
+    staying = [(0, "a"), (1, "b"), (1, "c"), (2, "twice"), (3, "d"), (None, "e")]
+    going = [(2, "twice"), (3, "f"), (4, "g"), (4, None), (None, "h")]
+    docs = documents(spark, staying + going).withColumn("losing_id", F.lit("mine"))
+    judged = [(*row, True) for row in staying] + [(*row, False) for row in going]
+    verdicts = spark.createDataFrame(judged, "doc_id long, text string, kept boolean")
+    with session_settings(spark, PLAIN_SHUFFLES):
+        kept = kept_documents(docs, content_key(), verdicts.select(content_key().alias("key"), "kept"))
+        assert ("BroadcastExchange" in physical_plan(kept)) == is_broadcast and kept.columns == docs.columns
+        assert_same_rows(kept.select("doc_id", "text"), staying)
+
+
 def test_running_totals_carry_over_ranges_and_batches(spark):
     with session_settings(spark, {**PLAIN_SHUFFLES, "spark.sql.execution.arrow.maxRecordsPerBatch": "17"}):
         summed = with_running_total(spark.range(500), [F.desc("id")], F.col("id") % 7, "total")
