@@ -22,6 +22,11 @@ def numbered(table: DataFrame) -> DataFrame:
     return materialize(table.withColumn(ROW, F.monotonically_increasing_id()))
 
 
+def shuffle_partitions(table: DataFrame) -> int:
+    """The number of tasks over which the session deals a shuffle, before Spark merges small ones."""
+    return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def content_key(*others: str) -> Column:
     """A short key of a document that is never null, and that differs for other texts under the same id."""
     return F.struct(F.col(DOC_ID), F.xxhash64(TEXT).alias("text_hash"), *others)
@@ -80,8 +85,7 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str)
     The rows of a key are dealt over all tasks by `spread_by`. A lookup row is copied only to the salts that
     its key really has, so rare keys cost no copies. `rows` is read twice and should be a checkpoint.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows))))
     copies = salted.select(key, "salt").distinct().join(lookup, key)
     return salted.join(copies, [key, "salt"], "left").drop("salt")
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from actigrade.llm.components import LINK, connected_components, forests_of
-from actigrade.llm.frames import ROW, content_key, kept_documents, numbered, salted_lookup
+from actigrade.llm.frames import ROW, content_key, kept_documents, numbered, salted_lookup, shuffle_partitions
 from actigrade.llm.texts import DOC_ID, TEXT, Texts, changes, offsets_of, ranges, slices_by_size, with_text_columns
 from actigrade.runtime import materialize
 
@@ -98,7 +98,9 @@ def _shared_signatures(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
     segments = simhash.segments()
     masks = np.concatenate([np.bitwise_or.reduce(1 << bits) ^ (1 << bits) for bits in segments]).tolist()
     signatures = F.array(*(F.col("fingerprint").bitwiseAND(F.lit(mask).cast("long")) for mask in masks))
-    index = fingerprints.select("fingerprint", F.posexplode(signatures).alias(*BUCKET))
+    # Spark sizes tasks by the bytes that they read, and doesn't foresee that each row will become 64.
+    dealt = fingerprints.select("fingerprint").repartition(shuffle_partitions(fingerprints), "fingerprint")
+    index = dealt.select("fingerprint", F.posexplode(signatures).alias(*BUCKET))
     counted = index.groupBy(*BUCKET).agg(F.expr("count(*) size"), F.expr("sum(getbit(fingerprint, wildcard)) ones"))
     size, is_first = F.col("size"), F.col("wildcard").isin([int(bits[0]) for bits in segments])
     needed = counted.where((size > 1) & (is_first | F.col("ones").between(1, size - 1)))
