@@ -105,6 +105,8 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
                 results = list_array(offsets, ids), pa.array(np.diff(offsets)), pa.array(restored)
                 yield pa.record_batch([*others[: len(texts)].columns, *results], [*plain_names, *added.names])
                 others = others[len(texts) :]
+                # Arrow's allocator would otherwise hold on to the word cache's outgrown arrays.
+                pa.default_memory_pool().release_unused()
 
     inputs = docs.select(*map(named, carried), utf8()).toDF(*plain_names, TEXT)
     schema = StructType([*inputs.drop(TEXT).schema.toNullable(), *added])
