@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actigrade.llm.exact_dedup import exact_duplicates
+from actigrade.llm.jaccard_join import similar_documents
 from actigrade.llm.language_id import ByteNetwork, identify_languages, train_language_model
 from actigrade.llm.mixing import Mix, cyclic_weights, measure_documents, plan_mix
+from actigrade.llm.periodic_runs import RUN_FIELDS, collapse_runs, strongest_run
 from actigrade.llm.quality_classifier import score_quality, train_quality_model
 from actigrade.llm.repetition import judge_repetition
 from actigrade.llm.sentence_pieces import encode_pieces
@@ -18,6 +20,7 @@ from actigrade.llm.substring_dedup import remove_repeats
 from actigrade.llm.texts import DOC_ID, TEXT
 from actigrade.llm.token_store import TokenStore
 from actigrade.llm.url_filter import judge_urls
+from actigrade.llm.whitening import EMBEDDING, distinct_vectors, fit_whitening, identity_error, whiten
 from actigrade.queries.inputs import table
 from actigrade.runtime import run_folder, small_table, spread
 
@@ -139,3 +142,44 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the smallest id that links of at most three bits lead to."""
     fingerprint = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return near_duplicates(documents(spark, data_dir)).withColumn("fingerprint", fingerprint)
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of five-word shingles, and the smallest id that similarities of 0.8 or more lead to."""
+    return similar_documents(table(spark, data_dir, "documents"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, the strongest one, and digests of all runs and of the collapsed text."""
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", *(run[name] for name in RUN_FIELDS)))
+    found = collapse_runs(docs.select(DOC_ID, TEXT)).withColumn("best", strongest_run(F.col("runs")))
+    return found.select(
+        DOC_ID,
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length DIV best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def whitening_report(embeddings: DataFrame) -> DataFrame:
+    """A row per `vec_id` and component for a table of integer vectors, with measures of the fit.
+
+    `deviation` is n squared times the vector's squared distance from the mean: exact, or null beyond 64 bits.
+    """
+    fit_list = distinct_vectors(embeddings)
+    model = fit_whitening(fit_list)
+    n, sums = F.lit(model.n).cast("long"), F.lit(list(map(str, model.sums))).try_cast("array<long>")
+    gaps = F.zip_with(EMBEDDING, sums, lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    rows = whiten(embeddings.select("vec_id", EMBEDDING), model).withColumn("deviation", deviation)
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "value")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(identity_error(fit_list, model)).alias("identity_error"),
+    )
