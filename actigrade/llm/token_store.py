@@ -32,6 +32,7 @@ from tokenizers import Tokenizer
 
 from actigrade.llm.frames import bounded_sample
 from actigrade.llm.texts import BLOCK_BYTES, DOC_ID, TEXT, Texts, changes, list_array, offsets_of, slices_by_size, utf8
+from actigrade.llm.tokenizer_traits import ignores_white_space
 from actigrade.llm.word_cache import WORD_BLOCK_BYTES, WordCache, per_worker
 from actigrade.runtime import small_table
 from actigrade.sources import files
@@ -40,18 +41,19 @@ DICTIONARY, SHARDS, INDEX, MANIFEST = "dictionary.zstd", "shards", "index", "man
 INDEX_COLUMNS = "shard string, offset long, n_bytes long, shard_start long, n_tokens long"
 WORDS_PER_LINE = 32
 
-# A tokenizer that encodes this text as it encodes its words one by one is taken to ignore white space.
-SPACING_PROBE = " The  quick\tfox's\n\n12 345 ,\x0b. \u0301e\x0cÉté\r\n's of the "
+# The dictionary's trainer holds some samples back, so it needs many. Id arrays are handed over in pieces of this size.
+SAMPLE_PIECE_BYTES = 1 << 10
+DRAW_BYTES = 64
 
 
 @dataclass(frozen=True)
 class Compression:
-    """The dictionary is trained on those of `sample_documents` drawn documents that have at most `short_bytes`."""
+    """The dictionary learns the ids of `excerpt_bytes` from a random place in each of `sample_documents` documents."""
 
     level: int = 3
     dictionary_bytes: int = 110 << 10
     sample_documents: int = 2_000
-    short_bytes: int = 8 << 10
+    excerpt_bytes: int = 8 << 10
 
 
 class IdSerialiser:
@@ -65,8 +67,7 @@ class IdSerialiser:
         self.tokenizer.no_padding()
         self.id_type = np.dtype("<u2" if max(end_id, *self.tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
         self.end = np.array([end_id], self.id_type).tobytes()
-        whole, *by_word = self._encode([SPACING_PROBE.encode(), *SPACING_PROBE.encode().split()])
-        self.words = WordCache(self._encode_words) if whole == b"".join(by_word) else None
+        self.words = WordCache(self._encode_words) if ignores_white_space(self.tokenizer) else None
 
     def _encode(self, texts: list[bytes]) -> Texts:
         strings = [text.decode(errors="replace") for text in texts]
@@ -175,19 +176,23 @@ class TokenStore:
 
 
 def _train_dictionary(texts: DataFrame, serialiser: Callable[[], IdSerialiser], compression: Compression) -> bytes:
-    """A dictionary for the id arrays of short documents. Too few to train on serve as a dictionary themselves."""
+    """A dictionary for the id arrays of documents of any length. A sample that fits in whole is its own dictionary."""
 
     def serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch({"ids": list(serialiser().serialise(Texts.of(batch[TEXT])))})
 
-    sample = bounded_sample(texts, compression.sample_documents, F.xxhash64(DOC_ID, TEXT))
-    short = sample.where(F.octet_length(TEXT) <= compression.short_bytes)
-    arrays = sorted(short.mapInArrow(serialise, "ids binary").toArrow()["ids"].to_pylist())
-    try:
-        trained = zstandard.train_dictionary(compression.dictionary_bytes, arrays, k=256, d=6, level=compression.level)
-    except zstandard.ZstdError:
-        return b"".join(arrays)[: compression.dictionary_bytes]
+    draw = F.xxhash64(DOC_ID, F.substring(TEXT, 1, DRAW_BYTES))
+    places = F.greatest(F.octet_length(TEXT) - compression.excerpt_bytes + 1, F.lit(1))
+    excerpt = F.substring(TEXT, F.pmod(draw, places).cast("int") + 1, compression.excerpt_bytes)
+    excerpts = texts.select(draw.alias("lot"), excerpt.alias(TEXT))
+    sample = bounded_sample(excerpts, compression.sample_documents, F.col("lot"))
+    arrays = sorted(sample.mapInArrow(serialise, "ids binary").toArrow()["ids"].to_pylist())
+    if sum(map(len, arrays)) <= compression.dictionary_bytes:
+        return b"".join(arrays)
+    size = min(SAMPLE_PIECE_BYTES, compression.dictionary_bytes // 16)
+    pieces = [array[start : start + size] for array in arrays for start in range(0, len(array), size)]
+    trained = zstandard.train_dictionary(compression.dictionary_bytes, pieces, k=256, d=6, level=compression.level)
     return trained.as_bytes()
 
 

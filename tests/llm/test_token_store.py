@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 
 from actigrade.llm.queries import WORD_TOKENIZER, tokenizer_path
 from actigrade.llm.texts import Texts
@@ -79,6 +79,35 @@ def test_the_files_are_plain_frames_in_order_which_the_dictionary_makes_smaller(
     assert index.n_bytes[20:].sum() < 0.8 * sum(len(zstandard.compress(array)) for array in arrays[20:])
 
 
+def test_a_corpus_of_only_long_texts_gets_a_trained_dictionary_that_helps_short_ones(spark, expected, tmp_path):
+    long_texts = documents(spark, [prose(-seed, 3_000) for seed in range(1000, 1060)])
+    TokenStore(spark, f"{tmp_path}/store").write(long_texts, tokenizer_path(WORD_TOKENIZER), 2)
+    dictionary = zstandard.ZstdCompressionDict((tmp_path / "store/dictionary.zstd").read_bytes())
+    arrays, compressor = [np.array(ids, "<u2") for ids in expected[20:]], zstandard.ZstdCompressor(3, dictionary)
+    assert dictionary.dict_id() and len(dictionary) > 10_000
+    assert sum(len(compressor.compress(ids)) - 0.8 * len(zstandard.compress(ids)) for ids in arrays) < 0
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda tokenizer: tokenizer.add_tokens(["new york"]),
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.Replace("new york", "city")),
+        lambda tokenizer: setattr(
+            tokenizer, "pre_tokenizer", pre_tokenizers.Split(Regex(r"new york|\p{L}+"), "removed", invert=True)
+        ),
+    ],
+    ids=["added token", "normaliser", "pre-tokenizer"],
+)
+def test_a_tokenizer_that_joins_some_words_encodes_whole_texts(change):
+    tokenizer = Tokenizer.from_file(tokenizer_path(WORD_TOKENIZER))
+    change(tokenizer)
+    serialiser = IdSerialiser(tokenizer.to_str().encode(), 2)
+    (ids,) = serialiser.serialise(Texts.of([b"in new york"]))
+    assert serialiser.words is None
+    assert np.frombuffer(ids, "<u2").tolist() == [*tokenizer.encode("in new york", add_special_tokens=False).ids, 2]
+
+
 def test_damage_is_noticed_and_a_lost_attempt_is_ignored(spark, store, tmp_path):
     folder = Path(shutil.copytree(store.folder, tmp_path / "copy"))
     copy, shard = TokenStore(spark, str(folder)), max((folder / "shards").iterdir())
