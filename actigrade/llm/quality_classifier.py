@@ -113,9 +113,9 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn the 0/1 column `label` of `labels` from the whole texts of at most `settings.max_examples` documents.
 
-    The sample is drawn on ids, so only its own texts move. It streams through one learner, which makes `epochs`
-    passes over each Arrow batch. Null ids and labels teach nothing. An id is one example, with the mean of its labels
-    and the least of its texts. Without any example, all weights are zero and every text scores 0.5.
+    The sample is drawn on ids, so only its own texts move. One learner holds its sparse vectors and makes `epochs`
+    shuffled passes over all of them. Null ids and labels teach nothing. An id is one example, with the mean of its
+    labels and the least of its texts. Without any example, all weights are zero and every text scores 0.5.
     """
 
     def vectors(texts: Texts) -> list[pa.Array]:
@@ -124,12 +124,14 @@ def train_quality_model(
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state, random = RegularisedLeader(settings), np.random.default_rng(settings.seed)
-        for batch in batches:
-            features, values = ([row.values.to_numpy() for row in batch[name]] for name in ("features", "values"))
-            targets = batch["target"].to_numpy()
-            for _ in range(settings.epochs):
-                for row in random.permutation(len(batch)):
-                    state.update(features[row], values[row], targets[row])
+        rows = [
+            (features.values.to_numpy(), values.values.to_numpy(), target.as_py())
+            for batch in batches
+            for features, values, target in zip(batch["features"], batch["values"], batch["target"])
+        ]
+        for _ in range(settings.epochs):
+            for row in random.permutation(len(rows)):
+                state.update(*rows[row])
         weights = state.leader(state.sums, state.squares)
         yield pa.record_batch({"feature": np.flatnonzero(weights), "weight": weights[weights != 0]})
 

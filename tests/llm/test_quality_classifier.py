@@ -1,7 +1,11 @@
 import math
+import re
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
+import xxhash
 
 from actigrade.llm.language_id import ByteNetwork
 from actigrade.llm.model_files import load_model, save_model
@@ -13,7 +17,8 @@ from actigrade.llm.quality_classifier import (
     score_quality,
     train_quality_model,
 )
-from actigrade.llm.texts import Texts
+from actigrade.llm.texts import SCATTER, Texts
+from actigrade.runtime import session_settings
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
 LABELS = "doc_id long, quality int"
@@ -70,6 +75,30 @@ def test_training_ignores_the_order_of_rows_and_keeps_to_its_bound(examples, mod
     assert 0 < len(train_quality_model(docs, labels, settings=ClassifierSettings(max_examples=1)).weights) < 250
 
 
+def test_the_size_of_arrow_batches_changes_no_weight(spark, examples, model):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        again = train_quality_model(*examples)
+    assert np.array_equal(again.features, model.features) and np.array_equal(again.weights, model.weights)
+
+
+def test_scores_equal_plain_loops_over_the_whole_text(spark, model):
+    weights = dict(zip(model.features.tolist(), model.weights))
+
+    def score(text):
+        words = re.findall(rb"[a-z0-9\x80-\xff]+|[^a-z0-9\x80-\xff\s]+", (text or "").encode().lower())
+        marked = (b" ditto " if word == last else word for last, word in pairwise([None, *words]))
+        hashes = list(map(xxhash.xxh3_64_intdigest, marked))
+        singles = [value * int(SCATTER) % 2**64 for value in hashes]
+        pairs = [(first ^ second) * int(SCATTER) % 2**64 for first, second in zip(singles, hashes[1:])]
+        counts = Counter(gram >> 44 for gram in singles + pairs)
+        margin = sum(weights.get(feature, 0) * math.sqrt(count / counts.total()) for feature, count in counts.items())
+        return 1 / (1 + math.exp(-margin - weights[2**20]))
+
+    texts = [*ODD_TEXTS, *map(text_of, range(200, 208)), prose(1, 1_500) + " " + text_of(3) * 2_000]
+    scored = score_quality(documents(spark, texts), model).orderBy("doc_id").collect()
+    assert [row.score for row in scored] == pytest.approx(list(map(score, texts)), abs=1e-6)
+
+
 def test_odd_long_and_repeated_rows(spark, model):
     junk_after_a_clean_start = prose(1, 2_000) + " " + text_of(1) * 3_000
     rows = [junk_after_a_clean_start, *ODD_TEXTS, (None, prose(2)), (None, prose(2))]
