@@ -201,11 +201,12 @@ def train_language_model(
         chosen = offsets_of(windows.counts)[owners] + ranges(0, taken) * windows.counts[owners] // taken[owners]
         return [list_array(offsets_of(taken) * settings.window_bytes, windows[chosen].ravel())]
 
-    labelled = docs.select(DOC_ID, TEXT, F.col(label).cast("string").alias("language")).dropna(subset="language")
+    lettered = docs.where(_text_with_letters().isNotNull())
+    labelled = lettered.select(DOC_ID, TEXT, F.col(label).cast("string").alias("language")).dropna(subset="language")
     draw = F.xxhash64(DOC_ID, TEXT, F.lit(settings.seed))
     sample = bounded_sample(labelled, settings.max_documents, draw, F.col("language"))
-    examples = with_text_columns(sample, spaced_windows, "windows array<short>", _text_with_letters())
-    examples = examples.where(F.size("windows") > 0).select("language", draw.alias("draw"), "windows").toArrow()
+    examples = with_text_columns(sample, spaced_windows, "windows array<short>")
+    examples = examples.select("language", draw.alias("draw"), "windows").toArrow()
     examples = examples.sort_by([("language", "ascending"), ("draw", "ascending")])
     languages, labels = np.unique(np.array(examples["language"].to_pylist(), object), return_inverse=True)
     network = ByteNetwork(languages.tolist(), settings)

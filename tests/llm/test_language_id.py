@@ -77,6 +77,26 @@ def test_a_rare_language_gets_its_share_of_the_sample(spark):
     assert identify_languages(documents(spark, [prose(2, 30, "cc")]), rare).first().lang_pred == "cc"
 
 
+def test_a_language_is_learnt_although_nearly_all_its_texts_are_null(spark):
+    blank = spark.range(100, 200_000).selectExpr("id", "IF(id % 2 = 0, NULL, '12 34')", "'cc'", "NULL", "NULL")
+    learnt = train_language_model(documents(spark, labelled_rows(0, 20)).union(blank), settings=QUICK)
+    assert identify_languages(documents(spark, [prose(999, 30, "cc")]), learnt).first().lang_pred == "cc"
+
+
+def test_scores_equal_plain_loops_over_the_whole_text(spark, model):
+    def probabilities(window):
+        padded = [*window, *[256] * (128 - len(window))]
+        responses = [model.embedding[padded[start : start + 5]].ravel() @ model.filters for start in range(124)]
+        odds = np.exp(np.maximum(np.max(responses, axis=0) + model.filter_bias, 0) @ model.dense + model.dense_bias)
+        return odds / odds.sum()
+
+    texts = ["a", "x" * 124, "y" * 125, ODD_TEXTS[7], prose(1, 900) + prose(2, 700, "cc"), prose(3, 9, "bb") + " thing"]
+    for row in identify_languages(documents(spark, texts), model).collect():
+        windows = [row.text.encode()[start : start + 128] for start in range(0, len(row.text.encode()), 124)]
+        mean = np.average(list(map(probabilities, windows)), axis=0, weights=list(map(len, windows)))
+        assert (row.lang_pred, row.score) == (model.languages[mean.argmax()], pytest.approx(mean.max(), abs=1e-5))
+
+
 def test_texts_without_a_letter_are_undetermined(spark, model):
     rows = [*ODD_TEXTS, "12 ½ ?!", (None, "the"), (None, "the")]
     identified = identify_languages(with_clashing_columns(documents(spark, rows)), model).collect()
