@@ -19,7 +19,7 @@ from actigrade.llm.simhash_dedup import near_duplicates
 from actigrade.llm.substring_dedup import remove_repeats
 from actigrade.llm.texts import DOC_ID, TEXT
 from actigrade.llm.token_store import TokenStore
-from actigrade.llm.url_filter import judge_urls
+from actigrade.llm.url_filter import hosts_named_after, judge_urls, read_host_list
 from actigrade.llm.whitening import EMBEDDING, distinct_vectors, fit_whitening, identity_error, whiten
 from actigrade.queries.inputs import table
 from actigrade.runtime import run_folder, small_table, spread
@@ -29,7 +29,8 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 SOURCE_WEIGHTS = (1, 2, 3)
 
-# The crawl's rules, as verdict, host and path.
+# The crawl's rules.
+RULE_COLUMNS = "verdict string, host string, path string"
 URL_RULES = (
     ("allow", "org", "/"),
     ("block", "example.org", "/es/"),
@@ -38,15 +39,8 @@ URL_RULES = (
     ("block", "com", "/de/"),
 )
 
-# Gambling, adult, spam and tracking sites, which are blocked where no rule fits.
-BLOCKED_HOSTS = (
-    "ads-track.example.com",
-    "adult-x.example.net",
-    "casino-win.example.com",
-    "cheap-pills.example.com",
-    "free-bets.example.com",
-    "spam-farm.example.com",
-)
+# Words in the names of gambling, adult, spam and tracking sites.
+BLOCKED_WORDS = "ads adult bets betting casino escort gambling pills poker porn spam tracker xxx".split()
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,12 +108,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(DOC_ID, held_out.alias("held_out"), "score", "predicted")
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's host and path, the rule that fits it, and whether it is allowed."""
-    rules = small_table(spark, URL_RULES, "verdict string, host string, path string")
-    hosts = small_table(spark, zip(BLOCKED_HOSTS), "host string")
-    judged = judge_urls(table(spark, data_dir, "pages"), rules, hosts)
-    return judged.select("page_id", "host", "path", "rule", "verdict")
+def url_verdicts(spark: SparkSession, data_dir: str, blocklist: str | None = None) -> DataFrame:
+    """Each page's host and path, the rule that fits it, and whether it is allowed.
+
+    Where no rule fits, the hosts in the files at `blocklist` are blocked. Without such files, the list is drawn from
+    the crawl: all hosts that are named after one of the blocked words.
+    """
+    pages, rules = table(spark, data_dir, "pages"), small_table(spark, URL_RULES, RULE_COLUMNS)
+    hosts = read_host_list(spark, blocklist) if blocklist else hosts_named_after(pages, BLOCKED_WORDS)
+    return judge_urls(pages, rules, hosts).select("page_id", "host", "path", "rule", "verdict")
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

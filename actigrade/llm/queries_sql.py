@@ -1,6 +1,6 @@
 """The results of those of `actigrade.llm.queries` that SQL can state, for DuckDB."""
 
-from actigrade.llm.queries import BLOCKED_HOSTS, URL_RULES
+from actigrade.llm.queries import BLOCKED_WORDS, URL_RULES
 
 EXACT_DEDUP = """
     SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
@@ -10,7 +10,6 @@ EXACT_DEDUP = """
 
 URL_VERDICTS = f"""
     WITH rules(verdict, host, path) AS (VALUES {", ".join(map(repr, URL_RULES))}),
-    blocked AS (SELECT unnest({list(BLOCKED_HOSTS)}) AS host),
     urls AS (
         SELECT page_id,
                translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
@@ -18,6 +17,7 @@ URL_VERDICTS = f"""
                regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
         FROM pages
     ),
+    blocked AS (SELECT DISTINCT host FROM urls WHERE regexp_split_to_array(host, '[.-]') && {BLOCKED_WORDS}),
     fitting AS (
         SELECT page_id, rules.host || rules.path AS rule, verdict
         FROM urls JOIN rules ON ends_with('.' || urls.host, '.' || rules.host) AND starts_with(urls.path, rules.path)

@@ -8,9 +8,10 @@ are scanned twice and never shuffled, so a host with a third of them is like any
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actigrade.llm.bloom import MAX_KEYS, BloomCascade
@@ -47,9 +48,8 @@ def judge_urls(
     """
     entries = materialize(_entries(rules, blocked_hosts))
     candidates = _candidate_keys(entries)
-    host, path = (F.coalesce(F.regexp_extract("url", HOST_AND_PATH, group), F.lit("")) for group in (1, 2))
     hits = unused_name(pages, "hits")
-    judged = pages.withColumns({"host": _lower(host), "path": path, hits: F.array().cast("array<binary>")})
+    judged = pages.withColumns({**_url_parts(), hits: F.array().cast("array<binary>")})
     universe = judged.select(F.explode(candidates).alias("key"))
     listed = entries.select(_key(*map(F.col, entries.columns)).alias("key"))
     passes = math.ceil(listed.count() / keys_per_cascade)
@@ -64,6 +64,26 @@ def judge_urls(
     return judged.withColumns({"rule": best.rule, "verdict": verdict}).drop(hits)
 
 
+def read_host_list(spark: SparkSession, path: str) -> DataFrame:
+    """The `host` column of text files of any size, in the forms in which blocklists are published.
+
+    A line holds a host, or an address and then hosts as in a hosts file. Anything from `#` on is a comment.
+    """
+    names = F.regexp_replace("value", r"#.*|^\s*([\d.]+|\S*:\S*)\s+(?=[^\s#])", "")
+    return spark.read.text(path).select(F.explode(F.regexp_extract_all(names, F.lit(r"\S+"), 0)).alias("host"))
+
+
+def hosts_named_after(pages: DataFrame, words: Sequence[str]) -> DataFrame:
+    """Each distinct `host` of the pages that has one of `words` between its dots and hyphens."""
+    hosts = pages.select(_url_parts()["host"].alias("host"))
+    return hosts.where(F.arrays_overlap(F.split("host", r"[.-]"), F.lit(list(words)))).distinct()
+
+
+def _url_parts() -> dict[str, Column]:
+    host, path = (F.coalesce(F.regexp_extract("url", HOST_AND_PATH, group), F.lit("")) for group in (1, 2))
+    return {"host": _lower(host), "path": path}
+
+
 def _lower(text: Column) -> Column:
     return F.translate(text, UPPER_CASE, UPPER_CASE.lower())
 
