@@ -6,12 +6,13 @@ from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from actigrade.functions.columns import columns_except, named
 from actigrade.llm.texts import DOC_ID, TEXT
-from actigrade.runtime import materialize
+from actigrade.runtime import materialize, small_table
 
 ROW = "row"
 MAX_BROADCAST_IDS = 1_000_000
@@ -111,6 +112,26 @@ def with_running_total(table: DataFrame, order: Sequence[str | Column], value: C
     return ranged.mapInArrow(count_on, ordered.schema.toNullable())
 
 
+def with_stored_position(table: DataFrame, name: str) -> DataFrame:
+    """Number the rows from 0 as they lie in their Parquet files, which count by name, without moving any.
+
+    Only a count per file is collected. A table that doesn't come straight from Parquet is numbered by its partitions.
+    """
+    try:
+        table.select("_metadata.row_index")
+        part, index = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    except AnalysisException:
+        table, part, index = materialize(table), F.spark_partition_id(), F.monotonically_increasing_id()
+    located = table.withColumn(name, F.struct(part.alias("part"), index.alias("index")))
+    parts = sorted(located.groupBy(f"{name}.part").agg(F.min(f"{name}.index"), F.count("*")).collect())
+    starts = accumulate((size for _, _, size in parts), initial=0)
+    shifts = [(str(part), start - first) for (part, first, _), start in zip(parts, starts)]
+    key, shift = unused_name(located, "part"), unused_name(located, "shift")
+    lookup = F.broadcast(small_table(table.sparkSession, shifts, f"{key} string, {shift} long"))
+    placed = located.join(lookup, F.col(f"{name}.part").cast("string") == F.col(key))
+    return placed.withColumn(name, F.col(f"{name}.index") + F.col(shift)).drop(key, shift)
+
+
 def bounded_sample(table: DataFrame, limit: int, draw: Column, stratum: Column | None = None) -> DataFrame:
     """At most `limit` rows, in equal quotas per `stratum`: those with the lowest 64-bit hash `draw`.
 

@@ -16,7 +16,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from actigrade.llm.frames import ROW, content_key, numbered, pick_documents, salted_lookup, with_running_total
+from actigrade.llm.frames import (
+    ROW,
+    content_key,
+    numbered,
+    pick_documents,
+    salted_lookup,
+    shuffle_partitions,
+    with_running_total,
+)
 from actigrade.llm.texts import DOC_ID, TEXT, Texts, with_text_columns
 from actigrade.runtime import materialize
 
@@ -44,6 +52,15 @@ class Mix:
         turns = self.schedule.selectExpr("key", "epoch", "mix_end - size AS mix_start")
         return pick_documents(docs, content_key(SOURCE), turns)
 
+    def in_order(self, docs: DataFrame) -> DataFrame:
+        """The rows of `apply` in the order of the mix, within and across partitions of equally many words.
+
+        The ranges follow from `mix_start`, so unlike a sort this needs no pass to sample them.
+        """
+        parts, words = shuffle_partitions(docs), self.schedule.agg(F.max("mix_end")).first()[0] or 0
+        part = F.expr(f"int(mix_start DIV {words // parts + 1})")
+        return self.apply(docs).repartitionById(parts, part).sortWithinPartitions("mix_start")
+
 
 def measure_documents(docs: DataFrame) -> DataFrame:
     """Checkpoint the `size` of each row of `doc_id, source, text`: its words, as separated by ASCII white space."""

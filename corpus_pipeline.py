@@ -13,6 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from actigrade.llm.exact_dedup import drop_exact_duplicates
+from actigrade.llm.frames import with_stored_position
 from actigrade.llm.language_id import keep_languages
 from actigrade.llm.queries import PIECE_MODEL, language_model, tokenizer_path, training_mix
 from actigrade.llm.sentence_pieces import encode_pieces
@@ -27,20 +28,24 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Keep the documents that are, with a probability of a half or more, in one of the corpus's languages.
 
     Texts that are null or have no letter go, and so does everything if there is no label to learn from. A null
-    `lang` only keeps a row out of training. Repeated rows share their fate, and `lang` stays as it was given.
+    `lang` only keeps a row out of training. Repeated rows share their fate, and `lang` stays as it was given. A very
+    long text is judged by all of its windows.
     """
     return keep_languages(spread(docs), language_model(docs)).select(COLUMNS)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, the one with the largest id. Null and empty texts count as the same text."""
+    """Keep one row of each text, the one with the largest id, even if that row is repeated.
+
+    Null and empty texts count as the same text. Very long texts are compared whole, chunk by chunk.
+    """
     return drop_exact_duplicates(docs.select(COLUMNS))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group whose three-word SimHash links within three bits.
 
-    All null and wordless texts are in one group.
+    All null and wordless texts are in one group, as are repeated rows. Every shingle of a very long text votes.
     """
     return drop_near_duplicates(spread(docs.select(COLUMNS)))
 
@@ -48,14 +53,21 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as often as the training mix takes it: up to three times, under its own id.
 
-    Null is a source of its own, and null and wordless texts are never taken.
+    The rows come in the order of the mix, part after part, so every prefix has the target proportions. Null is a
+    source of its own, and null and wordless texts are never taken. A very long text is taken whole or not at all, and
+    repeated rows are documents of their own.
     """
-    return training_mix(docs).apply(docs.select(COLUMNS)).select(COLUMNS)
+    return training_mix(docs).in_order(docs.select(COLUMNS)).select(COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its SentencePiece `ids`, checked by decoding them. A null text has none."""
-    return encode_pieces(spread(docs.select(COLUMNS)), tokenizer_path(PIECE_MODEL))
+    """Replace each row's text by its SentencePiece `ids`, checked by decoding them.
+
+    `position` is the row's place in the stored mix, from 0. A null or empty text has no ids, a very long one is
+    encoded whole, and repeated rows stay.
+    """
+    placed = with_stored_position(docs.select(COLUMNS), "position")
+    return encode_pieces(spread(placed), tokenizer_path(PIECE_MODEL))
 
 
 STAGES = [
