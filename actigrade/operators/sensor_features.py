@@ -95,14 +95,17 @@ def summarise(samples: DataFrame, keys: Sequence[str] = (KEY,), bands: Bands = S
     return _aggregate(_readings(samples, keys, bands), keys, _ADDITIVE | _SHAPE | hourly)
 
 
-def summarise_by_hour(samples: DataFrame, keys: Sequence[str] = (KEY,), bands: Bands = STUDY_BANDS) -> DataFrame:
-    """The same summaries, for a table whose hourly statistics are needed.
+def summarise_by_hour(
+    samples: DataFrame, keys: Sequence[str] = (KEY,), bands: Bands = STUDY_BANDS, count_as: str | None = None
+) -> DataFrame:
+    """The same summaries, for a table whose hourly statistics are needed. `count_as` adds the number of samples.
 
     Grouping by hour first spares each sample the update of 48 hourly totals, which is 40% of its cost. The
     second shuffle that this takes carries at most 25 rows per key.
     """
-    hours = _aggregate(_readings(samples, keys, bands), [*keys, "worn_hour"], _ADDITIVE | _SHAPE)
-    return _pool(hours, keys, _hourly_statistics("movement_n", "movement_sum"))
+    hours = _aggregate(_readings(samples, keys, bands), [*keys, "worn_hour"], _ADDITIVE | _SHAPE | {"n": "count(*)"})
+    counted = {count_as: "sum(n)"} if count_as else {}
+    return _pool(hours, keys, _hourly_statistics("movement_n", "movement_sum") | counted)
 
 
 def merge_summaries(

@@ -48,3 +48,8 @@ def write_tables(folder: str, tables: Mapping[str, DataFrame]) -> None:
 def records(summary: DataFrame) -> list[dict]:
     """A table with a row per model or class, as part of a report."""
     return [row.asDict() for row in summary.collect()]
+
+
+def tally(table: DataFrame, column: str) -> dict:
+    """The rows per value of a column that has few, such as a status, as part of a report."""
+    return dict(sorted(table.groupBy(column).count().collect()))

@@ -5,19 +5,20 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actigrade.functions.columns import MissingColumnsError, columns_except, named
 from actigrade.operators.missingness import file_missingness
-from actigrade.operators.samples import first_subjects, timeline
-from actigrade.plans.result import REPORT_FILE, JobResult, finish
-from actigrade.runtime import broadcast_if_small, in_parallel, materialize, small_table
+from actigrade.operators.samples import among_first_subjects, first_subjects, timeline
+from actigrade.plans.result import REPORT_FILE, JobResult, finish, tally
+from actigrade.runtime import in_parallel, small_table
 from actigrade.sources import files, series_folders
+from actigrade.sources.conversion import read_csv_root, write_csv_root
 from actigrade.sources.series_csv import SeriesFiles, absent_from_header, lacking_columns
-from actigrade.sources.tables import Source, load_table, require_whole, write_csv, write_parquet
-from actigrade.study import KEY
+from actigrade.sources.series_parquet import ParquetRoot, read_series
+from actigrade.sources.tables import Source, require_whole, write_csv, write_parquet_and_rejects
+from actigrade.study import KEY, SAMPLE_TYPES
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +28,9 @@ EXPECTED_HEADERS = ("anglez", "enmo", "light", "non-wear_flag", "time_of_day", "
 # The columns without which a raw file gives no timeline.
 TIMELINE_HEADERS = ("enmo", "anglez", "light", "time_of_day", "non-wear_flag", "relative_date_PCIAT")
 
+# In the one pass over a delivery, a skipped file is a row that holds its path and reason in this column.
+SKIPPED = "skipped_file"
+
 _TIMELINE_SCHEMA = (
     "id string, step bigint, real_time double, enmo double, anglez double, light double, "
     "time_of_day bigint, non_wear_flag double"
@@ -36,7 +40,8 @@ _TIMELINE_SCHEMA = (
 def convert_series(spark: SparkSession, roots: Sequence[str], output_folder: str) -> JobResult:
     """Convert Parquet roots to CSV roots of the same names and layout, and list the files that were skipped.
 
-    The rows already lie in one folder per subject, so none is shuffled. The result is the CSV as read back.
+    Files may differ in their columns and types. The rows already lie in one folder per subject, so none is shuffled.
+    The result is the CSV as read back.
     """
     paths = series_folders.root_names(roots)
     outcomes = in_parallel(spark, lambda name: _convert_root(spark, paths[name], f"{output_folder}/{name}"), paths)
@@ -45,31 +50,42 @@ def convert_series(spark: SparkSession, roots: Sequence[str], output_folder: str
     return finish(converted, output_folder, {"roots": list(paths), "skipped_files": skipped.count()})
 
 
-def _convert_root(spark: SparkSession, root: str, output: str) -> tuple[DataFrame, DataFrame]:
-    try:
-        samples = series_folders.scan_parquet_root(spark, root, skip_damage=True)
-    except AnalysisException as error:
-        log.warning("Skipping %s, which holds no readable recording: %s", root, error)
-        nothing = small_table(spark, [], f"{KEY} string")
-        return nothing, small_table(spark, [(root, "no readable recording")], "file_path string, reason string")
-    unusable = series_folders.write_csv_root(samples, root, output)
-    converted = series_folders.read_csv_root(spark, output, samples.schema)
-    return converted.select(KEY, *map(named, columns_except(samples, KEY))), unusable
+def _convert_root(spark: SparkSession, path: str, output: str) -> tuple[DataFrame, DataFrame]:
+    if not series_folders.has_subject_folders(spark, path):
+        log.warning("Skipping %s, which holds no subject folder", path)
+        columns = f"file_path string, {KEY} string, reason string, detail string"
+        return small_table(spark, [], f"{KEY} string"), small_table(spark, [(path, None, "no subjects", None)], columns)
+    root = write_csv_root(ParquetRoot.open(spark, path), output)
+    converted = read_csv_root(spark, output, root.schema)
+    return converted.select(KEY, *map(named, columns_except(converted, KEY))), root.skipped()
 
 
 def import_series_csv(spark: SparkSession, roots: Sequence[str], output_folder: str) -> JobResult:
     """Load the `id=KEY/data.csv` files of the roots into the Parquet table `samples`, listing skipped files."""
-    loaded = load_delivery(SeriesFiles.from_folders(spark, roots), f"{output_folder}/skipped_files")
-    write_parquet(loaded.table, f"{output_folder}/samples")
-    return finish(load_table(spark, f"{output_folder}/samples"), output_folder, loaded.report)
+    return import_delivery(SeriesFiles.from_folders(spark, roots), output_folder)
+
+
+def import_delivery(delivery: SeriesFiles, output_folder: str) -> JobResult:
+    """Write the typed `samples` by root, and the `skipped_files` with their status, both from one pass."""
+    entries = _samples_and_skipped_files(delivery, F.nullif("status", F.lit("ok")), "status")
+    root = F.when(F.col(SKIPPED).isNull(), F.col("root")).alias("root")
+    rows = entries.select(root, KEY, *SAMPLE_TYPES, SKIPPED)
+    samples, rejects = write_parquet_and_rejects(rows, f"{output_folder}/samples", "root")
+    report = _publish_skipped(rejects, "status", output_folder)
+    return finish(samples.select("root", KEY, *SAMPLE_TYPES), output_folder, report)
 
 
-def load_delivery(delivery: SeriesFiles, skipped_output: str) -> JobResult:
-    """The typed samples of a delivery. The files that can't be read are written out with their status."""
-    skipped = materialize(delivery.files.select("file_path", "status")).where("status NOT IN ('ok', 'ignored')")
-    write_csv(skipped, skipped_output)
-    report = {"skipped_files": dict(skipped.groupBy("status").count().collect())}
-    return finish(delivery.samples().drop("header"), skipped_output, report)
+def _samples_and_skipped_files(delivery: SeriesFiles, fault: Column, name: str) -> DataFrame:
+    """The samples of the files without a `fault`, and a row for each other data file, with that fault under `name`."""
+    skipped = F.when(fault != "ignored", F.struct("file_path", fault.alias(name)))
+    wanted = F.when(F.col("cells").isNull(), skipped.isNotNull()).otherwise(fault.isNull())
+    return delivery.typed_entries().where(wanted).withColumn(SKIPPED, skipped)
+
+
+def _publish_skipped(rejects: DataFrame, fault: str, output_folder: str) -> dict:
+    skipped = rejects.select(f"{SKIPPED}.*")
+    write_csv(skipped, f"{output_folder}/skipped_files")
+    return {"skipped_files": tally(skipped, fault)}
 
 
 def report_missing_series(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
@@ -97,11 +113,12 @@ def write_timelines(spark: SparkSession, series: Source, output: str, limit: int
     splits a shard that a large subject makes too big. A series that lacks a signal is skipped and reported.
     """
     try:
-        timelines = timeline(first_subjects(series_folders.read_series(spark, series), limit))
+        timelines = timeline(first_subjects(read_series(spark, series), limit))
     except MissingColumnsError as error:
         log.warning("No timelines written: %s", error)
         return JobResult(small_table(spark, [], _TIMELINE_SCHEMA), {"skipped": str(error)})
-    return _store_timelines(timelines, output, shards, {})
+    stored, _ = _store_timelines(timelines, output, _shard(F.col(KEY), shards))
+    return finish(stored, output, {"shards": shards})
 
 
 def write_timelines_from_csv(
@@ -113,20 +130,20 @@ def write_timelines_from_csv(
 
 def write_delivery_timelines(delivery: SeriesFiles, output_folder: str, limit: int = 0, shards: int = 32) -> JobResult:
     """Write `timelines` per root and subject, and `skipped_files` for those that are unreadable or lack a signal."""
-    lacking = lacking_columns(TIMELINE_HEADERS)
-    reasons = delivery.files.select("file_path", F.coalesce(F.nullif("status", F.lit("ok")), lacking).alias("reason"))
-    skipped = materialize(reasons).where("reason != 'ignored'")
-    write_csv(skipped, f"{output_folder}/skipped_files")
-    timelines = timeline(first_subjects(delivery.samples().where(lacking.isNull()), limit), ("root", KEY))
-    report = {"skipped_files": dict(skipped.groupBy("reason").count().collect())}
-    return _store_timelines(timelines, f"{output_folder}/timelines", shards, report)
+    reason = F.coalesce(F.nullif("status", F.lit("ok")), lacking_columns(TIMELINE_HEADERS))
+    chosen = among_first_subjects(delivery.files.where(reason.isNull() & (F.col("data_rows") > 0)), limit)
+    entries = _samples_and_skipped_files(delivery, reason, "reason").where(chosen | F.col(SKIPPED).isNotNull())
+    timelines, output = timeline(entries, ("root", KEY, SKIPPED)), f"{output_folder}/timelines"
+    stored, rejects = _store_timelines(timelines, output, F.when(F.col(SKIPPED).isNull(), _shard(F.col(KEY), shards)))
+    return finish(stored, output, {**_publish_skipped(rejects, "reason", output_folder), "shards": shards})
 
 
-def _store_timelines(timelines: DataFrame, output: str, shards: int, report: dict) -> JobResult:
-    sharded = timelines.withColumn("shard", _shard(F.col(KEY), shards)).hint("rebalance", "shard")
-    write_parquet(sharded.sortWithinPartitions("shard", KEY, "real_time"), output, partition_by=["shard"])
-    stored = timelines.sparkSession.read.schema(sharded.schema).parquet(output)
-    return finish(stored.drop("shard"), output, {**report, "shards": shards})
+def _store_timelines(timelines: DataFrame, output: str, shard: Column) -> tuple[DataFrame, DataFrame]:
+    """The stored timelines, and the rows without a `shard`."""
+    sharded = timelines.withColumn("shard", shard).hint("rebalance", "shard")
+    ordered = sharded.sortWithinPartitions("shard", KEY, "real_time")
+    stored, rejects = write_parquet_and_rejects(ordered, output, "shard")
+    return stored.drop("shard", SKIPPED), rejects
 
 
 def read_timeline(spark: SparkSession, timelines: str, subject: str) -> DataFrame:
@@ -134,7 +151,7 @@ def read_timeline(spark: SparkSession, timelines: str, subject: str) -> DataFram
     shards = files.read_json(spark, f"{timelines}/{REPORT_FILE}")["shards"]
     wanted = (F.col("shard") == _shard(F.lit(subject), shards)) & (F.col(KEY) == subject)
     stored = spark.read.parquet(require_whole(spark, timelines))
-    return stored.where(wanted).drop("shard").orderBy("real_time", "step")
+    return stored.where(wanted).drop("shard", SKIPPED).orderBy("real_time", "step")
 
 
 def _shard(key: Column, shards: int) -> Column:

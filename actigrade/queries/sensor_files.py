@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from actigrade.operators.missingness import file_missingness
 from actigrade.plans.features import extract_delivery_features
-from actigrade.plans.series import audit_delivery, load_delivery, write_delivery_timelines
+from actigrade.plans.series import audit_delivery, import_delivery, write_delivery_timelines
 from actigrade.queries.inputs import ROOTS, table
 from actigrade.runtime import run_folder
 from actigrade.sources.series_csv import SeriesFiles
@@ -20,7 +20,7 @@ def _delivery(spark: SparkSession, data_dir: str, roots: Sequence[str] = ROOTS)
 
 def scan_series_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """All samples of the readable files as one typed table; the other files are listed as CSV."""
-    return load_delivery(_delivery(spark, data_dir), run_folder(spark, "skipped-files")).table
+    return import_delivery(_delivery(spark, data_dir), run_folder(spark, "samples")).table
 
 
 def series_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

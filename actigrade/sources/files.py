@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterable, Iterator
+import uuid
+from collections.abc import Iterator
 from typing import Any
 
-from py4j.protocol import Py4JJavaError
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
@@ -30,46 +31,77 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
-def child_names(spark: SparkSession, path: str) -> Iterator[str]:
+def child_names(spark: SparkSession, path: str, folders_only: bool = False) -> Iterator[str]:
     """The names in a folder that Spark's readers see, fetched as needed. A file lists itself."""
     system, location = _locate(spark, path)
     if not system.exists(location):
         return
     children = system.listStatusIterator(location)
     while children.hasNext():
-        name = children.next().getPath().getName()
-        if not name.startswith(("_", ".")):
+        child = children.next()
+        name = child.getPath().getName()
+        if not name.startswith(("_", ".")) and (not folders_only or child.isDirectory()):
             yield name
 
 
-def move_children(spark: SparkSession, source: str, target: str, names: Iterable[str] | None = None) -> None:
-    """Move `names`, or all that Spark's readers see, from one folder into another, which is created if need be."""
-    system, folder = _locate(spark, target)
-    system.mkdirs(folder)
-    for name in child_names(spark, source) if names is None else names:
-        if not system.rename(_locate(spark, f"{source}/{name}")[1], _locate(spark, f"{target}/{name}")[1]):
-            raise OSError(f"Could not move {source}/{name} to {target}")
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or a whole folder a path that is still free, creating that path's parent if need be."""
+    system, location = _locate(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
+def sibling(spark: SparkSession, path: str, pattern: str) -> str:
+    """A path beside `path`, whose name is `pattern` with the name of `path` filled in."""
+    system, location = _locate(spark, path)
+    location = system.makeQualified(location)
+    return f"{location.getParent().toString()}/{pattern.format(location.getName())}"
 
 
 def full_uri(spark: SparkSession, path: str) -> str:
     """`path` with the scheme and authority that Spark would give it, for libraries that open files themselves."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().toString()
+    return system.makeQualified(location).toUri().toASCIIString()
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a small file, creating its folder."""
-    system, location = _locate(spark, path)
-    stream = system.create(location, True)
+    """Write a small file, creating its folder. Readers find the earlier content or the new, never a part of it.
+
+    The content goes to a hidden draft beside the file, which then takes the file's name in one step.
+    """
+    system, location = _locate_small_file(spark, path)
+    if system.isDirectory(location):
+        raise IsADirectoryError(f"{path} is a folder")
+    draft = _locate(spark, sibling(spark, path, f".{{}}.{uuid.uuid4().hex}.draft"))[1]
+    stream = system.create(draft, False)
     try:
         stream.write(content)
+        stream.hsync()
     finally:
         stream.close()
+    _replace(spark, system, draft, location)
+
+
+def _locate_small_file(spark: SparkSession, path: str):
+    """Bypass the checksum that Hadoop keeps beside a local file, since two files can't be replaced in one step."""
+    system, location = _locate(spark, path)
+    checksummed = is_instance_of(spark.sparkContext._gateway, system, "org.apache.hadoop.fs.ChecksumFileSystem")
+    return system.getRawFileSystem() if checksummed else system, location
+
+
+def _replace(spark: SparkSession, system, draft, location) -> None:
+    """A plain rename replaces a file on POSIX systems. HDFS refuses that, and has an option for it instead."""
+    if not system.rename(draft, location):
+        package = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(package.Options.Rename, 1)
+        options[0] = package.Options.Rename.OVERWRITE
+        package.FileContext.getFileContext(system.getUri(), system.getConf()).rename(draft, location, options)
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes | None:
     """The content of a small file, or None if it is absent."""
-    system, location = _locate(spark, path)
+    system, location = _locate_small_file(spark, path)
     if not system.exists(location):
         return None
     stream = system.open(location)
@@ -96,14 +128,10 @@ def write_json(spark: SparkSession, path: str, document: Any, indent: int | None
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
-    """The content of a small JSON file, or None if it is absent, was cut off or fails its checksum."""
+    """The content of a small JSON file, or None if it is absent or no valid JSON."""
     try:
         text = read_text(spark, path)
         return None if text is None else json.loads(text)
     except json.JSONDecodeError as error:
         log.warning("Ignoring %s, which is not valid JSON: %s", path, error)
-    except Py4JJavaError as error:
-        if error.java_exception.getClass().getSimpleName() != "ChecksumException":
-            raise
-        log.warning("Ignoring %s, which fails its checksum. If you edited it, delete the .crc file beside it", path)
-    return None
+        return None

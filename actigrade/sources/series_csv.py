@@ -2,7 +2,7 @@
 
 Spark's CSV reader applies one header to all files and judges single lines. These files differ in their
 columns and must be rejected whole, so they are read as text and taken apart with string functions. Fields
-are separated by commas and never quoted.
+are separated by commas. They may be quoted, with commas and doubled quotes inside, but a record is one line.
 """
 
 from __future__ import annotations
@@ -11,11 +11,13 @@ import logging
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from actigrade.functions.columns import parse_number, parse_whole_number
+from actigrade.functions.sensor import hour_of_day
 from actigrade.runtime import broadcast_if_small, materialize
 from actigrade.sources.series_folders import (
     has_subject_folders,
@@ -39,13 +41,19 @@ UNIT_SEPARATOR = "\x1f"
 BYTE_ORDER_MARK_BYTES = 3
 MAX_BROADCAST_HEADERS = 100_000
 
+# A field and its comma: the text in quotes if it opens with one, and whatever stands outside them.
+FIELD = r'(?:"((?:[^"]++|"")*+)"|(?!"))([^,]*+),'
+
+# The number of fields ascribed to a line that leaves a quote open, which is more than any header has.
+ENDLESS = 2**31 - 1
+
 
 @dataclass(frozen=True)
 class SeriesFiles:
     """A delivery of sensor files, seen per file and per line.
 
     `files` has `file_path, root, id, status, header, data_rows`. The status is 'ignored' (not a data
-    file), 'unreadable', 'empty', 'malformed' (a line has more fields than the header) or 'ok'.
+    file), 'unreadable', 'empty', 'malformed' (a line has more fields than the header, or an open quote) or 'ok'.
     `entries` gives files and lines from one pass, as `file_path, root, id, status, header, data_rows, cells`: a row
     without `cells` for each file, and one with them for each data line of the 'ok' files.
     """
@@ -63,22 +71,28 @@ class SeriesFiles:
         return cls(judged.select(per_file), _with_cells(lines.drop("lines")))
 
     @classmethod
-    def from_folders(cls, spark: SparkSession, roots: Sequence[str]) -> SeriesFiles:
-        """From root folders. Files are read line by line, so a huge one is shared among tasks."""
+    def from_folders(cls, spark: SparkSession, roots: Sequence[str], either_spelling: bool = False) -> SeriesFiles:
+        """From root folders. Files are read line by line, so a huge one is shared among tasks.
+
+        With `either_spelling`, a header may use the library's column names in place of the devices'.
+        """
         filled = {name: root for name, root in root_names(roots).items() if has_subject_folders(spark, root)}
         if not filled:
             raise FileNotFoundError(f"No subject folders under {list(roots)}")
         if len(filled) < len(roots):
             log.warning("Of the roots %s only %s hold subject folders", list(roots), list(filled))
         judged = stack_roots({name: _judge_files(spark, root) for name, root in filled.items()})
+        if either_spelling:
+            devices = F.create_map(*map(F.lit, chain(*DEVICE_SPELLINGS.items())))
+            judged = judged.withColumn("header", F.transform("header", lambda name: F.coalesce(devices[name], name)))
         per_file = materialize(judged.select(_file_columns(F.col("line_count"))))
         lines = stack_roots({name: _data_lines(spark, root) for name, root in filled.items()}).drop("root")
         with_headers = lines.join(broadcast_if_small(per_file.where(_is_ok()), MAX_BROADCAST_HEADERS), "file_path")
         return cls(per_file, per_file.unionByName(_with_cells(with_headers), allowMissingColumns=True))
 
-    def samples(self) -> DataFrame:
+    def samples(self, types: Mapping[str, str] = SAMPLE_TYPES) -> DataFrame:
         """One typed sample per data line, behind `root, id` and followed by its file's `header`."""
-        return self.typed_entries().where("cells IS NOT NULL").select("root", KEY, *SAMPLE_TYPES, "header")
+        return self.typed_entries(types).where("cells IS NOT NULL").select("root", KEY, *types, "header")
 
     def typed_entries(self, types: Mapping[str, str] = SAMPLE_TYPES) -> DataFrame:
         """The entries with a column of the given type for each signal, null in a file's own row."""
@@ -102,16 +116,30 @@ def lacking_columns(names: Sequence[str]) -> Column:
     return F.when(F.size(absent) > 0, F.concat(F.lit("lacks "), F.array_join(absent, ", ")))
 
 
+def own_clock_hour() -> Column:
+    """A typed entry's corrected `hour` if its file has that column, else the device's time."""
+    return F.when(F.array_contains("header", "hour"), F.col("hour")).otherwise(hour_of_day(F.col("time_of_day")))
+
+
 def _has_content(line: Column) -> Column:
     return F.btrim(line, F.lit(WHITE_SPACE)) != ""
 
 
 def _fields(line: Column) -> Column:
-    return F.split(F.rtrim(line, F.lit("\r")), ",")
+    """A line's fields without their quotes. Only a line that has a quote pays for the pattern."""
+    separated = F.regexp_replace(_terminated(line), rf"\G{FIELD}", f"{UNIT_SEPARATOR}$1$2")
+    unquoted = F.split(F.replace(F.substr(separated, F.lit(2)), F.lit('""'), F.lit('"')), UNIT_SEPARATOR)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(F.rtrim(line, F.lit("\r")), ","))
 
 
 def _field_count(line: Column) -> Column:
-    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1
+    closed = F.when(_terminated(line).rlike(rf"^(?:{FIELD})*+\z"), F.regexp_count(_terminated(line), F.lit(FIELD)))
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    return F.when(line.contains('"'), closed.otherwise(ENDLESS)).otherwise(commas + 1)
+
+
+def _terminated(line: Column) -> Column:
+    return F.concat(F.rtrim(line, F.lit("\r")), F.lit(","))
 
 
 def _cell(column_name: str) -> Column:

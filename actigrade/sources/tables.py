@@ -1,8 +1,9 @@
 """Flat tables as Parquet or headered CSV, the formats in which the jobs hand over their results.
 
 A result lies directly in its output folder, where any tool can read it. A rerun is written to a hidden folder first,
-so a failed one leaves the earlier result in place. The two then change places, and the earlier one is kept under
-`_superseded`, which Spark's readers skip. No job ever deletes anything.
+so a failed one leaves the earlier result in place. The two folders then change places by at most five renames, however
+many files they hold, and the earlier one is kept under `_superseded`, which Spark's readers skip. Wherever such a swap
+stops, the library reads one whole result, and the next run completes the swap. No job ever deletes anything.
 """
 
 from __future__ import annotations
@@ -41,14 +42,23 @@ CSV_DIALECT = {
 
 # Marks a folder as a job's output. It holds the format, and says so while the parts in it are no whole result.
 RESULT_FILE = "_RESULT"
-SWAPPING = "swapping"
+UNFINISHED = "swapping"
+
+# A finished rerun within the result that it will replace, and the name of that result while it steps aside.
+SUCCESSOR, ASIDE = "_successor", "_{}.replaced"
+HISTORY = "_superseded"
+
+# Spark's name for the partition of the rows without a value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 ROW_NO = "row_no"
 
 
 def require_whole(spark: SparkSession, path: str) -> str:
-    """`path`, unless it is an output whose writer is still putting its parts in place, or has stopped doing so."""
-    if SWAPPING in _result_marks(spark, path):
-        raise OSError(f"The result at {path} is unfinished or half replaced; run the job that writes it again")
+    """Where the table at `path` lies: there, or beside it in mid-swap. Fails if its first writing is unfinished."""
+    if not files.exists(spark, path) and files.exists(spark, aside := files.sibling(spark, path, ASIDE)):
+        path = aside
+    if UNFINISHED in _result_marks(spark, path):
+        raise OSError(f"The result at {path} is unfinished; run the job that writes it again")
     return path
 
 
@@ -60,9 +70,9 @@ def load_table(spark: SparkSession, source: Source) -> DataFrame:
     """A job's input: a DataFrame as it is, or the Parquet or CSV table at a path."""
     if isinstance(source, DataFrame):
         return source
-    if not files.exists(spark, source):
-        raise FileNotFoundError(f"No table at {source}")
     path = require_whole(spark, source)
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"No table at {source}")
     if path.rstrip("/").endswith(".parquet") or next(files.child_names(spark, path), "").endswith(".parquet"):
         return spark.read.parquet(path)
     return read_csv(spark, path)
@@ -144,27 +154,56 @@ def write_parquet(table: DataFrame, path: str, partition_by: Sequence[str] = ())
         table.write.partitionBy(*partition_by).parquet(folder, "append")
 
 
+def write_parquet_and_rejects(table: DataFrame, path: str, partition: str) -> tuple[DataFrame, DataFrame]:
+    """Write a partitioned result, and in the same pass set apart the rows whose `partition` is null.
+
+    Those go to the hidden folder `_rejects`. Returns both tables as read back.
+    """
+    spark = table.sparkSession
+    with new_result(spark, path, "parquet") as folder:
+        table.write.partitionBy(partition).parquet(folder, "append")
+        if files.exists(spark, rejects := f"{folder}/{partition}={NULL_PARTITION}"):
+            files.rename(spark, rejects, f"{folder}/_rejects/parts")
+    return tuple(read_parquet_if_any(spark, part, table.schema) for part in (path, f"{path}/_rejects/parts"))
+
+
+def read_parquet_if_any(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at `path`, which is empty if nothing was written there."""
+    reader = spark.read.schema(schema)
+    return reader.parquet(path) if files.exists(spark, path) else reader.parquet()
+
+
 @contextmanager
 def new_result(spark: SparkSession, path: str, file_format: str) -> Iterator[str]:
     """The folder to append parts to. They become the result at `path` if the block ends without an error."""
-    marker, marks = f"{path}/{RESULT_FILE}", _result_marks(spark, path)
+    _complete_swap(spark, path)
+    marks = _result_marks(spark, path)
     if file_format not in marks and any(files.child_names(spark, path)):
         raise FileExistsError(f"{path} holds data that is no earlier {file_format} result; choose another output path")
+    folder = f"{path}/_incoming/{_run_name()}" if marks else path
+    files.write_text(spark, f"{folder}/{RESULT_FILE}", f"{file_format} {UNFINISHED}")
+    yield folder
+    files.write_text(spark, f"{folder}/{RESULT_FILE}", file_format)
     if marks:
-        incoming = f"{path}/_incoming/{_run_name()}"
-        yield incoming
-        files.write_text(spark, marker, f"{file_format} {SWAPPING}")
-        files.move_children(spark, path, superseded_folder(path))
-        files.move_children(spark, incoming, path)
-    else:
-        files.write_text(spark, marker, f"{file_format} {SWAPPING}")
-        yield path
-    files.write_text(spark, marker, file_format)
+        files.rename(spark, folder, f"{path}/{SUCCESSOR}")
+        _complete_swap(spark, path)
+
+
+def _complete_swap(spark: SparkSession, path: str) -> None:
+    """Put a finished rerun in the place of its result. Steps that an earlier attempt has taken are skipped."""
+    aside = files.sibling(spark, path, ASIDE)
+    if files.is_folder(spark, path) and files.exists(spark, f"{path}/{SUCCESSOR}"):
+        files.rename(spark, path, aside)
+    if files.exists(spark, aside):
+        for part, target in ((SUCCESSOR, path), (HISTORY, f"{path}/{HISTORY}")):
+            if files.exists(spark, f"{aside}/{part}"):
+                files.rename(spark, f"{aside}/{part}", target)
+        files.rename(spark, aside, superseded_folder(path))
 
 
 def superseded_folder(path: str) -> str:
     """A new folder for parts that the result at `path` no longer includes."""
-    return f"{path}/_superseded/{_run_name()}"
+    return f"{path}/{HISTORY}/{_run_name()}"
 
 
 def _run_name() -> str:

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from actigrade.runtime import build_session
+from actigrade.runtime import build_session, shared_folder
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +17,7 @@ def spark():
     }
     session = build_session("actigrade-tests", settings)
     session.sparkContext.setLogLevel("ERROR")
+    shared_folder(session)
     return session
 
 

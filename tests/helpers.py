@@ -1,10 +1,12 @@
 """Comparing tables, and slow but obvious versions of what the library computes."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pytest
 
 NAN = float("nan")
 HOUR = 3_600_000_000_000
@@ -69,6 +71,21 @@ def physical_plan(table):
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def stopping_after(calls, module, name):
+    """Let a function succeed so many times, and interrupt the block at its next call."""
+    function, allowed = getattr(module, name), iter(range(calls))
+
+    def call_or_stop(*arguments):
+        if next(allowed, None) is None:
+            raise KeyboardInterrupt
+        return function(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(module, name, call_or_stop)
+        yield
+
+
 def kappa(actual, predicted):
     """Quadratic weighted kappa from its definition; None if only one class is seen."""
     classes, positions = np.unique(np.concatenate([actual, predicted]), return_inverse=True)
