@@ -5,9 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from actigrade.functions.columns import columns_except, named, quoted, require_columns, split_by_kind
@@ -31,7 +32,8 @@ class FeatureSpace:
     """The features that a model expects, and how their values become numbers. It is saved with the model.
 
     A text feature gets an indicator for each of its `categories`, however rare; an unseen or missing value sets
-    none of them. A number that is still missing is replaced by its training mean, from `gap_values`.
+    none of them. Categories are looked up by hash and vectors are sparse, so a row costs the same time and space
+    whatever their number. A number that is still missing is replaced by its training mean, from `gap_values`.
     """
 
     names: list[str]
@@ -51,6 +53,10 @@ class FeatureSpace:
         """The feature behind each slot of the vector."""
         return [name for name in self.names for _ in self.categories.get(name, [name])]
 
+    def slot_categories(self) -> list[str | None]:
+        """The category that each slot indicates, or None for a number."""
+        return [category for name in self.names for category in self.categories.get(name, [None])]
+
     def by_feature(self, amounts: Sequence[float]) -> dict[str, float]:
         """Add up one amount per slot into one per feature."""
         totals = dict.fromkeys(self.names, 0.0)
@@ -60,31 +66,47 @@ class FeatureSpace:
 
     def encode(self, table: DataFrame) -> DataFrame:
         """Add `features`, a number or category code per feature, and their vector. An absent column counts as 0."""
-
-        def number(name: str) -> Column:
+        coded, numbers = table, []
+        for name in self.names:
             value = quoted(name) if name in table.columns else "0"
-            if name not in self.categories:
-                return F.expr(f"coalesce(nanvl(try_cast({value} AS double), NULL), {self.gap_values[name]!r}D)")
-            known = self.categories[name]
-            position = F.array_position(F.lit(known).cast("array<string>"), F.expr(f"string({value})"))
-            return F.when(position > 0, position - 1).otherwise(len(known)).cast("double")
-
-        return self.assemble(table.withColumn(FEATURES, F.array(*map(number, self.names))))
+            if indexer := self._indexers.get(name):
+                coded = indexer.transform(coded.withColumn(indexer.getInputCol(), F.expr(f"string({value})")))
+                numbers.append(indexer.getOutputCol())
+            elif name in self.categories:
+                numbers.append("0D")
+            else:
+                numbers.append(f"coalesce(nanvl(try_cast({value} AS double), NULL), {self.gap_values[name]!r}D)")
+        features = coded.withColumn(FEATURES, F.expr(f"array({', '.join(numbers)})"))
+        return self.assemble(features.drop(*columns_except(coded, *table.columns)))
 
     def assemble(self, rows: DataFrame) -> DataFrame:
-        """Add the vector that the models read to rows with `features`."""
-
-        def slots_of(index: int, name: str) -> str:
-            if name not in self.categories:
-                return f"array({FEATURES}[{index}])"
-            size, zeros_before = len(self.categories[name]), f"array_repeat(0D, int({FEATURES}[{index}]))"
-            return f"slice(concat({zeros_before}, array(1D), array_repeat(0D, {size})), 1, {size})"
-
-        values = F.expr(f"concat({', '.join(slots_of(*entry) for entry in enumerate(self.names))})")
-        # Declared as binary, a rare indicator can be split on even if MLlib's sample for binning misses it.
-        binary = [{"idx": slot} for slot, name in enumerate(self.slots()) if name in self.categories]
-        layout = {"num_attrs": len(self.slots()), "attrs": {"binary": binary} if binary else {}}
-        return rows.withColumn(VECTOR, array_to_vector(values)).withMetadata(VECTOR, {"ml_attr": layout})
+        """Add the vector that the models read to rows with `features`.
+
+        The encoder declares indicators as binary, so a rare one can be split on even if MLlib's sample misses it.
+        """
+        values, inputs, indicators = [], [], {}
+        for index, name in enumerate(self.names):
+            column, metadata = f"_value{index}", {}
+            if known := self.categories.get(name):
+                # The code after the last category stands for all other values, and the encoder gives it no slot.
+                metadata = {"ml_attr": {"type": "nominal", "num_vals": len(known) + 1}}
+                indicators[column] = f"_indicators{index}"
+            if known != []:
+                values.append(F.col(FEATURES)[index].alias(column, metadata=metadata))
+                inputs.append(indicators.get(column, column))
+        parts = rows.drop(VECTOR).select("*", *values)
+        if indicators:
+            encoder = OneHotEncoder(inputCols=list(indicators), outputCols=list(indicators.values()))
+            parts = encoder.fit(parts).transform(parts)
+        return VectorAssembler(inputCols=inputs, outputCol=VECTOR).transform(parts).drop(*inputs, *indicators)
+
+    @cached_property
+    def _indexers(self) -> dict[str, StringIndexerModel]:
+        return {
+            name: StringIndexerModel.from_labels(known, f"_text{number}", f"_code{number}", handleInvalid="keep")
+            for number, (name, known) in enumerate(self.categories.items())
+            if known
+        }
 
 
 def _categories(table: DataFrame, names: Sequence[str]) -> dict[str, list[str]]:

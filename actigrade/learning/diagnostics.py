@@ -33,18 +33,20 @@ def importance_table(
     """`model, place, feature, importance` for each model's `top` features by its own measure; None lists all."""
     rows = []
     for name, model in models.items():
-        ranked = sorted(space.by_feature(model.importances()).items(), key=lambda entry: (-entry[1], entry[0]))
+        amounts = space.by_feature(model.importances(len(space.slots())))
+        ranked = sorted(amounts.items(), key=lambda entry: (-entry[1], entry[0]))
         rows += [(name, place, *entry) for place, entry in enumerate(ranked[:top], 1)]
     return small_table(spark, rows, "model string, place int, feature string, importance double")
 
 
 def loss_curves(spark: SparkSession, models: Mapping[str, Model]) -> DataFrame:
-    """`model, round_no, loss, is_best` for the boosted models: validation RMSE or log loss, and the round kept."""
-    kept = {name: model.rounds for name, model in models.items() if isinstance(model, TreeModel)}
+    """`model, round_no, loss, is_best` for the boosted models: validation RMSE or log loss, and its first minimum."""
+    curves = {name: model.losses for name, model in models.items() if isinstance(model, TreeModel) and model.losses}
+    bests = {name: losses.index(min(losses)) + 1 for name, losses in curves.items()}
     rows = [
-        (name, round_no, loss, round_no == best)
-        for name, best in kept.items()
-        for round_no, loss in enumerate(models[name].losses, 1)
+        (name, round_no, loss, round_no == bests[name])
+        for name, losses in curves.items()
+        for round_no, loss in enumerate(losses, 1)
     ]
     return small_table(spark, rows, "model string, round_no int, loss double, is_best boolean")
 

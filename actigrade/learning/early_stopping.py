@@ -1,54 +1,27 @@
-"""The validation loss of MLlib's boosters after each round, and stopping them with patience."""
+"""Stopping MLlib's boosters with patience, that is some rounds after their best.
+
+MLlib only stops at the first round without a gain, and it can't continue a fit. But a longer fit repeats the trees of
+a shorter one, so it is enough to ask for sufficiently many rounds, read the validation loss after each, and cut the
+booster off. The folds of one learner need similar lengths, and learn from each other how many rounds to ask for.
+"""
 
 from __future__ import annotations
 
-import json
 import math
-import re
+import threading
 from collections.abc import Callable, Sequence
 
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from actigrade.learning.models import Booster, TreeModel
-from actigrade.runtime import in_parallel, run_folder
-from actigrade.sources import files
-from actigrade.study import LABEL
-
-
-def loss_curve(boosters: Sequence[Booster], validation: DataFrame) -> list[float]:
-    """A regressor's RMSE, or the log loss of per-class boosters together, as of each round."""
-    if isinstance(boosters[0], GBTClassificationModel):
-        return _log_loss_curve(boosters, validation)
-    return [math.sqrt(error) for error in boosters[0].evaluateEachIteration(validation, "squared")]
-
-
-def _log_loss_curve(boosters: Sequence[GBTClassificationModel], validation: DataFrame) -> list[float]:
-    """MLlib only reports each booster's own loss, so the margins are added up from the leaves that a row reaches."""
-    margins, rounds = [f"margins{label}" for label in range(len(boosters))], TreeModel(boosters).rounds
-    for name, booster in zip(margins, boosters):
-        reached = booster.transform(validation, {booster.leafCol: "leaves"})
-        validation = reached.select(*validation.columns, _running_margins(booster, "leaves").alias(name))
-    own = ", ".join(f"1 / (1 + exp(-2 * {name}[least(round_no, size({name}) - 1)]))" for name in margins)
-    by_round = validation.selectExpr(LABEL, *margins, f"explode(sequence(1, {rounds})) AS round_no")
-    loss = F.expr(f"avg(ln(aggregate(own, 0D, (total, p) -> total + p) / greatest(own[int({LABEL})], 1e-15D)))")
-    losses = by_round.selectExpr("round_no", LABEL, f"array({own}) AS own").groupBy("round_no").agg(loss)
-    return [loss for _, loss in sorted(losses.collect())]
-
-
-def _running_margins(booster: GBTClassificationModel, leaves: str) -> Column:
-    """A row's margin after 0, 1, 2 ... trees. MLlib numbers a tree's leaves in the order in which it prints them."""
-    trees = re.split(r"\n  Tree \d+", booster.toDebugString)[1:]
-    values = [
-        [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
-        for weight, tree in zip(booster.treeWeights, trees, strict=True)
-    ]
-    table = F.from_json(F.lit(json.dumps(values)), "array<array<double>>")
-    steps = F.zip_with(table, vector_to_array(leaves), lambda tree, leaf: tree[leaf.cast("int")])
-    start = F.array(F.lit(0.0))
-    return F.aggregate(steps, start, lambda sums, step: F.array_append(sums, F.element_at(sums, -1) + step))
+import numpy as np
+
+from actigrade.learning.ensembles import Booster, first_trees
+from actigrade.learning.learners import Boosting
+from actigrade.learning.models import TreeModel
+
+Attempt = tuple[Booster, list[float]]
+
+# A fit that proves too short is wasted whole, so each asks for more than the expected best round calls for.
+HEADROOM = 1.4
+MAX_EXTRAPOLATION = 2.5
 
 
 def best_round(losses: Sequence[float], patience: int) -> int:
@@ -60,34 +33,44 @@ def best_round(losses: Sequence[float], patience: int) -> int:
     return best
 
 
-def boost_patiently(
-    boost: Callable[[int], list[Booster]], validation: DataFrame, patience: int, max_rounds: int
-) -> TreeModel:
-    """Boost for ever more rounds until `patience` of them follow the best, and keep the model as of the best.
+def expected_best_round(losses: Sequence[float], patience: int) -> float:
+    """The best round of a curve that has stalled, or else a forecast of it.
 
-    MLlib can't continue a fit, but a longer one repeats the trees of a shorter one. Doubling the rounds keeps that
-    repeated work in proportion.
+    Against the logarithm of the round, a validation loss is close to a parabola, whose vertex is the forecast.
     """
-    rounds, best = 0, 0
-    while rounds < min(best + patience, max_rounds):
-        rounds = min(max(2 * rounds, 4 * patience), max_rounds)
-        boosters = boost(rounds)
-        losses = loss_curve(boosters, validation)
-        best = best_round(losses, patience)
-    spark = validation.sparkSession
-    kept = in_parallel(spark, lambda booster: _first_trees(spark, booster, best), boosters)
-    return TreeModel(kept, losses[: best + patience])
-
-
-def _first_trees(spark: SparkSession, booster: Booster, trees: int) -> Booster:
-    """A booster cut off after some trees. MLlib has no method for that, so its saved tables are filtered."""
-    if booster.getNumTrees <= trees:
-        return booster
-    whole, kept = run_folder(spark, "all-trees"), run_folder(spark, "kept-trees")
-    booster.save(whole)
-    for part in ("data", "treesMetadata"):
-        by_tree = spark.read.parquet(f"{whole}/{part}")
-        by_tree.where(by_tree[0] < trees).write.parquet(f"{kept}/{part}")
-    metadata = json.loads(spark.read.text(f"{whole}/metadata").first().value) | {"numTrees": trees}
-    files.write_json(spark, f"{kept}/metadata/part-00000", metadata, indent=None)
-    return type(booster).load(kept)
+    best, rounds = best_round(losses, patience), len(losses)
+    if best + patience <= rounds or rounds < 4:
+        return best
+    ages = np.log(np.arange(1, rounds + 1) / rounds)
+    bend, slope, _ = np.polyfit(ages[rounds // 4 :], losses[rounds // 4 :], 2)
+    ahead = np.linspace(0, math.log(MAX_EXTRAPOLATION))
+    return rounds * math.exp(ahead[np.argmin((bend * ahead + slope) * ahead)])
+
+
+class PatientBoosting:
+    """The stopping rule of one learner, shared by the threads that fit its folds.
+
+    The first fold scouts with a short fit while the others wait. From then on, every fit is as long as the most
+    demanding curve so far suggests. The length decides only how many fits it takes, never which model is kept.
+    """
+
+    def __init__(self, learner: Boosting):
+        self.patience, self.max_rounds, self.keep_best = learner.patience, learner.max_rounds, learner.keep_best
+        self._expected_bests: list[float] = []
+        self._scouting = threading.Lock()
+
+    def fit(self, boost: Callable[[int], Attempt]) -> TreeModel:
+        """The model of one fold. `boost` fits a number of rounds, and gives the validation loss after each."""
+        with self._scouting:
+            scouted = None if self._expected_bests else self._attempt(boost)
+        booster, losses = scouted or self._attempt(boost)
+        while len(losses) < min((best := best_round(losses, self.patience)) + self.patience, self.max_rounds):
+            booster, losses = self._attempt(boost)
+        last = best + self.patience
+        return TreeModel(first_trees(booster, best if self.keep_best else last), losses[:last])
+
+    def _attempt(self, boost: Callable[[int], Attempt]) -> Attempt:
+        rounds = math.ceil(HEADROOM * max(self._expected_bests, default=2 * self.patience)) + self.patience
+        booster, losses = boost(rounds if HEADROOM * rounds < self.max_rounds else self.max_rounds)
+        self._expected_bests.append(max(expected_best_round(losses, self.patience), self.patience))
+        return booster, losses

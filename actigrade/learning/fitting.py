@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from typing import TypeVar
 
 from pyspark.ml.classification import GBTClassifier, ProbabilisticClassifier, RandomForestClassifier
@@ -11,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from actigrade.learning.dataset import VECTOR, TrainingSet
-from actigrade.learning.early_stopping import boost_patiently, loss_curve
-from actigrade.learning.learners import Boosting, Fit, Forest, Linear
-from actigrade.learning.models import Booster, LinearModel, Model, TreeModel, output_column
+from actigrade.learning.early_stopping import Attempt, PatientBoosting
+from actigrade.learning.learners import Boosting, Fit, Forest
+from actigrade.learning.models import OUTPUT, LinearModel, Model, TreeModel
+from actigrade.learning.sequential import ASKED_VECTOR, as_questions, log_loss_curve
 from actigrade.operators.folds import shuffle_key
 from actigrade.runtime import in_parallel
 from actigrade.study import CLASSES, LABEL
@@ -29,54 +32,66 @@ def fit_models(
     """Fit side by side, and hand each model to `then` as soon as it is ready, for example to save it."""
     if starved := [fit.held_out for fit in fits if training.counts.rows(fit.held_out) < 2]:
         raise ValueError(f"There are fewer than two subjects outside fold {starved[0]} to learn from")
-    fitters = {Boosting: fit_boosted, Forest: fit_forest, Linear: fit_linear}
+    stopping, followers = {}, set()
+    for fit in fits:
+        if (any_fold := replace(fit, held_out=None)) in stopping:
+            followers.add(fit)
+        elif isinstance(fit.learner, Boosting) and fit.learner.patience:
+            stopping[any_fold] = PatientBoosting(fit.learner)
 
     def run(fit: Fit) -> Result:
-        return then(fit, fitters[type(fit.learner)](training, fit))
+        if isinstance(fit.learner, Boosting):
+            return then(fit, fit_boosted(training, fit, stopping.get(replace(fit, held_out=None))))
+        return then(fit, (fit_forest if isinstance(fit.learner, Forest) else fit_linear)(training, fit))
 
-    return dict(zip(fits, in_parallel(training.rows.sparkSession, run, fits)))
+    # A booster's further folds wait for its first, so all other work goes ahead of them.
+    order = sorted(fits, key=followers.__contains__)
+    results = dict(zip(order, in_parallel(training.rows.sparkSession, run, order)))
+    return {fit: results[fit] for fit in fits}
 
 
 def _class_weight(training: TrainingSet, fit: Fit) -> Column:
     return F.lit(training.counts.weights(fit.held_out, fit.weighting))[F.col(LABEL).cast("int")]
 
 
-def _with_outputs(classifier: ProbabilisticClassifier, number: int) -> ProbabilisticClassifier:
-    name = output_column(number)
-    return classifier.setProbabilityCol(name).setPredictionCol(f"{name}_class").setRawPredictionCol(f"{name}_raw")
+def _with_outputs(classifier: ProbabilisticClassifier) -> ProbabilisticClassifier:
+    return classifier.setProbabilityCol(OUTPUT).setPredictionCol(f"{OUTPUT}_class").setRawPredictionCol(f"{OUTPUT}_raw")
 
 
-def fit_boosted(training: TrainingSet, fit: Fit) -> TreeModel:
-    """Squared-error boosting, or one logistic booster per class, stopped early if there are validation rows.
+def fit_boosted(training: TrainingSet, fit: Fit, stopping: PatientBoosting | None = None) -> TreeModel:
+    """Boosting on the squared error or the four-class log loss, stopped early if there are validation rows.
 
     These are the held-out fold, or the learner's own share of its training side. They always count unweighted.
     """
-    learner, rows = fit.learner, training.training_side(fit.held_out)
-    if learner.patience is None:
-        validates = F.lit(False)
+    learner, rows, validates = fit.learner, training.training_side(fit.held_out), F.lit(False)
+    if not learner.patience:
+        can_stop = False
     elif learner.validation_share:
         validates = shuffle_key(learner.seed, 2) / 2.0**64 + 0.5 < learner.validation_share
+        can_stop = not rows.where(validates).isEmpty()
     else:
         rows, validates = training.rows, F.col("fold").eqNullSafe(fit.held_out)
+        can_stop = training.counts.rows(fit.held_out) < training.counts.rows()
     weight = F.when(validates, 1.0).otherwise(_class_weight(training, fit))
     examples = rows.select(VECTOR, LABEL, weight.alias("weight"), validates.alias("validates"))
+    examples = as_questions(examples) if fit.classify else examples
     learning, validation = examples.where("NOT validates"), examples.where("validates")
-    present = [size > 0 for size in training.counts.training_side(fit.held_out)]
 
-    if validation.isEmpty():
-        return TreeModel(_boost(learning, fit, learner.max_rounds, present))
-    if learner.patience > 1:
-        return boost_patiently(
-            lambda rounds: _boost(learning, fit, rounds, present), validation, learner.patience, learner.max_rounds
-        )
-    stopping = {"validationIndicatorCol": "validates", "validationTol": learner.min_gain}
-    boosters = _boost(examples, fit, learner.max_rounds, present, **stopping)
-    return TreeModel(boosters, loss_curve(boosters, validation))
+    def boost(rounds: int) -> Attempt:
+        booster = _booster(fit, rounds).fit(learning)
+        if fit.classify:
+            return booster, log_loss_curve(booster, validation)
+        return booster, list(map(math.sqrt, booster.evaluateEachIteration(validation, "squared")))
 
+    if not can_stop:
+        return TreeModel(_booster(fit, learner.max_rounds).fit(learning))
+    return (stopping or PatientBoosting(learner)).fit(boost)
 
-def _boost(examples: DataFrame, fit: Fit, rounds: int, present: Sequence[bool], **stopping) -> list[Booster]:
+
+def _booster(fit: Fit, rounds: int) -> GBTClassifier | GBTRegressor:
     learner = fit.learner
     settings = {
+        "maxIter": rounds,
         "maxDepth": learner.depth,
         "maxBins": learner.bins,
         "stepSize": learner.learning_rate,
@@ -85,16 +100,10 @@ def _boost(examples: DataFrame, fit: Fit, rounds: int, present: Sequence[bool],
         "minInstancesPerNode": learner.min_leaf_rows,
         "seed": learner.seed,
         **COLUMNS,
-        **stopping,
     }
-    if not fit.classify:
-        return [GBTRegressor(maxIter=rounds, predictionCol=output_column(0), **settings).fit(examples)]
-
-    def against_the_rest(label: int) -> Booster:
-        booster = _with_outputs(GBTClassifier(maxIter=rounds if present[label] else 1, **settings), label)
-        return booster.fit(examples.withColumn(LABEL, (F.col(LABEL) == label).cast("double")))
-
-    return in_parallel(examples.sparkSession, against_the_rest, CLASSES)
+    if fit.classify:
+        return _with_outputs(GBTClassifier(**settings)).setFeaturesCol(ASKED_VECTOR)
+    return GBTRegressor(**settings, predictionCol=OUTPUT)
 
 
 def fit_forest(training: TrainingSet, fit: Fit) -> TreeModel:
@@ -103,12 +112,11 @@ def fit_forest(training: TrainingSet, fit: Fit) -> TreeModel:
     learner = fit.learner
     settings = {"numTrees": learner.trees, "maxDepth": learner.depth, "seed": learner.seed, "cacheNodeIds": True}
     if fit.classify:
-        forest = _with_outputs(RandomForestClassifier(featureSubsetStrategy="sqrt", **settings, **COLUMNS), 0)
+        forest = _with_outputs(RandomForestClassifier(featureSubsetStrategy="sqrt", **settings, **COLUMNS))
         examples = examples.withMetadata(LABEL, {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}})
     else:
-        forest = RandomForestRegressor(featureSubsetStrategy="all", **settings, **COLUMNS)
-        forest.setPredictionCol(output_column(0))
-    return TreeModel([forest.fit(examples)])
+        forest = RandomForestRegressor(featureSubsetStrategy="all", **settings, **COLUMNS, predictionCol=OUTPUT)
+    return TreeModel(forest.fit(examples))
 
 
 def fit_linear(training: TrainingSet, fit: Fit) -> LinearModel:

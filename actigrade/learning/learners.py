@@ -11,18 +11,17 @@ from actigrade.study import SEED
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees, kept as of their best round on the held-out fold.
+    """Gradient-boosted trees that stop `patience` rounds after their best on the held-out fold.
 
-    With a `validation_share`, that share of the training side decides instead, and the fold stays unseen. With a
-    `patience` of 1, MLlib itself stops at the first round that gains less than `min_gain` of the loss. A larger one
-    waits that many rounds after the best, at the price of repeated fits. With None, all rounds are run and kept.
+    With `keep_best`, the rounds after the best are then discarded. With a `validation_share`, that share of the
+    training side decides instead, and the fold stays unseen. With a `patience` of None, all rounds are run and kept.
     """
 
     depth: int
     max_rounds: int
     learning_rate: float = 0.05
-    patience: int | None = 1
-    min_gain: float = 1e-4
+    patience: int | None = 50
+    keep_best: bool = True
     validation_share: float = 0.0
     row_share: float = 1.0
     column_share: float = 1.0
@@ -61,7 +60,9 @@ BASE_LEARNERS: Mapping[str, Learner] = {
     "gbt_min_leaf": Boosting(depth=6, max_rounds=500, min_leaf_rows=30),
     "gbt_long": Boosting(depth=6, max_rounds=1000, min_leaf_rows=60),
     "random_forest": Forest(trees=200, depth=8),
-    "gbt_histogram": Boosting(depth=6, max_rounds=500, min_leaf_rows=20, bins=255, validation_share=0.1),
+    "gbt_histogram": Boosting(
+        depth=6, max_rounds=500, patience=10, keep_best=False, validation_share=0.1, min_leaf_rows=20, bins=255
+    ),
 }
 
 # Settings of the level-2 learners, which see only level 1's scores and are kept shallow.

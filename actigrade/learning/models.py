@@ -5,74 +5,61 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
+import numpy as np
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from actigrade.functions.columns import columns_except
 from actigrade.learning.dataset import VECTOR
+from actigrade.learning.ensembles import Ensemble, Regressor
+from actigrade.learning.sequential import with_probabilities
 
-Booster = GBTRegressionModel | GBTClassificationModel
-Ensemble = Booster | RandomForestRegressionModel | RandomForestClassificationModel
-
-
-def output_column(number: int) -> str:
-    """Where a model's ensemble of that number puts its prediction or its probabilities."""
-    return f"_output{number}"
+# Where an ensemble puts its prediction or its probabilities.
+OUTPUT = "_output0"
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """MLlib tree ensembles: one forest, one boosted regressor, or one binary booster per class.
+    """One of MLlib's tree ensembles: a forest, a boosted regressor, or a booster that is asked class by class.
 
-    If boosting was stopped early, `losses` is the validation RMSE or log loss after each round.
+    If boosting was stopped early, `losses` is the validation RMSE or four-class log loss after each round.
     """
 
-    ensembles: Sequence[Ensemble]
+    ensemble: Ensemble
     losses: Sequence[float] = ()
 
     @property
     def rounds(self) -> int:
-        """The trees of the largest ensemble."""
-        return max(ensemble.getNumTrees for ensemble in self.ensembles)
+        """The number of trees."""
+        return self.ensemble.getNumTrees
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the column `output`. The probabilities of per-class boosters are scaled to a sum of 1."""
-        scored = rows
-        for ensemble in self.ensembles:
-            scored = ensemble.transform(scored)
-        match self.ensembles[0]:
-            case GBTClassificationModel():
-                own = [vector_to_array(output_column(number))[1] for number in range(len(self.ensembles))]
-                scored = scored.withColumn("_own", F.array(*own))
-                total = sum(F.col("_own")[number] for number in range(len(own)))
-                result = F.array(*(F.col("_own")[number] / total for number in range(len(own))))
-            case RandomForestClassificationModel():
-                result = vector_to_array(output_column(0))
-            case _:
-                result = F.col(output_column(0))
+        """Add the column `output`."""
+        if isinstance(self.ensemble, GBTClassificationModel):
+            return with_probabilities(self.ensemble, rows, output)
+        scored = self.ensemble.transform(rows)
+        result = F.col(OUTPUT) if isinstance(self.ensemble, Regressor) else vector_to_array(OUTPUT)
         return scored.select("*", result.alias(output, metadata={})).drop(*columns_except(scored, *rows.columns))
 
-    def importances(self) -> list[float]:
+    def importances(self, slots: int) -> list[float]:
         """Each vector slot's share of the impurity reduction. A model without any split relies on all alike."""
-        amounts = sum(ensemble.featureImportances.toArray() for ensemble in self.ensembles)
-        return (amounts / amounts.sum()).tolist() if amounts.any() else [1 / len(amounts)] * len(amounts)
+        # A boosted classifier's first slot is the question, and a shortened booster omits unused slots at the end.
+        amounts = self.ensemble.featureImportances.toArray()[isinstance(self.ensemble, GBTClassificationModel) :]
+        amounts = np.pad(amounts, (0, slots - len(amounts))) if amounts.any() else np.ones(slots)
+        return (amounts / amounts.sum()).tolist()
 
     def export(self, folder: str) -> dict:
         """Save the trees under the new `folder`, in MLlib's format, and describe them as JSON values."""
-        for number, ensemble in enumerate(self.ensembles):
-            ensemble.save(f"{folder}/trees_{number}")
-        types = [type(ensemble).__name__ for ensemble in self.ensembles]
-        return {"kind": "trees", "ensembles": types, "losses": list(self.losses)}
+        self.ensemble.save(f"{folder}/trees_0")
+        return {"kind": "trees", "ensembles": [type(self.ensemble).__name__], "losses": list(self.losses)}
 
     @classmethod
     def restore(cls, exported: Mapping, folder: str) -> TreeModel:
         """The inverse of `export`."""
-        types = {kind.__name__: kind for kind in Ensemble.__args__}
-        ensembles = [types[name].load(f"{folder}/trees_{number}") for number, name in enumerate(exported["ensembles"])]
-        return cls(ensembles, exported["losses"])
+        types, (name,) = {kind.__name__: kind for kind in Ensemble.__args__}, exported["ensembles"]
+        return cls(types[name].load(f"{folder}/trees_0"), exported["losses"])
 
 
 @dataclass(frozen=True)
@@ -88,9 +75,9 @@ class LinearModel:
         terms = (values[index] * weight for index, weight in enumerate(self.coefficients))
         return rows.withColumn(output, sum(terms, F.lit(self.intercept)))
 
-    def importances(self) -> list[float]:
-        """The absolute coefficients."""
-        return [abs(weight) for weight in self.coefficients]
+    def importances(self, slots: int) -> list[float]:
+        """Each vector slot's absolute coefficient."""
+        return [abs(self.coefficients[slot]) for slot in range(slots)]
 
     def export(self, folder: str) -> dict:
         """The whole model as JSON values; it needs no files of its own."""

@@ -74,8 +74,9 @@ def meta_slot(name: str) -> str:
 class ModelStore:
     """Models by slot, plus the side files `cv_scores.json` and `cuts.json`.
 
-    Each save puts its data into a new attempt folder and writes the slot's `model.json` last. A slot
-    without a readable `model.json` is unfinished, whatever else lies in it.
+    Each save puts its data into a new attempt folder, and last replaces the slot's `model.json` in one step. A stop
+    at any moment therefore leaves the earlier model, scores and cuts in force. A slot without a readable `model.json`
+    is unfinished, whatever else lies in it.
     """
 
     spark: SparkSession
@@ -137,8 +138,12 @@ class ModelStore:
         return FoldModels(loaded, dict(sorted(skipped.items())))
 
     def fold_scores(self) -> dict[str, list[float | None]]:
-        """Each model's validation kappa per fold; empty without a readable file."""
-        return self._side_file(FOLD_SCORES_FILE)
+        """Each model's validation kappa per fold; empty without a file. A damaged one would skew every blend."""
+        path = f"{self.folder}/{FOLD_SCORES_FILE}"
+        scores = files.read_json(self.spark, path) if files.exists(self.spark, path) else {}
+        if not isinstance(scores, dict):
+            raise ModelUnavailableError(f"The fold scores in {path} are damaged; resume the training to renew them")
+        return scores
 
     def cuts(self) -> dict[str, list[float]]:
         """Each model's cuts; empty without a readable file."""
@@ -146,11 +151,10 @@ class ModelStore:
 
     def cuts_for(self, name: str) -> Cuts:
         """A base model's saved cuts, else the defaults. Cuts that were fitted before it was retrained are refused."""
-        cuts, origin = self.cuts().get(name), self._side_file(CUT_ORIGINS_FILE).get(name)
-        if origin and origin["cuts"] == cuts and self.retrained_since(origin["level1"]):
+        if (origin := self._origin_of_cuts(name)) and self.retrained_since(origin["level1"]):
             log.warning("The cuts of %s in %s belong to an earlier training; using the defaults", name, self.folder)
             return DEFAULT_CUTS
-        return cuts or DEFAULT_CUTS
+        return self.cuts().get(name) or DEFAULT_CUTS
 
     def fingerprints(self, names: Sequence[str]) -> dict[str, str]:
         """A digest of the settings and data behind each finished fold of the named base models."""
@@ -168,12 +172,23 @@ class ModelStore:
         self._update_side_file(FOLD_SCORES_FILE, lists)
 
     def save_cuts(self, cuts: DataFrame) -> None:
-        """Record the cuts of a table with a row per model, and which fold models they were fitted for."""
+        """Record the cuts of a table with a row per model, and which fold models they were fitted for.
+
+        The origin of the cuts being replaced is kept too, in case the run stops between the two files.
+        """
         by_model = {model: values for model, *values in sorted(cuts.select("model", *CUT_COLUMNS).collect())}
-        origins = {model: {"cuts": values, "level1": self.fingerprints([model])} for model, values in by_model.items()}
+        origins = {
+            model: {"cuts": values, "level1": self.fingerprints([model]), "earlier": self._origin_of_cuts(model)}
+            for model, values in by_model.items()
+        }
         self._update_side_file(CUT_ORIGINS_FILE, origins)
         self._update_side_file(CUTS_FILE, by_model)
 
+    def _origin_of_cuts(self, name: str) -> dict | None:
+        cuts, latest = self.cuts().get(name), self._side_file(CUT_ORIGINS_FILE).get(name, {})
+        known = (origin for origin in (latest, latest.get("earlier")) if origin and origin["cuts"] == cuts)
+        return next(({"cuts": cuts, "level1": origin["level1"]} for origin in known), None)
+
     def _fingerprint(self, slot: str) -> str | None:
         notes = self._side_file(f"{slot}/{MODEL_FILE}").get("notes")
         return None if notes is None else hashlib.sha256(json.dumps(notes, sort_keys=True).encode()).hexdigest()

@@ -24,6 +24,7 @@ from actigrade.learning.learners import (
 )
 from actigrade.learning.stacking import STACK, cross_validate_stack, fit_meta_models
 from actigrade.learning.store import ModelStore, meta_slot
+from actigrade.learning.tree_rules import first_tree_rules
 from actigrade.operators import evaluation
 from actigrade.operators.blending import with_most_probable_class, with_vote
 from actigrade.operators.cuts import apply_cuts, fit_cuts
@@ -37,7 +38,7 @@ from actigrade.plans.prediction import predict_stacked
 from actigrade.plans.result import JobResult, finish, records, write_tables
 from actigrade.runtime import in_parallel, materialize
 from actigrade.sources import files
-from actigrade.sources.series_folders import read_series
+from actigrade.sources.series_parquet import read_series
 from actigrade.sources.tables import Source, load_table
 from actigrade.study import FOLDS, KEY, LABEL
 
@@ -239,6 +240,8 @@ def _publish_folds(
     if first_models := run.fold_models(FOLDS[0]):
         diagnostics["first_fold/importances"] = importance_table(spark, first_models, training.space)
         diagnostics["first_fold/loss_curves"] = loss_curves(spark, first_models)
+        if "pred" in graded.columns:
+            diagnostics["first_fold/first_trees"] = first_tree_rules(training, first_models)
     write_tables(folder, {**tables, **diagnostics})
     summary = sorted(records(evaluation.summarise_folds(metrics)), key=lambda entry: entry["model"])
     return {"models": summary, "fits_run": len(run.fitted)}

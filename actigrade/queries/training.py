@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +11,11 @@ from actigrade.learning import diagnostics
 from actigrade.learning.cross_validation import cross_validate_into, fold_fits
 from actigrade.learning.dataset import TrainingSet
 from actigrade.learning.fitting import fit_models
-from actigrade.learning.learners import META_LEARNERS, ModelChoice, choose, choose_one
+from actigrade.learning.learners import META_LEARNERS, ModelChoice, choose
 from actigrade.learning.models import Model
 from actigrade.learning.stacking import linear_terms
 from actigrade.learning.store import ModelStore, SavedModel, fold_slot
+from actigrade.learning.tree_rules import first_tree_rules
 from actigrade.operators.cuts import CUT_COLUMNS
 from actigrade.operators.folds import Weighting
 from actigrade.plans import explanation
@@ -25,7 +25,7 @@ from actigrade.runtime import run_folder
 from actigrade.study import FOLDS, KEY, LABEL
 
 SPLIT_IMPORTANCE_MODELS = ("gbt_subsampled", "gbt_min_leaf", "gbt_long", "random_forest")
-CURVE_PATIENCE = 50
+FIRST_TREE_MODELS = ("gbt_subsampled", "gbt_min_leaf", "random_forest")
 
 
 def train_base_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,14 +100,10 @@ def _first_fold_models(
     return {fit.name: model for fit, model in fitted.items()}
 
 
-def _patient(model: str) -> ModelChoice:
-    return {model: replace(choose_one(model), patience=CURVE_PATIENCE)}
-
-
 def early_stopping_curve(spark: SparkSession, data_dir: str, model: str = "gbt_subsampled") -> DataFrame:
     """A boosted regressor's RMSE on the first fold until 50 rounds after its best, as of which it is saved."""
     training = TrainingSet.of(prepared(spark, data_dir))
-    fitted = _first_fold_models(training, _patient(model))
+    fitted = _first_fold_models(training, [model])
     store = ModelStore(spark, run_folder(spark, "early-stopping"))
     store.save(fold_slot(model, FOLDS[0]), SavedModel(fitted[model], training.space))
     return diagnostics.loss_curves(spark, fitted).selectExpr("round_no", "loss AS rmse", "is_best")
@@ -116,7 +112,7 @@ def early_stopping_curve(spark: SparkSession, data_dir: str, model: str = "gbt_s
 def classifier_loss_curve(spark: SparkSession, data_dir: str, model: str = "gbt_subsampled") -> DataFrame:
     """An unweighted boosted classifier's four-class log loss on the first fold until 50 rounds after its best."""
     training = TrainingSet.of(prepared(spark, data_dir))
-    fitted = _first_fold_models(training, _patient(model), Weighting.NONE, classify=True)
+    fitted = _first_fold_models(training, [model], Weighting.NONE, classify=True)
     return diagnostics.loss_curves(spark, fitted).selectExpr("round_no", "loss AS log_loss", "is_best")
 
 
@@ -126,6 +122,12 @@ def tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.importance_table(spark, _first_fold_models(training, SPLIT_IMPORTANCE_MODELS), training.space)
 
 
+def first_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rules of three models' first trees, with the number and mean label of the subjects at every node."""
+    training = TrainingSet.of(prepared(spark, data_dir))
+    return first_tree_rules(training, _first_fold_models(training, FIRST_TREE_MODELS))
+
+
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much a boosted regressor's squared error on the first fold grows when each feature is shuffled."""
     return explanation.rank_features(spark, prepared(spark, data_dir)).withColumnRenamed("baseline", "baseline_mse")

@@ -4,10 +4,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from actigrade.learning import early_stopping, fitting
 from actigrade.learning.dataset import TrainingSet
-from actigrade.learning.early_stopping import best_round
+from actigrade.learning.early_stopping import PatientBoosting, best_round
+from actigrade.learning.ensembles import first_trees
 from actigrade.learning.fitting import fit_boosted, fit_models
-from actigrade.learning.learners import Boosting, Fit, Forest
+from actigrade.learning.learners import BASE_LEARNERS, Boosting, Fit, Forest, Linear
+from actigrade.learning.models import TreeModel
+from actigrade.learning.store import ModelStore, SavedModel
+from actigrade.learning.tree_rules import first_tree_rules
 from actigrade.operators.folds import Weighting
 from tests.helpers import physical_plan, rmse
 
@@ -15,14 +20,19 @@ ROWS = 900
 
 
 @pytest.fixture(scope="module")
-def training(spark):
+def subjects(spark):
     random = np.random.default_rng(5)
     signal, partner, noise = random.random((3, ROWS))
     site = random.choice(["north", "south", "east", "west"], ROWS, p=[0.4, 0.3, 0.2, 0.1])
     labels = np.clip(np.rint(2.5 * signal * (partner > 0.3) + (site == "south") + random.normal(0, 0.3, ROWS)), 0, 3)
     columns = (np.arange(ROWS).astype(str), signal, partner, noise, site, labels)
     schema = "id string, signal double, partner double, noise double, site string, sii double"
-    return TrainingSet.of(spark.createDataFrame(list(zip(*(column.tolist() for column in columns))), schema))
+    return spark.createDataFrame(list(zip(*(column.tolist() for column in columns))), schema)
+
+
+@pytest.fixture(scope="module")
+def training(subjects):
+    return TrainingSet.of(subjects)
 
 
 def scores(model, rows):
@@ -41,6 +51,87 @@ def test_a_gain_counts_only_within_the_patience():
     assert [best_round(losses, patience) for patience in (1, 2, 3, 4)] == [2, 2, 5, 9]
 
 
+@pytest.mark.parametrize(
+    ("name", "patience", "max_rounds", "rounds_run", "rounds_kept"),
+    [
+        ("gbt_subsampled", 50, 500, 130, 80),
+        ("gbt_min_leaf", 50, 500, 130, 80),
+        ("gbt_long", 50, 1000, 130, 80),
+        ("gbt_histogram", 10, 500, 40, 40),
+    ],
+)
+def test_each_preset_waits_out_its_patience(name, patience, max_rounds, rounds_run, rounds_kept, monkeypatch):
+    monkeypatch.setattr(early_stopping, "first_trees", lambda booster, count: count)
+    preset, gains_at = BASE_LEARNERS[name], [2, 10, 20, 30, 80, 131]
+    curve = (-np.searchsorted(gains_at, range(1, 1001), "right")).tolist()
+    model = PatientBoosting(preset).fit(lambda rounds: (None, curve[:rounds]))
+    assert (preset.patience, preset.max_rounds) == (patience, max_rounds)
+    assert (len(model.losses), model.ensemble) == (rounds_run, rounds_kept)
+
+
+def test_a_shipped_preset_boosts_well_past_its_first_stall(training):
+    model = fit_boosted(training, Fit("m", BASE_LEARNERS["gbt_subsampled"], 1, Weighting.SOFT))
+    assert best_round(model.losses, 1) < model.rounds == np.argmin(model.losses) + 1 == len(model.losses) - 50
+
+
+@pytest.mark.parametrize(
+    ("bests", "most_fits"),
+    [([3, 20, 9, 41, 1], 5), ([115, 90, 150, 70, 130], 5), ([300, 260, 380, 330, 290], 6), ([5_000] * 5, 7)],
+)
+def test_the_folds_share_a_length_so_that_most_take_one_fit(bests, most_fits, monkeypatch):
+    monkeypatch.setattr(early_stopping, "first_trees", lambda booster, count: count)
+    stopping, asked = PatientBoosting(BASE_LEARNERS["gbt_long"]), []
+
+    def fit_fold(best):
+        curve = (np.log(np.arange(1, 1001) / best) ** 2).tolist()
+        return stopping.fit(lambda rounds: (asked.append(rounds), curve[:rounds]))
+
+    models = list(map(fit_fold, bests))
+    assert [model.ensemble for model in models] == [min(best, 1000) for best in bests]
+    assert [len(model.losses) for model in models] == [min(best + 50, 1000) for best in bests]
+    assert len(asked) <= most_fits
+
+
+def test_a_shared_length_saves_fits_and_changes_no_model(training, monkeypatch):
+    booster, asked = fitting._booster, []
+    monkeypatch.setattr(fitting, "_booster", lambda fit, rounds: asked.append(fit.name) or booster(fit, rounds))
+    learner = Boosting(2, 40, 0.3, patience=3, row_share=0.8)
+    shared, alone = ([Fit(name or f"alone{fold}", learner, fold) for fold in (1, 2, 3)] for name in ("shared", None))
+    models = fit_models(training, shared + alone)
+    assert [models[fit].losses for fit in shared] == [models[fit].losses for fit in alone]
+    assert asked.count("shared") < len(asked) / 2
+
+
+@pytest.mark.parametrize("classify", [False, True])
+def test_a_shortened_booster_equals_a_shorter_fit_and_can_be_saved(spark, training, classify, tmp_path):
+    fits = [Fit("m", Boosting(2, rounds, 0.3, None, row_share=0.8), 1, classify=classify) for rounds in (3, 5)]
+    shorter, longer = fit_models(training, fits).values()
+    store, slots = ModelStore(spark, str(tmp_path)), len(training.space.slots())
+    store.save("m", SavedModel(TreeModel(first_trees(longer.ensemble, 3)), training.space))
+    loaded = store.load("m").model
+    assert np.array_equal(*(np.stack(scores(model, training.rows).pred) for model in (loaded, shorter)))
+    assert loaded.importances(slots) == pytest.approx(shorter.importances(slots))
+
+
+def test_the_rules_of_a_first_tree_send_every_subject_where_the_tree_does(subjects, training):
+    learners = {"boosted": Boosting(4, 1), "forest": Forest(1, 5), "stump": Forest(1, 0), "line": Linear()}
+    fitted = fit_models(training, [Fit(name, learner, 1) for name, learner in learners.items()])
+    models = {fit.name: model for fit, model in fitted.items()}
+    rules = {(row.model, row.node): row for row in first_tree_rules(training, models).collect()}
+    visitors = {place: [] for place in rules}
+    for name in ("boosted", "forest", "stump"):
+        for subject in models[name].score(training.space.encode(subjects), "pred").collect():
+            rule = rules[name, 1]
+            while visitors[name, rule.node].append(subject.sii) or rule.feature:
+                value = subject[rule.feature]
+                left = value in rule.left_categories if rule.threshold is None else value <= rule.threshold
+                rule = rules[name, 2 * rule.node + (not left)]
+            assert rule.leaf_value == subject.pred
+    for place, labels in visitors.items():
+        assert (rules[place].subjects, rules[place].sii_mean) == (len(labels), pytest.approx(np.mean(labels)))
+    assert ["south"] in [rule.left_categories for rule in rules.values()]
+
+
 def test_patient_stopping_keeps_the_best_round(training):
     model = fit_boosted(training, Fit("m", Boosting(2, 500, 0.3, patience=3, row_share=0.8), 1, Weighting.SOFT))
     best, held_out = int(np.argmin(model.losses)) + 1, scores(model, training.fold(1))
@@ -49,10 +140,11 @@ def test_patient_stopping_keeps_the_best_round(training):
 
 
 def test_impatient_stopping_ends_with_the_last_gain(training):
-    model = fit_boosted(training, Fit("m", Boosting(2, 500, 0.3), 1, Weighting.BALANCED))
+    model = fit_boosted(training, Fit("m", Boosting(2, 500, 0.3, patience=1), 1, Weighting.BALANCED))
     held_out = scores(model, training.fold(1))
-    assert 1 < model.rounds == len(model.losses) < 500 and (np.diff(model.losses) < 0).all()
-    assert rmse(held_out.sii, held_out.pred) == pytest.approx(model.losses[-1])
+    *gains, stall = np.diff(model.losses)
+    assert 1 < model.rounds == len(model.losses) - 1 < 500 and max(gains) < 0 <= stall
+    assert rmse(held_out.sii, held_out.pred) == pytest.approx(model.losses[-2])
 
 
 @pytest.mark.parametrize("patience", [1, 6])
@@ -63,12 +155,12 @@ def test_class_probabilities_give_the_reported_log_loss(training, patience):
     assert log_loss(first_round, training.fold(1)) == pytest.approx(model.losses[0])
     assert log_loss(model, training.fold(1)) == pytest.approx(model.losses[model.rounds - 1])
     assert model.losses[model.rounds - 1] < 0.8 * model.losses[0]
-    assert patience == 1 or model.losses[model.rounds - 1] == min(model.losses)
+    assert model.losses[model.rounds - 1] == min(model.losses)
     assert "Python" not in physical_plan(model.score(training.rows, "probs"))
 
 
 def test_no_leaf_is_smaller_than_its_minimum(training):
-    (booster,) = fit_boosted(training, Fit("m", Boosting(6, 3, min_leaf_rows=30), 1, Weighting.BALANCED)).ensembles
+    booster = fit_boosted(training, Fit("m", Boosting(6, 3, min_leaf_rows=30), 1, Weighting.BALANCED)).ensemble
     leaves = np.stack(booster.transform(training.training_side(1), {booster.leafCol: "leaves"}).toPandas().leaves)
     assert 30 <= min(np.unique(tree, return_counts=True)[1].min() for tree in leaves.T) < 40
 
