@@ -11,7 +11,7 @@ from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
-from actigrade.plans import end_to_end, explanation, features, prediction, reports, series, subjects, training
+from actigrade.plans import delivery, end_to_end, explanation, features, prediction, reports, series, subjects, training
 from actigrade.runtime import build_session
 from actigrade.sources.tables import write_csv
 from actigrade.streaming import jobs as streams
@@ -24,6 +24,7 @@ def run_query(spark: SparkSession, query: str, data_dir: str) -> DataFrame:
 
 
 BATCH_JOBS = (
+    delivery.process_delivery,
     series.convert_series,
     series.import_series_csv,
     series.audit_series_files,
@@ -44,6 +45,7 @@ BATCH_JOBS = (
     features.merge_features,
     features.enrich_subjects,
     reports.report_feature_target,
+    reports.report_drift,
     reports.relabel_submission,
     training.train_base_models,
     training.train_meta_models,

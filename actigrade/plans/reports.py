@@ -1,4 +1,4 @@
-"""Jobs that look at finished tables: features against the label, and a submission's class balance."""
+"""Jobs that look at finished tables: features against the label, drift, and a submission's class balance."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from actigrade.functions.columns import named, require_columns, split_by_kind
 from actigrade.operators import exploration
+from actigrade.operators.cleaning import STUDY_DROPS, labelled
+from actigrade.operators.drift import feature_drift
 from actigrade.operators.relabelling import MAPPED, SCORE, relabel_by_rank
 from actigrade.operators.sensor_features import BEHAVIOUR_FEATURES
 from actigrade.plans.result import JobResult, finish, publish, records, write_tables
@@ -37,6 +39,27 @@ def report_feature_target(
     return finish(tables["buckets"], output_folder, {"skipped": [name for name in features if name not in charted]})
 
 
+def report_drift(
+    spark: SparkSession, train_subjects: Source, test_subjects: Source, output: str, max_distance: float = 0.1
+) -> JobResult:
+    """Compare each feature of the test subjects with the labelled training subjects, before any gap is filled.
+
+    The report names the features that scoring would have to make up, and those further apart than `max_distance`.
+    """
+    train = labelled(load_table(spark, train_subjects))
+    drift = materialize(feature_drift(train, load_table(spark, test_subjects), STUDY_DROPS.features(train)))
+
+    def measure() -> dict:
+        rows = sorted(drift.collect())
+        return {
+            "absent": [row.feature for row in rows if not row.in_test],
+            "never_measured": [row.feature for row in rows if row.in_test and not row.test_n],
+            "drifted": {row.feature: row.distance for row in rows if (row.distance or 0) > max_distance},
+        }
+
+    return publish(drift, output, measure)
+
+
 def relabel_submission(spark: SparkSession, submission: Source, output: str) -> JobResult:
     """Add `sii_mapped` to a submission: its raw scores relabelled into four classes of equal size."""
     table = load_table(spark, submission)

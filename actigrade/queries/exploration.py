@@ -1,4 +1,4 @@
-"""Queries on how the label depends on each feature."""
+"""Queries on how the label depends on each feature, and on how the test subjects differ in it."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from actigrade.functions.columns import split_by_kind
 from actigrade.operators import exploration
-from actigrade.operators.cleaning import STUDY_DROPS
+from actigrade.operators.cleaning import STUDY_DROPS, labelled
+from actigrade.operators.drift import feature_drift
 from actigrade.operators.sensor_features import BEHAVIOUR_FEATURES, sensor_features
 from actigrade.plans.features import fit_cleaning
 from actigrade.plans.reports import report_feature_target
@@ -57,3 +58,9 @@ def feature_target_report(spark: SparkSession, data_dir: str) -> DataFrame:
     features = materialize(sensor_features(table(spark, data_dir, "series_train"), BEHAVIOUR_FEATURES))
     subjects = materialize(fit_cleaning(features).apply(features).join(labels(spark, data_dir), KEY))
     return report_feature_target(spark, subjects, run_folder(spark, "feature-target")).table
+
+
+def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the test subjects departs from the labelled training subjects, gaps unfilled."""
+    train = labelled(table(spark, data_dir, "subjects_train"))
+    return feature_drift(train, table(spark, data_dir, "subjects_test"), STUDY_DROPS.features(train))

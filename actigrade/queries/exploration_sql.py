@@ -1,6 +1,6 @@
 """The results of `actigrade.queries.exploration` in DuckDB SQL."""
 
-from actigrade.queries.sensors_sql import BEHAVIOUR_COLUMNS, BEHAVIOUR_FEATURES
+from actigrade.queries.sensors_sql import BEHAVIOUR_COLUMNS, BEHAVIOUR_FEATURES, present
 from actigrade.queries.subjects_sql import FEATURES, LABELLED, NUMERIC_FEATURES, TEXT_FEATURES, cleaned
 
 
@@ -76,3 +76,35 @@ FEATURE_TARGET_REPORT = f"""
     WITH behaviours AS ({_BEHAVIOUR_PAIRS})
     SELECT feature, bucket, binned, buckets.n, feature_mean, sii_mean, slope, intercept, r2
     FROM ({_buckets("FROM behaviours")}) AS buckets JOIN ({_lines("FROM behaviours")}) USING (feature)"""
+
+
+def _drift(name: str) -> str:
+    if name in TEXT_FEATURES:
+        value, number, distance = name, "NULL::DOUBLE", "SELECT sum(abs(gap)) / 2 FROM gaps"
+    else:
+        value, number = present(f"{name}::DOUBLE"), "value"
+        distance = "SELECT max(abs(running)) FROM (SELECT sum(gap) OVER (ORDER BY value) AS running FROM gaps)"
+    return f"""(
+        WITH cells AS (SELECT train, {value} AS value FROM both_sides),
+        counts AS (
+            SELECT value, count(*) FILTER (train) AS ours, count(*) FILTER (NOT train) AS theirs
+            FROM cells WHERE value IS NOT NULL GROUP BY value
+        ),
+        gaps AS (
+            SELECT value, ours / nullif(sum(ours) OVER (), 0) - theirs / nullif(sum(theirs) OVER (), 0) AS gap
+            FROM counts
+        )
+        SELECT '{name}' AS feature, '{name}' IN (SELECT column_name FROM (DESCRIBE subjects_test)) AS in_test,
+               count(value) FILTER (train) AS train_n, count(value) FILTER (NOT train) AS test_n,
+               100 * avg((value IS NULL)::INT) FILTER (train) AS train_missing_pct,
+               100 * avg((value IS NULL)::INT) FILTER (NOT train) AS test_missing_pct,
+               avg({number}) FILTER (train) AS train_mean, avg({number}) FILTER (NOT train) AS test_mean,
+               ({distance}) AS distance
+        FROM cells)"""
+
+
+TRAIN_TEST_DRIFT = f"""
+    WITH both_sides AS (
+        SELECT true AS train, * FROM ({LABELLED}) UNION ALL BY NAME SELECT false AS train, * FROM subjects_test
+    )
+    FROM ({" UNION ALL ".join(map(_drift, FEATURES))})"""
