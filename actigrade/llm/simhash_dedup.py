@@ -14,7 +14,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from actigrade.llm.components import LINK, connected_components, forests_of
@@ -25,6 +25,7 @@ from actigrade.runtime import materialize
 BITS = 64
 SHINGLES_PER_STEP = 1 << 15
 PAIRS_PER_STEP = 1 << 19
+MIN_CROWD = 1 << 10
 BUCKET = ["wildcard", "signature"]
 
 
@@ -92,19 +93,47 @@ def fingerprint_links(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
 def _shared_signatures(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
     """The index entries `wildcard, signature, fingerprint` that can yield a link, with their bucket's `blocks`.
 
-    Equal segments share all their signatures. They meet under the segment's first wildcard, so any other bucket
-    is needed only if its members differ in the wildcard bit.
+    All members of a bucket agree in the half of the segment that lacks the wildcard. So a fingerprint is shuffled once
+    per half, and only then expanded into its variants, of which nearly all prove lonely on the spot. The variants of
+    a crowded half are spread over all tasks, and are judged by a count across them.
     """
     segments = simhash.segments()
-    masks = np.concatenate([np.bitwise_or.reduce(1 << bits) ^ (1 << bits) for bits in segments]).tolist()
-    signatures = F.array(*(F.col("fingerprint").bitwiseAND(F.lit(mask).cast("long")) for mask in masks))
-    # Spark sizes tasks by the bytes that they read, and doesn't foresee that each row will become 64.
-    dealt = fingerprints.select("fingerprint").repartition(shuffle_partitions(fingerprints), "fingerprint")
-    index = dealt.select("fingerprint", F.posexplode(signatures).alias(*BUCKET))
-    counted = index.groupBy(*BUCKET).agg(F.expr("count(*) size"), F.expr("sum(getbit(fingerprint, wildcard)) ones"))
-    size, is_first = F.col("size"), F.col("wildcard").isin([int(bits[0]) for bits in segments])
-    needed = counted.where((size > 1) & (is_first | F.col("ones").between(1, size - 1)))
-    return index.join(materialize(needed.select(*BUCKET, F.ceil(size / simhash.block_size).alias("blocks"))), BUCKET)
+    masks = np.concatenate([_mask(bits) ^ (1 << bits) for bits in segments]).tolist()
+    signature = F.col("fingerprint").bitwiseAND(F.lit(masks)[F.col("wildcard")])
+    variants = _dealt_by_half(fingerprints, segments).withColumn("signature", signature)
+    is_first = F.col("wildcard").isin([int(bits[0]) for bits in segments])
+    size, ones = F.count("*"), F.sum(F.getbit("fingerprint", "wildcard"))
+
+    def is_needed(size: Column, ones: Column) -> Column:
+        """Equal segments meet under their first wildcard, so in any other bucket the wildcard bit must vary."""
+        return (size > 1) & (is_first | ones.between(1, size - 1))
+
+    local = Window.partitionBy("half", "rest", "salt", *BUCKET)
+    judged = variants.withColumn("needed", F.col("salt").isNotNull() | is_needed(size.over(local), ones.over(local)))
+    index = materialize(judged.where("needed").select(*BUCKET, "fingerprint"))
+    blocks = F.when(is_needed(size, ones), F.ceil(size / simhash.block_size))
+    return index.join(materialize(index.groupBy(*BUCKET).agg(blocks.alias("blocks")).dropna()), BUCKET)
+
+
+def _dealt_by_half(fingerprints: DataFrame, segments: list[np.ndarray]) -> DataFrame:
+    """`fingerprint, wildcard`, partitioned by the wildcard's `half`, the `rest` of its segment and a `salt`.
+
+    The salt is null unless the key holds more than one task's share, which fewer keys than there are tasks can do.
+    """
+    halves = [(half, _mask(bits) ^ _mask(half)) for bits in segments for half in np.array_split(bits, 2)]
+    rests = F.array(*(F.col("fingerprint").bitwiseAND(F.lit(int(mask))) for _, mask in halves))
+    keyed = fingerprints.select("fingerprint", F.posexplode(rests).alias("half", "rest"))
+    tasks = shuffle_partitions(fingerprints)
+    share = max(MIN_CROWD, len(halves) * fingerprints.count() / tasks)
+    crowded = keyed.groupBy("half", "rest").count().where(F.col("count") > share)
+    salt = F.when(F.col("count").isNotNull(), F.col("fingerprint"))
+    salted = keyed.join(F.broadcast(crowded), ["half", "rest"], "left").withColumn("salt", salt).drop("count")
+    wildcards = F.lit([half.tolist() for half, _ in halves])[F.col("half")]
+    return salted.repartition(tasks, "half", "rest", "salt").withColumn("wildcard", F.explode(wildcards))
+
+
+def _mask(bits: np.ndarray) -> np.int64:
+    return np.bitwise_or.reduce(1 << bits)
 
 
 def _close_pairs(ours: pa.ListArray, theirs: pa.ListArray, max_distance: int) -> Iterator[np.ndarray]:
