@@ -67,7 +67,8 @@ def test_the_threshold_chains_and_odd_texts_equal_brute_force(spark):
     words, long = prose(1, 600).split(), prose(2, 150_000)
     drifting = [" ".join(words[10 * step :][:150]) for step in range(30)]
     with_passage = [f"{prose(seed, seed)} {prose(3, 120)}" for seed in range(4, 40, 2)]
-    texts = [*counting, *ODD_TEXTS, None, "two\twords", "x " * 9, "X " * 99, *drifting, *with_passage, long, long + " z"]
+    odd = [*ODD_TEXTS, None, "two\twords", "x " * 9, "X " * 99, long, long + " z"]
+    texts = [*counting, *odd, *drifting, *with_passage]
     expected = classes_of(dict(enumerate(texts)))
     assert_same_rows(similar_documents(with_clashing_columns(documents(spark, texts))), expected)
     assert [first for _, _, first, _ in expected[:4]] == [0, 0, 2, 3]
