@@ -16,19 +16,23 @@ from actigrade.functions.columns import named
 from actigrade.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, USER_DEFINED, PieceModel
 from actigrade.llm.piece_transducer import PieceTransducer
 from actigrade.llm.texts import BLOCK_BYTES, TEXT, Texts, list_array, offsets_of, slices_by_size, utf8
-from actigrade.llm.word_cache import WORD_BLOCK_BYTES, WordCache, per_worker
+from actigrade.llm.word_cache import WordCache, per_worker
 
 ENCODED = "ids array<int>, n_tokens long, round_trip boolean"
 ID_TYPE = np.dtype("<i4")
 ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
+# A worker also holds the transducers, the lattices and the decoded texts, so its cache and blocks are kept small.
+CACHE_BYTES = 24 << 20
+ENCODING_BLOCK_BYTES = 1 << 20
+
 
 class PieceCodec:
     """One worker's compiled model, in both directions."""
 
     def __init__(self, model_file: bytes):
         self.model = model = PieceModel.parse(model_file)
-        self.transducer, self.words = PieceTransducer(model), WordCache(self._encode_words)
+        self.transducer, self.words = PieceTransducer(model), WordCache(self._encode_words, CACHE_BYTES)
         special = {UNKNOWN: model.unknown_surface, CONTROL: ""}
         self.surfaces = pa.array(
             bytes([int(piece[1:-1], 16)]) if kind == BYTE else special.get(kind, piece).encode()
@@ -99,7 +103,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             others = batch.drop_columns(TEXT)
-            for texts in Texts.of(batch[TEXT]).blocks(WORD_BLOCK_BYTES):
+            for texts in Texts.of(batch[TEXT]).blocks(ENCODING_BLOCK_BYTES):
                 ids, offsets = codec().encode(texts)
                 restored = [decoded.encode() == text for decoded, text in zip(codec().decode(ids, offsets), texts)]
                 results = list_array(offsets, ids), pa.array(np.diff(offsets)), pa.array(restored)
