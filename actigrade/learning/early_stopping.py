@@ -21,7 +21,9 @@ Attempt = tuple[Booster, list[float]]
 
 # A fit that proves too short is wasted whole, so each asks for more than the expected best round calls for.
 HEADROOM = 1.4
-MAX_EXTRAPOLATION = 2.5
+
+# A forecast looks ahead by at most so many times the patience: a short patience is soon used up by mere noise.
+HORIZON = 6
 
 
 def best_round(losses: Sequence[float], patience: int) -> int:
@@ -43,7 +45,7 @@ def expected_best_round(losses: Sequence[float], patience: int) -> float:
         return best
     ages = np.log(np.arange(1, rounds + 1) / rounds)
     bend, slope, _ = np.polyfit(ages[rounds // 4 :], losses[rounds // 4 :], 2)
-    ahead = np.linspace(0, math.log(MAX_EXTRAPOLATION))
+    ahead = np.linspace(0, math.log1p(HORIZON * patience / rounds))
     return rounds * math.exp(ahead[np.argmin((bend * ahead + slope) * ahead)])
 
 
