@@ -12,7 +12,7 @@ proportion to its size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,11 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from actigrade.functions.columns import columns_except
 from actigrade.llm.components import LINK, connected_components, forests_of
 from actigrade.llm.count_tree import CountTree, reaches
 from actigrade.llm.frames import ROW, numbered, salted_lookup, with_running_total
 from actigrade.llm.shared_shingles import shared_shingles
-from actigrade.llm.texts import DOC_ID, TEXT, offsets_of, utf8
+from actigrade.llm.texts import DOC_ID, TEXT, offsets_of, ranges, utf8
 from actigrade.runtime import materialize
 
 DIGEST_BYTES = 16
@@ -52,7 +53,7 @@ class _Points:
     """The `members` of one or two pages inside a task. Those with the same `component` are known to be connected."""
 
     def __init__(self, members: pa.StructArray, jaccard: Jaccard):
-        components, sizes, shared = members.flatten()
+        components, sizes, shared, *_ = members.flatten()
         self.components, self.sizes, self.percent = components.to_numpy().copy(), sizes.to_numpy(), jaccard.percent
         self.shingles, self.offsets = shared.flatten().to_numpy(), offsets_of(shared.value_lengths().to_numpy())
         owners, groups = np.repeat(np.arange(len(members)), np.diff(self.offsets)), jaccard.groups
@@ -61,9 +62,8 @@ class _Points:
 
     def links(self, ours: int) -> np.ndarray:
         """Links between components, from the first `ours` points to the others, or among them if there are none."""
-        sides = (rows for rows in np.split(np.arange(len(self.sizes)), [ours]) if len(rows))
-        trees, components, links = [CountTree(self.counts, self.sizes, rows) for rows in sides], self.components, []
-        for lefts, rights in trees[0].candidates(trees[-1], self.percent, self._connected):
+        components, links = self.components, []
+        for lefts, rights in self._candidates(ours, self._connected):
             apart = components[lefts] != components[rights]
             for left, right in zip(lefts[apart].tolist(), rights[apart].tolist()):
                 if components[left] != components[right] and self._similar(left, right):
@@ -71,6 +71,11 @@ class _Points:
                     components[components == components[right]] = components[left]
         return np.array(links, np.int64).reshape(-1, 2).T
 
+    def _candidates(self, ours: int, settled: Callable[..., bool]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        sides = (rows for rows in np.split(np.arange(len(self.sizes)), [ours]) if len(rows))
+        trees = [CountTree(self.counts, self.sizes, rows) for rows in sides]
+        return trees[0].candidates(trees[-1], self.percent, settled)
+
     def _connected(self, *sides: np.ndarray) -> bool:
         return not np.ptp(self.components[np.concatenate(sides)])
 
@@ -80,7 +85,54 @@ class _Points:
         return reaches(overlap, self.sizes[left] + self.sizes[right], self.percent)
 
 
-def similar_documents(docs: DataFrame, jaccard: Jaccard = Jaccard()) -> DataFrame:
+class _LinkCounter(_Points):
+    """Members whose links are counted. Each is its own `component`, and stands for a number of `copies`."""
+
+    def __init__(self, members: pa.StructArray, jaccard: Jaccard):
+        super().__init__(members, jaccard)
+        self.copies, self.partners = members.field("copies").to_numpy(), np.zeros(len(members), np.int64)
+        self._common_by_box: dict[tuple[int, int], np.ndarray] = {}
+
+    def count(self, ours: int) -> pa.RecordBatch:
+        """`node, partners`: how many rows of the other page a point links with, or of its own if there is no other."""
+        for lefts, rights in self._candidates(ours, self._count_whole_boxes):
+            if len(lefts):
+                linked = reaches(self._overlaps(lefts, rights), self.sizes[lefts] + self.sizes[rights], self.percent)
+                np.add.at(self.partners, lefts[linked], self.copies[rights[linked]])
+                np.add.at(self.partners, rights[linked], self.copies[lefts[linked]])
+        return pa.record_batch({"node": self.components, "partners": self.partners}).filter(self.partners > 0)
+
+    def _count_whole_boxes(self, lefts: np.ndarray, rights: np.ndarray) -> bool:
+        """Count two boxes unopened if the shingles common to all their sets would link even the two largest."""
+        overlap = len(np.intersect1d(self._common(lefts), self._common(rights), assume_unique=True))
+        if not reaches(overlap, self.sizes[lefts].max() + self.sizes[rights].max(), self.percent):
+            return False
+        self.partners[lefts] += self.copies[rights].sum()
+        self.partners[rights] += -self.copies[rights] if lefts[0] == rights[0] else self.copies[lefts].sum()
+        return True
+
+    def _common(self, rows: np.ndarray) -> np.ndarray:
+        if (box := (rows[0], len(rows))) not in self._common_by_box:
+            shingles, holders = np.unique(self._shingles_of(rows)[0], return_counts=True)
+            self._common_by_box[box] = shingles[holders == len(rows)]
+        return self._common_by_box[box]
+
+    def _overlaps(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        """The exact overlaps of pairs from two leaves, through bit sets over the shingles that those leaves hold."""
+        rows, places = np.unique(np.concatenate([lefts, rights]), return_inverse=True)
+        shingles, owners = self._shingles_of(rows)
+        kinds, columns = np.unique(shingles, return_inverse=True)
+        holds = np.zeros((len(rows), len(kinds)), bool)
+        holds[owners, columns] = True
+        left_bits, right_bits = np.split(np.packbits(holds, axis=1)[places], 2)
+        return np.bitwise_count(left_bits & right_bits).sum(axis=1, dtype=np.int64)
+
+    def _shingles_of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        lengths = self.offsets[rows + 1] - self.offsets[rows]
+        return self.shingles[ranges(self.offsets[rows], lengths)], np.repeat(np.arange(len(rows)), lengths)
+
+
+def similar_documents(docs: DataFrame, jaccard: Jaccard = Jaccard(), count_links: bool = False) -> DataFrame:
     """`doc_id, n_shingles, component_id, kept` for every row of `doc_id, text`.
 
     A document's set holds the distinct runs of `shingle_words` words of its whole text, with A-Z lowered, told apart
@@ -88,6 +140,10 @@ def similar_documents(docs: DataFrame, jaccard: Jaccard = Jaccard()) -> DataFram
     similarity exactly at the threshold links. `component_id` is the smallest id reachable through links, or null if
     all of them are null, and exactly one row with that id is `kept`, even if it is repeated. A task's memory grows
     only with the longest text. Other columns are ignored, and an empty table gives an empty result.
+
+    With `count_links`, `n_links` follows: the exact number of other rows that a row links with, its copies included.
+    No pair is emitted and identical texts cost nothing. But connected pairs can't be skipped then, so a group of
+    distinct near copies costs the square of its number of pages, spread over all tasks.
     """
     digest = F.substring(F.unhex(F.sha2(utf8(), 256)), 1, DIGEST_BYTES)
     texts = docs.select(DOC_ID, digest.alias("digest"), utf8().alias(TEXT))
@@ -96,28 +152,47 @@ def similar_documents(docs: DataFrame, jaccard: Jaccard = Jaccard()) -> DataFram
     sets = numbered(shared_shingles(texts, total_bytes, jaccard.shingle_words, jaccard.percent))
     sets = sets.withColumnRenamed(ROW, "node")
 
-    roots = _components(sets.where(F.size("rarest") > 0), jaccard)
+    hopeful = sets.where(F.size("rarest") > 0)
+    placed = _neighbourhoods(hopeful, jaccard)
+    roots = _components(placed, hopeful, jaccard)
     own = F.struct(F.col(DOC_ID).isNull().alias("lacks_id"), DOC_ID, "digest", ROW)
     distinct = rows.groupBy("digest").agg(F.min(own).alias("first")).join(sets.drop("shared", "rarest"), "digest")
     rooted = materialize(distinct.join(roots, "node", "left").withColumn("root", F.nvl("root", "node")))
     firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
     by_digest = salted_lookup(rooted.drop("first"), firsts, "root", "node").select("digest", "size", "first")
+    if count_links:
+        by_digest = by_digest.join(_link_counts(placed, hopeful, rows, jaccard), "digest")
+    counted = [F.expr("IF(size > 0, n_links, 0) AS n_links")] if count_links else []
     first = F.when(F.col("size") > 0, F.col("first")).otherwise(own)
     return salted_lookup(rows, by_digest, "digest", ROW).select(
         DOC_ID,
         F.col("size").alias("n_shingles"),
         first[DOC_ID].alias("component_id"),
         (first[ROW] == F.col(ROW)).alias("kept"),
+        *counted,
     )
 
 
-def _components(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
+def _link_counts(placed: DataFrame, sets: DataFrame, rows: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """`digest, n_links` for each distinct text of `rows`: its own other copies, and those of all similar texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_LinkCounter(members, jaccard).count(ours) for members, ours in _members_of_pairs(batches))
+
+    copies = materialize(rows.groupBy("digest").agg(F.count("*").alias("copies")))
+    unconnected = placed.withColumns({"component": F.col("node"), "in_core": F.lit(False)})
+    found = _page_pairs(unconnected, sets.join(copies, "digest"), jaccard).mapInArrow(count, "node long, partners long")
+    totals = found.groupBy("node").agg(F.sum("partners").alias("partners"))
+    partners = sets.select("node", "digest").join(totals, "node")
+    return copies.join(partners, "digest", "left").selectExpr("digest", "copies - 1 + nvl(partners, 0) AS n_links")
+
+
+def _components(placed: DataFrame, sets: DataFrame, jaccard: Jaccard) -> DataFrame:
     """`node, root` for the linked sets.
 
     In a neighbourhood of several pages, each set is first dealt to two random ones. Searching those connects the bulk
     of a group of near copies, its core. Then only the sets outside the core are held against all pages.
     """
-    placed = _neighbourhoods(sets, jaccard)
     draws = F.array(*(F.pmod(F.xxhash64("node", F.lit(draw)), F.col("pages")) for draw in range(2)))
     dealt = placed.withColumn("component", F.col("node")).withColumn("number", F.explode(F.array_distinct(draws)))
     alone = _pages(dealt, sets).selectExpr("members AS ours", "slice(members, 1, 0) AS theirs")
@@ -151,7 +226,8 @@ def _pages(places: DataFrame, sets: DataFrame) -> DataFrame:
     """`page, members` from a table that gives sets their `component`, `neighbourhood` and page `number`."""
     addressed = places.select("node", "component", F.struct("neighbourhood", "number").alias("page"))
     members = addressed.join(sets.hint("merge"), "node")
-    return members.groupBy("page").agg(F.collect_list(F.struct("component", "size", "shared")).alias("members"))
+    member = F.struct("component", *columns_except(sets, "node", "digest", "rarest"))
+    return members.groupBy("page").agg(F.collect_list(member).alias("members"))
 
 
 def _page_pairs(divided: DataFrame, sets: DataFrame, jaccard: Jaccard) -> DataFrame:
@@ -192,10 +268,13 @@ def _search(pairs: DataFrame, jaccard: Jaccard) -> DataFrame:
     """Checkpoint the links between the pages `ours` and `theirs`, or within `ours` where the other is empty."""
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return forests_of(
-            _Points(pa.concat_arrays([ours.values, theirs.values]), jaccard).links(len(ours))
-            for batch in batches
-            for ours, theirs in zip(batch["ours"], batch["theirs"])
-        )
+        return forests_of(_Points(members, jaccard).links(ours) for members, ours in _members_of_pairs(batches))
 
     return materialize(pairs.mapInArrow(links, LINK))
+
+
+def _members_of_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.StructArray, int]]:
+    """The members of each pair of pages, and how many of them the first page holds."""
+    for batch in batches:
+        for ours, theirs in zip(batch["ours"], batch["theirs"]):
+            yield pa.concat_arrays([ours.values, theirs.values]), len(ours)

@@ -1,7 +1,9 @@
 import random
-from itertools import combinations
+from collections import Counter
+from itertools import chain, combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -22,11 +24,14 @@ def shingles_of(text, width=5):
     return {b" ".join(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
 
 
+def links_of(sets, percent=80):
+    overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2))
+    return [(a, b) for a, b, overlap in overlaps if overlap and 100 * overlap >= percent * len(sets[a] | sets[b])]
+
+
 def classes_of(texts, width=5, percent=80):
     sets = {number: shingles_of(text, width) for number, text in texts.items()}
-    overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2))
-    links = [(a, b) for a, b, overlap in overlaps if overlap and 100 * overlap >= percent * len(sets[a] | sets[b])]
-    firsts = components(sets, links)
+    firsts = components(sets, links_of(sets, percent))
     return [(number, len(sets[number]), firsts[number], number == firsts[number]) for number in sets]
 
 
@@ -106,3 +111,23 @@ def test_repeated_rows_null_ids_and_an_empty_table(spark):
     assert similar_documents(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="100 percent"):
         Jaccard(percent=101)
+
+
+def test_link_counts_equal_brute_force_across_pages_copies_and_odd_texts(spark):
+    family = [edited(prose(5, 150), seed % 6, seed) for seed in range(200)]
+    templated = [f"{prose(6, 80)} {number // 3}" for number in range(150)]
+    texts = dict(enumerate([*family, *family[::7], *templated, *ODD_TEXTS, *ODD_TEXTS, "two\twords", prose(8)]))
+    links = Counter(chain(*links_of({number: shingles_of(text) for number, text in texts.items()})))
+    docs = with_clashing_columns(documents(spark, texts.values()))
+    found = similar_documents(docs, Jaccard(page_values=16_000), count_links=True)
+    assert_same_rows(found, [(*row, links[row[0]]) for row in classes_of(texts)])
+    assert len(set(links.values())) > 20
+    assert similar_documents(documents(spark, []), count_links=True).collect() == []
+
+
+@pytest.mark.parametrize("ours", [1, 40, 300])
+def test_boxes_of_near_copies_are_counted_without_comparing_a_pair(ours, monkeypatch):
+    monkeypatch.delattr(jaccard_join._LinkCounter, "_overlaps")
+    members = [{"component": node, "size": 52, "shared": [*range(50), 50 + node], "copies": 2} for node in range(300)]
+    partners = jaccard_join._LinkCounter(pa.array(members), Jaccard()).count(ours)["partners"].to_pylist()
+    assert partners == ([2 * 299] * 300 if ours == 300 else [2 * (300 - ours)] * ours + [2 * ours] * (300 - ours))
