@@ -2,7 +2,7 @@
 
 Spark's CSV reader applies one header to all files and judges single lines. These files differ in their
 columns and must be rejected whole, so they are read as text and taken apart with string functions. Fields
-are separated by commas. They may be quoted, with commas and doubled quotes inside, but a record is one line.
+are separated by commas. They may be quoted, with commas, doubled quotes and line breaks inside.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from actigrade.functions.columns import parse_number, parse_whole_number
 from actigrade.functions.sensor import hour_of_day
 from actigrade.runtime import broadcast_if_small, materialize
+from actigrade.sources.csv_records import ENDLESS, RECORD, field_count, fields, join_records, split_records
 from actigrade.sources.series_folders import (
     has_subject_folders,
     load_subject_folders,
@@ -41,19 +42,14 @@ UNIT_SEPARATOR = "\x1f"
 BYTE_ORDER_MARK_BYTES = 3
 MAX_BROADCAST_HEADERS = 100_000
 
-# A field and its comma: the text in quotes if it opens with one, and whatever stands outside them.
-FIELD = r'(?:"((?:[^"]++|"")*+)"|(?!"))([^,]*+),'
-
-# The number of fields ascribed to a line that leaves a quote open, which is more than any header has.
-ENDLESS = 2**31 - 1
-
 
 @dataclass(frozen=True)
 class SeriesFiles:
     """A delivery of sensor files, seen per file and per line.
 
     `files` has `file_path, root, id, status, header, data_rows`. The status is 'ignored' (not a data
-    file), 'unreadable', 'empty', 'malformed' (a line has more fields than the header, or an open quote) or 'ok'.
+    file), 'unreadable', 'empty', 'malformed' (a line has more fields than the header, or a quote is never closed)
+    or 'ok'. A record with quoted line breaks counts as one line.
     `entries` gives files and lines from one pass, as `file_path, root, id, status, header, data_rows, cells`: a row
     without `cells` for each file, and one with them for each data line of the 'ok' files.
     """
@@ -74,6 +70,7 @@ class SeriesFiles:
     def from_folders(cls, spark: SparkSession, roots: Sequence[str], either_spelling: bool = False) -> SeriesFiles:
         """From root folders. Files are read line by line, so a huge one is shared among tasks.
 
+        Only the files in which a line leaves a quote open are shuffled, to put their records together.
         With `either_spelling`, a header may use the library's column names in place of the devices'.
         """
         filled = {name: root for name, root in root_names(roots).items() if has_subject_folders(spark, root)}
@@ -81,12 +78,20 @@ class SeriesFiles:
             raise FileNotFoundError(f"No subject folders under {list(roots)}")
         if len(filled) < len(roots):
             log.warning("Of the roots %s only %s hold subject folders", list(roots), list(filled))
-        judged = stack_roots({name: _judge_files(spark, root) for name, root in filled.items()})
+        measured = materialize(stack_roots({name: _measure_files(spark, root) for name, root in filled.items()}))
+        lines = stack_roots({name: _data_lines(spark, root) for name, root in filled.items()}).drop("root")
+        spanning = measured.where(_is_read_whole() & (F.col("widest") == ENDLESS)).select("file_path")
+        if not spanning.isEmpty():
+            spanning = broadcast_if_small(spanning, MAX_BROADCAST_HEADERS)
+            raw = stack_roots({name: _numbered_lines(spark, root) for name, root in filled.items()}).drop("root")
+            records = join_records(raw.join(spanning, "file_path", "semi"))
+            measured = _measure_again(measured, records)
+            lines = lines.join(spanning, "file_path", "anti").unionByName(_data_records(records))
+        judged = measured.withColumn("status", _status(_is_read_whole(), F.col("line_count"), F.col("widest")))
         if either_spelling:
             devices = F.create_map(*map(F.lit, chain(*DEVICE_SPELLINGS.items())))
             judged = judged.withColumn("header", F.transform("header", lambda name: F.coalesce(devices[name], name)))
-        per_file = materialize(judged.select(_file_columns(F.col("line_count"))))
-        lines = stack_roots({name: _data_lines(spark, root) for name, root in filled.items()}).drop("root")
+        per_file = judged.select(_file_columns(F.col("line_count")))
         with_headers = lines.join(broadcast_if_small(per_file.where(_is_ok()), MAX_BROADCAST_HEADERS), "file_path")
         return cls(per_file, per_file.unionByName(_with_cells(with_headers), allowMissingColumns=True))
 
@@ -125,23 +130,6 @@ def _has_content(line: Column) -> Column:
     return F.btrim(line, F.lit(WHITE_SPACE)) != ""
 
 
-def _fields(line: Column) -> Column:
-    """A line's fields without their quotes. Only a line that has a quote pays for the pattern."""
-    separated = F.regexp_replace(_terminated(line), rf"\G{FIELD}", f"{UNIT_SEPARATOR}$1$2")
-    unquoted = F.split(F.replace(F.substr(separated, F.lit(2)), F.lit('""'), F.lit('"')), UNIT_SEPARATOR)
-    return F.when(line.contains('"'), unquoted).otherwise(F.split(F.rtrim(line, F.lit("\r")), ","))
-
-
-def _field_count(line: Column) -> Column:
-    closed = F.when(_terminated(line).rlike(rf"^(?:{FIELD})*+\z"), F.regexp_count(_terminated(line), F.lit(FIELD)))
-    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
-    return F.when(line.contains('"'), closed.otherwise(ENDLESS)).otherwise(commas + 1)
-
-
-def _terminated(line: Column) -> Column:
-    return F.concat(F.rtrim(line, F.lit("\r")), F.lit(","))
-
-
 def _cell(column_name: str) -> Column:
     return F.get("cells", F.array_position("header", column_name).cast("int") - 1)
 
@@ -171,7 +159,7 @@ def _file_columns(line_count: Column) -> list[str | Column]:
 
 
 def _with_cells(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("cells", _fields(F.col("line"))).drop("line")
+    return lines.withColumn("cells", fields(F.col("line"))).drop("line")
 
 
 def _judge_texts(texts: DataFrame, roots: Sequence[str]) -> DataFrame:
@@ -179,16 +167,16 @@ def _judge_texts(texts: DataFrame, roots: Sequence[str]) -> DataFrame:
     pattern = rf"^({'|'.join(map(re.escape, roots))})/{KEY}=([^/]+)/{re.escape(DATA_FILE)}\z"
     is_data = F.col("file_path").rlike(pattern)
     text = F.when(is_data, F.col("file_text"))
-    first_line = F.regexp_extract(text, r"(?md)^.*\S.*$", 0)
+    first_line = F.regexp_extract(text, rf"(?md)^(?=.*\S){RECORD}", 0)
     split = texts.withColumns(
         {
             "root": F.when(is_data, F.regexp_extract("file_path", pattern, 1)),
             KEY: F.when(is_data, F.regexp_extract("file_path", pattern, 2)),
-            "header": _fields(first_line),
-            "all_lines": F.filter(F.split(text, "\n"), _has_content),
+            "header": fields(first_line),
+            "all_lines": F.filter(split_records(text), _has_content),
         }
     )
-    widest = F.array_max(F.transform("all_lines", _field_count))
+    widest = F.array_max(F.transform("all_lines", field_count))
     status = _status(F.col("all_lines").isNotNull(), F.array_size("all_lines"), widest)
     return split.withColumn("status", F.when(is_data, status).otherwise("ignored"))
 
@@ -199,25 +187,46 @@ def _scan(spark: SparkSession, reader: DataFrameReader, root: str) -> DataFrame:
     return load_subject_folders(spark, tolerant, root)
 
 
-def _judge_files(spark: SparkSession, root: str) -> DataFrame:
-    """Status, header and line count per file. A file is unreadable if fewer bytes arrive than it holds."""
-    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+def _numbered_lines(spark: SparkSession, root: str) -> DataFrame:
+    """`file_path, block, line_no, value` for every line, blank ones and headers included."""
+    block, line_no = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+    text = _scan(spark, spark.read.format("text"), root)
+    return text.select(source_file(), block.alias("block"), line_no.alias("line_no"), "value")
+
+
+def _measure(lines: DataFrame, position: Column) -> DataFrame:
     filled = _has_content(F.col("value"))
-    measured = (
-        _scan(spark, spark.read.format("text"), root)
-        .withColumn("position", position)
-        .groupBy(source_file())
-        .agg(
-            _fields(F.min_by("value", F.when(filled, F.col("position")))).alias("header"),
-            F.count_if(filled).alias("line_count"),
-            F.max(_field_count(F.col("value"))).alias("widest"),
-            F.sum(F.octet_length("value") + 1).alias("bytes_read"),
-        )
+    return lines.groupBy("file_path").agg(
+        fields(F.min_by("value", F.when(filled, position))).alias("header"),
+        F.count_if(filled).alias("line_count"),
+        F.max(field_count(F.col("value"))).alias("widest"),
+        F.sum(F.octet_length("value") + 1).alias("bytes_read"),
     )
-    known = with_every_file(measured, root, DATA_FILE_PATTERNS)
-    read_whole = F.col("bytes_read") + BYTE_ORDER_MARK_BYTES >= F.col("length")
-    status = _status(read_whole, F.col("line_count"), F.col("widest"))
-    return known.fillna(0, ["line_count", "bytes_read"]).withColumn("status", status)
+
+
+def _measure_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file's header, line count, widest line and bytes, taking each line for a record."""
+    measured = _measure(_numbered_lines(spark, root), F.struct("block", "line_no"))
+    return with_every_file(measured, root, DATA_FILE_PATTERNS).fillna(0, ["line_count", "bytes_read"])
+
+
+def _measure_again(files: DataFrame, records: DataFrame) -> DataFrame:
+    """Replace the measures of those files whose `records` have been put together."""
+    anew = _measure(records, F.col("position"))
+    return files.join(anew, "file_path", "anti").unionByName(files.drop(*anew.columns[1:]).join(anew, "file_path"))
+
+
+def _is_read_whole() -> Column:
+    """A file is unreadable if fewer bytes arrive than it holds."""
+    return F.col("bytes_read") + BYTE_ORDER_MARK_BYTES >= F.col("length")
+
+
+def _data_records(records: DataFrame) -> DataFrame:
+    """`file_path, line` for the records that are neither blank nor a header."""
+    filled = records.where(_has_content(F.col("value")))
+    headers = filled.groupBy("file_path").agg(F.min("position").alias("position"))
+    below = filled.join(broadcast_if_small(headers, MAX_BROADCAST_HEADERS), ["file_path", "position"], "anti")
+    return below.selectExpr("file_path", "value AS line")
 
 
 def _data_lines(spark: SparkSession, root: str) -> DataFrame:
