@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
@@ -23,7 +23,7 @@ VECTOR = "_vector"
 # Text columns with more distinct values than this between them hold identifiers or free text, and are refused.
 MAX_INDICATORS = 10_000
 
-# A tree learner shuffles one histogram per node and partition; this many rows outweigh that cost.
+# The rows of one task in a single pass, such as scoring. Tree learners make many passes and need larger partitions.
 ROWS_PER_PARTITION = 10_000
 
 
@@ -143,7 +143,7 @@ class TrainingSet:
         if not counts.rows():
             raise ValueError("There are no labelled subjects to learn from")
         rows = space.encode(table).select(KEY, "fold", LABEL, FEATURES, VECTOR)
-        return cls(_settle(rows, counts.rows()), space, counts)
+        return cls(materialize(_settle(rows, _partitions(counts.rows()))), space, counts)
 
     def training_side(self, held_out: int | None) -> DataFrame:
         """The rows outside a fold; with None, all rows."""
@@ -153,11 +153,20 @@ class TrainingSet:
         """The rows of one fold."""
         return self.rows.where(F.col("fold") == number)
 
+    def packed(self, partitions: int) -> TrainingSet:
+        """The same subjects for fitting, in no more than so many partitions. Repacked rows lose their `features`."""
+        if _partitions(self.counts.rows()) <= partitions:
+            return self
+        return replace(self, rows=materialize(_settle(self.rows, partitions).drop(FEATURES)))
 
-def _settle(rows: DataFrame, count: int) -> DataFrame:
+
+def _partitions(count: int) -> int:
+    return max(2, math.ceil(count / ROWS_PER_PARTITION))
+
+
+def _settle(rows: DataFrame, partitions: int) -> DataFrame:
     """Give the rows a layout that depends on their content alone, which makes MLlib's bagging repeatable.
 
     Sorting puts rows that reach the same nodes next to each other, which saves a forest about a fifth of its time.
     """
-    partitions = max(2, math.ceil(count / ROWS_PER_PARTITION))
-    return materialize(rows.repartition(partitions, KEY).sortWithinPartitions(LABEL, FEATURES, KEY))
+    return rows.repartition(partitions, KEY).sortWithinPartitions(LABEL, FEATURES, KEY)

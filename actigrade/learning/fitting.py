@@ -25,6 +25,12 @@ Result = TypeVar("Result")
 
 COLUMNS = {"featuresCol": VECTOR, "labelCol": LABEL, "weightCol": "weight"}
 
+# Launching a partition's tasks for one tree level takes about as long as adding this many rows to the histograms.
+ROWS_PER_LAUNCH = 10_000
+
+# MLlib caches each partition as one block, of some 100 MB at this size.
+MAX_ROWS_PER_PARTITION = 400_000
+
 
 def fit_models(
     training: TrainingSet, fits: Sequence[Fit], then: Callable[[Fit, Model], Result] = lambda fit, model: model
@@ -38,10 +44,12 @@ def fit_models(
             followers.add(fit)
         elif isinstance(fit.learner, Boosting) and fit.learner.patience:
             stopping[any_fold] = PatientBoosting(fit.learner)
+    kinds, rows = {type(fit.learner) for fit in fits}, training.counts.rows()
+    for_boosters = training.packed(booster_partitions(rows)) if Boosting in kinds else None
 
     def run(fit: Fit) -> Result:
         if isinstance(fit.learner, Boosting):
-            return then(fit, fit_boosted(training, fit, stopping.get(replace(fit, held_out=None))))
+            return then(fit, fit_boosted(for_boosters, fit, stopping.get(replace(fit, held_out=None))))
         return then(fit, (fit_forest if isinstance(fit.learner, Forest) else fit_linear)(training, fit))
 
     # A booster's further folds wait for its first, so all other work goes ahead of them.
@@ -50,6 +58,14 @@ def fit_models(
     return {fit: results[fit] for fit in fits}
 
 
+def booster_partitions(rows: int) -> int:
+    """Each of a booster's thousands of tree levels is a job, whose tasks the driver launches and collects one by one.
+
+    That cost grows with the partitions while each task's work shrinks with them, so the sum is least at a square root.
+    """
+    return max(2, math.isqrt(rows // ROWS_PER_LAUNCH), math.ceil(rows / MAX_ROWS_PER_PARTITION))
+
+
 def _class_weight(training: TrainingSet, fit: Fit) -> Column:
     return F.lit(training.counts.weights(fit.held_out, fit.weighting))[F.col(LABEL).cast("int")]
 
