@@ -1,22 +1,47 @@
-"""Writing a root of Parquet recordings as a root of CSV files, and reading that back."""
+"""Writing a root of Parquet recordings as a root of CSV files, and reading that back.
+
+A root has a folder per subject, and most hold one small file. Spark's partitioned writer and its file index spend many
+times longer on such a folder than on its rows, and much of that on the driver, one folder after the other. So Spark
+deals out the files and formats the lines, while each task opens its files itself.
+"""
 
 from __future__ import annotations
 
-from itertools import islice
+import hashlib
+import uuid
+from collections.abc import Iterator
+from dataclasses import replace
+from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import csv
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DoubleType, IntegralType, StringType, StructField, StructType
 
-from actigrade.functions.columns import named
+from actigrade.functions.columns import columns_except, named
 from actigrade.runtime import materialize
 from actigrade.sources import files
-from actigrade.sources.series_folders import has_subject_folders, load_subject_folders, subject_folders
-from actigrade.sources.series_parquet import DAMAGED, ParquetRoot
-from actigrade.sources.tables import CSV_DIALECT, append_csv, new_result, superseded_folder
+from actigrade.sources.series_folders import gathered, list_files, subject_folders
+from actigrade.sources.series_parquet import BATCH, DAMAGED, ParquetRoot
+from actigrade.sources.tables import (
+    CSV_DIALECT,
+    NULL_PARTITION,
+    csv_cells,
+    new_result,
+    require_whole,
+    superseded_folder,
+)
 from actigrade.study import KEY
 
 SUBJECTS_PER_REWRITE = 5_000
+CSV_PARTS = "part-*.csv"
 
 
 def write_csv_root(root: ParquetRoot, output: str) -> ParquetRoot:
@@ -26,11 +51,11 @@ def write_csv_root(root: ParquetRoot, output: str) -> ParquetRoot:
     broken pages is decoded once. Only if rows are missing are the damaged files looked for, and their subjects written
     again without them.
     """
-    written = Observation()
+    root, written = root.through_arrow(), Observation()
     with new_result(root.catalogue.sparkSession, output, "csv") as folder:
         promised = root.usable().agg(F.sum("rows")).first()[0]
         if promised:
-            append_csv(_cells(root).observe(written, F.count("*").alias("rows")), folder, [KEY])
+            append_csv(_cells(root).observe(written, F.count("*").alias("rows")), folder)
         if promised and written.get["rows"] != promised:
             root = root.verified()
             if written.get["rows"] != root.catalogue.agg(F.sum("decoded")).first()[0]:
@@ -39,26 +64,84 @@ def write_csv_root(root: ParquetRoot, output: str) -> ParquetRoot:
     return root
 
 
+def append_csv(decoded: DataFrame, folder: str) -> None:
+    """Write each decoded batch as a headered part in its subject's folder, in the dialect of all other results."""
+    spark, names = decoded.sparkSession, columns_except(decoded, KEY, "file_path", BATCH)
+    header = spark.range(0, 1, numPartitions=1).select(_line(list(map(F.lit, names)))).first()[0]
+    source = F.concat_ws("/", F.substring_index("file_path", "/", -2), BATCH)
+    lines = csv_cells(decoded).select(source.alias("source"), _line(list(map(named, names))).alias("line"))
+    lines.mapInArrow(partial(_write_parts, files.full_uri(spark, folder), header), "parts bigint").collect()
+
+
+def _line(cells: list[Column]) -> Column:
+    """A lone empty cell is quoted, since readers would skip a blank line."""
+    line = F.to_csv(F.struct(*cells), {name: str(value).lower() for name, value in CSV_DIALECT.items()})
+    return line if cells[1:] else F.when(cells[0].isNull(), '""').otherwise(line)
+
+
+def _write_parts(root: str, header: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A part is named after its source and appears in one step, so a repeated task leaves each row there once."""
+    system, path = FileSystem.from_uri(root)
+
+    def stretches() -> Iterator[tuple[str, list[str]]]:
+        for batch in batches:
+            runs, lines = pc.run_end_encode(batch["source"]), batch["line"].to_numpy(zero_copy_only=False).tolist()
+            ends = runs.run_ends.to_pylist()
+            yield from zip(runs.values.to_pylist(), (lines[start:end] for start, end in zip([0, *ends], ends)))
+
+    parts, attempt = 0, uuid.uuid4().hex
+    for source, pieces in groupby(stretches(), itemgetter(0)):
+        subject, recording, batch = map(unquote, source.split("/"))
+        folder, digest = f"{path}/{subject}", hashlib.sha256(recording.encode()).hexdigest()[:16]
+        system.create_dir(folder)
+        with system.open_output_stream(draft := f"{folder}/.{attempt}.draft", compression=None) as stream:
+            stream.write("\n".join([header, *("\n".join(lines) for _, lines in pieces), ""]).encode())
+        system.move(draft, f"{folder}/part-{digest}-{batch}.csv")
+        parts += 1
+    yield pa.record_batch({"parts": [parts]})
+
+
 def _cells(root: ParquetRoot) -> DataFrame:
-    rows = root.scan().drop("file_path")
+    rows = root.decode_foreign()
     return rows.withColumns({name: named(name).cast("double") for name, kind in rows.dtypes if kind == "float"})
 
 
 def _rewrite_damaged_subjects(root: ParquetRoot, folder: str, aside: str) -> None:
     """Set aside the CSV of each subject with a damaged file, which may hold its first rows, and write the rest anew."""
-    spark, sound = root.catalogue.sparkSession, _cells(root)
+    spark = root.catalogue.sparkSession
     spoilt = subject_folders(spark, folder).join(root.catalogue.where(F.col("reason") == DAMAGED), KEY, "left_semi")
     subjects = materialize(spoilt.select(KEY, "folder")).toLocalIterator()
     while folder_names := dict(islice(subjects, SUBJECTS_PER_REWRITE)):
         for name in folder_names.values():
             files.rename(spark, f"{folder}/{name}", f"{aside}/{name}")
-        append_csv(sound.where(F.col(KEY).isin(*folder_names)), folder, [KEY])
+        append_csv(_cells(replace(root, catalogue=root.catalogue.where(F.col(KEY).isin(*folder_names)))), folder)
 
 
 def read_csv_root(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """Read back what `write_csv_root` wrote for a root with this schema."""
-    if not has_subject_folders(spark, root):
+    root = require_whole(spark, root)
+    if not files.exists(spark, root):
         return spark.createDataFrame([], schema)
-    reader = spark.read.format("csv").schema(schema).options(**CSV_DIALECT)
-    may_break_lines = any(field.dataType.typeName() == "string" for field in schema if field.name != KEY)
-    return load_subject_folders(spark, reader.option("multiLine", may_break_lines), root)
+    # Arrow parses the numbers. Any other type is left to Spark, which has formatted it.
+    numbers = {field.name for field in schema if isinstance(field.dataType, IntegralType | DoubleType)}
+    layout = StructType([field if field.name in numbers else StructField(field.name, StringType()) for field in schema])
+    parts = list_files(spark, root, [CSV_PARTS]).repartition(spark.sparkContext.defaultParallelism, "name")
+    rows = parts.mapInArrow(partial(_read_parts, files.full_uri(spark, root), to_arrow_schema(layout)), layout)
+    typed = rows.select(*(named(field.name).cast(field.dataType) for field in schema))
+    return typed.withColumn(KEY, F.nullif(KEY, F.lit(NULL_PARTITION)))
+
+
+def _read_parts(root: str, layout: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A part holds a single decoded batch, so it is read whole."""
+    system, path = FileSystem.from_uri(root)
+    parsing = csv.ParseOptions(newlines_in_values=True)
+    typing = csv.ConvertOptions(column_types=layout, null_values=[""], strings_can_be_null=True)
+
+    def read(name: str, key: str, length: int) -> list[pa.RecordBatch]:
+        with system.open_input_file(f"{path}/{name}") as part:
+            content = pa.BufferReader(part.read_buffer())
+        cells = csv.read_csv(content, csv.ReadOptions(use_threads=False, block_size=length + 1), parsing, typing)
+        keys = pa.repeat(pa.scalar(key, pa.string()), len(cells))
+        return pa.Table.from_arrays([*cells.columns, keys], schema=layout).to_batches()
+
+    return gathered(rows for batch in batches for entry in batch.to_pylist() for rows in read(*entry.values()))
