@@ -21,6 +21,7 @@ from actigrade.functions.sensor import hour_of_day
 from actigrade.runtime import broadcast_if_small, materialize
 from actigrade.sources.csv_records import ENDLESS, RECORD, field_count, fields, join_records, split_records
 from actigrade.sources.series_folders import (
+    folders_to_scan,
     has_subject_folders,
     load_subject_folders,
     root_names,
@@ -78,12 +79,14 @@ class SeriesFiles:
             raise FileNotFoundError(f"No subject folders under {list(roots)}")
         if len(filled) < len(roots):
             log.warning("Of the roots %s only %s hold subject folders", list(roots), list(filled))
-        measured = materialize(stack_roots({name: _measure_files(spark, root) for name, root in filled.items()}))
-        lines = stack_roots({name: _data_lines(spark, root) for name, root in filled.items()}).drop("root")
+        places = {name: (root, folders_to_scan(spark, root, DATA_FILE_PATTERNS)) for name, root in filled.items()}
+        texts = {name: _numbered_lines(spark, *place) for name, place in places.items()}
+        measured = materialize(stack_roots({name: _measure_files(texts[name], root) for name, root in filled.items()}))
+        lines = stack_roots({name: _data_lines(spark, *place) for name, place in places.items()}).drop("root")
         spanning = measured.where(_is_read_whole() & (F.col("widest") == ENDLESS)).select("file_path")
         if not spanning.isEmpty():
             spanning = broadcast_if_small(spanning, MAX_BROADCAST_HEADERS)
-            raw = stack_roots({name: _numbered_lines(spark, root) for name, root in filled.items()}).drop("root")
+            raw = stack_roots(texts).drop("root")
             records = join_records(raw.join(spanning, "file_path", "semi"))
             measured = _measure_again(measured, records)
             lines = lines.join(spanning, "file_path", "anti").unionByName(_data_records(records))
@@ -181,16 +184,16 @@ def _judge_texts(texts: DataFrame, roots: Sequence[str]) -> DataFrame:
     return split.withColumn("status", F.when(is_data, status).otherwise("ignored"))
 
 
-def _scan(spark: SparkSession, reader: DataFrameReader, root: str) -> DataFrame:
+def _scan(spark: SparkSession, reader: DataFrameReader, root: str, folders: Sequence[str]) -> DataFrame:
     any_pattern = "{" + ",".join(DATA_FILE_PATTERNS) + "}"
     tolerant = reader.options(pathGlobFilter=any_pattern, lineSep="\n", ignoreCorruptFiles=True)
-    return load_subject_folders(spark, tolerant, root)
+    return load_subject_folders(spark, tolerant, root, folders)
 
 
-def _numbered_lines(spark: SparkSession, root: str) -> DataFrame:
+def _numbered_lines(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
     """`file_path, block, line_no, value` for every line, blank ones and headers included."""
     block, line_no = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
-    text = _scan(spark, spark.read.format("text"), root)
+    text = _scan(spark, spark.read.format("text"), root, folders)
     return text.select(source_file(), block.alias("block"), line_no.alias("line_no"), "value")
 
 
@@ -204,9 +207,9 @@ def _measure(lines: DataFrame, position: Column) -> DataFrame:
     )
 
 
-def _measure_files(spark: SparkSession, root: str) -> DataFrame:
+def _measure_files(lines: DataFrame, root: str) -> DataFrame:
     """Every file's header, line count, widest line and bytes, taking each line for a record."""
-    measured = _measure(_numbered_lines(spark, root), F.struct("block", "line_no"))
+    measured = _measure(lines, F.struct("block", "line_no"))
     return with_every_file(measured, root, DATA_FILE_PATTERNS).fillna(0, ["line_count", "bytes_read"])
 
 
@@ -229,7 +232,7 @@ def _data_records(records: DataFrame) -> DataFrame:
     return below.selectExpr("file_path", "value AS line")
 
 
-def _data_lines(spark: SparkSession, root: str) -> DataFrame:
+def _data_lines(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
     """Whole lines. The CSV reader serves only to drop each file's blank lines and header, so it splits nothing."""
     unsplit = spark.read.format("csv").schema("line string").options(header=True, sep=UNIT_SEPARATOR, quote="")
-    return _scan(spark, unsplit, root).select(source_file(), "line")
+    return _scan(spark, unsplit, root, folders).select(source_file(), "line")
