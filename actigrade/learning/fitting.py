@@ -46,11 +46,14 @@ def fit_models(
             stopping[any_fold] = PatientBoosting(fit.learner)
     kinds, rows = {type(fit.learner) for fit in fits}, training.counts.rows()
     for_boosters = training.packed(booster_partitions(rows)) if Boosting in kinds else None
+    for_forests = training.packed(forest_partitions(rows)) if Forest in kinds else None
 
     def run(fit: Fit) -> Result:
         if isinstance(fit.learner, Boosting):
             return then(fit, fit_boosted(for_boosters, fit, stopping.get(replace(fit, held_out=None))))
-        return then(fit, (fit_forest if isinstance(fit.learner, Forest) else fit_linear)(training, fit))
+        if isinstance(fit.learner, Forest):
+            return then(fit, fit_forest(for_forests, fit))
+        return then(fit, fit_linear(training, fit))
 
     # A booster's further folds wait for its first, so all other work goes ahead of them.
     order = sorted(fits, key=followers.__contains__)
@@ -66,6 +69,11 @@ def booster_partitions(rows: int) -> int:
     return max(2, math.isqrt(rows // ROWS_PER_LAUNCH), math.ceil(rows / MAX_ROWS_PER_PARTITION))
 
 
+def forest_partitions(rows: int) -> int:
+    """As few as memory allows: however small a partition is, it shuffles a histogram for every node of every tree."""
+    return max(2, math.ceil(rows / MAX_ROWS_PER_PARTITION))
+
+
 def _class_weight(training: TrainingSet, fit: Fit) -> Column:
     return F.lit(training.counts.weights(fit.held_out, fit.weighting))[F.col(LABEL).cast("int")]
 
