@@ -25,6 +25,9 @@ HEADROOM = 1.4
 # A forecast looks ahead by at most so many times the patience: a short patience is soon used up by mere noise.
 HORIZON = 6
 
+# More rows put off overfitting. A first guess of the best round times the learning rate, per square root of the rows.
+STEPS_PER_ROOT_ROW = 0.05
+
 
 def best_round(losses: Sequence[float], patience: int) -> int:
     """The first round with the lowest loss before `patience` rounds in a row have failed to improve on it."""
@@ -54,11 +57,13 @@ class PatientBoosting:
 
     The first fold scouts with a short fit while the others wait. From then on, every fit is as long as the most
     demanding curve so far suggests. The length decides only how many fits it takes, never which model is kept.
+    With so many `rows` that over half of all rounds are likely to be needed, nobody scouts and all ask for them all.
     """
 
-    def __init__(self, learner: Boosting):
+    def __init__(self, learner: Boosting, rows: int = 0):
         self.patience, self.max_rounds, self.keep_best = learner.patience, learner.max_rounds, learner.keep_best
-        self._expected_bests: list[float] = []
+        likely = HEADROOM * STEPS_PER_ROOT_ROW * math.sqrt(rows) / learner.learning_rate + self.patience
+        self._expected_bests: list[float] = [self.max_rounds] if 2 * likely > self.max_rounds else []
         self._scouting = threading.Lock()
 
     def fit(self, boost: Callable[[int], Attempt]) -> TreeModel:

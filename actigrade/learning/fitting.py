@@ -52,7 +52,7 @@ def fit_models(
         if (any_fold := replace(fit, held_out=None)) in stopping:
             followers.add(fit)
         elif isinstance(fit.learner, Boosting) and fit.learner.patience:
-            stopping[any_fold] = PatientBoosting(fit.learner)
+            stopping[any_fold] = PatientBoosting(fit.learner, training.counts.rows(fit.held_out))
     kinds, rows = {type(fit.learner) for fit in fits}, training.counts.rows()
     for_boosters = training.packed(booster_partitions(rows)) if Boosting in kinds else None
     for_forests = training.packed(forest_partitions(rows)) if Forest in kinds else None
@@ -118,7 +118,7 @@ def fit_boosted(training: TrainingSet, fit: Fit, stopping: PatientBoosting | Non
 
     if not can_stop:
         return TreeModel(_booster(fit, learner.max_rounds).fit(learning))
-    return (stopping or PatientBoosting(learner)).fit(boost)
+    return (stopping or PatientBoosting(learner, training.counts.rows(fit.held_out))).fit(boost)
 
 
 def _booster(fit: Fit, rounds: int) -> GBTClassifier | GBTRegressor:
