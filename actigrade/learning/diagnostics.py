@@ -17,7 +17,7 @@ from actigrade.learning.fitting import fit_models
 from actigrade.learning.learners import Fit, Learner
 from actigrade.learning.models import Model, TreeModel
 from actigrade.operators.folds import ClassCounts, Weighting, shuffle_key, with_training_sides
-from actigrade.operators.ranking import with_place, with_position
+from actigrade.operators.ranking import with_position
 from actigrade.runtime import in_parallel, small_table
 from actigrade.study import FOLDS, KEY, LABEL, SEED
 
@@ -75,7 +75,8 @@ def permutation_importance(
     """`feature, place, importance, baseline`: how much the held-out error grows when a feature is shuffled.
 
     The error is a regressor's mean squared error or a classifier's share of wrong classes. All features and
-    repeats are scored in one job. Errors are subtracted row by row, so an ignored feature gets exactly 0.
+    repeats are scored in one job. Errors are subtracted row by row, so an ignored feature gets exactly 0, and a row
+    that is handed its own value again needs no scoring.
     """
 
     def error(output: str) -> Column:
@@ -85,20 +86,20 @@ def permutation_importance(
 
     fold_rows = training.counts.rows() - training.counts.rows(fit.held_out)
     intact = model.score(training.fold(fit.held_out), "intact").withColumn("baseline", error("intact"))
-    variants = with_donors(intact.drop(VECTOR), fold_rows, repeats, seed).select(
-        "*", F.posexplode(F.lit(training.space.names)).alias("swapped", "feature")
-    )
+    places = f"sequence(0, {len(training.space.names) - 1})"
+    changed = F.expr(f"filter({places}, place -> donor[place] != {FEATURES}[place])")
+    variants = with_donors(intact.drop(VECTOR), fold_rows, repeats, seed).withColumn("swapped", F.explode(changed))
     one_swapped = F.expr(
         f"concat(slice({FEATURES}, 1, swapped), array(donor[swapped]), slice({FEATURES}, swapped + 2, size(donor)))"
     )
-    shuffled = training.space.assemble(variants.select("feature", LABEL, "baseline", one_swapped.alias(FEATURES)))
-    scored = model.score(shuffled, "shuffled")
-    per_feature = scored.groupBy("feature").agg(
-        F.avg(error("shuffled") - F.col("baseline")).alias("importance"), F.avg("baseline").alias("baseline")
-    )
-    return with_place(per_feature, [F.desc("importance"), "feature"]).selectExpr(
-        "feature", "place", "importance", "min(baseline) OVER () AS baseline"
-    )
+    shuffled = training.space.assemble(variants.select("swapped", LABEL, "baseline", one_swapped.alias(FEATURES)))
+    by_feature = model.score(shuffled, "shuffled").groupBy("swapped")
+    growth = dict(by_feature.agg(F.sum(error("shuffled") - F.col("baseline"))).collect())
+    baseline, names = intact.agg(F.avg("baseline")).first()[0], training.space.names if fold_rows else []
+    amounts = {name: growth.get(number, 0.0) / (fold_rows * repeats) for number, name in enumerate(names)}
+    ranked = sorted(amounts, key=lambda name: (-amounts[name], name))
+    rows = [(name, place, amounts[name], baseline) for place, name in enumerate(ranked, 1)]
+    return small_table(intact.sparkSession, rows, "feature string, place int, importance double, baseline double")
 
 
 def nested_subsets(training: TrainingSet, sizes: Sequence[int], seed: int = SEED) -> dict[tuple[int, int], DataFrame]:
