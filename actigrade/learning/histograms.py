@@ -105,43 +105,56 @@ def residuals(targets: np.ndarray, scores: np.ndarray, classify: bool) -> np.nda
 def best_splits(levels: Sequence[Sequence[Histogram]], rules: Rules, sprout: Sprout) -> tuple[np.ndarray, ...]:
     """From the blocks' histograms of every level so far: the nodes that the last one settles, their splits and stats.
 
-    The gain is the fall in weighted variance or, for a classifying forest, in Gini impurity.
+    The gain is the fall in weighted variance or, for a classifying forest, in Gini impurity. It is worked out only at
+    the filled bins of the slots that a node tries, which deep in a tree are a small part of all.
     """
     cells = _level_cells(levels, sprout.splits)
     nodes, classes = frontier(sprout.splits, len(levels) - 1), len(sprout.class_weights)
     feature, number, slot = bin_layout(rules.sizes, rules.is_category)
     filled = cells[:classes].any(axis=0)
     cells[classes:] *= filled
-    whole, left = cells[:, :, : rules.sizes[0]].sum(axis=2), np.empty_like(cells)
-    for end, size, is_category in zip(rules.sizes.cumsum(), rules.sizes, rules.is_category):
-        own = cells[:, :, end - size : end]
-        left[:, :, end - size : end] = whole[:, :, None] - own if is_category else own.cumsum(axis=2)
+    whole = cells[:, :, : rules.sizes[0]].sum(axis=2)
+    stats = _stats(whole, rules, sprout)
 
     slots = np.where(rules.is_category, rules.sizes - 1, 1).sum()
     random = np.random.default_rng([rules.seed, sprout.number, len(levels)])
     tried = random.permuted(np.tile(np.arange(slots) < rules.slots_tried, (len(nodes), 1)), axis=1)
-    rows_left = left[:classes].sum(axis=0)
-    smaller = np.minimum(rows_left, whole[:classes].sum(axis=0)[:, None] - rows_left)
-    allowed = tried.take(slot, axis=1, mode="clip") & (number < rules.sizes[feature] - 1)
-    valid = np.flatnonzero(allowed & filled & (smaller >= rules.min_leaf_rows))
-
-    def sides(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        first = left.reshape(len(left), -1).take(places, axis=1)
-        second = whole.take(places // len(feature), axis=1) - first
-        return _stats(first, rules, sprout), _stats(second, rules, sprout)
-
-    gains, (first, second) = np.zeros(allowed.shape), sides(valid)
-    balance = first[WEIGHT] * second[WEIGHT] / (first[WEIGHT] + second[WEIGHT]) ** 2
-    gains.reshape(-1)[valid] = balance * ((first[MEAN:] - second[MEAN:]) ** 2).sum(axis=0)
-    stats = _stats(whole, rules, sprout)
+    allowed = filled & tried.take(slot, axis=1, mode="clip") & (number < rules.sizes[feature] - 1)
+    places = np.flatnonzero(allowed)
+    node = places // len(feature)
+    column = places - node * len(feature)
+    taken = _running_totals(cells.reshape(len(cells), -1).take(places, axis=1), node * slots + slot.take(column))
+    rest = whole.repeat(allowed.sum(axis=1), axis=1)
+    rest -= taken
+
+    (weight, means), (rest_weight, rest_means) = _means(taken, rules, sprout), _means(rest, rules, sprout)
+    gain = weight * rest_weight / (weight + rest_weight) ** 2 * ((means - rest_means) ** 2).sum(axis=0)
+    rows, gains = taken[:classes].sum(axis=0), np.zeros(allowed.shape)
+    gains.reshape(-1)[places] = gain * (np.minimum(rows, stats[ROWS].take(node) - rows) >= rules.min_leaf_rows)
     stats[GAIN] = gains.max(axis=1)
     parents = np.flatnonzero(stats[GAIN] > np.finfo(float).eps)
     best = gains.argmax(axis=1)[parents]
-    first, second = sides(parents * len(feature) + best)
+    chosen = places.searchsorted(parents * len(feature) + best)
+    sides = np.stack([taken[:, chosen], rest[:, chosen]])
+    # The bins up to a split's go left, but its category goes right.
+    sides = np.where(rules.is_category[feature[best]], sides[::-1], sides)
+    left, right = (_stats(side, rules, sprout) for side in sides)
     splits = np.full((len(nodes) + 2 * len(parents), 3), -1, np.int32)
-    splits[parents] = np.column_stack([feature[best], number[best], second[ROWS] < first[ROWS]])
+    splits[parents] = np.column_stack([feature[best], number[best], right[ROWS] < left[ROWS]])
     settled = np.concatenate([nodes, 2 * nodes[parents], 2 * nodes[parents] + 1])
-    return settled, splits, np.hstack([stats, first, second]).T
+    return settled, splits, np.hstack([stats, left, right]).T
+
+
+def _running_totals(cells: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """Add up the columns in place, starting anew wherever their number in `runs` changes."""
+    starts = np.flatnonzero(np.diff(runs, prepend=-1))
+    firsts = cells[:, starts]
+    # Taking each run's sum off again keeps the totals, and so their rounding errors, no larger than a node's.
+    cells[:, starts[1:]] -= np.add.reduceat(cells, starts, axis=1)[:, :-1]
+    cells.cumsum(axis=1, out=cells)
+    if cells.dtype.kind == "f":
+        cells -= (cells[:, starts] - firsts).repeat(np.diff(starts, append=len(runs)), axis=1)
+    return cells
 
 
 def _level_cells(levels: Sequence[Sequence[Histogram]], splits: np.ndarray) -> np.ndarray:
@@ -156,13 +169,18 @@ def _level_cells(levels: Sequence[Sequence[Histogram]], splits: np.ndarray) -> n
 
 
 def _stats(totals: np.ndarray, rules: Rules, sprout: Sprout) -> np.ndarray:
-    """Per column of histogram totals: no gain, the rows, their weight, and their mean residual, classes or label."""
+    """Per column of histogram totals: no gain, the rows, their weight, and their means."""
+    weight, means = _means(totals, rules, sprout)
+    return np.vstack([np.zeros_like(weight), totals[: len(sprout.class_weights)].sum(axis=0), weight, means])
+
+
+def _means(totals: np.ndarray, rules: Rules, sprout: Sprout) -> tuple[np.ndarray, np.ndarray]:
+    """Per column of histogram totals: the rows' weight, and their mean residual, classes or label."""
     classes = len(sprout.class_weights)
     weighted = totals[:classes] * sprout.class_weights[:, None]
     weight = weighted.sum(axis=0)
     divisor = np.where(weight > 0, weight, 1)
     if len(totals) > classes:
-        means = totals[classes:] / divisor
-    else:
-        means = weighted / divisor if rules.classify else np.arange(classes) @ (weighted / divisor)
-    return np.vstack([np.zeros_like(weight), totals[:classes].sum(axis=0), weight, means])
+        return weight, totals[classes:] / divisor
+    weighted /= divisor
+    return weight, weighted if rules.classify else (np.arange(classes) @ weighted)[None]

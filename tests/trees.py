@@ -6,6 +6,11 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 
+from actigrade.learning.histograms import MEAN, best_splits, count_level
+
+BIN_COUNTS = np.array([64, 3, 5, 64, 1, 12])
+IS_CATEGORY = np.array([False, False, True, False, False, True])
+
 
 def noisy_subjects(spark, count, distinct=10**6):
     random = np.random.default_rng(7)
@@ -30,3 +35,30 @@ def jobs_of(spark):
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
+def random_block(count):
+    """One block of binned rows, with the running scores of a booster."""
+    random = np.random.default_rng(3)
+    bins = random.integers(0, BIN_COUNTS[:, None], (len(BIN_COUNTS), count), np.uint8)
+    labels = (bins[0] // 32 + (bins[2] == 1) + random.integers(0, 2, count)).astype(np.uint8)
+    return {
+        "bins": bins,
+        "label": labels,
+        "target": labels.astype(np.int8),
+        "fold": random.integers(1, 6, count, np.uint8),
+        "withheld": np.zeros(count, bool),
+        "draw": random.integers(0, 2**32, count, np.uint32),
+        "scores": {0: random.random(count)},
+    }
+
+
+def grown_locally(block, rules, sprout):
+    """The splits and stats of a tree on one block."""
+    splits, stats, levels = np.full((2 << rules.depth, 3), -1), np.zeros((2 << rules.depth, MEAN + 1)), []
+    for level in range(rules.depth):
+        sprout = sprout._replace(splits=splits[: 1 << level])
+        levels.append([count_level(block, rules, sprout, level)])
+        nodes, *found = best_splits(levels, rules, sprout)
+        splits[nodes], stats[nodes] = found
+    return splits, stats
