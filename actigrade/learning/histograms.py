@@ -16,6 +16,9 @@ import numpy as np
 FEATURE, BIN, SMALLER = range(3)
 GAIN, ROWS, WEIGHT, MEAN = range(4)
 
+# Down to this level, a pass over all rows for each node is faster than looking up each row's own split.
+MASKED_LEVELS = 5
+
 Histogram = tuple[np.ndarray, ...]
 
 
@@ -64,6 +67,20 @@ def descend(bins: np.ndarray, is_category: np.ndarray, splits: np.ndarray, depth
     return at
 
 
+def descend_further(
+    bins: np.ndarray, is_category: np.ndarray, splits: np.ndarray, rows: np.ndarray, at: np.ndarray, levels: int
+) -> np.ndarray:
+    """Take some `rows` from the nodes they are `at` down more levels, at a cost that doesn't grow with the nodes."""
+    feature, edge = splits[:, FEATURE], splits[:, BIN]
+    # A row goes right if its bin is among the `span` bins from `lowest` on. Lower ones wrap around, beyond any span.
+    lowest = (edge + ~is_category[feature]).astype(np.uint32)
+    span = (np.where(is_category[feature], 1, 2**31) * (feature >= 0)).astype(np.uint32)
+    starts, at = feature.clip(0).astype(np.intp) * bins.shape[1], at.astype(np.intp)
+    for _ in range(levels):
+        at += at + (bins.take(starts.take(at) + rows) - lowest.take(at) < span.take(at))
+    return at
+
+
 def frontier(splits: np.ndarray, level: int) -> np.ndarray:
     """The nodes of a level: first the smaller children, then their siblings in the same order."""
     nodes = np.array([1])
@@ -79,11 +96,18 @@ def count_level(block: dict, rules: Rules, sprout: Sprout, level: int) -> Histog
     nodes = frontier(sprout.splits, level)
     counted, places = nodes[: (len(nodes) + 1) // 2], np.full(2 << level, -1)
     places[counted] = np.arange(len(counted))
-    at = descend(block["bins"], rules.is_category, sprout.splits, level)
+    at = descend(block["bins"], rules.is_category, sprout.splits, min(level, MASKED_LEVELS))
     mask, factor = np.random.SeedSequence([rules.seed, sprout.number]).generate_state(2)
     draws = (block["draw"] ^ mask) * (factor | 1)
     learns = (block["fold"] != (sprout.held_out or 0)) & ~block["withheld"] & (draws >= rules.draw_steps[0])
-    rows = np.flatnonzero(learns & (places >= 0).take(at))
+    if level <= MASKED_LEVELS:
+        rows = np.flatnonzero(learns & (at == counted.astype(at.dtype)[:, None]).any(axis=0))
+        at = at.take(rows)
+    else:
+        rows = np.flatnonzero(learns)
+        at = descend_further(block["bins"], rules.is_category, sprout.splits, rows, at[rows], level - MASKED_LEVELS)
+        smaller = np.flatnonzero((places >= 0).take(at))
+        rows, at = rows.take(smaller), at.take(smaller)
     if boosted := "scores" in block:
         # A complex number adds up a row's residual and its count in one step.
         amounts = residuals(block["target"][rows], block["scores"][sprout.model][rows], rules.classify) + 1j
@@ -91,7 +115,7 @@ def count_level(block: dict, rules: Rules, sprout: Sprout, level: int) -> Histog
         amounts = (draws[rows] >= np.array(rules.draw_steps, np.uint32)[:, None]).sum(axis=0, dtype=np.int32)
     cells = np.zeros((len(sprout.class_weights), len(counted), rules.sizes.sum()), amounts.dtype)
     classes = block["label"][rows].astype(np.intp) if len(sprout.class_weights) > 1 else 0
-    offsets = (classes * len(counted) + places.take(at[rows])) * cells.shape[2]
+    offsets = (classes * len(counted) + places.take(at)) * cells.shape[2]
     for start, bins in zip(rules.sizes.cumsum() - rules.sizes, block["bins"]):
         np.add.at(cells.reshape(-1)[start:], offsets + bins.take(rows), amounts)
     counts = cells.imag if boosted else cells

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from actigrade.learning import histograms
 from actigrade.learning.binning import BinnedRows
 from actigrade.learning.growing import sprout_of
 from actigrade.learning.histograms import Rules, Sprout, count_level
@@ -20,3 +21,14 @@ def test_an_unweighted_booster_counts_all_classes_as_one_and_grows_the_same_tree
     splits_by_class, stats_by_class = grown_locally(block, RULES, sprout._replace(class_weights=np.ones(4)))
     assert np.array_equal(splits, splits_by_class) and stats == pytest.approx(stats_by_class, rel=1e-9)
     assert count_level(block, RULES, sprout, 0)[0].shape == (1, 1, BIN_COUNTS.sum())
+
+
+@pytest.mark.parametrize("level", [6, 7, 9])
+def test_deep_levels_take_no_pass_per_node_and_count_the_same_rows(level, monkeypatch):
+    block, rules = random_block(3_000), RULES._replace(depth=level, min_leaf_rows=5, draw_steps=[2**30])
+    splits, _ = grown_locally(block, rules, sprout := Sprout(0, 1, 2, np.ones(4)))
+    descend, depths, sprout = histograms.descend, [], sprout._replace(splits=splits[: 1 << level])
+    monkeypatch.setattr(histograms, "descend", lambda *given: depths.append(given[-1]) or descend(*given))
+    looked_up = count_level(block, rules, sprout, level)
+    monkeypatch.setattr(histograms, "MASKED_LEVELS", level)
+    assert all(map(np.array_equal, looked_up, count_level(block, rules, sprout, level))) and depths == [5, level]
