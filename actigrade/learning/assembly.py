@@ -20,6 +20,7 @@ from actigrade.learning.binning import BinnedRows
 from actigrade.learning.growing import Tree
 from actigrade.learning.histograms import BIN, FEATURE, GAIN, MEAN, ROWS, WEIGHT, bin_layout
 from actigrade.learning.models import TreeModel
+from actigrade.learning.tree_arrays import TreeArrays
 from actigrade.runtime import run_folder
 from actigrade.sources import files
 from actigrade.study import CLASSES
@@ -57,13 +58,14 @@ def assembled(
         files.write_bytes(spark, f"{folder}/{name}/part-00000.parquet", content.getvalue().to_pybytes())
     metadata = describe(kind, settings, numFeatures=rows.slots, numTrees=len(trees), numClasses=len(CLASSES))
     files.write_text(spark, f"{folder}/metadata/part-00000", metadata)
-    return TreeModel(kind.load(folder), saved_at=folder)
+    arrays = _arrays(rows, trees, weights) if isinstance(estimator, classifiers.RandomForestClassifier) else None
+    return TreeModel(kind.load(folder), saved_at=folder, arrays=arrays)
 
 
-def _nodes(rows: BinnedRows, trees: Sequence[Tree]) -> pa.Table:
-    """A row per node. As in MLlib, two leaves that predict the same are merged into their parent.
+def _pruned(trees: Sequence[Tree]) -> tuple[np.ndarray, ...]:
+    """Per tree and node: the splits, the stats, the output, and whether it has children.
 
-    Scores and importances need only means, weights and gains, so sums of squares and impurities are left as NaN.
+    As in MLlib, two leaves that predict the same are merged into their parent.
     """
     splits, stats = (np.stack(arrays) for arrays in zip(*trees))
     has_classes = stats.shape[2] > MEAN + 1
@@ -72,6 +74,26 @@ def _nodes(rows: BinnedRows, trees: Sequence[Tree]) -> pa.Table:
     for node in range(inner.shape[1] // 2 - 1, 0, -1):
         left, right = 2 * node, 2 * node + 1
         inner[:, node] &= inner[:, left] | inner[:, right] | (outputs[:, left] != outputs[:, right])
+    return splits, stats, outputs, inner
+
+
+def _arrays(rows: BinnedRows, trees: Sequence[Tree], weights: Sequence[float]) -> TreeArrays:
+    """The pruned trees, with each leaf's values handed down to the left as far as the last level."""
+    splits, stats, _, inner = _pruned(trees)
+    width, values = inner.shape[1] // 2, stats[:, :, MEAN:] * np.array(weights)[:, None, None]
+    splits[~inner] = -1
+    for node in range(1, width):
+        values[~inner[:, node], 2 * node] = values[~inner[:, node], node]
+    return TreeArrays(rows.edges, rows.is_category, splits[:, :width].copy(), values[:, width:].copy())
+
+
+def _nodes(rows: BinnedRows, trees: Sequence[Tree]) -> pa.Table:
+    """A row per node of the pruned trees.
+
+    Scores and importances need only means, weights and gains, so sums of squares and impurities are left as NaN.
+    """
+    splits, stats, outputs, inner = _pruned(trees)
+    has_classes = stats.shape[2] > MEAN + 1
     present = inner[:, np.arange(inner.shape[1]) // 2]
     present[:, 1] = True
     ids, (tree, node) = present.cumsum(axis=1, dtype=np.int32) - 1, np.nonzero(present)

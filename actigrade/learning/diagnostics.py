@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from actigrade.functions.ordinal import most_probable_class
-from actigrade.learning.dataset import FEATURES, VECTOR, FeatureSpace, TrainingSet
+from actigrade.learning.dataset import FEATURES, VECTOR, FeatureSpace, TrainingSet, for_classifier
 from actigrade.learning.fitting import fit_models
 from actigrade.learning.learners import Fit, Learner
 from actigrade.learning.models import Model, TreeModel
@@ -139,10 +139,12 @@ def sample_size_curve(training: TrainingSet, learner: Learner, shares: Sequence[
         fold, rows = fold_and_size[0], subsets[fold_and_size]
         fit = Fit("classifier", learner, fold, Weighting.BALANCED, classify=True)
         seen = rows.union(training.fold(fold))
-        model = fit_models(replace(training, rows=seen, counts=ClassCounts.of(seen)), [fit])[fit]
+        counts = ClassCounts.of(seen)
+        model = fit_models(replace(training, rows=seen, counts=counts), [fit])[fit]
+        scored = model.score(for_classifier(seen, counts.rows()), "probs")
         hit = (most_probable_class(F.col("probs")) == F.col(LABEL)).cast("double")
         held_out = F.col("fold") == fold
-        return model.score(seen, "probs").agg(F.avg(F.when(~held_out, hit)), F.avg(F.when(held_out, hit))).first()
+        return scored.agg(F.avg(F.when(~held_out, hit)), F.avg(F.when(held_out, hit))).first()
 
     largest_first = sorted(subsets, key=lambda fold_and_size: -fold_and_size[1])
     results = dict(zip(largest_first, in_parallel(spark, accuracies, largest_first)))

@@ -1,9 +1,9 @@
-"""Fitted models. Each adds its score, or its class probabilities, to encoded rows without leaving the JVM."""
+"""Fitted models. Each adds its score, or its class probabilities, to encoded rows in one narrow pass."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel
@@ -15,6 +15,7 @@ from actigrade.functions.columns import columns_except
 from actigrade.learning.dataset import MAX_UNPACKED_SLOTS, VECTOR
 from actigrade.learning.ensembles import Ensemble, Regressor
 from actigrade.learning.sequential import with_probabilities
+from actigrade.learning.tree_arrays import TreeArrays, class_probabilities
 from actigrade.sources import files
 
 # Where an ensemble puts its prediction or its probabilities.
@@ -28,12 +29,14 @@ class TreeModel:
     """One of MLlib's tree ensembles: a forest, a boosted regressor, or a booster that is asked class by class.
 
     If boosting was stopped early, `losses` is the validation RMSE or four-class log loss after each round.
-    If the trees already lie somewhere in MLlib's format, `saved_at` is that folder.
+    If the trees already lie somewhere in MLlib's format, `saved_at` is that folder. A classifier that was grown in
+    shared passes also has them as `arrays`, which score faster.
     """
 
     ensemble: Ensemble
     losses: Sequence[float] = ()
     saved_at: str | None = None
+    arrays: TreeArrays | None = field(default=None, repr=False, compare=False)
 
     @property
     def rounds(self) -> int:
@@ -42,6 +45,8 @@ class TreeModel:
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the column `output`."""
+        if self.arrays is not None:
+            return rows.withColumn(output, class_probabilities(self.arrays))
         if isinstance(self.ensemble, GBTClassificationModel):
             return with_probabilities(self.ensemble, rows, output)
         few_slots = 0 < self.ensemble.numFeatures <= MAX_UNPACKED_SLOTS
