@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 
 from actigrade.learning.dataset import FEATURES
 from actigrade.learning.histograms import MASKED_LEVELS, descend, descend_further
+from actigrade.learning.sequential import QUESTIONS
 
 
 class TreeArrays(NamedTuple):
-    """A classifier's bins and, per tree, its `splits` and the `values` that it adds at each node of the last level."""
+    """A classifier's bins and, per tree, its `splits` and the `values` that it adds at each node of the last level.
+
+    A forest adds a share per class. A booster adds a single score, and its first feature is the question.
+    """
 
     edges: list[np.ndarray]
     is_category: np.ndarray
@@ -33,11 +37,21 @@ def class_probabilities(trees: TreeArrays) -> Column:
 
 def _probabilities(trees: TreeArrays, features: pa.Array) -> pa.Array:
     columns = features.flatten().to_numpy().reshape(len(features), -1).T
-    votes = _totals(trees, _bins(trees.edges, columns))
-    shares = votes / votes.sum(axis=1, keepdims=True)
+    if trees.values.shape[2] > 1:
+        votes = _totals(trees, _bins(trees.edges, columns))
+        shares = votes / votes.sum(axis=1, keepdims=True)
+    else:
+        shares = _by_questions(trees, _bins(trees.edges[1:], columns))
     return pa.ListArray.from_arrays(np.arange(0, shares.size + 1, shares.shape[1], np.int32), shares.ravel())
 
 
+def _by_questions(trees: TreeArrays, bins: np.ndarray) -> np.ndarray:
+    """Ask every row all questions at once. A class is reached by answering yes below it, and kept by answering no."""
+    asked = np.vstack([np.array(QUESTIONS, bins.dtype).repeat(bins.shape[1]), np.tile(bins, len(QUESTIONS))])
+    above = 1 / (1 + np.exp(-2 * _totals(trees, asked).reshape(len(QUESTIONS), -1).T))
+    return np.pad(above.cumprod(axis=1), [(0, 0), (1, 0)], constant_values=1) * (1 - np.pad(above, [(0, 0), (0, 1)]))
+
+
 def _bins(edges: list[np.ndarray], columns: np.ndarray) -> np.ndarray:
     return np.array(list(map(np.searchsorted, edges, columns)), np.min_scalar_type(max(map(len, edges))))
 
