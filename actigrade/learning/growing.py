@@ -3,19 +3,26 @@
 One Spark job adds a level to all the trees at hand: every block of rows is counted into histograms, a shuffle brings
 each tree's histograms together, and only the chosen splits go to the driver. Nothing is stored per row and tree, and
 the shuffle files are dropped as soon as the trees are finished.
+
+Setting up such a job takes the driver about as long as running one of its stages. The next level's job is therefore set
+up while the current one runs, and learns the splits that were found meanwhile from a property of the job.
 """
 
 from __future__ import annotations
 
+import base64
 import math
+import pickle
+import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import RDD
+from pyspark import RDD, TaskContext
 
 from actigrade.learning.binning import BinnedRows
 from actigrade.learning.histograms import FEATURE, MEAN, Rules, Sprout, best_splits, count_level
@@ -31,6 +38,8 @@ MIN_TREES_PER_PASS = 10
 # Adding up and searching fewer histograms than this takes less time than launching a task for them.
 HISTOGRAMS_PER_TASK = 20
 
+SPLITS_PROPERTY = "actigrade.splits"
+
 # A bootstrap draws each row a Poisson number of times. This is its distribution function, on 32-bit numbers.
 BOOTSTRAP_STEPS = [int(2**32 * share) for share in accumulate(1 / math.e / math.factorial(n) for n in range(12))]
 
@@ -53,43 +62,69 @@ def grow(
     depths, partitions = [rules[sprout.model].depth for sprout in sprouts], blocks.getNumPartitions()
     trees = [Tree(np.full((2 << depth, 3), -1, np.int32), np.zeros((2 << depth, MEAN + means))) for depth in depths]
     tasks = min(partitions, len(sprouts), math.ceil(partitions * len(sprouts) / HISTOGRAMS_PER_TASK))
-    losses, shuffled = np.zeros((len(sprouts), 2)), None
-    for level in range(max(depths)):
-        growing = {
-            key: sprout._replace(splits=tree.splits[: 1 << level])
-            for key, (sprout, tree) in enumerate(zip(sprouts, trees))
-            if level < depths[key] and (not level or (tree.splits[1 << level - 1 : 1 << level, FEATURE] >= 0).any())
-        }
-        if not growing:
-            break
-        counted = blocks.mapPartitionsWithIndex(partial(_count, rules, growing, level)).partitionBy(tasks, int)
+    losses, shuffled = np.zeros((len(sprouts), 2)), []
+
+    def set_up(level: int) -> RDD:
+        counted = blocks.mapPartitionsWithIndex(partial(_count, rules, sprouts, level)).partitionBy(tasks, int)
         # All levels are partitioned alike, so their union gives a task its trees' earlier histograms too.
-        shuffled = shuffled.union(counted) if level else counted
-        for key, nodes, splits, stats, loss in shuffled.mapPartitions(partial(_choose, rules, growing)).collect():
-            trees[key].splits[nodes], trees[key].stats[nodes], losses[key] = splits, stats, loss
-    shuffled.cleanShuffleDependencies()
+        shuffled.append(shuffled[-1].union(counted) if level else counted)
+        return shuffled[-1].mapPartitions(partial(_choose, rules, sprouts, level)).setName(f"splits of level {level}")
+
+    job = set_up(0)
+    try:
+        with ThreadPoolExecutor(1) as ahead:
+            for level in range(max(depths)):
+                splits = [tree.splits[: 1 << level] for tree in trees]
+                if not _growing(rules, sprouts, splits, level):
+                    break
+                coded = base64.b64encode(zlib.compress(pickle.dumps(splits), 1)).decode()
+                blocks.context.setLocalProperty(SPLITS_PROPERTY, coded)
+                following = ahead.submit(set_up, level + 1) if level + 1 < max(depths) else None
+                for key, nodes, found, stats, loss in job.collect():
+                    trees[key].splits[nodes], trees[key].stats[nodes], losses[key] = found, stats, loss
+                job = following and following.result()
+    finally:
+        blocks.context.setLocalProperty(SPLITS_PROPERTY, None)
+    shuffled[-1].cleanShuffleDependencies()
     return trees, losses
 
 
+def _growing(
+    rules: Mapping[int, Rules], sprouts: Sequence[Sprout], splits: Sequence[np.ndarray], level: int
+) -> dict[int, Sprout]:
+    """The sprouts that have nodes to split at `level`, with their splits above it."""
+    return {
+        key: sprout._replace(splits=found[: 1 << level])
+        for key, (sprout, found) in enumerate(zip(sprouts, splits))
+        if level < rules[sprout.model].depth and (not level or (found[1 << level - 1 : 1 << level, FEATURE] >= 0).any())
+    }
+
+
+def _splits_of_job() -> list[np.ndarray]:
+    """Later jobs only add splits, so a task that one of them has to repeat gives what it gave before."""
+    return pickle.loads(zlib.decompress(base64.b64decode(TaskContext.get().getLocalProperty(SPLITS_PROPERTY))))
+
+
 @FrequentTask
 def _count(
-    rules: Mapping[int, Rules], sprouts: Mapping[int, Sprout], level: int, partition: int, blocks: Iterable[dict]
+    rules: Mapping[int, Rules], sprouts: Sequence[Sprout], level: int, partition: int, blocks: Iterable[dict]
 ) -> Iterator:
     for block in blocks:
-        for key, sprout in sprouts.items():
+        for key, sprout in _growing(rules, sprouts, _splits_of_job(), level).items():
             loss = block["losses"][sprout.model] if "losses" in block else (0, 0)
             yield key, (level, partition, count_level(block, rules[sprout.model], sprout, level), loss)
 
 
 @FrequentTask
-def _choose(rules: Mapping[int, Rules], sprouts: Mapping[int, Sprout], counted: Iterable) -> Iterator:
+def _choose(rules: Mapping[int, Rules], sprouts: Sequence[Sprout], deepest: int, counted: Iterable) -> Iterator:
     """Blocks are added up in their own order, not in that of their arrival, so that a rerun rounds the same way."""
     levels, losses = defaultdict(lambda: defaultdict(list)), defaultdict(dict)
     for key, (level, partition, histogram, loss) in sorted(counted, key=lambda entry: entry[1][:2]):
         levels[key][level].append(histogram)
         losses[key][partition] = loss
-    for key in sprouts.keys() & levels.keys():
-        found = best_splits(list(levels[key].values()), rules[sprouts[key].model], sprouts[key])
+    growing = _growing(rules, sprouts, _splits_of_job(), deepest)
+    for key in growing.keys() & levels.keys():
+        found = best_splits(list(levels[key].values()), rules[growing[key].model], growing[key])
         yield key, *found, np.sum(list(losses[key].values()), axis=0)
 
 
